@@ -64,7 +64,8 @@ def airport_lookup(matches: DataFrame) -> DataFrame:
     A code that several airports share stays with the lowest ``of_id``. The others keep their station.
     """
     owns_code = F.row_number().over(Window.partitionBy("iata").orderBy("of_id")) == 1
-    return broadcast_if_small(matches.select(F.when(owns_code, F.col("iata")).alias("iata"), "station_id", "utc_offset"))
+    lookup = matches.select(F.when(owns_code, F.col("iata")).alias("iata"), "station_id", "utc_offset")
+    return broadcast_if_small(lookup)
 
 
 def clock_lookup(airports: DataFrame) -> DataFrame:

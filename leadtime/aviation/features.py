@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from leadtime.aviation.flights import KEY, KNOWN_DELAY, LABEL, SCHEDULED_DEPARTURE
 from leadtime.functions.clock import calendar_features
-from leadtime.ml.scaling import column_means, fill_missing
+from leadtime.ml.scaling import fill_missing
 from leadtime.operators.columns import log10_features
 
 HELD_OUT_YEAR = 2019
@@ -55,12 +55,8 @@ def is_training_year(held_out_year: int = HELD_OUT_YEAR) -> Column:
 def derive_features(joined: DataFrame, weather_fills: Mapping[str, float]) -> DataFrame:
     """The key, label, year, scheduled departure and features of flights joined to previous leg and weather."""
     calendar = calendar_features(F.col("crs_dep_datetime_local"), prefix="dep_")
-    numbers = fill_missing(joined, weather_fills).withColumns({**calendar, "day_of_month": F.expr("double(day_of_month)")})
+    calendar["day_of_month"] = F.col("day_of_month").cast("double")
+    numbers = fill_missing(joined, weather_fills).withColumns(calendar)
     return log10_features(numbers, LOGGED_VALUES).select(
         KEY, LABEL, "year", SCHEDULED_DEPARTURE, *CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES
     )
-
-
-def feature_fills(train: DataFrame) -> dict[str, float]:
-    """What stands in for each missing feature: its own gap value, else its training mean, else 0."""
-    return dict.fromkeys(CONTINUOUS_FEATURES, 0.0) | column_means(train, CONTINUOUS_FEATURES) | MEANINGFUL_GAPS

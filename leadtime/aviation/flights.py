@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.functions.clock import (
@@ -22,10 +22,12 @@ from leadtime.functions.text import composite_key
 from leadtime.operators.columns import nans_to_nulls, unique_names
 from leadtime.operators.joins import attach_roles
 from leadtime.operators.ordering import keep_ranked, previous_values
+from leadtime.sources.tables import read_table
 
 KEY = "flight_key"
 LABEL = "dep_del15"
 SCHEDULED_DEPARTURE = "crs_dep_datetime_utc"
+ACTUAL_DEPARTURE = "dep_datetime_utc"
 
 HORIZON_MINUTES = 120
 MIN_AIR_TIME = 30
@@ -36,9 +38,8 @@ AIRCRAFT_DAY = ("tail_num", "fl_date")
 AIRCRAFT_STOP = (*AIRCRAFT_DAY, "origin_airport_id")
 
 # The raw columns that each step reads.
-CLEANING_COLUMNS = tuple(
-    unique_names(KEY_COLUMNS, AIRCRAFT_STOP, ("cancelled", "diverted", "arr_time", "air_time", "dep_delay", "arr_delay"))
-)
+IDENTITY_COLUMNS = tuple(unique_names(KEY_COLUMNS, AIRCRAFT_STOP))
+CLEANING_COLUMNS = (*IDENTITY_COLUMNS, "cancelled", "diverted", "arr_time", "air_time", "dep_delay", "arr_delay")
 TIMING_COLUMNS = ("dest", "dep_delay", "crs_elapsed_time", "arr_delay")
 PREVIOUS_LEG_COLUMNS = ("dep_delay_new", LABEL)
 
@@ -49,7 +50,7 @@ PREVIOUS_LEG_FACTS = (
     LABEL,
     "crs_elapsed_time",
     SCHEDULED_DEPARTURE,
-    "dep_datetime_utc",
+    ACTUAL_DEPARTURE,
 )
 KNOWN_DELAY = "previous_flight_dep_delay_new_2"
 
@@ -114,6 +115,11 @@ def distinct_flights(flights: DataFrame, columns: Iterable[str] | None = None) -
     return flights.select(*(name for name in names if name != KEY)).distinct().select(flight_key(), "*")
 
 
+def read_distinct_flights(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    """The ``distinct_flights`` of a data folder, not otherwise cleaned."""
+    return distinct_flights(read_table(spark, data_dir, "flights", [*KEY_COLUMNS, *columns]), columns)
+
+
 def valid_flights(flights: DataFrame) -> DataFrame:
     """The rows that satisfy all ``VALIDITY_RULES``; a null fails any of them."""
     return flights.where(reduce(and_, map(F.expr, VALIDITY_RULES.values())))
@@ -130,17 +136,15 @@ def clean_flights(flights: DataFrame, columns: Iterable[str] | None = None) -> D
     NaN becomes null, so later steps have only one kind of missing value to deal with.
     """
     kept = None if columns is None else [*AIRCRAFT_STOP, *columns]
-    return nans_to_nulls(latest_departures(distinct_flights(valid_flights(flights), kept)))
+    # The key is put together afterwards, so that it is not shuffled along with its parts.
+    latest = latest_departures(distinct_flights(valid_flights(flights), kept).drop(KEY))
+    return nans_to_nulls(latest).select(flight_key(), "*")
 
 
 def cleaning_audit(flights: DataFrame) -> DataFrame:
     """What ``clean_flights`` does with every row: ``(outcome, row_count, share)`` for all ten outcomes."""
     failures = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in VALIDITY_RULES.items())
-    legs = (
-        flights.select(*unique_names(KEY_COLUMNS, AIRCRAFT_STOP), F.expr(f"CASE {failures} END AS failure"))
-        .groupBy(*unique_names(KEY_COLUMNS, AIRCRAFT_STOP), "failure")
-        .count()
-    )
+    legs = flights.groupBy(*IDENTITY_COLUMNS, F.expr(f"CASE {failures} END AS failure")).count()
     # Counting per scheduled time and then per stop finds the latest departures with aggregates alone.
     tallies = ["copy", *VALIDITY_RULES, "valid"]
     per_time = legs.groupBy(*AIRCRAFT_STOP, "crs_dep_time").agg(
@@ -161,6 +165,13 @@ def cleaning_audit(flights: DataFrame) -> DataFrame:
     )
 
 
+def scheduled_departures(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """The key, origin station and scheduled UTC departure of raw flights whose origin is in the ``airport_lookup``."""
+    departure = local_to_utc(scheduled_local_departure(), F.col("origin_utc_offset"))
+    placed = attach_roles(flights, airports, "iata", {"origin": "origin"})
+    return placed.select(flight_key(), "origin_station_id", departure.alias(SCHEDULED_DEPARTURE))
+
+
 def with_stations_and_times(flights: DataFrame, airports: DataFrame, how: str = "inner") -> DataFrame:
     """Add the stations of both ends, and scheduled and actual departure and arrival in local time and UTC.
 
@@ -195,7 +206,7 @@ def with_previous_leg(timed: DataFrame, sequence: Iterable[str] = AIRCRAFT_DAY)
     horizon only if that leg is scheduled to take longer than the horizon; otherwise it counts as 0.
     """
     copies = {"previous_flight_key": KEY} | {f"previous_flight_{fact}": fact for fact in PREVIOUS_LEG_FACTS}
-    linked = previous_values(timed, list(sequence), ["dep_datetime_utc", KEY], copies)
+    linked = previous_values(timed, list(sequence), [ACTUAL_DEPARTURE, KEY], copies)
     duration, delay = F.col("previous_flight_crs_elapsed_time"), F.col("previous_flight_dep_delay_new")
     return linked.withColumn(KNOWN_DELAY, known_at_horizon(duration, delay, HORIZON_MINUTES))
 

@@ -26,17 +26,13 @@ from leadtime.aviation.flights import (
     SCHEDULED_DEPARTURE,
     TIMING_COLUMNS,
     clean_flights,
+    scheduled_departures,
     with_previous_leg,
     with_stations_and_times,
 )
-from leadtime.aviation.weather import (
-    REPORT_COLUMNS,
-    WEATHER_STATISTICS,
-    decode_reports,
-    half_hour_summary,
-    with_origin_weather,
-)
-from leadtime.ml.scaling import column_means, fill_missing
+from leadtime.aviation.weather import decode_reports, half_hour_summary, read_reports, with_origin_weather
+from leadtime.ml.scaling import column_means
+from leadtime.operators.columns import require_columns
 from leadtime.sources.stored import materialize
 from leadtime.sources.tables import read_parquet, small_table, table_path
 from leadtime.sources.workspace import scratch_table
@@ -98,7 +94,7 @@ class FlightStages:
         """The decoded reports of the matched stations."""
 
         def build() -> DataFrame:
-            return decode_reports(read_parquet(self.spark, self.inputs.weather, REPORT_COLUMNS), self.airports)
+            return decode_reports(read_reports(self.spark, self.inputs.weather), self.airports)
 
         return self._stage("weather_readings", build)
 
@@ -107,10 +103,16 @@ class FlightStages:
         """Those readings by half hour."""
         return half_hour_summary(self.weather_readings)
 
+    @cached_property
+    def raw_flights(self) -> DataFrame:
+        """The flights as delivered, under lower-case column names."""
+        return read_parquet(self.spark, self.inputs.flights)
+
     def clean_flights(self, columns: Iterable[str] = ()) -> DataFrame:
         """The clean flights, carrying the given raw columns."""
         columns = list(columns)
-        return clean_flights(read_parquet(self.spark, self.inputs.flights, [*CLEANING_COLUMNS, *columns]), columns)
+        require_columns(self.raw_flights, [*CLEANING_COLUMNS, *columns], source=self.inputs.flights)
+        return clean_flights(self.raw_flights, columns)
 
     def timed_flights(self, columns: Iterable[str] = ()) -> DataFrame:
         """The clean flights between matched airports, with their stations and times."""
@@ -120,19 +122,19 @@ class FlightStages:
         """The timed flights with their previous legs."""
         return with_previous_leg(self.timed_flights([*PREVIOUS_LEG_COLUMNS, *columns]))
 
-    def joined_flights(self, columns: Iterable[str] = (), complete_only: bool = True) -> DataFrame:
-        """The linked flights with their origin's weather, its gaps not yet filled."""
-        return with_origin_weather(self.linked_flights(columns), self.weather_summary, complete_only)
+    def with_weather(self, flights: DataFrame, complete_only: bool = True) -> DataFrame:
+        """Timed or linked flights with their origin's weather, its gaps not yet filled."""
+        schedule = scheduled_departures(self.raw_flights, self.airports)
+        return with_origin_weather(flights, self.weather_summary, complete_only, schedule)
 
-    def flights_with_filled_weather(self, columns: Iterable[str] = ()) -> DataFrame:
-        """The linked flights with the half hour that starts at the horizon, gaps filled by training-year means."""
-        joined = scratch_table(self.joined_flights(columns, complete_only=False), "joined-flights")
-        return fill_missing(joined, column_means(joined.where(is_training_year(self.held_out_year)), WEATHER_STATISTICS))
+    def pin_weather_summary(self) -> None:
+        """Compute the summary once, for a job that joins it several times."""
+        self.weather_summary = scratch_table(self.weather_summary, "weather-summary")
 
     @cached_property
     def feature_sources(self) -> DataFrame:
         """The columns of the joined flights that features are made from."""
-        return pin_feature_sources(self.joined_flights(SOURCE_COLUMNS))
+        return pin_feature_sources(self.with_weather(self.linked_flights(SOURCE_COLUMNS)))
 
     @cached_property
     def weather_fills(self) -> dict[str, float]:

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from leadtime.aviation.features import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, feature_fills
+from leadtime.aviation.features import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, MEANINGFUL_GAPS
 from leadtime.aviation.flights import KEY, LABEL, SCHEDULED_DEPARTURE
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.stages import FlightStages, RawInputs
@@ -18,7 +18,7 @@ from leadtime.functions.missing import is_binary
 from leadtime.ml.classifiers import fit_classifier
 from leadtime.ml.components import COMPONENTS, fit_projection, project
 from leadtime.ml.encoder import FEATURES, FeatureEncoder
-from leadtime.ml.scaling import fill_missing
+from leadtime.ml.scaling import fill_missing, fit_scaling
 from leadtime.ml.tuning import Tuning
 from leadtime.ml.validation import FOLD, Folds, Split, time_block_splits
 from leadtime.operators.evaluation import confusion_counts, with_f_beta
@@ -50,7 +50,9 @@ class TrainingData:
         )
         self.seed = seed
         self.weather_fills = weather_fills
-        self.feature_fills = feature_fills(labelled.where("split = 'train'"))
+        unfilled_train = fill_missing(labelled, MEANINGFUL_GAPS).where("split = 'train'")
+        self.scaling = fit_scaling(unfilled_train, CONTINUOUS_FEATURES)
+        self.feature_fills = dict.fromkeys(CONTINUOUS_FEATURES, 0.0) | self.scaling.means | MEANINGFUL_GAPS
         self.rows = fill_missing(labelled, self.feature_fills)
         self.train = self.rows.where("split = 'train'")
         self.test = self.rows.where("split = 'test'")
@@ -68,7 +70,7 @@ class TrainingData:
     @cached_property
     def encoder(self) -> FeatureEncoder:
         """The encoder of all train rows, fitted before they are balanced."""
-        return FeatureEncoder.fit(self.train, CATEGORICAL_FEATURES, CONTINUOUS_FEATURES)
+        return FeatureEncoder.fit(self.train, CATEGORICAL_FEATURES, self.scaling.deviations)
 
     @cached_property
     def balanced(self) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.aviation.flights import HORIZON_MINUTES, SCHEDULED_DEPARTURE
+from leadtime.aviation.flights import HORIZON_MINUTES, KEY, SCHEDULED_DEPARTURE
+from leadtime.functions.clock import time_bucket
 from leadtime.functions.text import READING_CLASSES, quality_value, reading_class
 from leadtime.operators.buckets import bucket_totals, finish_summary, summary_columns
 from leadtime.operators.columns import unpack_fields
 from leadtime.operators.joins import lagged_bucket_join, restrict_to_keys
+from leadtime.sources.tables import read_parquet, use_all_cores
 
 BUCKET_MINUTES = 30
 
@@ -42,6 +44,11 @@ REPORT_COLUMNS = ("station", "date", *PACKED_LAYOUT)
 REPORT_SCHEMA = ", ".join(["station string", "date timestamp_ntz", *(f"{name} string" for name in PACKED_LAYOUT)])
 
 
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The columns of raw reports that decoding needs."""
+    return use_all_cores(read_parquet(spark, path, REPORT_COLUMNS).select(*REPORT_COLUMNS))
+
+
 def decode_reports(reports: DataFrame, stations: DataFrame | None = None) -> DataFrame:
     """One row of 19 named fields per report; each measure is its unscaled number if usable, else null.
 
@@ -52,10 +59,12 @@ def decode_reports(reports: DataFrame, stations: DataFrame | None = None) -> Dat
 
 def quality_audit(reports: DataFrame) -> DataFrame:
     """Per station and measure, the number of reports in each of ``READING_CLASSES``, and the usable share."""
-    tallies = ", ".join(
-        f"struct('{measure}' AS measure, {', '.join(f'count_if({measure} = {name!r}) AS {name}' for name in READING_CLASSES)})"
-        for measure in MEASURES
-    )
+
+    def tally(measure: str) -> str:
+        counts = ", ".join(f"count_if({measure} = '{name}') AS {name}" for name in READING_CLASSES)
+        return f"struct('{measure}' AS measure, {counts})"
+
+    tallies = ", ".join(map(tally, MEASURES))
     per_station = (
         _with_measures(reports, reading_class)
         .groupBy("station_id")
@@ -75,21 +84,25 @@ def half_hour_summary(readings: DataFrame) -> DataFrame:
     return finish_summary(half_hour_totals(readings), ["station_id"], MEASURES)
 
 
-def weather_lag_minutes(complete_only: bool) -> int:
-    """How long before a departure's own half hour the half hour of its weather starts.
+def horizon_bucket(complete_only: bool) -> Column:
+    """The start of the half hour whose weather a flight gets: 10:00 for a departure at 12:10.
 
-    The half hour that begins at the forecast horizon still holds readings from after it. With
-    ``complete_only`` the one before is taken, which is what a model may be trained on.
+    That half hour still holds readings from after the forecast horizon. With ``complete_only`` the
+    one before it is taken, 09:30, which is what a model may be trained on.
     """
-    return HORIZON_MINUTES + (BUCKET_MINUTES if complete_only else 0)
+    lag_minutes = HORIZON_MINUTES + (BUCKET_MINUTES if complete_only else 0)
+    return time_bucket(F.col(SCHEDULED_DEPARTURE), BUCKET_MINUTES, lag_minutes)
 
 
-def with_origin_weather(flights: DataFrame, summary: DataFrame, complete_only: bool) -> DataFrame:
-    """Add ``bucket_start``, ``has_weather`` and the summary's columns for the origin at the forecast horizon."""
+def with_origin_weather(
+    flights: DataFrame, summary: DataFrame, complete_only: bool, schedule: DataFrame | None = None
+) -> DataFrame:
+    """Add ``bucket_start``, ``has_weather`` and the summary's columns for the origin at the ``horizon_bucket``.
+
+    Pass the ``scheduled_departures`` as ``schedule`` where ``flights`` is costly to compute twice.
+    """
     at_origin = summary.withColumnRenamed("station_id", "origin_station_id")
-    joined = lagged_bucket_join(
-        flights, at_origin, "origin_station_id", SCHEDULED_DEPARTURE, BUCKET_MINUTES, weather_lag_minutes(complete_only)
-    )
+    joined = lagged_bucket_join(flights, at_origin, "origin_station_id", horizon_bucket(complete_only), KEY, schedule)
     return joined.withColumn("has_weather", F.isnotnull("readings"))
 
 
@@ -98,5 +111,5 @@ def _with_measures(
 ) -> DataFrame:
     packed = reports.selectExpr("station AS station_id", "date AS read_date", *PACKED_LAYOUT)
     wanted = packed if stations is None else restrict_to_keys(packed, stations, "station_id")
-    measures = {name: interpret(F.col(name), F.col(f"{name}_quality"), sentinel) for name, sentinel in SENTINELS.items()}
+    measures = {name: interpret(F.col(name), F.col(f"{name}_quality"), SENTINELS[name]) for name in MEASURES}
     return unpack_fields(wanted, PACKED_LAYOUT).withColumns(measures)

@@ -12,7 +12,7 @@ from leadtime.aviation.flights import KEY, LABEL, PREVIOUS_LEG_COLUMNS, SCHEDULE
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.stages import FlightStages, pin_feature_sources
 from leadtime.aviation.training import TrainingData
-from leadtime.aviation.weather import with_origin_weather
+from leadtime.aviation.weather import WEATHER_STATISTICS
 from leadtime.functions.clock import week_start
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.classifiers import boosted_trees
@@ -31,9 +31,8 @@ class WeeklyTrainer:
 
     def __init__(self, stages: FlightStages, output_dir: str, seed: int = DEFAULT_SEED) -> None:
         self.spark, self.output_dir, self.seed = stages.spark, output_dir, seed
-        timed = stages.timed_flights([*PREVIOUS_LEG_COLUMNS, *SOURCE_COLUMNS])
-        weather = stages.weather_summary.select("station_id", "bucket_start", "readings", *WEATHER_FEATURES)
-        self.flights = scratch_table(with_origin_weather(timed, weather, complete_only=True), "flights")
+        joined = stages.with_weather(stages.timed_flights([*PREVIOUS_LEG_COLUMNS, *SOURCE_COLUMNS]))
+        self.flights = scratch_table(joined.drop(*set(WEATHER_STATISTICS).difference(WEATHER_FEATURES)), "flights")
 
     def latest_weeks(self, count: int) -> list[date]:
         """The last Mondays at or before the latest scheduled departure, earliest first."""
@@ -53,7 +52,12 @@ class WeeklyTrainer:
         around = self.flights.where(_scheduled_in(monday - _AIRCRAFT_DAY_SPAN, monday + WEEK + _AIRCRAFT_DAY_SPAN))
         week = with_previous_leg(around).where(_scheduled_in(monday, monday + WEEK))
         predictions = model.predict_joined(week).selectExpr(
-            KEY, f"DATE '{monday}' AS week_start", f"{history_rows}L AS history_rows", LABEL, "probability", "prediction"
+            KEY,
+            f"DATE '{monday}' AS week_start",
+            f"{history_rows}L AS history_rows",
+            LABEL,
+            "probability",
+            "prediction",
         )
         return store(predictions, f"{folder}/predictions")
 

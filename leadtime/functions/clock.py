@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from zoneinfo import available_timezones
-
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -36,10 +34,14 @@ def utc_to_local(time: Column, offset_hours: Column) -> Column:
 
 
 def standard_zone(name: Column) -> Column:
-    """The name if it is a zone of the IANA database that Spark knows too, else null."""
-    listed = F.array_contains(F.split(F.lit(",".join(sorted(available_timezones()))), ","), name)
-    some_time = [F.lit(part) for part in (2000, 1, 1, 0, 0, 0)]
-    return F.when(listed & F.try_make_timestamp(*some_time, name).isNotNull(), name)
+    """The name if it is a zone of the IANA database, else null.
+
+    Spark fails on an unknown zone, and reads meaning into text such as "PST" or "+5". The names are
+    therefore checked against the list of the JVM, which is what converts the times.
+    """
+    jvm = SparkSession.active()._jvm
+    zones = jvm.java.lang.String.join(",", jvm.java.time.ZoneId.getAvailableZoneIds())
+    return F.when(F.array_contains(F.split(F.lit(zones), ","), name) & ~name.startswith("SystemV/"), name)
 
 
 def zone_to_utc(time: Column, zone: Column) -> Column:

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FRACTION_TERMS = 150
-_GAMMA_SHIFT = 24
+_MAX_FRACTION_TERMS = 150
+_GAMMA_SHIFT = 12
 
 
 def welch_t(mean: Column, error: Column, other_mean: Column, other_error: Column) -> Column:
@@ -47,12 +47,13 @@ def _beta_fraction(a: Column, b: Column, x: Column) -> Column:
         even = (m + 1) * (b - m - 1) * x / ((base + 1) * (base + 2))
         return 1 - odd / (1 + even / inner)
 
-    return F.aggregate(F.sequence(F.lit(_FRACTION_TERMS), F.lit(0)), F.lit(1.0), fold)
+    terms = F.least(F.ceil(F.sqrt(a + b) * 3 + 10), F.lit(_MAX_FRACTION_TERMS))
+    return F.aggregate(F.sequence(terms, F.lit(0)), F.lit(1.0), fold)
 
 
 def _half_gamma_ratio(a: Column) -> Column:
     """Gamma(a + 1/2) / Gamma(a): the asymptotic series at a larger argument, then the recurrence back down."""
     z = a + _GAMMA_SHIFT
-    far = F.sqrt(z) * F.exp(F.pow(z, -3) / 192 - F.pow(z, -1) / 8 - F.pow(z, -5) / 640)
+    far = F.sqrt(z) * F.exp(F.pow(z, -3) / 192 - F.pow(z, -1) / 8 - F.pow(z, -5) / 640 + F.pow(z, -7) * 17 / 14336)
     steps = F.sequence(F.lit(0), F.lit(_GAMMA_SHIFT - 1))
     return F.aggregate(steps, far, lambda ratio, step: ratio * (a + step) / (a + step + 0.5))

@@ -25,8 +25,7 @@ def quality_value(
     value: Column, quality: Column, sentinel: int, good: Sequence[str] = GOOD_QUALITY_CODES
 ) -> Column:
     """The number in a text field if its quality code is good and it is not the sentinel, else null."""
-    number = value.try_cast("double")
-    return F.when(quality.isin(*good) & value.rlike(_SIGNED_DIGITS) & (number != sentinel), number)
+    return F.nullif(F.when(quality.isin(*good) & value.rlike(_SIGNED_DIGITS), _number(value)), F.lit(sentinel))
 
 
 def reading_class(
@@ -35,7 +34,12 @@ def reading_class(
     """The first of ``READING_CLASSES`` that applies; "usable" exactly where ``quality_value`` gives a number."""
     return (
         F.when(value.isNull() | quality.isNull() | ~value.rlike(_SIGNED_DIGITS), "malformed")
-        .when(value.try_cast("double") == sentinel, "sentinel")
+        .when(_number(value) == sentinel, "sentinel")
         .when(~quality.isin(*good), "rejected")
         .otherwise("usable")
     )
+
+
+def _number(digits: Column) -> Column:
+    """Whole numbers parse much faster than doubles, which are needed only for overlong digits."""
+    return F.coalesce(digits.try_cast("bigint").cast("double"), digits.try_cast("double"))

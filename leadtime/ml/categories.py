@@ -14,7 +14,7 @@ from leadtime.operators.joins import broadcast_if_small
 
 
 def feature_levels(rows: DataFrame, features: Sequence[str], *kept: Column | str) -> DataFrame:
-    """One row per row and non-null feature: the ``feature`` name, its ``level`` as text, and as ``number`` if it is one."""
+    """One row per row and non-null ``feature``, with its value as the text ``level`` and, if numeric, as ``number``."""
     numeric = set(numeric_columns(rows))
     values = ", ".join(
         f"struct('{name}' AS feature, string({quoted(name)}) AS level, "

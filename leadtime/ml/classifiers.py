@@ -46,7 +46,9 @@ def decision_tree(params: TreeParams = TreeParams(), seed: int = DEFAULT_SEED) -
 
 def random_forest(params: TreeParams = TreeParams(), seed: int = DEFAULT_SEED, trees: int = 20) -> Estimator:
     """Bagged Gini trees."""
-    return RandomForestClassifier(minInfoGain=params.min_info_gain, maxDepth=params.max_depth, numTrees=trees, seed=seed)
+    return RandomForestClassifier(
+        minInfoGain=params.min_info_gain, maxDepth=params.max_depth, numTrees=trees, seed=seed
+    )
 
 
 def boosted_trees(params: TreeParams = TreeParams(), seed: int = DEFAULT_SEED, trees: int = 20) -> Estimator:
@@ -101,6 +103,9 @@ def fit_examples(estimator: Estimator, examples: DataFrame) -> Model:
     The summary holds on to the session, which would be sent to every task that applies the model and
     is not always serialisable.
     """
+    if isinstance(estimator, LogisticRegression):
+        # It counts the classes itself; told of two while seeing only zeros, it would always predict 1.
+        examples = examples.withMetadata("label", {})
     model = estimator.fit(examples)
     if getattr(model, "hasSummary", False):
         model._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())

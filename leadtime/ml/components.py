@@ -19,6 +19,8 @@ from leadtime.sources.tables import small_table
 COMPONENTS = "components"
 DEFAULT_COMPONENTS = 5
 
+_UNSIGNED = "_unsigned_components"
+
 
 def fit_projection(train: DataFrame, encoder: FeatureEncoder, k: int = DEFAULT_COMPONENTS) -> PipelineModel:
     """A model that adds ``components`` to encoded rows: their uncentred coordinates on the ``k`` leading axes.
@@ -28,7 +30,7 @@ def fit_projection(train: DataFrame, encoder: FeatureEncoder, k: int = DEFAULT_C
     axes_model = _fit_axes(train, encoder, k)
     axes = axes_model.pc.toArray()
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
-    signed = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol=axes_model.getOutputCol(), outputCol=COMPONENTS)
+    signed = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol=_UNSIGNED, outputCol=COMPONENTS)
     return PipelineModel([axes_model, signed])
 
 
@@ -55,6 +57,6 @@ def _fit_axes(train: DataFrame, encoder: FeatureEncoder, k: int) -> PCAModel:
     centred = train.withColumns({name: F.col(name) - mean for name, mean in means.items()})
     vectors = encoder.transform(centred).select(FEATURES).persist()
     try:
-        return PCA(k=k, inputCol=FEATURES, outputCol=f"unsigned_{COMPONENTS}").fit(vectors)
+        return PCA(k=k, inputCol=FEATURES, outputCol=_UNSIGNED).fit(vectors)
     finally:
         vectors.unpersist()

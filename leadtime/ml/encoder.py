@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.ml.categories import feature_levels
-from leadtime.ml.scaling import column_deviations, scale
+from leadtime.ml.scaling import scale
+from leadtime.operators.columns import quoted
 from leadtime.sources.files import read_json, write_json
 
 FEATURES = "features"
@@ -36,18 +36,15 @@ class FeatureEncoder:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, categorical: Sequence[str], continuous: Sequence[str], max_levels: int = MAX_LEVELS
+        cls, train: DataFrame, categorical: Sequence[str], deviations: dict[str, float], max_levels: int = MAX_LEVELS
     ) -> FeatureEncoder:
-        """Learn levels and deviations from training rows whose gaps have been filled."""
+        """Learn the levels from training rows. ``deviations``, from ``fit_scaling``, names the continuous features."""
         counts = feature_levels(train, categorical).groupBy("feature", "level").count()
         by_frequency = counts.orderBy(F.desc("count"), "level").limit(max_levels + 1).collect()
         if len(by_frequency) > max_levels:
             raise ValueError(f"{', '.join(categorical)} have more than {max_levels} levels to encode.")
         levels = {name: [row.level for row in by_frequency if row.feature == name] for name in categorical}
-        unseen = [name for name, seen in levels.items() if not seen]
-        if unseen:
-            raise ValueError(f"The training rows have no value for {', '.join(unseen)}.")
-        return cls(levels, column_deviations(train, continuous))
+        return cls(levels, deviations)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
@@ -65,30 +62,19 @@ class FeatureEncoder:
         return indicators + [(name, None) for name in self.deviations]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``. No job runs, so the rows may be a stream."""
-        indices = [f"{name}_index" for name in self.levels]
-        blocks = [f"{name}_indicators" for name in self.levels]
-        # Only the sizes are passed on: MLlib would make names of the levels, and rejects an empty name.
-        sized_indices = [
-            F.col(index).alias(index, metadata={"ml_attr": {"type": "nominal", "num_vals": len(levels) + 1}})
-            for index, levels in zip(indices, self.levels.values())
-        ]
-        scaled = scale(rows, self.deviations)
-        indexed = self._indexer.transform(scaled).select(*scaled.columns, *sized_indices)
-        # The last index of each block stands for an unseen level, and is the one that is dropped.
-        expanded = OneHotEncoder(inputCols=indices, outputCols=blocks, dropLast=True).fit(indexed).transform(indexed)
-        assembler = VectorAssembler(inputCols=blocks + [f"{name}_scaled" for name in self.deviations], outputCol=FEATURES)
-        return assembler.transform(expanded).select(*rows.columns, FEATURES)
+        """Add the vector column ``features`` to rows whose numbers have no gaps. The rows may be a stream."""
+        prepared, parts = scale(rows, self.deviations), [f"{name}_scaled" for name in self.deviations]
+        if any(self.levels.values()):
+            # Looking up "feature=level" terms in one vocabulary fills all blocks at once, and skips unseen levels.
+            terms = ", ".join(f"concat('{name}=', {quoted(name)})" for name in self.levels)
+            prepared = self._vocabulary.transform(prepared.withColumn("_terms", F.expr(f"array({terms})")))
+            parts.insert(0, "_indicators")
+        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(prepared).drop("_terms", *parts)
 
     @cached_property
-    def _indexer(self) -> PipelineModel:
-        # One indexer per feature: with several columns, Spark 4.1 gives unseen levels the first column's index.
-        return PipelineModel(
-            [
-                StringIndexerModel.from_labels(levels, name, f"{name}_index", handleInvalid="keep")
-                for name, levels in self.levels.items()
-            ]
-        )
+    def _vocabulary(self) -> CountVectorizerModel:
+        terms = [f"{name}={level}" for name, level in self.positions if level is not None]
+        return CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_indicators")
 
 
 def vector_entries(rows: DataFrame, key: str, vector: str = FEATURES) -> DataFrame:

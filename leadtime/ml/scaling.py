@@ -1,32 +1,44 @@
 """Mean imputation and unit-variance scaling.
 
-MLlib's ``Imputer`` fails on a column without values, which sparse weather does produce. The fitted
-values here are plain dictionaries, and applying them is an ordinary projection.
+MLlib's ``Imputer`` fails on a column without values, which sparse weather does produce, and its
+``StandardScaler`` would take another pass. Here one aggregate fits both, and applying them is a projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.operators.columns import quoted
+from leadtime.operators.columns import numbers_by_place, quoted
 
 # Later digits vary with the order of summation, and could move a scaled value across a tree's threshold.
 _DEVIATION_DIGITS = 13
 
+# A constant column is recognised by its extremes, since its computed mean and variance can be off by a hair.
+_MEAN = "if(min(value) = max(value), min(value), avg(value))"
+# Gaps filled with the mean add rows, but nothing to the sum of squares.
+_FILLED_DEVIATION = "if(min(value) < max(value), sqrt(var_pop(value) * count(value) / (count(*) - 1)), 0D)"
+
+
+class Scaling(NamedTuple):
+    """Each column's mean, if it has values, and its sample standard deviation once that mean fills its gaps."""
+
+    means: dict[str, float]
+    deviations: dict[str, float]
+
 
 def column_means(train: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The mean of each column, ignoring null and NaN. A column without values is left out."""
-    means = _per_column(train, columns, "if(min({0}) = max({0}), min({0}), avg({0}))")
-    return {name: mean for name, mean in zip(columns, means) if mean is not None}
+    return _per_column(train, columns, _MEAN)[0]
 
 
-def column_deviations(train: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The sample standard deviation of each column; exactly 0 if it is constant or has under two values."""
-    deviations = _per_column(train, columns, "if(min({0}) < max({0}), stddev_samp({0}), 0D)")
-    return {name: float(f"{deviation:.{_DEVIATION_DIGITS}g}") for name, deviation in zip(columns, deviations)}
+def fit_scaling(train: DataFrame, columns: Sequence[str]) -> Scaling:
+    """Fit imputation and scaling in one pass. The deviation is exactly 0 for a column that does not vary."""
+    means, deviations = _per_column(train, columns, _MEAN, _FILLED_DEVIATION)
+    return Scaling(means, {name: float(f"{deviations.get(name, 0):.{_DEVIATION_DIGITS}g}") for name in columns})
 
 
 def fill_missing(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
@@ -36,14 +48,14 @@ def fill_missing(rows: DataFrame, values: Mapping[str, float]) -> DataFrame:
 
 def scale(rows: DataFrame, deviations: Mapping[str, float]) -> DataFrame:
     """Add ``<column>_scaled``: the value divided by its deviation, not centred, or 0 where that is 0."""
-    return rows.selectExpr(
-        "*",
-        *(
-            f"{f'{quoted(name)} / {deviation!r}D' if deviation else '0D'} AS {quoted(name + '_scaled')}"
-            for name, deviation in deviations.items()
-        ),
-    )
+    scaled = {name: f"{quoted(name)} / {value!r}D" if value else "0D" for name, value in deviations.items()}
+    return rows.selectExpr("*", *(f"{value} AS {quoted(name + '_scaled')}" for name, value in scaled.items()))
 
 
-def _per_column(rows: DataFrame, columns: Sequence[str], aggregate: str) -> Row:
-    return rows.selectExpr(*(aggregate.format(f"nanvl(double({quoted(name)}), NULL)") for name in columns)).first()
+def _per_column(rows: DataFrame, columns: Sequence[str], *aggregates: str) -> list[dict[str, float]]:
+    """For each aggregate, its non-null results by column."""
+    results = rows.select(numbers_by_place(columns)).groupBy("place").agg(*map(F.expr, aggregates)).collect()
+    return [
+        {columns[place]: values[number] for place, *values in sorted(results) if values[number] is not None}
+        for number in range(len(aggregates))
+    ]

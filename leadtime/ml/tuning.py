@@ -78,9 +78,9 @@ class Tuning:
         return statistics.fmean(self.scores(self.best_no))
 
     @property
-    def best_variance(self) -> float:
-        """The sample variance of the best candidate's scores."""
-        return statistics.variance(self.scores(self.best_no))
+    def best_deviation(self) -> float:
+        """The sample standard deviation of the best candidate's scores."""
+        return statistics.stdev(self.scores(self.best_no))
 
     def scores(self, candidate_no: int) -> list[float]:
         """One candidate's score on each split."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def present_number(name: str) -> str:
+    """A SQL expression for a numeric column as a double, with NaN as null."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
+def number_array(expressions: Sequence[str]) -> Column:
+    """The array of some numeric SQL expressions, to be exploded into narrow rows."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS array<double>)")
+
+
+def numbers_by_place(columns: Sequence[str]) -> Column:
+    """One row ``(place, value)`` per numeric column, with NaN as null."""
+    return F.posexplode(number_array([present_number(name) for name in columns])).alias("place", "value")
+
+
 def unique_names(*groups: Iterable[str]) -> list[str]:
     """The names of all groups in order, each once."""
     return list(dict.fromkeys(name for group in groups for name in group))

@@ -70,7 +70,7 @@ def global_percent_rank(
     ranks = positions.select(
         column, F.expr("earlier + 1").alias(rank), F.expr("earlier / greatest(total - 1, 1)").alias(share)
     )
-    return HotKeys.find(positions, column, "equal", rows_per_salt).join(rows, ranks, spread_by=key)
+    return HotKeys.from_sizes(positions, [column], "equal", rows_per_salt).join(rows, ranks, spread_by=key)
 
 
 def cuts_passed(rows: DataFrame, column: str, percents: Sequence[int], inclusive: bool = True) -> Column:

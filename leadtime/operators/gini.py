@@ -95,7 +95,8 @@ class SplitSearch:
         """
         complete = rows.select(self.label, *self.categorical, *self.numeric).dropna()
         label = F.col(self.label)
-        stored, root = checkpoint_measuring(complete, negatives=F.count_if(label == 0), positives=F.count_if(label == 1))
+        class_counts = {"negatives": F.count_if(label == 0), "positives": F.count_if(label == 1)}
+        stored, root = checkpoint_measuring(complete, **class_counts)
         classes = {ROOT: (root["negatives"], root["positives"])}
         splits: dict[int, Row] = {}
         own_impurity = gini(F.expr("left_negatives + right_negatives"), F.expr("left_positives + right_positives"))
@@ -115,9 +116,10 @@ class SplitSearch:
         return small_table(rows.sparkSession, nodes, _NODE_SCHEMA)
 
     def _value_counts(self, rows: DataFrame, node: Column) -> DataFrame:
+        cell = "struct('{name}' AS feature, double({number}) AS number, string({text}) AS text)"
         values = [
-            *(f"struct('{name}' AS feature, double(NULL) AS number, string({name}) AS text)" for name in self.categorical),
-            *(f"struct('{name}' AS feature, double({name}) AS number, string(NULL) AS text)" for name in self.numeric),
+            *(cell.format(name=name, number="NULL", text=name) for name in self.categorical),
+            *(cell.format(name=name, number=name, text="NULL") for name in self.numeric),
         ]
         unpivoted = rows.select(node.alias("node_id"), self.label, F.expr(f"inline(array({', '.join(values)}))"))
         label = F.col(self.label)

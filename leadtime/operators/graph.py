@@ -112,7 +112,7 @@ class Graph:
         self.link_count: int = sizes["links"] or 0
         self.first_linking_page: int | None = sizes["first_linking"]
         self._sources = self.pages.where("out_degree > 0").withColumnRenamed("page_id", "src")
-        self.hubs = HotKeys.find(self._sources, "src", "out_degree", links_per_salt)
+        self.hubs = HotKeys.from_sizes(self._sources, ["src"], "out_degree", links_per_salt)
 
     def transitions(self) -> DataFrame:
         """The sparse transition matrix: each link's share of its source, ``plain_p`` and ``weighted_p``."""

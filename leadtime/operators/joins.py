@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.functions.clock import add_minutes, time_bucket
+from leadtime.operators.skew import ROWS_PER_SALT, HotKeys
 from leadtime.sources.workspace import checkpoint_measuring
 
 MAX_BROADCAST_ROWS = 200_000
@@ -42,16 +42,21 @@ def restrict_to_keys(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
 
 
 def lagged_bucket_join(
-    events: DataFrame, summary: DataFrame, key: str, time: str, width_minutes: int, lag_minutes: int
+    events: DataFrame,
+    summary: DataFrame,
+    key: str,
+    wanted_bucket: Column,
+    event_id: str,
+    schedule: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Left-join each event to the summary row whose bucket starts ``lag_minutes`` before the event's own.
+    """Left-join each event to the summary row of its key whose ``bucket_start`` is ``wanted_bucket``.
 
-    Only that exact bucket counts: if it is absent, the summary's columns are null. The result names
-    it in ``bucket_start`` either way.
+    Only that exact bucket counts: if it is absent, the summary's other columns are null. Buckets that
+    very many events want are salted. They are looked for in the events, or in ``schedule``, a
+    cheaper table with about the same ids, keys and times. If there are none, the summary is joined where
+    its aggregation left it, without another shuffle.
     """
-    # The lag is applied to the summary, so both sides reach the join through a plain shuffle.
-    # Only then can adaptive execution split a bucket that holds a large share of the events.
-    offered = summary.withColumn("_event_bucket", add_minutes(F.col("bucket_start"), lag_minutes)).drop("bucket_start")
-    wanted = events.withColumn("_event_bucket", time_bucket(F.col(time), width_minutes))
-    joined = wanted.join(offered, [key, "_event_bucket"], "left")
-    return joined.withColumn("bucket_start", add_minutes(F.col("_event_bucket"), -lag_minutes)).drop("_event_bucket")
+    probed = (events if schedule is None else schedule).withColumn("bucket_start", wanted_bucket)
+    crowded = HotKeys.estimate(probed, [key, "bucket_start"], event_id, rows_per_salt)
+    return crowded.join(events.withColumn("bucket_start", wanted_bucket), summary, event_id, how="left")

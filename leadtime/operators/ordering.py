@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadtime.sources.workspace import checkpoint
+
 
 def keep_ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep_ties: bool = False
@@ -26,9 +28,9 @@ def flag_best(rows: DataFrame, keys: Sequence[str], member: str, order: Sequence
     ``member`` tells the rows of a group apart. The winners are joined back on group and member
     together, so no task has to hold a whole group.
     """
-    identity = [*keys, member]
-    winners = keep_ranked(rows, keys, order).select(*identity, F.lit(True).alias(flag))
-    return rows.join(winners, identity, "left").fillna(False, subset=[flag])
+    identity, pinned = [*keys, member], checkpoint(rows)
+    winners = keep_ranked(pinned, keys, order).select(*identity, F.lit(True).alias(flag))
+    return pinned.join(winners, identity, "left").fillna(False, subset=[flag])
 
 
 def previous_values(

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.functions.draws import DEFAULT_SEED
-from leadtime.operators.columns import numeric_columns, quoted
+from leadtime.operators.columns import number_array, numbers_by_place, numeric_columns, present_number, quoted
 from leadtime.sources.tables import small_table
 
 PROFILE_STATISTICS = ("mean_value", "min_value", "max_value", "variance", "std_dev")
@@ -26,8 +26,8 @@ def profile(rows: DataFrame, digits: int = 4, fraction: float = 1.0, seed: int =
     ``fraction`` below 1 they describe one Bernoulli sample, while the same pass still counts every row.
     """
     numeric = set(numeric_columns(rows))
-    values = _array_of(
-        [_present_number(name) if name in numeric else f"if({quoted(name)} IS NULL, NULL, 0D)" for name in rows.columns]
+    values = number_array(
+        [present_number(name) if name in numeric else f"if({quoted(name)} IS NULL, NULL, 0D)" for name in rows.columns]
     )
     sampled = values if fraction >= 1 else F.when(F.rand(seed) < fraction, values)
     # A row outside the sample becomes a single row without a place.
@@ -66,7 +66,7 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 15, weight: s
     ignored, and a column without values is absent. A row counts ``weight`` times. ``rows`` is read twice.
     """
     count = F.col(weight) if weight else F.lit(1)
-    values = rows.select(_by_place([_present_number(name) for name in columns]), count.alias("weight"))
+    values = rows.select(numbers_by_place(columns), count.alias("weight"))
     values = values.where("value IS NOT NULL")
     extremes = values.groupBy("place").agg(F.min("value"), F.max("value")).collect()
     ranges = small_table(
@@ -95,11 +95,13 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``r`` is null where either column is constant over those rows.
     """
-    pairs = list(combinations(sorted(columns), 2))
-    numbers = rows.selectExpr(*(f"{_present_number(name)} AS {quoted(name)}" for name in columns))
-    points = numbers.select(_by_place([f"struct({quoted(a)} AS x, {quoted(b)} AS y)" for a, b in pairs]))
+    ordered = sorted(columns)
+    pairs = list(combinations(range(len(ordered)), 2))
+    pair_list = ", ".join(f"struct({place} AS place, {a} AS a, {b} AS b)" for place, (a, b) in enumerate(pairs))
     moments = (
-        points.select("place", "value.*")
+        rows.select(number_array([present_number(name) for name in ordered]).alias("numbers"))
+        .selectExpr("numbers", f"inline(array({pair_list}))")
+        .selectExpr("place", "numbers[a] AS x", "numbers[b] AS y")
         .dropna()
         .groupBy("place")
         .agg(
@@ -111,7 +113,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     names = small_table(
         rows.sparkSession,
-        [(place, *pair) for place, pair in enumerate(pairs)],
+        [(place, ordered[a], ordered[b]) for place, (a, b) in enumerate(pairs)],
         "place int, column_a string, column_b string",
     )
     return names.join(moments, "place", "left").selectExpr(
@@ -141,16 +143,3 @@ def class_balance(rows: DataFrame, split: str, label: str) -> DataFrame:
     split_rows = F.sum("row_count").over(Window.partitionBy(split))
     all_rows = F.sum("row_count").over(Window.partitionBy())
     return counts.withColumns({"label_share": F.col("row_count") / split_rows, "split_share": split_rows / all_rows})
-
-
-def _present_number(name: str) -> str:
-    return f"nanvl(double({quoted(name)}), NULL)"
-
-
-def _array_of(expressions: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(expressions)})" if expressions else "CAST(array() AS array<double>)")
-
-
-def _by_place(expressions: Sequence[str]) -> Column:
-    """One row ``(place, value)`` per SQL expression."""
-    return F.posexplode(_array_of(expressions)).alias("place", "value")

@@ -37,7 +37,7 @@ def undersample(rows: DataFrame, label: str, key: str, ratio: float = 0.9, seed:
 
 
 def holdout_split(column: str, held_out: int) -> Column:
-    """ "train" below the held-out value, "test" at it, and null beyond."""
+    """The part that a row belongs to: "train" below the held-out value, "test" at it, and null beyond."""
     return F.when(F.col(column) < held_out, "train").when(F.col(column) == held_out, "test")
 
 

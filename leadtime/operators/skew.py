@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 500_000
+from leadtime.functions.draws import DEFAULT_SEED, uniform_draw
+
+ROWS_PER_SALT = 50_000
 
 # A key outside the 1,000 most frequent holds under 0.1% of the rows, so it can be joined unsalted.
 _MOST_FREQUENT_KEYS = 1_000
+_MAX_SALTS = 20_000
+# How many rows of a key that just needs salting are seen when sizes are estimated.
+_PROBES_PER_SALT = 100
 
 _SALT = "_salt"
 
@@ -24,20 +29,33 @@ class HotKeys:
     Salting only decides which task sees a row; every row is joined whether its key is listed or not.
     """
 
-    key: str
+    keys: Sequence[str]
     salts: Mapping[int, int]
 
     @classmethod
-    def find(cls, sizes: DataFrame, key: str, size: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
+    def from_sizes(
+        cls, sizes: DataFrame, keys: Sequence[str], size: str, rows_per_salt: int = ROWS_PER_SALT
+    ) -> HotKeys:
         """Pick the frequent values from a table with one row, and its number of rows, per value."""
-        frequent = sizes.where(F.col(size) > rows_per_salt).select(F.xxhash64(key), size)
+        frequent = sizes.where(F.col(size) > rows_per_salt).select(F.xxhash64(*keys), size)
         largest = frequent.orderBy(F.desc(size)).limit(_MOST_FREQUENT_KEYS).collect()
-        return cls(key, {value_hash: math.ceil(rows / rows_per_salt) for value_hash, rows in largest})
+        return cls(keys, {hashed: min(math.ceil(rows / rows_per_salt), _MAX_SALTS) for hashed, rows in largest})
+
+    @classmethod
+    def estimate(cls, rows: DataFrame, keys: Sequence[str], row_id: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
+        """Pick the frequent values by probing a few of the rows, which spares a shuffle of all their keys.
+
+        Probes are chosen by a hash of ``row_id``, a filter that Spark can push down to the scan.
+        """
+        share = min(1.0, _PROBES_PER_SALT / rows_per_salt)
+        probes = rows.where(uniform_draw(row_id, DEFAULT_SEED, "probe") < share)
+        sizes = probes.groupBy(*keys).agg((F.count("*") / share).alias("_size"))
+        return cls.from_sizes(sizes, keys, "_size", rows_per_salt)
 
     @property
     def join_columns(self) -> list[str]:
         """The columns on which ``scatter``-ed rows meet ``replicate``-d rows."""
-        return [self.key, _SALT] if self.salts else [self.key]
+        return [*self.keys, _SALT] if self.salts else list(self.keys)
 
     def scatter(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Give each row of the large side one salt, chosen by a column that varies within a key."""
@@ -49,11 +67,11 @@ class HotKeys:
             return lookup
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
-        """Inner-join rows to a table that has one row per key."""
-        return self.scatter(rows, spread_by).join(self.replicate(lookup), self.join_columns).drop(_SALT)
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join rows to a table that has one row per key; ``how`` is "inner" or "left"."""
+        return self.scatter(rows, spread_by).join(self.replicate(lookup), self.join_columns, how).drop(_SALT)
 
     def _salt_count(self) -> Column:
-        value_hash = F.xxhash64(self.key)
-        by_hash = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in self.salts.items())})")
-        return F.when(value_hash.isin(*self.salts), by_hash[value_hash]).otherwise(1)
+        hashed = F.xxhash64(*self.keys)
+        by_hash = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in self.salts.items())})")
+        return F.when(hashed.isin(*self.salts), by_hash[hashed]).otherwise(1)

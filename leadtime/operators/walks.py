@@ -26,7 +26,7 @@ TELEPORT = 0.15
 _MIN_LINKS_PER_TASK = 100_000
 _MAX_LINKS_PER_TASK = 4_000_000
 _TOTAL_RANK_TOLERANCE = 1e-6
-_EXTRAPOLATION_SPAN = 6
+_EXTRAPOLATION_SPAN = 4
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,14 @@ def converged_pagerank(
         return ranks.rows.select("page_id", "page_rank")
     with _cached_matrix(graph, weighted) as matrix:
         for iteration in range(1, max_iterations + 1):
-            ranks = _step(matrix, ranks, teleport, iteration)
+            if iteration % (_EXTRAPOLATION_SPAN + 1):
+                ranks = _step(matrix, ranks, teleport, iteration)
+            else:
+                leap = _step(matrix, _extrapolate(anchor, ranks, teleport), teleport, iteration)
+                # On longer closed cycles a leap can do harm, so it is kept only if it calms the ranks.
+                ranks = anchor = leap if leap.change < ranks.change else ranks
             if ranks.change <= tolerance * teleport / graph.page_count:
                 return ranks.rows.select("page_id", "page_rank")
-            if iteration % _EXTRAPOLATION_SPAN == 0:
-                ranks = anchor = _extrapolate(anchor, ranks, teleport)
     raise RuntimeError(f"PageRank has not settled after {max_iterations} iterations.")
 
 
@@ -148,14 +151,12 @@ def _step(matrix: _Matrix, ranks: _Ranks, teleport: float, iteration: int) -> _R
 
 
 def _extrapolate(earlier: _Ranks, later: _Ranks, teleport: float) -> _Ranks:
-    """Cancel the slowest part of the error, if that is what remains (power extrapolation, Haveliwala et al., 2003).
+    """Cancel the slowest part of the error (power extrapolation, Haveliwala et al., 2003).
 
-    Rank caught in closed groups of pages settles by a factor of only ``1 - teleport`` per step. The
+    Rank caught in self-links and closed pairs settles by a factor of only ``1 - teleport`` per step. The
     factor being known, two iterates suffice to subtract that part outright. The sum of the ranks is kept.
     """
     decay = (1 - teleport) ** _EXTRAPOLATION_SPAN
-    if later.change < earlier.change * decay / 2:
-        return later
     both = later.rows.join(earlier.rows.selectExpr("page_id", "page_rank AS earlier_rank"), "page_id")
     page_rank = (F.col("page_rank") - F.col("earlier_rank") * decay) / (1 - decay)
     rows = checkpoint(both.select("page_id", "is_linking", page_rank.alias("page_rank")))

@@ -36,7 +36,8 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per candidate, also for those whose fits all failed, since they still took time."""
     columns = [*MODEL, "candidate_no", "block_no", "f_beta_score", "runtime_ms"]
     fits = read_table(spark, data_dir, "fold_scores", columns).select(*columns).distinct()
-    return fits.groupBy(*MODEL, "candidate_no").agg(*score_statistics("f_beta_score"), F.sum("runtime_ms").alias("runtime_ms"))
+    runtime = F.sum("runtime_ms").alias("runtime_ms")
+    return fits.groupBy(*MODEL, "candidate_no").agg(*score_statistics("f_beta_score"), runtime)
 
 
 def _models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,4 +48,4 @@ def _models(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*MODEL)
         .agg(F.expr(f"max({merit}) AS best"), F.expr("coalesce(sum(runtime_ms), 0) AS runtime_ms"))
     )
-    return models.where("best IS NOT NULL").select(*MODEL, "best.score", "best.sample_variance", "best.blocks", "runtime_ms")
+    return models.where("best IS NOT NULL").select(*MODEL, "best.*", "runtime_ms").drop("seniority")

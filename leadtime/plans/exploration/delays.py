@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from leadtime.aviation.flights import HORIZON_MINUTES, LABEL
 from leadtime.aviation.stages import FlightStages
-from leadtime.aviation.weather import with_origin_weather
 
 DELAY_GROUP_MINUTES = 15
 LAST_DELAY_GROUP = 12
@@ -16,7 +15,7 @@ LAST_DELAY_GROUP = 12
 def origin_delay_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each origin's share of late departures beside its mean temperature two hours before them."""
     stages = FlightStages(spark, data_dir)
-    flights = with_origin_weather(stages.timed_flights([LABEL]), stages.weather_summary, complete_only=False)
+    flights = stages.with_weather(stages.timed_flights([LABEL]), complete_only=False)
     return flights.groupBy("origin").agg(
         *_lateness(),
         F.count("temperature_mean").alias("flights_with_temperature"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtime.aviation.airports import eligible_airports
 from leadtime.aviation.features import CONTINUOUS_FEATURES
-from leadtime.aviation.flights import KEY, KEY_COLUMNS, LABEL, distinct_flights
+from leadtime.aviation.flights import KEY, LABEL, read_distinct_flights
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.functions.draws import DEFAULT_SEED
@@ -22,12 +22,13 @@ SAMPLE_FRACTION = 0.1
 
 
 def flight_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile exactly each raw flight column that the data dictionary gives a kind; statistics are for "numerical" ones."""
+    """Profile each raw flight column that has a kind in the data dictionary, with statistics if it is "numerical"."""
     flights = read_table(spark, data_dir, "flights")
     entries = _dictionary(spark, data_dir).where("kind IS NOT NULL")
     measured = profile(flights.select(*_named_columns(entries, flights.columns)))
     statistics = [F.when(F.col("kind") == "numerical", F.col(name)).alias(name) for name in PROFILE_STATISTICS]
-    return measured.join(entries, "column_name").select("column_name", "description", "kind", *statistics, "null_percent")
+    described = measured.join(entries, "column_name")
+    return described.select("column_name", "description", "kind", *statistics, "null_percent")
 
 
 def sampled_flight_profile(
@@ -89,7 +90,7 @@ def flight_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of the distinct flights."""
     columns = ["year", "origin", "dest", "dep_delay", LABEL]
-    flights = distinct_flights(read_table(spark, data_dir, "flights", [*KEY_COLUMNS, *columns]), columns)
+    flights = read_distinct_flights(spark, data_dir, columns)
     return sample_fraction(flights, fraction, KEY, seed).select(KEY, *columns)
 
 

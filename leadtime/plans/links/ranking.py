@@ -51,4 +51,5 @@ def pagerank_top_pages(
         titles = page_titles(restrict_to_keys(entries, best, "page_id").unionByName(best.select("page_id"), True))
         return titles.join(best, "page_id").select("position", "page_id", "title", "page_rank")
 
-    return materialize(spark, f"{output_folder(spark, output_dir)}/top_{k}_pages", build, refresh).rows.orderBy("position")
+    stage = materialize(spark, f"{output_folder(spark, output_dir)}/top_{k}_pages", build, refresh)
+    return stage.rows.orderBy("position")

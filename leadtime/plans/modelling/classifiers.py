@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.aviation.features import is_training_year
-from leadtime.aviation.flights import KEY, LABEL
+from leadtime.aviation.flights import ACTUAL_DEPARTURE, KEY, LABEL
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData, report_predictions
 from leadtime.aviation.weather import MEASURES
@@ -28,12 +28,13 @@ from leadtime.ml.classifiers import (
     training_examples,
 )
 from leadtime.ml.encoder import FEATURES
+from leadtime.ml.scaling import column_means, fill_missing
 from leadtime.ml.validation import concurrently
 from leadtime.operators.evaluation import CONFUSION_CELLS, confusion_counts, with_weighted_metrics
 from leadtime.operators.sampling import split_in_time
 from leadtime.sources.stored import store
 from leadtime.sources.tables import small_table
-from leadtime.sources.workspace import output_folder
+from leadtime.sources.workspace import output_folder, scratch_table
 
 # The columns that the first trial takes as plain numbers, without encoding.
 TRIAL_SCHEDULE_COLUMNS = (
@@ -49,11 +50,12 @@ TRIAL_SCHEDULE_COLUMNS = (
     "crs_elapsed_time",
     "distance",
 )
+TRIAL_WEATHER_COLUMNS = tuple(f"{measure}_mean" for measure in MEASURES if measure != "ceiling_height")
 TRIAL_FEATURES = (
     *TRIAL_SCHEDULE_COLUMNS,
     "previous_flight_dep_delay_new",
     "previous_flight_origin_airport_id",
-    *(f"{measure}_mean" for measure in MEASURES if measure != "ceiling_height"),
+    *TRIAL_WEATHER_COLUMNS,
 )
 
 
@@ -77,9 +79,12 @@ def random_forest_delay_model(spark: SparkSession, data_dir: str, seed: int = DE
     return _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "random_forest", random_forest(seed=seed))
 
 
-def holdout_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predict the held-out year with the production model, 20 boosted trees of depth four, and store the predictions."""
-    predictions = _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "boosted_trees", boosted_trees(seed=seed))
+def holdout_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Predict the held-out year with the production model, 20 boosted trees of depth four, and store the result."""
+    data = TrainingData.from_raw(spark, data_dir, seed)
+    predictions = _predict_holdout(data, "boosted_trees", boosted_trees(seed=seed))
     stored = store(predictions, f"{output_folder(spark, output_dir)}/predictions")
     report_predictions(stored)
     return stored
@@ -89,16 +94,14 @@ def delay_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEF
     """Show which features the production model leans on; a categorical feature sums over its indicators."""
     model = TrainingData.from_raw(spark, data_dir, seed).fit("boosted_trees", boosted_trees(seed=seed))
     importances = zip(model.encoder.positions, model.classifier.featureImportances.toArray(), strict=True)
-    positions = small_table(spark, [(feature, share) for (feature, _), share in importances], "feature string, share double")
+    shares = [(feature, share) for (feature, _), share in importances]
+    positions = small_table(spark, shares, "feature string, share double")
     return positions.groupBy("feature").agg(F.count("*").alias("positions"), F.sum("share").alias("importance"))
 
 
 def baseline_classifier_trial(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Take a first look at what is learnable: four untuned classifiers on raw numbers, by weighted precision."""
-    flights = FlightStages(spark, data_dir).flights_with_filled_weather(TRIAL_SCHEDULE_COLUMNS).where(is_training_year())
-    parts = split_in_time(flights, "dep_datetime_utc", KEY, seed=seed)
-    complete = parts.where(is_binary(LABEL)).select(KEY, LABEL, "split", *TRIAL_FEATURES).dropna()
-    vectors = VectorAssembler(inputCols=list(TRIAL_FEATURES), outputCol=FEATURES).transform(complete)
+    vectors = _trial_vectors(FlightStages(spark, data_dir), seed)
     train, validation = vectors.where("split = 'train'"), vectors.where("split = 'validation'")
 
     estimators = {
@@ -120,5 +123,15 @@ def baseline_classifier_trial(spark: SparkSession, data_dir: str, seed: int = DE
     )
 
 
+def _trial_vectors(stages: FlightStages, seed: int) -> DataFrame:
+    """The flights of the training years that have a label and all ``TRIAL_FEATURES``, split in time."""
+    joined = stages.with_weather(stages.linked_flights(TRIAL_SCHEDULE_COLUMNS), complete_only=False)
+    narrow = joined.where(is_training_year()).select(KEY, LABEL, ACTUAL_DEPARTURE, *TRIAL_FEATURES)
+    flights = scratch_table(narrow, "trial-flights")
+    filled = fill_missing(flights, column_means(flights, TRIAL_WEATHER_COLUMNS))
+    complete = split_in_time(filled, ACTUAL_DEPARTURE, KEY, seed=seed).where(is_binary(LABEL)).dropna()
+    return VectorAssembler(inputCols=list(TRIAL_FEATURES), outputCol=FEATURES).transform(complete)
+
+
 def _predict_holdout(data: TrainingData, name: str, estimator: Estimator, score: str = "probability") -> DataFrame:
     return data.fit(name, estimator).predict(data.test).select(KEY, LABEL, score, "prediction")

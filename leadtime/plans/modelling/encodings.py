@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.aviation.features import SCHEDULE_CATEGORIES, is_training_year
-from leadtime.aviation.flights import KEY, KEY_COLUMNS, LABEL, SCHEDULED_DEPARTURE, distinct_flights
+from leadtime.aviation.flights import KEY, KEY_COLUMNS, LABEL, SCHEDULED_DEPARTURE, read_distinct_flights
 from leadtime.aviation.training import TrainingData
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.categories import index_categories, indicator_positions, indicators
 from leadtime.ml.components import COMPONENTS, DEFAULT_COMPONENTS, explained_variance, fit_projection, project
 from leadtime.ml.encoder import FEATURES, vector_entries
-from leadtime.ml.scaling import column_deviations, column_means, fill_missing, scale
+from leadtime.ml.scaling import fill_missing, fit_scaling, scale
 from leadtime.ml.validation import FOLD
 from leadtime.operators.sampling import blocked_folds
 from leadtime.sources.stored import Revisions, store
@@ -27,22 +25,24 @@ SCALED_COLUMNS = ("crs_elapsed_time", "air_time", "taxi_out", "taxi_in", "distan
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the gaps in durations and distance with training means, and scale them to unit variance."""
-    flights = scratch_table(_distinct_flights(spark, data_dir, SCALED_COLUMNS).drop(*KEY_COLUMNS), "flights")
-    filled = fill_missing(flights, column_means(flights.where(is_training_year()), SCALED_COLUMNS))
-    scaled = scale(filled, column_deviations(filled.where(is_training_year()), SCALED_COLUMNS))
+    distinct = read_distinct_flights(spark, data_dir, ["year", *SCALED_COLUMNS])
+    flights = scratch_table(distinct.drop(*KEY_COLUMNS), "flights")
+    means, deviations = fit_scaling(flights.where(is_training_year()), SCALED_COLUMNS)
+    scaled = scale(fill_missing(flights, means), deviations)
     return scaled.select(KEY, *(f"{name}_scaled" for name in SCALED_COLUMNS))
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the levels of each categorical feature by training frequency, and show those that training never saw."""
-    return index_categories(_distinct_flights(spark, data_dir, SCHEDULE_CATEGORIES), SCHEDULE_CATEGORIES, is_training_year())
+    flights = read_distinct_flights(spark, data_dir, ["year", *SCHEDULE_CATEGORIES])
+    return index_categories(flights, SCHEDULE_CATEGORIES, is_training_year())
 
 
 def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ones of a sparse indicator matrix, with each feature's lowest level dropped as its base case."""
-    raw = read_table(spark, data_dir, "flights", [*KEY_COLUMNS, "year", *SCHEDULE_CATEGORIES])
+    raw = read_table(spark, data_dir, "flights", ["year", *SCHEDULE_CATEGORIES])
     positions = indicator_positions(raw.where(is_training_year()), SCHEDULE_CATEGORIES)
-    return indicators(distinct_flights(raw, SCHEDULE_CATEGORIES), KEY, SCHEDULE_CATEGORIES, positions)
+    return indicators(read_distinct_flights(spark, data_dir, SCHEDULE_CATEGORIES), KEY, SCHEDULE_CATEGORIES, positions)
 
 
 def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,7 +79,3 @@ def training_set_build(
     store(data.encode(data.test, with_components=True).select(*columns), f"{folder}/test_set")
     folded = data.encode(blocked_folds(data.balanced, SCHEDULED_DEPARTURE), with_components=True)
     return store(folded.select(*columns, FOLD), f"{folder}/training_set").drop(FEATURES, COMPONENTS)
-
-
-def _distinct_flights(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return distinct_flights(read_table(spark, data_dir, "flights", [*KEY_COLUMNS, "year", *columns]), ["year", *columns])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.aviation.autotrain import auto_train
+from leadtime.aviation.features import HELD_OUT_YEAR
 from leadtime.aviation.flights import KEY, LABEL, SCHEDULED_DEPARTURE
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.stages import FlightStages, RawInputs
@@ -17,6 +18,7 @@ from leadtime.aviation.weekly import WeeklyTrainer
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.tuning import Stopwatch
 from leadtime.ml.validation import concurrently
+from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.sources.stored import store
 from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import output_folder
@@ -33,6 +35,8 @@ def raw_files_to_predictions(
     output_dir: str | None = None,
     refresh: bool = False,
     seed: int = DEFAULT_SEED,
+    held_out_year: int = HELD_OUT_YEAR,
+    max_slowdown: float = MAX_SLOWDOWN,
 ) -> DataFrame:
     """Build the stages, choose and tune a model, and store it with its predictions for the held-out year.
 
@@ -40,8 +44,8 @@ def raw_files_to_predictions(
     the job loads the stages that were finished and builds the rest; ``refresh`` builds them all anew.
     """
     folder = output_folder(spark, output_dir)
-    data = TrainingData.from_stages(FlightStages(spark, inputs, folder, refresh).build_all(), seed)
-    predictions = _publish(spark, auto_train(data).model, data.test, folder)
+    data = TrainingData.from_stages(FlightStages(spark, inputs, folder, refresh, held_out_year).build_all(), seed)
+    predictions = _publish(spark, auto_train(data, max_slowdown=max_slowdown).model, data.test, folder)
     report_predictions(predictions)
     return predictions.drop("probability")
 
@@ -66,7 +70,8 @@ def delay_model_auto_train(
         ],
         _REPORT_SCHEMA,
     )
-    compared = trained.comparison.report().withColumns({"stage": F.lit("compare"), "feature_set": F.lit(trained.feature_set)})
+    labels = {"stage": F.lit("compare"), "feature_set": F.lit(trained.feature_set)}
+    compared = trained.comparison.report().withColumns(labels)
     return compared.select(*final_steps.columns).unionByName(final_steps)
 
 

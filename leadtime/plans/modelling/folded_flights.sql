@@ -5,5 +5,6 @@ WITH ranked AS (
     FROM $timed_flights
     WHERE year < 2019 AND dep_del15 IN (0, 1)
 )
-SELECT * EXCLUDE (whole_percent), least(19, whole_percent // 10 * 2 + (whole_percent % 10 >= 7)::INT)::INT AS fold_number
+SELECT * EXCLUDE (whole_percent),
+       least(19, whole_percent // 10 * 2 + (whole_percent % 10 >= 7)::INT)::INT AS fold_number
 FROM ranked

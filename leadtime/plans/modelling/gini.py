@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.aviation.flights import KEY_COLUMNS, LABEL, distinct_flights
+from leadtime.aviation.flights import LABEL, read_distinct_flights
 from leadtime.functions.missing import is_binary
 from leadtime.operators.gini import SplitSearch
-from leadtime.sources.tables import read_table
 
 CATEGORICAL = ("origin", "dest", "op_unique_carrier")
 NUMERIC = ("crs_dep_time", "crs_elapsed_time", "day_of_month", "distance")
@@ -46,7 +45,7 @@ def gini_tree_growth(spark: SparkSession, data_dir: str, max_depth: int = 4) ->
 
 def _labelled_flights(spark: SparkSession, data_dir: str, search: SplitSearch) -> DataFrame:
     columns = [LABEL, *search.categorical, *search.numeric]
-    return distinct_flights(read_table(spark, data_dir, "flights", [*KEY_COLUMNS, *columns]).where(is_binary(LABEL)), columns)
+    return read_distinct_flights(spark, data_dir, columns).where(is_binary(LABEL))
 
 
 def _with_class_names(splits: DataFrame) -> DataFrame:

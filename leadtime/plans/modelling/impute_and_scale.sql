@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT flight_key, year, name, value
-    FROM $distinct_flights UNPIVOT INCLUDE NULLS (value FOR name IN (crs_elapsed_time, air_time, taxi_out, taxi_in, distance))
+    FROM $distinct_flights
+    UNPIVOT INCLUDE NULLS (value FOR name IN (crs_elapsed_time, air_time, taxi_out, taxi_in, distance))
 ), filled AS (
     SELECT * REPLACE (coalesce(value, avg(value) FILTER (year < 2019) OVER (PARTITION BY name)) AS value) FROM cells
 ), scaled AS (

@@ -1,8 +1,9 @@
-"""Jobs that validate, tune and compare models. Each search refits its best candidate, and stores it if given a folder."""
+"""Jobs that validate, tune and compare models.
 
-from __future__ import annotations
+Each search refits its best candidate on all folds, and stores that model if it is given an ``output_dir``.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,21 @@ _OUTCOME = (*CONFUSION_CELLS, "f_beta_score")
 def blocked_cross_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_models: bool = False
 ) -> DataFrame:
-    """Validate a tree without looking ahead: in each block of time, train on the earlier flights and score the later."""
+    """Validate a tree without looking ahead: per block of time, train on the earlier flights and score the later."""
     data = TrainingData.from_raw(spark, data_dir)
     tuning = _tune_tree(data, data.time_folds(data.train), [TreeParams()], output_dir, keep_models)
     return tuning.trial_table(spark).selectExpr(
-        "split_no AS block_no", "train_rows", "tp + fp + tn + fn AS validation_rows", "tp + fn AS validation_late", *_OUTCOME
+        "split_no AS block_no",
+        "train_rows",
+        "tp + fp + tn + fn AS validation_rows",
+        "tp + fn AS validation_late",
+        *_OUTCOME,
     )
 
 
-def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def grid_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Tune a tree's minimum gain and depth over a fixed grid, on the balanced rows in blocks of time."""
     data = TrainingData.from_raw(spark, data_dir, seed)
     tuning = _tune_tree(data, data.time_folds(data.balanced), parameter_grid(), output_dir)
@@ -45,7 +52,9 @@ def grid_search(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
-def random_search(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Tune a tree over randomly drawn gains and depths, on the balanced rows in blocks of time."""
     data = TrainingData.from_raw(spark, data_dir, seed)
     return _tune_tree(data, data.time_folds(data.balanced), random_grid(seed), output_dir).candidate_table(spark)
@@ -79,11 +88,16 @@ def train_validation_search(
 
 
 def model_save_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, keep_models: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    keep_models: bool = False,
 ) -> DataFrame:
     """Tune and store a tree, load it back, and predict the held-out year with both, to prove the stored copy."""
     data = TrainingData.from_raw(spark, data_dir, seed)
-    model = data.tuned_model(_tune_tree(data, data.time_folds(data.balanced), parameter_grid(), keep_models=keep_models))
+    tuning = _tune_tree(data, data.time_folds(data.balanced), parameter_grid(), keep_models=keep_models)
+    model = data.tuned_model(tuning)
     path = f"{output_folder(spark, output_dir)}/model"
     model.save(spark, path)
     reloaded = DelayModel.load(spark, path)
@@ -94,7 +108,9 @@ def model_save_reload(
     return both.select(KEY, LABEL, *renamed, *renamed.values())
 
 
-def model_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def model_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare the baseline, a tree, a forest and boosted trees on a sample, by score, significance and run time."""
     data = TrainingData.from_raw(spark, data_dir, seed)
     comparison = compare_models(sample_folds(data), seed)
@@ -112,7 +128,7 @@ def feature_set_choice(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return small_table(
         spark,
         [
-            (name, widths[name], tuning.best_score, math.sqrt(tuning.best_variance), choice.p_value, name == choice.chosen)
+            (name, widths[name], tuning.best_score, tuning.best_deviation, choice.p_value, name == choice.chosen)
             for name, tuning in choice.tunings.items()
         ],
         "feature_set string, width int, f_beta_score double, f_beta_std_dev double, p_value double, chosen boolean",
@@ -120,7 +136,11 @@ def feature_set_choice(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def _tune_tree(
-    data: TrainingData, folds: Folds, candidates: list[TreeParams], output_dir: str | None = None, keep_models: bool = False
+    data: TrainingData,
+    folds: Folds,
+    candidates: list[TreeParams],
+    output_dir: str | None = None,
+    keep_models: bool = False,
 ) -> Tuning:
     tuning = tune(folds, "decision_tree", candidates, seed=data.seed, keep_models=keep_models)
     if output_dir:

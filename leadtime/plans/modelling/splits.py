@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadtime.aviation.autotrain import baseline_scores
 from leadtime.aviation.features import HELD_OUT_YEAR, is_training_year
-from leadtime.aviation.flights import KEY, LABEL, SCHEDULED_DEPARTURE
+from leadtime.aviation.flights import ACTUAL_DEPARTURE, KEY, LABEL, SCHEDULED_DEPARTURE
 from leadtime.aviation.stages import FlightStages
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.functions.missing import is_binary
@@ -21,12 +21,11 @@ from leadtime.sources.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
-ACTUAL_DEPARTURE = "dep_datetime_utc"
-
 
 def departure_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every flight its exact rank and relative position among all actual departures."""
-    departures = scratch_table(FlightStages(spark, data_dir).timed_flights().select(KEY, ACTUAL_DEPARTURE), "departures")
+    flights = FlightStages(spark, data_dir).timed_flights()
+    departures = scratch_table(flights.select(KEY, ACTUAL_DEPARTURE), "departures")
     ranked = global_percent_rank(departures, ACTUAL_DEPARTURE, KEY, rank="time_rank", share="time_share")
     return ranked.select(KEY, ACTUAL_DEPARTURE, "time_rank", "time_share")
 
@@ -34,12 +33,12 @@ def departure_percent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size of the training years and of the held-out year, and how many flights in each are late."""
     flights = FlightStages(spark, data_dir).clean_flights(["year", LABEL]).where(is_binary(LABEL))
-    labelled = flights.select(holdout_split("year", HELD_OUT_YEAR).alias("split"), F.col(LABEL).cast("int").alias("label"))
+    labelled = flights.withColumns({"split": holdout_split("year", HELD_OUT_YEAR), "label": F.col(LABEL).cast("int")})
     return class_balance(labelled.where("split IS NOT NULL"), "split", "label")
 
 
 def chronological_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the training years into the earliest 70% to train on, and random halves of the rest to validate and test."""
+    """Split the training years into the earliest 70% to train, and random halves of the rest to validate and test."""
     flights = FlightStages(spark, data_dir).timed_flights(["year"]).where(is_training_year())
     departures = scratch_table(flights.select(KEY, ACTUAL_DEPARTURE), "departures")
     parts = split_in_time(departures, ACTUAL_DEPARTURE, KEY, seed=seed)

@@ -6,12 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtime.aviation.features import is_training_year
 from leadtime.aviation.flights import HINDSIGHT_COLUMNS, KEY
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.aviation.weather import WEATHER_STATISTICS
+from leadtime.ml.scaling import column_means, fill_missing
 from leadtime.sources.stored import store
-from leadtime.sources.tables import read_table
 from leadtime.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,13 @@ def flight_weather_join(spark: SparkSession, data_dir: str, output_dir: str | No
     The stored table is the wide one for analysts: it keeps every flight column that is not hindsight.
     The key and the weather columns are returned.
     """
-    columns = read_table(spark, data_dir, "flights").drop(*HINDSIGHT_COLUMNS).columns
-    joined = FlightStages(spark, data_dir).flights_with_filled_weather(columns)
+    stages = FlightStages(spark, data_dir)
+    stages.pin_weather_summary()
+    # The means come from a narrow join of their own, so that the wide rows are written only once.
+    training_flights = stages.timed_flights(["year"]).where(is_training_year())
+    means = column_means(stages.with_weather(training_flights, complete_only=False), WEATHER_STATISTICS)
+    wide = stages.linked_flights(stages.raw_flights.drop(*HINDSIGHT_COLUMNS).columns)
+    joined = fill_missing(stages.with_weather(wide, complete_only=False), means)
     stored = store(joined, f"{output_folder(spark, output_dir)}/joined_flights")
     return stored.select(KEY, "origin_station_id", "bucket_start", "has_weather", *WEATHER_STATISTICS)
 

@@ -17,8 +17,8 @@ from leadtime.aviation.flights import (
     PREVIOUS_LEG_FACTS,
     clean_flights,
     cleaning_audit,
-    distinct_flights,
     flight_key,
+    read_distinct_flights,
     with_zone_departure,
 )
 from leadtime.aviation.stages import FlightStages
@@ -65,8 +65,10 @@ def flight_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_utc_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each clean flight its two weather stations, and its departure and arrival in local time and UTC."""
-    times = [f"{event}_datetime_{clock}" for clock in ("local", "utc") for event in ("crs_dep", "dep", "crs_arr", "arr")]
-    return FlightStages(spark, data_dir).timed_flights().select(KEY, "origin_station_id", "destination_station_id", *times)
+    events = ("crs_dep", "dep", "crs_arr", "arr")
+    times = [f"{event}_datetime_{clock}" for clock in ("local", "utc") for event in events]
+    timed = FlightStages(spark, data_dir).timed_flights()
+    return timed.select(KEY, "origin_station_id", "destination_station_id", *times)
 
 
 def flight_previous_leg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +79,7 @@ def flight_previous_leg(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def departure_utc_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert scheduled departures to UTC by named time zone, showing what ignoring daylight saving costs."""
-    flights = distinct_flights(read_table(spark, data_dir, "flights", KEY_COLUMNS), columns=())
+    flights = read_distinct_flights(spark, data_dir)
     clocks = clock_lookup(read_table(spark, data_dir, "airports", AIRPORT_COLUMNS))
     return with_zone_departure(flights, clocks).select(KEY, "offset_utc", "zone_utc", "gap_minutes")
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.aviation.stages import FlightStages
-from leadtime.aviation.weather import REPORT_COLUMNS, quality_audit
+from leadtime.aviation.weather import quality_audit, read_reports
 from leadtime.functions.text import composite_key
 from leadtime.operators.profiling import duplicate_keys
-from leadtime.sources.tables import read_table
+from leadtime.sources.tables import read_table, table_path
 from leadtime.sources.workspace import output_folder
 
 
-def weather_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False) -> DataFrame:
+def weather_decode(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
+) -> DataFrame:
     """Store the reports of airport stations as typed, quality-checked readings."""
     return FlightStages(spark, data_dir, output_folder(spark, output_dir), refresh).weather_readings
 
@@ -25,7 +27,7 @@ def weather_half_hour_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per station and measure the readings that are usable, malformed, a sentinel or of rejected quality."""
-    return quality_audit(read_table(spark, data_dir, "weather", REPORT_COLUMNS))
+    return quality_audit(read_reports(spark, table_path(data_dir, "weather")))
 
 
 def weather_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ _PAGE_ID = "[0-9]{1,18}"
 _ENTRY = f"'{_PAGE_ID}': [1-9][0-9]{{0,8}}"
 # The repetition is possessive, so that matching a line with many thousand entries needs no deep stack.
 _ADJACENCY_LINE = rf"^{_PAGE_ID}\t\{{(?:{_ENTRY}(?:, {_ENTRY})*+)?\}}\z"
+_INDEX_LINE = rf"^[^\t]*+\t{_PAGE_ID}(?:\t|\z)"
 
 
 def is_adjacency_line(line: Column) -> Column:
@@ -54,10 +55,9 @@ def read_link_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_entries(lines: DataFrame) -> DataFrame:
     """One row ``(page_id, title)`` per line of the form ``title<TAB>id``; further fields are ignored."""
-    fields = F.split("line", "\t", 3)
-    page_id = F.get(fields, 1)
-    return lines.where(page_id.rlike(rf"^{_PAGE_ID}\z")).select(
-        page_id.try_cast("bigint").alias("page_id"), F.get(fields, 0).alias("title")
+    page_id = F.substring_index(F.substring_index("line", "\t", 2), "\t", -1)
+    return lines.where(F.col("line").rlike(_INDEX_LINE)).select(
+        page_id.try_cast("bigint").alias("page_id"), F.substring_index("line", "\t", 1).alias("title")
     )
 
 

@@ -63,6 +63,15 @@ def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, ["line"]).select("line")
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out rows, straight from a scan, that are costly to parse but come in too few splits to use most cores.
+
+    A large input has splits to spare and is returned as it is.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() * 4 <= cores else scanned
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few tuples, such as fitted parameters. Going through Arrow spares the Python workers."""
     struct = StructType.fromDDL(schema)

@@ -11,17 +11,14 @@ from leadtime.aviation.flights import (
     KEY,
     SCHEDULED_DEPARTURE,
     distinct_flights,
-    flight_key,
     latest_departures,
-    scheduled_local_departure,
+    scheduled_departures,
     valid_flights,
     with_previous_leg,
     with_stations_and_times,
 )
-from leadtime.aviation.weather import BUCKET_MINUTES, weather_lag_minutes, with_origin_weather
-from leadtime.functions.clock import local_to_utc, time_bucket
+from leadtime.aviation.weather import horizon_bucket, with_origin_weather
 from leadtime.operators.columns import nans_to_nulls, schema_names
-from leadtime.operators.joins import attach_roles
 from leadtime.sources.periods import PeriodTable, Update
 from leadtime.streaming.weather import WeatherSummaryTable
 
@@ -110,21 +107,14 @@ class FlightWeatherTable:
         """Fold in raw flights and raw reports, and join anew wherever either side has changed."""
         self.weather.merge(reports, delivery_id, self.airports)
         revised_periods = self.weather.totals.periods_of(delivery_id)
-        self.flights.merge(self._departures(delivered), self._rejoin, delivery_id, revised_periods)
+        departures = scheduled_departures(delivered, self.airports)
+        incoming = departures.withColumn("bucket_start", horizon_bucket(complete_only=True))
+        self.flights.merge(incoming, self._rejoin, delivery_id, revised_periods)
 
     def read(self) -> DataFrame:
         """The stored flights with their weather so far."""
         return self.flights.read().drop(SCHEDULED_DEPARTURE)
 
-    def _departures(self, delivered: DataFrame) -> DataFrame:
-        departure = local_to_utc(scheduled_local_departure(), F.col("origin_utc_offset"))
-        bucket_start = time_bucket(F.col(SCHEDULED_DEPARTURE), BUCKET_MINUTES, weather_lag_minutes(complete_only=True))
-        return (
-            attach_roles(delivered, self.airports, "iata", {"origin": "origin"})
-            .select(flight_key(), "origin_station_id", departure.alias(SCHEDULED_DEPARTURE))
-            .withColumn("bucket_start", bucket_start)
-        )
-
     def _rejoin(self, update: Update) -> DataFrame:
         departures = update.together.drop("bucket_start").distinct()
         joined = with_origin_weather(departures, self.weather.read(update.periods), complete_only=True)

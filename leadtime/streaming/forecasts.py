@@ -18,6 +18,7 @@ DELIVERED_FORECAST_SCHEMA = (
     "crs_dep_time int, dep_del15 double, prediction double"
 )
 
+_SEEN_SCHEMA = f"{DELIVERED_FORECAST_SCHEMA}, week_start date"
 _WEEKLY_SCHEMA = "model_name string, week_start date, tp bigint, fp bigint, tn bigint, fn bigint, f_beta_score double"
 
 
@@ -29,7 +30,7 @@ class ForecastQualityTable:
 
     def __init__(self, spark: SparkSession, path: str, period: str = "day") -> None:
         self.path = path
-        self.seen = PeriodTable(spark, f"{path}/seen", f"{DELIVERED_FORECAST_SCHEMA}, week_start date", "week_start", period)
+        self.seen = PeriodTable(spark, f"{path}/seen", _SEEN_SCHEMA, "week_start", period)
         self.weekly = PeriodTable(spark, f"{path}/weekly", _WEEKLY_SCHEMA, "week_start", period)
 
     def merge(self, forecasts: DataFrame, delivery_id: str) -> None:

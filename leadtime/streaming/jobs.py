@@ -17,6 +17,7 @@ from leadtime.aviation.flights import KEY, KEY_COLUMNS, LABEL, SCHEDULED_DEPARTU
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.training import MODEL_INPUT_SCHEMA
 from leadtime.aviation.weather import REPORT_SCHEMA
+from leadtime.sources.tables import use_all_cores
 from leadtime.streaming.flights import (
     DELIVERED_FLIGHT_SCHEMA,
     CleanFlightTable,
@@ -55,7 +56,11 @@ class Pace:
 
 def follow_weather(spark: SparkSession, folder: str, table: WeatherSummaryTable, pace: Pace = Pace()) -> StreamingQuery:
     """Keep the half-hour summary current as raw reports arrive."""
-    return _merge_batches(pace.read(spark, folder, REPORT_SCHEMA), table.merge, table.path, pace)
+
+    def merge(batch: DataFrame, delivery_id: str) -> None:
+        table.merge(use_all_cores(batch), delivery_id)
+
+    return _merge_batches(pace.read(spark, folder, REPORT_SCHEMA), merge, table.path, pace)
 
 
 def follow_flights(
@@ -65,7 +70,9 @@ def follow_flights(
     return _merge_batches(pace.read(spark, folder, DELIVERED_FLIGHT_SCHEMA), table.merge, table.path, pace)
 
 
-def follow_forecasts(spark: SparkSession, folder: str, table: ForecastQualityTable, pace: Pace = Pace()) -> StreamingQuery:
+def follow_forecasts(
+    spark: SparkSession, folder: str, table: ForecastQualityTable, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep the weekly quality of each model current as forecasts and their outcomes arrive."""
     return _merge_batches(pace.read(spark, folder, DELIVERED_FORECAST_SCHEMA), table.merge, table.path, pace)
 
@@ -88,7 +95,9 @@ def follow_flights_and_weather(
     return _merge_batches(flights.unionByName(reports, allowMissingColumns=True), merge, table.path, pace)
 
 
-def score_flights(spark: SparkSession, folder: str, model_path: str, output_dir: str, pace: Pace = Pace()) -> StreamingQuery:
+def score_flights(
+    spark: SparkSession, folder: str, model_path: str, output_dir: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Apply a stored model to rows of model input as they arrive, appending to ``stored_predictions``."""
     predictions = DelayModel.load(spark, model_path).predict(pace.read(spark, folder, MODEL_INPUT_SCHEMA))
     published = predictions.select(KEY, SCHEDULED_DEPARTURE, LABEL, "probability", "prediction")

@@ -1,13 +1,15 @@
-"""Compare a Spark result with the result of a SQL statement in DuckDB."""
+"""Compare Spark results with expected rows, with SQL statements in DuckDB, and with chance."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 # DuckDB's name for each Spark type that a job returns.
 SQL_TYPES = {
@@ -25,6 +27,8 @@ SQL_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each table of a data folder."""
     connection = duckdb.connect()
+    # Parquet statistics leave NaN out, from which DuckDB would conclude that isnan() is always false.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
@@ -64,3 +68,19 @@ def _same(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-13) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def within_five_deviations(count: int, trials: int, probability: float) -> bool:
+    """Whether a count is plausible for so many independent draws."""
+    return abs(count - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
+
+
+def f_half(counts: Row) -> float:
+    """F0.5 from a row's confusion counts."""
+    return 5 * counts.tp / (5 * counts.tp + counts.fn + 4 * counts.fp) if counts.tp else 0.0
