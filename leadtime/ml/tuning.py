@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.classifiers import TREE_MODELS, TreeParams, fit_examples
@@ -26,7 +26,7 @@ _CANDIDATE_SCHEMA = (
     "candidate_no int, min_info_gain double, max_depth int, blocks int, mean_score double, std_score double, "
     "is_best boolean"
 )
-_TRIAL_SCHEMA = "split_no int, train_rows bigint, tp bigint, fp bigint, tn bigint, fn bigint, f_beta_score double"
+_TRIAL_SCHEMA = "split_no int, train_rows bigint, tp bigint, fp bigint, tn bigint, fn bigint, score double"
 
 
 class Stopwatch:
@@ -84,7 +84,7 @@ class Tuning:
 
     def scores(self, candidate_no: int) -> list[float]:
         """One candidate's score on each split."""
-        return [trial.f_beta_score for trial in self.trials if trial.candidate_no == candidate_no]
+        return [trial.score for trial in self.trials if trial.candidate_no == candidate_no]
 
     def candidate_records(self) -> list[dict]:
         """Per candidate: its parameters, the mean and population deviation of its scores, and whether it won."""
@@ -121,6 +121,7 @@ def tune(
     candidates: Sequence[TreeParams],
     vector: str = FEATURES,
     seed: int = DEFAULT_SEED,
+    score: Column | None = None,
     refit: bool = True,
     keep_models: bool = False,
     parallelism: int = DEFAULT_PARALLELISM,
@@ -130,8 +131,9 @@ def tune(
     trials = folds.cross_validate(
         lambda examples: _fit_candidates(examples, model_name, candidates, seed),
         vector,
-        keep_models=keep_models,
-        parallelism=parallelism,
+        score,
+        keep_models,
+        parallelism,
     )
     tuning = Tuning(model_name, candidates, trials, stopwatch.elapsed_ms())
     return refit_best(tuning, folds, vector, seed) if refit else tuning

@@ -12,13 +12,13 @@ from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.functions.scores import DEFAULT_BETA
+from leadtime.functions.scores import f_beta
 from leadtime.ml.classifiers import fit_examples, training_examples
 from leadtime.ml.encoder import FEATURES
-from leadtime.operators.evaluation import confusion_counts, with_f_beta
+from leadtime.operators.evaluation import CONFUSION_CELLS, confusion_counts
 from leadtime.sources.workspace import scratch_table
 
 FOLD = "fold_number"
@@ -45,7 +45,7 @@ class Trial(NamedTuple):
     fp: int
     tn: int
     fn: int
-    f_beta_score: float
+    score: float
     model: Model | None
 
 
@@ -91,15 +91,17 @@ class Folds:
         self,
         fit_candidates: Callable[[DataFrame], Sequence[Model]],
         vector: str = FEATURES,
-        beta: float = DEFAULT_BETA,
+        score: Column | None = None,
         keep_models: bool = False,
         parallelism: int = DEFAULT_PARALLELISM,
     ) -> list[Trial]:
         """Fit and score every candidate on every split.
 
         ``fit_candidates`` gets the cached training examples of a split and returns one model per
-        candidate. All of them are then scored in a single pass over the validation fold.
+        candidate. All of them are then scored in a single pass over the validation fold. ``score``
+        is an expression over ``tp``, ``fp``, ``tn`` and ``fn`` for which higher is better; by default F0.5.
         """
+        score = f_beta(F.col("tp"), F.col("fp"), F.col("fn")) if score is None else score
 
         def run(split_no: int) -> list[Trial]:
             train_folds, validation_fold = self.splits[split_no]
@@ -107,10 +109,10 @@ class Folds:
             size = sum(self.sizes[fold] for fold in train_folds)
             with training_examples(train, self.label, self.key, vector, size) as examples:
                 models = fit_candidates(examples)
-            scores = self._score(models, validation_fold, vector, beta)
+            counts = self._confusion_counts(models, validation_fold, vector)
             return [
-                Trial(number, split_no, size, *score, models[number] if keep_models else None)
-                for number, *score in scores.collect()
+                Trial(number, split_no, size, *outcome, models[number] if keep_models else None)
+                for number, *outcome in counts.select("candidate_no", *CONFUSION_CELLS, score).collect()
             ]
 
         per_split = concurrently(self.rows.sparkSession, run, range(len(self.splits)), parallelism)
@@ -121,12 +123,11 @@ class Folds:
         with training_examples(self.rows, self.label, self.key, vector, sum(self.sizes.values())) as examples:
             return fit_examples(estimator, examples)
 
-    def _score(self, models: Sequence[Model], fold: int, vector: str, beta: float) -> DataFrame:
+    def _confusion_counts(self, models: Sequence[Model], fold: int, vector: str) -> DataFrame:
         scored = self.rows.where(F.col(FOLD) == fold).select(self.label, F.col(vector).alias(FEATURES))
         names = [f"prediction_{number}" for number in range(len(models))]
         for number, model in enumerate(models):
             kept = [self.label, FEATURES, *names[:number]]
             scored = model.transform(scored).selectExpr(*kept, f"prediction AS {names[number]}")
         stacked = scored.selectExpr(self.label, f"posexplode(array({', '.join(names)})) AS (candidate_no, prediction)")
-        counts = confusion_counts(stacked, self.label, by=["candidate_no"])
-        return with_f_beta(counts, beta).select("candidate_no", "tp", "fp", "tn", "fn", "f_beta_score")
+        return confusion_counts(stacked, self.label, by=["candidate_no"])

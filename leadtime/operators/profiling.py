@@ -49,6 +49,7 @@ def profile(rows: DataFrame, digits: int = 4, fraction: float = 1.0, seed: int =
         [(place, name, name in numeric) for place, name in enumerate(rows.columns)],
         "place int, column_name string, is_numeric boolean",
     )
+    # One row per column is left. The rows of place 0 and those without a place add up to the table's size.
     report = columns.join(measured, "place", "full").selectExpr(
         "column_name",
         "coalesce(sum(if(place > 0, 0, sample_rows)) OVER (), 0) AS total_rows",
@@ -79,6 +80,7 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = 15, weight: s
         f"if(min_value = max_value, {bins // 2}, "
         f"least(int(floor({bins} * (value - min_value) / (max_value - min_value))), {bins - 1}))"
     )
+    # The ranges have one row per column, whatever the size of the table.
     counts = (
         values.join(F.broadcast(ranges), "place")
         .groupBy("place", bin_number.alias("bin"))

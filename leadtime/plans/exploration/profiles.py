@@ -17,6 +17,7 @@ from leadtime.operators.columns import numeric_columns
 from leadtime.operators.profiling import PROFILE_STATISTICS, correlation_matrix, histogram, profile
 from leadtime.operators.sampling import sample_fraction
 from leadtime.sources.tables import read_table
+from leadtime.sources.workspace import output_folder
 
 SAMPLE_FRACTION = 0.1
 
@@ -40,10 +41,17 @@ def sampled_flight_profile(
 
 
 def stage_profile_report(
-    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Profile a sample of every table from the raw inputs to the model input, to show where rows or values are lost."""
-    stages = FlightStages(spark, data_dir)
+    """Profile a sample of every table from the raw inputs to the model input, to show where rows or values are lost.
+
+    Given the ``output_dir`` of an earlier run, the job inspects the stages which that run stored.
+    """
+    stages = FlightStages(spark, data_dir, output_folder(spark, output_dir))
     raw = {name: read_table(spark, data_dir, name) for name in ("airports", "stations", "flights", "weather")}
     tables = {
         "raw_airports": raw["airports"],

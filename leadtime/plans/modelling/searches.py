@@ -32,7 +32,7 @@ def blocked_cross_validation(
     """Validate a tree without looking ahead: per block of time, train on the earlier flights and score the later."""
     data = TrainingData.from_raw(spark, data_dir)
     tuning = _tune_tree(data, data.time_folds(data.train), [TreeParams()], output_dir, keep_models)
-    return tuning.trial_table(spark).selectExpr(
+    return _trials(spark, tuning).selectExpr(
         "split_no AS block_no",
         "train_rows",
         "tp + fp + tn + fn AS validation_rows",
@@ -47,7 +47,7 @@ def grid_search(
     """Tune a tree's minimum gain and depth over a fixed grid, on the balanced rows in blocks of time."""
     data = TrainingData.from_raw(spark, data_dir, seed)
     tuning = _tune_tree(data, data.time_folds(data.balanced), parameter_grid(), output_dir)
-    return tuning.trial_table(spark).selectExpr(
+    return _trials(spark, tuning).selectExpr(
         "candidate_no", "split_no AS block_no", *_PARAMS, *_OUTCOME, "mean_score", "std_score", "is_best"
     )
 
@@ -70,7 +70,7 @@ def random_kfold_validation(
     tuning = _tune_tree(data, folds, parameter_grid(), output_dir)
     total_late = sum(trial.tp + trial.fn for trial in tuning.trials if trial.candidate_no == 0)
     totals = [_count(sum(folds.sizes.values()), "total_rows"), _count(total_late, "total_late")]
-    return tuning.trial_table(spark).select(
+    return _trials(spark, tuning).select(
         "candidate_no", F.col("split_no").alias("fold_no"), *_PARAMS, *totals, *_OUTCOME, "is_best"
     )
 
@@ -84,7 +84,7 @@ def train_validation_search(
     folds = data.folds(numbered, [Split(train_folds=(0,), validation_fold=1)])
     tuning = _tune_tree(data, folds, parameter_grid(), output_dir)
     sizes = [_count(sum(folds.sizes.values()), "total_rows"), F.col("train_rows").alias("fit_rows")]
-    return tuning.trial_table(spark).select("candidate_no", *_PARAMS, *sizes, *_OUTCOME, "is_best")
+    return _trials(spark, tuning).select("candidate_no", *_PARAMS, *sizes, *_OUTCOME, "is_best")
 
 
 def model_save_reload(
@@ -148,5 +148,9 @@ def _tune_tree(
     return tuning
 
 
+def _trials(spark: SparkSession, tuning: Tuning) -> DataFrame:
+    return tuning.trial_table(spark).withColumnRenamed("score", "f_beta_score")
+
+
 def _count(value: int, name: str) -> Column:
     return F.lit(value).cast("bigint").alias(name)

@@ -45,8 +45,9 @@ class Pace:
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
         """The stream of the files under a folder."""
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.option("recursiveFileLookup", True).parquet(folder)
+        # By default Spark ignores a new file that was last modified a week before the newest one.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+        return spark.readStream.schema(schema).options(**options).parquet(folder)
 
     def writer(self, stream: DataFrame, output_dir: str) -> DataStreamWriter:
         """A writer that records its progress under ``output_dir``."""

@@ -14,6 +14,9 @@ from leadtime.sources.stored import Revisions, load
 from tests.builders import airport, flight, report, station, write_tables
 from tests.comparison import assert_same_rows, sql_rows
 
+TWO_YEARS = [date(2018, 1, 1) + timedelta(days=number) for number in range(0, 730, 5)]
+ONE_WINTER = [date(2018, 11, 1) + timedelta(days=number) for number in range(70)]
+
 
 def raw_tables(folder, flights) -> str:
     """The given flights between two airports six hours behind UTC."""
@@ -22,14 +25,13 @@ def raw_tables(folder, flights) -> str:
     return write_tables(folder, flights=flights, airports=airports, stations=stations, weather=[report("2018-12-01")])
 
 
-def winter_flights(is_late) -> list[dict]:
-    """Twelve flights a day, from 1 November 2018 to Wednesday, 9 January 2019."""
-    days = [date(2018, 11, 1) + timedelta(days=number) for number in range(70)]
+def daily_flights(days: list[date], is_late) -> list[dict]:
+    """Twelve flights on each day, one every hour from 08:00."""
     return [flight(hour, str(day), hour * 100, 30.0 * is_late(day, hour)) for day in days for hour in range(8, 20)]
 
 
 def test_a_planted_rule_is_learned_from_raw_files_to_stored_predictions(spark, tmp_path):
-    data_dir = raw_tables(tmp_path, winter_flights(lambda day, hour: hour >= 16))
+    data_dir = raw_tables(tmp_path, daily_flights(TWO_YEARS, lambda day, hour: hour >= 16))
     cli.main(["predict", "--data", data_dir, "--output", f"{tmp_path}/run", "--max-slowdown", "inf"])
 
     stored = load(spark, f"{tmp_path}/run/predictions")
@@ -44,9 +46,9 @@ def test_a_planted_rule_is_learned_from_raw_files_to_stored_predictions(spark, t
 
 def test_the_job_finishes_if_the_baseline_wins(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(autotrain, "TREE_MODELS", {})
-    data_dir = raw_tables(tmp_path, winter_flights(lambda day, hour: hour >= 16))
+    data_dir = raw_tables(tmp_path, daily_flights(TWO_YEARS, lambda day, hour: hour >= 16))
     predictions = raw_files_to_predictions(spark, data_dir, f"{tmp_path}/run")
-    assert predictions.groupBy("model_name", "prediction").count().collect() == [("never_late", 0, 9 * 12)]
+    assert predictions.groupBy("model_name", "prediction").count().collect() == [("never_late", 0, 73 * 12)]
     assert DelayModel.load(spark, f"{tmp_path}/run/model").classifier is None
 
 
@@ -74,7 +76,7 @@ class TestWeeklyRetraining:
         def evenings_until_the_last_week(day, hour):
             return (hour >= 16) != (datetime(day.year, day.month, day.day, hour) >= datetime(2019, 1, 6, 18))
 
-        data_dir = raw_tables(tmp_path, winter_flights(evenings_until_the_last_week))
+        data_dir = raw_tables(tmp_path, daily_flights(ONE_WINTER, evenings_until_the_last_week))
         predictions = weekly_retrain(spark, data_dir, f"{tmp_path}/run")
         weeks = predictions.groupBy("week_start", "history_rows", F.expr("prediction = dep_del15")).count()
         # Sunday's last two flights leave on Monday in UTC. Neither model can know that the rule has reversed.

@@ -5,6 +5,7 @@ import statistics
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from leadtime.ml import classifiers, components
 from leadtime.ml.classifiers import TREE_MODELS, TreeParams
@@ -100,6 +101,12 @@ def test_each_block_learns_from_its_own_earlier_fold_alone(spark):
     assert all(trial.model is not None for trial in tuning.trials)
 
 
+def test_another_score_can_choose_another_candidate(spark):
+    folds = Folds(examples(spark, "x >= 7"), time_block_splits(2), "late", "id")
+    fewest_alarms = F.expr("-double(tp + fp)")
+    assert tune(folds, "decision_tree", parameter_grid([0.0], [4, 0]), score=fewest_alarms, refit=False).best_no == 1
+
+
 def test_a_validation_fold_is_never_trained_on(spark):
     folds = Folds(examples(spark, "fold_number = 3"), k_fold_splits(4), "late", "id")
     last = tune(folds, "decision_tree", [TreeParams()], refit=False).trials[-1]

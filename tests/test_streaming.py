@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -55,6 +56,8 @@ def test_a_stopped_weather_stream_resumes_without_counting_twice(spark, awkward_
     table = WeatherSummaryTable(spark, f"{tmp_path}/summary")
     crash_after_first_write(lambda: jobs.follow_weather(spark, folder, table, ONE_BY_ONE))
     deliver(tmp_path, "weather", reports[::3])
+    long_ago = datetime(2001, 1, 1).timestamp()
+    os.utime(f"{folder}/2.parquet", (long_ago, long_ago))
     jobs.follow_weather(spark, folder, table, ONE_BY_ONE).awaitTermination()
     assert_matches_sql(table.read(), statement("station_half_hours"), awkward_data)
 
