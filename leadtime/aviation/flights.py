@@ -65,23 +65,19 @@ CLEAN_FLIGHT_SCHEMA = (
 # the cancellation code, delay causes, gate returns, diversion totals and five diversion stops.
 HINDSIGHT_COLUMNS = (
     "cancellation_code",
-    *(f"{cause}_delay" for cause in ("carrier", "weather", "nas", "security", "late_aircraft")),
-    *("first_dep_time", "total_add_gtime", "longest_add_gtime"),
-    *(f"div_{total}" for total in ("airport_landings", "reached_dest", "actual_elapsed_time", "arr_delay", "distance")),
-    *(
-        f"div{stop}_{detail}"
-        for stop in range(1, 6)
-        for detail in (
-            "airport",
-            "airport_id",
-            "airport_seq_id",
-            "wheels_on",
-            "total_gtime",
-            "longest_gtime",
-            "wheels_off",
-            "tail_num",
-        )
-    ),
+    "carrier_delay", "weather_delay", "nas_delay", "security_delay", "late_aircraft_delay",
+    "first_dep_time", "total_add_gtime", "longest_add_gtime",
+    "div_airport_landings", "div_reached_dest", "div_actual_elapsed_time", "div_arr_delay", "div_distance",
+    "div1_airport", "div1_airport_id", "div1_airport_seq_id", "div1_wheels_on",
+    "div1_total_gtime", "div1_longest_gtime", "div1_wheels_off", "div1_tail_num",
+    "div2_airport", "div2_airport_id", "div2_airport_seq_id", "div2_wheels_on",
+    "div2_total_gtime", "div2_longest_gtime", "div2_wheels_off", "div2_tail_num",
+    "div3_airport", "div3_airport_id", "div3_airport_seq_id", "div3_wheels_on",
+    "div3_total_gtime", "div3_longest_gtime", "div3_wheels_off", "div3_tail_num",
+    "div4_airport", "div4_airport_id", "div4_airport_seq_id", "div4_wheels_on",
+    "div4_total_gtime", "div4_longest_gtime", "div4_wheels_off", "div4_tail_num",
+    "div5_airport", "div5_airport_id", "div5_airport_seq_id", "div5_wheels_on",
+    "div5_total_gtime", "div5_longest_gtime", "div5_wheels_off", "div5_tail_num",
 )
 
 # What a valid flight must satisfy, under the name that the audit gives to the first failure.

@@ -27,6 +27,8 @@ def fit_projection(train: DataFrame, encoder: FeatureEncoder, k: int = DEFAULT_C
 
     Each axis is signed so that its largest coordinate is positive, which makes the result repeatable.
     """
+    if not _has_two_rows(train):
+        raise ValueError("Principal components need at least two training rows.")
     axes_model = _fit_axes(train, encoder, k)
     axes = axes_model.pc.toArray()
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
@@ -42,7 +44,7 @@ def project(projection: PipelineModel, encoded: DataFrame) -> DataFrame:
 def explained_variance(train: DataFrame, encoder: FeatureEncoder, k: int) -> DataFrame:
     """Each leading component's share of all variance, and the running total; no rows if nothing varies."""
     shares = []
-    if len(train.take(2)) == 2:
+    if _has_two_rows(train):
         leading = _fit_axes(train, encoder, min(k, len(encoder.positions))).explainedVariance
         shares = [float(share) for share in leading if math.isfinite(share)]
     records = [(number, *pair) for number, pair in enumerate(zip(shares, accumulate(shares)), start=1)]
@@ -50,6 +52,10 @@ def explained_variance(train: DataFrame, encoder: FeatureEncoder, k: int) -> Dat
     return table.withColumn("cumulative_share", F.least("cumulative_share", F.lit(1.0)))
 
 
+def _has_two_rows(rows: DataFrame) -> bool:
+    return len(rows.select().take(2)) == 2
+
+
 def _fit_axes(train: DataFrame, encoder: FeatureEncoder, k: int) -> PCAModel:
     # For sparse vectors MLlib subtracts the means only after multiplying, which loses most digits of a
     # feature like air pressure. Centring the numbers first changes neither the covariance nor the sparsity.
@@ -57,6 +63,8 @@ def _fit_axes(train: DataFrame, encoder: FeatureEncoder, k: int) -> PCAModel:
     centred = train.withColumns({name: F.col(name) - mean for name, mean in means.items()})
     vectors = encoder.transform(centred).select(FEATURES).persist()
     try:
+        # Filling the cache first keeps MLlib's opening look at one row from computing a partition alone.
+        vectors.count()
         return PCA(k=k, inputCol=FEATURES, outputCol=_UNSIGNED).fit(vectors)
     finally:
         vectors.unpersist()

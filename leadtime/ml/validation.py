@@ -125,9 +125,12 @@ class Folds:
 
     def _confusion_counts(self, models: Sequence[Model], fold: int, vector: str) -> DataFrame:
         scored = self.rows.where(F.col(FOLD) == fold).select(self.label, F.col(vector).alias(FEATURES))
-        names = [f"prediction_{number}" for number in range(len(models))]
-        for number, model in enumerate(models):
-            kept = [self.label, FEATURES, *names[:number]]
-            scored = model.transform(scored).selectExpr(*kept, f"prediction AS {names[number]}")
-        stacked = scored.selectExpr(self.label, f"posexplode(array({', '.join(names)})) AS (candidate_no, prediction)")
+        # Candidates may share a model, which then predicts only once.
+        columns: dict[Model, str] = {}
+        for model in dict.fromkeys(models):
+            kept = [self.label, FEATURES, *columns.values()]
+            columns[model] = f"prediction_{len(columns)}"
+            scored = model.transform(scored).selectExpr(*kept, f"prediction AS {columns[model]}")
+        predictions = F.array(*(columns[model] for model in models))
+        stacked = scored.select(self.label, F.posexplode(predictions).alias("candidate_no", "prediction"))
         return confusion_counts(stacked, self.label, by=["candidate_no"])

@@ -26,28 +26,27 @@ def running_totals(
     """
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
-
-    slice_sums = [F.sum(amount).alias(amount) for amount in amounts]
+    # A piece is what one slice holds of one group. Being a struct, it also joins where a key is null.
+    pieces = sliced.withColumn("_piece", F.struct(*keys, "_slice"))
     across = Window.partitionBy(*keys).orderBy("_slice")
     whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    context, local, lifted = {}, {}, {}
+    within = Window.partitionBy("_piece").orderBy(*order)
+
+    per_piece, from_other_pieces, results = [], {}, {}
     for amount in amounts:
-        context[f"_{amount}_before"] = F.sum(amount).over(across) - F.col(amount)
-        context[f"{amount}_total"] = F.sum(amount).over(whole_group)
-        local[f"{amount}_running"] = F.sum(amount).over(so_far)
-        lifted[f"{amount}_running"] = F.col(f"{amount}_running") + F.col(f"_{amount}_before")
+        per_piece.append(F.sum(amount).alias(amount))
+        from_other_pieces[f"_{amount}_before"] = F.sum(amount).over(across) - F.col(amount)
+        from_other_pieces[f"{amount}_total"] = F.sum(amount).over(whole_group)
+        results[f"{amount}_running"] = F.sum(amount).over(within) + F.col(f"_{amount}_before")
     if lead:
-        slice_sums.append(F.min_by(lead, F.struct(*order)).alias("_opening"))
-        context["_next_opening"] = F.lead("_opening").over(across)
-        local["_next"] = F.lead(F.struct(lead)).over(within)
-        lifted[f"{lead}_next"] = F.when(F.isnull("_next"), F.col("_next_opening")).otherwise(F.col("_next")[lead])
-
-    identity = F.struct(*keys, "_slice").alias("_identity")
-    slices = sliced.groupBy(*keys, "_slice").agg(*slice_sums).withColumns(context).select(identity, *context)
-    joined = sliced.withColumns(local).select("*", identity).join(slices, "_identity").withColumns(lifted)
-    return joined.select(*rows.columns, *lifted, *(f"{amount}_total" for amount in amounts))
+        per_piece.append(F.min_by(lead, F.struct(*order)).alias("_opening"))
+        from_other_pieces["_next_opening"] = F.lead("_opening").over(across)
+        ends_piece = F.lead("_slice").over(within).isNull()
+        results[f"{lead}_next"] = F.when(ends_piece, F.col("_next_opening")).otherwise(F.lead(lead).over(within))
+
+    context = pieces.groupBy("_piece", *keys, "_slice").agg(*per_piece).withColumns(from_other_pieces)
+    joined = pieces.join(context.select("_piece", *from_other_pieces), "_piece").withColumns(results)
+    return joined.select(*rows.columns, *results, *(f"{amount}_total" for amount in amounts))
 
 
 def value_positions(rows: DataFrame, column: str) -> DataFrame:

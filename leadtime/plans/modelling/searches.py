@@ -15,8 +15,8 @@ from leadtime.aviation.training import TrainingData
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.classifiers import TreeParams
 from leadtime.ml.components import DEFAULT_COMPONENTS
-from leadtime.ml.tuning import Tuning, parameter_grid, random_grid, tune
-from leadtime.ml.validation import FOLD, Folds, Split, k_fold_splits
+from leadtime.ml.tuning import Tuning, parameter_grid, random_grid, refit_best, tune
+from leadtime.ml.validation import FOLD, Folds, Split, concurrently, k_fold_splits
 from leadtime.operators.evaluation import CONFUSION_CELLS
 from leadtime.operators.sampling import random_split
 from leadtime.sources.tables import small_table
@@ -113,10 +113,14 @@ def model_comparison(
 ) -> DataFrame:
     """Compare the baseline, a tree, a forest and boosted trees on a sample, by score, significance and run time."""
     data = TrainingData.from_raw(spark, data_dir, seed)
-    comparison = compare_models(sample_folds(data), seed)
-    folder = output_folder(spark, output_dir)
-    for name, tuning in comparison.tunings.items():
-        data.tuned_model(tuning).save(spark, f"{folder}/compared_models/{name}")
+    folds, folder = sample_folds(data), output_folder(spark, output_dir)
+    comparison = compare_models(folds, seed)
+
+    def keep(tuning: Tuning) -> None:
+        model = data.tuned_model(refit_best(tuning, folds, seed=seed))
+        model.save(spark, f"{folder}/compared_models/{model.name}")
+
+    concurrently(spark, keep, comparison.tunings.values())
     return comparison.report()
 
 

@@ -94,7 +94,8 @@ class PeriodTable:
         return [f"{self._revisions.path}/{name}" for name in self._finished_folders() if name not in current]
 
     def _period_name(self) -> Column:
-        return F.substring(F.col(self.date_column).cast("date").cast("string"), 1, PERIOD_NAME_LENGTH[self.period])
+        day = F.col(self.date_column).cast("date").cast("string")
+        return F.coalesce(F.substring(day, 1, PERIOD_NAME_LENGTH[self.period]), F.lit("undated"))
 
     def _finished_folders(self) -> list[str]:
         finished = set(self._revisions.finished())

@@ -127,6 +127,11 @@ class TestPeriodTable:
         self.add(table, "second", (self.JANUARY, 1))
         assert table.read().collect() == [(self.JANUARY, 2)]
 
+    def test_rows_without_a_date_are_merged_too(self, table):
+        self.add(table, "first", (None, 1))
+        self.add(table, "second", (None, 2))
+        assert table.read().collect() == [(None, 3)]
+
     def test_an_empty_delivery(self, table):
         self.add(table, "nothing")
         assert table.has_delivery("nothing")
