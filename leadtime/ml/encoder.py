@@ -69,7 +69,14 @@ class FeatureEncoder:
             terms = ", ".join(f"concat('{name}=', {quoted(name)})" for name in self.levels)
             prepared = self._vocabulary.transform(prepared.withColumn("_terms", F.expr(f"array({terms})")))
             parts.insert(0, "_indicators")
-        return VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(prepared).drop("_terms", *parts)
+        assembled = VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(prepared)
+        return assembled.drop("_terms", *parts).withMetadata(FEATURES, self._attributes)
+
+    @property
+    def _attributes(self) -> dict:
+        """Marks the indicators as binary. Tree learners would otherwise ignore levels too rare for their sample."""
+        binary = [{"idx": place} for place, (_, level) in enumerate(self.positions) if level is not None]
+        return {"ml_attr": {"num_attrs": len(self.positions), "attrs": {"binary": binary}}}
 
     @cached_property
     def _vocabulary(self) -> CountVectorizerModel:
