@@ -157,7 +157,7 @@ def _extrapolate(earlier: _Ranks, later: _Ranks, teleport: float) -> _Ranks:
     factor being known, two iterates suffice to subtract that part outright. The sum of the ranks is kept.
     """
     decay = (1 - teleport) ** _EXTRAPOLATION_SPAN
-    both = later.rows.join(earlier.rows.selectExpr("page_id", "page_rank AS earlier_rank"), "page_id")
-    page_rank = (F.col("page_rank") - F.col("earlier_rank") * decay) / (1 - decay)
-    rows = checkpoint(both.select("page_id", "is_linking", page_rank.alias("page_rank")))
+    # A union, since joining two iterates would square Spark's size estimate with every leap.
+    terms = later.rows.unionByName(earlier.rows.withColumn("page_rank", F.col("page_rank") * -decay))
+    rows = checkpoint(terms.groupBy("page_id", "is_linking").agg((F.sum("page_rank") / (1 - decay)).alias("page_rank")))
     return _Ranks(rows, (later.dangling - earlier.dangling * decay) / (1 - decay))

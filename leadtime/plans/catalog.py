@@ -13,12 +13,13 @@ from leadtime.plans.links import ranking, structure
 from leadtime.plans.modelling import classifiers, encodings, end_to_end, gini, searches, splits
 from leadtime.plans.preparation import airports, features, flights, weather
 
+# Every public function of these modules is a job.
 _MODULES = (
-    *(airports, flights, weather, features),
-    *(profiles, delays),
-    *(splits, encodings, gini, classifiers, searches, end_to_end),
-    *(forecasts, experiments),
-    *(structure, ranking),
+    airports, flights, weather, features,
+    profiles, delays,
+    splits, encodings, gini, classifiers, searches, end_to_end,
+    forecasts, experiments,
+    structure, ranking,
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
