@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadtime.aviation.flights import HORIZON_MINUTES, KEY, SCHEDULED_DEPARTURE
 from leadtime.functions.clock import time_bucket
 from leadtime.functions.text import READING_CLASSES, quality_value, reading_class
-from leadtime.operators.buckets import bucket_totals, finish_summary, summary_columns
+from leadtime.operators.buckets import bucket_summary, bucket_totals, summary_columns
 from leadtime.operators.columns import unpack_fields
 from leadtime.operators.joins import lagged_bucket_join, restrict_to_keys
 from leadtime.sources.tables import read_parquet, use_all_cores
@@ -81,7 +81,7 @@ def half_hour_totals(readings: DataFrame, measures: Sequence[str] = MEASURES) ->
 
 def half_hour_summary(readings: DataFrame) -> DataFrame:
     """The number of readings and the ``WEATHER_STATISTICS``, per station and half hour."""
-    return finish_summary(half_hour_totals(readings), ["station_id"], MEASURES)
+    return bucket_summary(readings, ["station_id"], "read_date", MEASURES, BUCKET_MINUTES)
 
 
 def horizon_bucket(complete_only: bool) -> Column:
