@@ -105,11 +105,11 @@ class TrainingData:
         projection = self.projection if vector == COMPONENTS else None
         return DelayModel(name, self.weather_fills, self.feature_fills, self.encoder, classifier, projection)
 
-    def tuned_model(self, tuning: Tuning, vector: str = FEATURES) -> DelayModel:
+    def tuned_model(self, tuning: Tuning) -> DelayModel:
         """Bundle the refitted winner of a search with the record of that search."""
         best_no = tuning.best_no
         return replace(
-            self.model(tuning.model_name, tuning.model, vector),
+            self.model(tuning.model_name, tuning.model, tuning.vector),
             params=tuning.best_params._asdict(),
             tuning_metrics=tuning.candidate_records(),
             block_models=[trial.model for trial in tuning.trials if trial.model and trial.candidate_no == best_no],

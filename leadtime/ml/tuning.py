@@ -57,6 +57,8 @@ class Tuning:
     """The outcome of a search. ``model`` is the best candidate refitted on all folds, unless that was declined."""
 
     model_name: str
+    vector: str
+    seed: int
     candidates: Sequence[TreeParams]
     trials: Sequence[Trial]
     runtime_ms: int
@@ -135,13 +137,14 @@ def tune(
         keep_models,
         parallelism,
     )
-    tuning = Tuning(model_name, candidates, trials, stopwatch.elapsed_ms())
-    return refit_best(tuning, folds, vector, seed) if refit else tuning
+    tuning = Tuning(model_name, vector, seed, candidates, trials, stopwatch.elapsed_ms())
+    return refit_best(tuning, folds) if refit else tuning
 
 
-def refit_best(tuning: Tuning, folds: Folds, vector: str = FEATURES, seed: int = DEFAULT_SEED) -> Tuning:
+def refit_best(tuning: Tuning, folds: Folds) -> Tuning:
     """The same outcome, with its best candidate fitted on all folds."""
-    return replace(tuning, model=folds.refit(TREE_MODELS[tuning.model_name](tuning.best_params, seed), vector))
+    estimator = TREE_MODELS[tuning.model_name](tuning.best_params, tuning.seed)
+    return replace(tuning, model=folds.refit(estimator, tuning.vector))
 
 
 def _fit_candidates(examples: DataFrame, model_name: str, candidates: Sequence[TreeParams], seed: int) -> list[Model]:

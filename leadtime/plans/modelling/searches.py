@@ -117,7 +117,7 @@ def model_comparison(
     comparison = compare_models(folds, seed)
 
     def keep(tuning: Tuning) -> None:
-        model = data.tuned_model(refit_best(tuning, folds, seed=seed))
+        model = data.tuned_model(refit_best(tuning, folds))
         model.save(spark, f"{folder}/compared_models/{model.name}")
 
     concurrently(spark, keep, comparison.tunings.values())

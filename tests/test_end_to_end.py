@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from leadtime import cli
 from leadtime.aviation import autotrain
 from leadtime.aviation.model import DelayModel
+from leadtime.ml.classifiers import TREE_MODELS
 from leadtime.plans.modelling.end_to_end import delay_model_auto_train, raw_files_to_predictions, weekly_retrain
 from leadtime.plans.statements import expand
 from leadtime.sources.stored import Revisions, load
@@ -18,6 +20,13 @@ TWO_YEARS = [date(2018, 1, 1) + timedelta(days=number) for number in range(0, 73
 ONE_WINTER = [date(2018, 11, 1) + timedelta(days=number) for number in range(70)]
 
 
+@pytest.fixture(autouse=True)
+def small_ensembles(monkeypatch):
+    """These tests are about how the steps fit together; ensembles of full size are compared in the model tests."""
+    for name in ("random_forest", "boosted_trees"):
+        monkeypatch.setitem(TREE_MODELS, name, partial(TREE_MODELS[name], trees=3))
+
+
 def raw_tables(folder, flights) -> str:
     """The given flights between two airports six hours behind UTC."""
     airports = [airport(1, "AAA", 40.0, -90.0), airport(2, "BBB", 30.0, -90.0)]
