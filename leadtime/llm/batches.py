@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtime.llm.arrays import budget_spans, run_bounds
+from leadtime.llm.arrays import bounds_of, budget_spans, run_bounds
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -70,6 +70,11 @@ def flat_bytes(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of list cells end to end, and the bounds of the cells. A null list is empty."""
+    return lists.flatten().to_numpy(), bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+
+
 def binary_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell with the raw bytes of each segment of a flat array."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.llm.credentials import PARTS, STRONG_PARTS, find_secrets
+from leadtime.llm.cross_entropy import cross_entropy_difference
+from leadtime.llm.decontamination import find_leaks
+from leadtime.llm.documents import beside_texts, staged
+from leadtime.llm.fertility import judge_quality
+from leadtime.llm.language import identify_languages, learn_languages
 from leadtime.llm.license_templates import CORE_NAMES
 from leadtime.llm.licenses import scan_licenses
 from leadtime.llm.packing import pack_documents
+from leadtime.llm.repeats import find_repeats
+from leadtime.llm.similarity import jaccard_join
 from leadtime.llm.token_store import read_token_store, write_token_store
 from leadtime.llm.vocabularies import vocabulary_file
 from leadtime.sources.tables import read_table
@@ -16,12 +23,22 @@ from leadtime.sources.workspace import output_folder
 
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
+FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+
+_ANSWER_MARK = r"(?i)\s(?:answer|solution):|\nA:"
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", ["doc_id", "text"])
 
 
+def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark as ``(item_id, question, answer)``. A text without a mark such as "Answer:" is all question."""
+    fields = F.split("text", _ANSWER_MARK, 2)
+    items = read_table(spark, data_dir, "benchmark", ["item_id", "text"])
+    return items.select("item_id", F.get(fields, 0).alias("question"), F.get(fields, 1).alias("answer"))
+
+
 def token_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -32,6 +49,15 @@ def token_store(
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_rules(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Keep the documents that pass the rules on length and repetition, and tokenize as their language usually does."""
+    vocabularies = [vocabulary_file(name, tokenizer_dir) for name in FERTILITY_VOCABULARIES]
+    judged = judge_quality(_documents(spark, data_dir), vocabularies)
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    fertility = ["script", "band", "chars_per_token", "fallback_share", "token_entropy"]
+    return judged.select(*counts, "base_failed", "kept", *fertility, F.array_join("outliers", ",").alias("outliers"))
+
+
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and list the secrets of each document, with the weak credential parts that are linked to another."""
     docs = _documents(spark, data_dir)
@@ -50,6 +76,27 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    docs = _documents(spark, data_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document that holds a benchmark item, with the item and the extent of the overlap."""
+    return find_leaks(_documents(spark, data_dir), benchmark_items(spark, data_dir))
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document by cross-entropy difference, with those labelled good and not toxic as the target."""
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
+    good = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return cross_entropy_difference(docs.join(beside_texts(staged(good, "target")), "doc_id", "left"), F.col("good"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the corpus into sequences of 2048 tokens, and give the place and checksum of every piece."""
     vocabulary = vocabulary_file(PACKING_VOCABULARY, tokenizer_dir)
@@ -58,6 +105,18 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove each string of 50 bytes that an earlier document also has, and give a digest of what is left."""
+    cleaned = find_repeats(_documents(spark, data_dir)).remove()
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.expr("n_bytes - length(kept) AS n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licenses that it names or quotes; ``base`` columns cover the four core names."""
 
@@ -75,3 +134,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         labels("spans").alias("labels"),
         F.coalesce(F.array_max("spans.similarity"), F.lit(0.0)).alias("score"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class and its number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_join(_documents(spark, data_dir)).classes()
