@@ -13,6 +13,8 @@ MAX_BROADCAST_ITEMS = 200_000
 # Cells can be megabytes long, and a reader holds a row group at once, so its size is checked after every row.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def texts_of(docs: DataFrame, **extras: Column) -> DataFrame:
     """``(doc_id, text)`` of every row, and any named extras. A null text is empty, and broken UTF-8 is mended."""
@@ -50,10 +52,18 @@ def later_copies(texts: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, into a compressed table in the shared folder, where they outlive any executor."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.options(**SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute rows once, into a compressed table in the shared folder, where they outlive any executor.
+
+    Spark is told to release the shuffle files behind them at once, and not at some later garbage collection.
+    """
+    spark = rows.sparkSession
+    folder, setting = new_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.options(**SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, setting)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def beside_texts(stored: DataFrame, items: Column | None = None) -> DataFrame:
