@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import base64
 import os
+import string
 from abc import ABC, abstractmethod
 from functools import cache, cached_property
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,13 +24,16 @@ from leadtime.llm.batches import binary_cells, flat_bytes, map_texts
 from leadtime.llm.documents import texts_of
 from leadtime.llm.words import WHITESPACE, Words, is_among
 
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 80 << 20
+SLICE_BYTES = 6 << 20
 
 # How the vocabularies kept as rank files split a text before merging.
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
-_PROBE = "It's 2024,  they'll say:\n\n\tÉté ΟΔΟΣ é ́x.\r\n  中文　 a  b!\nend  "
+_LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
+_WORDS_PER_CALL = 64
+_PROBE = "It's 2024,  they'll say:\n\n\tÉté ΟΔΟΣ é ́x.\r\n  中文　 a  b!\nso-and-so (x_y) end  "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -82,14 +87,20 @@ class Vocabulary(ABC):
         entries = np.full(len(distinct), -1)
         entries[asked[hits]] = hits
         missing = np.flatnonzero(entries < 0)
+        plain = pc.match_substring_regex(distinct.take(missing), r"^ \pL+$").to_numpy(zero_copy_only=False)
+        missing, split = np.append(missing[plain], missing[~plain]), np.count_nonzero(plain)
         entries[missing] = len(self._known) + np.arange(len(missing))
         fresh = distinct.take(missing)
-        ids, lengths = self._encode_flat(fresh)
+        ids, lengths = zip(self._encode_plain(fresh[:split]), self._encode_flat(fresh[split:]))
         self._known = pa.concat_arrays([self._known, fresh])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + np.cumsum(lengths)])
-        self._ids = np.concatenate([self._ids, ids])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(lengths)))
+        self._ids = np.concatenate([self._ids, *ids])
         return entries
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and how many each word has, of words that are a space and letters."""
+        return self._encode_flat(words)
+
     def _encode_flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [np.empty(0, np.uint32)], []
         for start, end in budget_spans(pc.binary_length(texts).to_numpy(), 1 << 14):
@@ -117,8 +128,21 @@ class _JsonVocabulary(Vocabulary):
     def encode_each(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A call costs as much as a word, so words are encoded as running text and told apart by their offsets.
+        spelled, bounds = words.to_numpy(zero_copy_only=False), bounds_of(pc.utf8_length(words).to_numpy())
+        ids, offsets, counts = [], [], []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = "".join(spelled[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            offsets += map(itemgetter(0), encoding.offsets)
+            counts.append(len(encoding))
+        starts = np.repeat(bounds[:-1:_WORDS_PER_CALL], counts) + np.array(offsets, np.int64)
+        return np.array(ids, np.uint32), np.diff(np.searchsorted(starts, bounds))
+
     def _is_fallback(self, token: int) -> bool:
-        return "�" in self._tokenizer.decode([token])
+        return "\N{REPLACEMENT CHARACTER}" in self._tokenizer.decode([token])
 
 
 class _PieceVocabulary(Vocabulary):
@@ -146,7 +170,7 @@ class _RankVocabulary(Vocabulary):
         return list(map(self._encoding.encode_ordinary, texts))
 
     def _is_fallback(self, token: int) -> bool:
-        return "�" in self._encoding.decode([token])
+        return "\N{REPLACEMENT CHARACTER}" in self._encoding.decode([token])
 
 
 @cache
@@ -170,13 +194,14 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> tuple[DataFrame,
         closed = np.insert(ids.astype(id_type), bounds[1:], end_id)
         return {"doc_id": batch["doc_id"], "ids": binary_cells(closed, bounds + np.arange(len(bounds)))}
 
-    return map_texts(texts_of(docs), encode_texts, "doc_id long, ids binary"), id_type
+    return map_texts(texts_of(docs), encode_texts, "doc_id long, ids binary", SLICE_BYTES), id_type
 
 
 def _spaced_words(texts: pa.Array) -> Words:
-    """Cut texts where white space begins, so that each word keeps the space before it and no byte is lost."""
+    """Cut texts where white space begins, and between a letter and punctuation. No byte is lost."""
     data, bounds = flat_bytes(texts)
     cuts = is_among(data, WHITESPACE)
     cuts[1:] &= data[:-1] > ord(" ")
     cuts[2:] &= ~is_among(data[:-2], _WIDE_SPACE_BYTES)
+    cuts[1:] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], _PUNCTUATION)
     return Words.cut(data, bounds, cuts)
