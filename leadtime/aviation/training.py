@@ -63,9 +63,11 @@ class TrainingData:
         return cls(stages.features, holdout_split("year", stages.held_out_year), stages.weather_fills, seed)
 
     @classmethod
-    def from_raw(cls, spark: SparkSession, inputs: RawInputs | str, seed: int = DEFAULT_SEED) -> TrainingData:
-        """``from_stages``, straight from the raw tables and without storing stages."""
-        return cls.from_stages(FlightStages(spark, inputs), seed)
+    def from_raw(
+        cls, spark: SparkSession, inputs: RawInputs | str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+    ) -> TrainingData:
+        """``from_stages`` of the raw tables. With a ``stage_dir``, the stages there are loaded, or else stored."""
+        return cls.from_stages(FlightStages(spark, inputs, stage_dir), seed)
 
     @cached_property
     def encoder(self) -> FeatureEncoder:

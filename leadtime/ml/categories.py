@@ -21,7 +21,8 @@ def feature_levels(rows: DataFrame, features: Sequence[str], *kept: Column | str
         f"double({quoted(name) if name in numeric else 'NULL'}) AS number)"
         for name in features
     )
-    return rows.select(*kept, F.expr(f"inline(array({values}))")).where("level IS NOT NULL")
+    listed = F.expr(f"array({values})").cast("array<struct<feature: string, level: string, number: double>>")
+    return rows.select(*kept, F.inline(listed)).where("level IS NOT NULL")
 
 
 def index_categories(rows: DataFrame, features: Sequence[str], is_train: Column) -> DataFrame:

@@ -27,6 +27,9 @@ from leadtime.sources.workspace import shared_folder
 # each row as a dense array, so it must not be too large either.
 _MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 100_000
+_MAX_CELLS_PER_TASK = 50_000_000
+# Tasks stay at their smallest until there are this many.
+_SMALL_FIT_TASKS = 8
 
 # Declaring the classes spares MLlib a pass, and keeps both even where the rows hold only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -56,9 +59,9 @@ def boosted_trees(params: TreeParams = TreeParams(), seed: int = DEFAULT_SEED, t
     return GBTClassifier(minInfoGain=params.min_info_gain, maxDepth=params.max_depth, maxIter=trees, seed=seed)
 
 
-def logistic_regression(iterations: int = 5) -> Estimator:
-    """Logistic regression with an intercept and no regularisation."""
-    return LogisticRegression(maxIter=iterations, family="binomial")
+def logistic_regression(iterations: int = 5, regularisation: float = 0.0) -> Estimator:
+    """Logistic regression with an intercept."""
+    return LogisticRegression(maxIter=iterations, regParam=regularisation, family="binomial")
 
 
 def linear_svm(iterations: int = 10, regularisation: float = 0.1) -> Estimator:
@@ -79,16 +82,17 @@ def training_examples(
 ) -> Iterator[DataFrame]:
     """Hold ``(label, features)`` in the cache for one or more fits. Pass ``size`` if the row count is known.
 
-    Examples are placed and ordered by their key alone. The learners' own sampling then sees the same
-    rows in every run, also when a lost partition is computed again.
+    The learners sample partition by partition. So the number of partitions follows from the data alone, and
+    examples are placed and ordered by their key: one seed gives one model on a cluster of any size, also
+    when a lost partition is computed again.
     """
-    spark = rows.sparkSession
-    shared_folder(spark)
+    shared_folder(rows.sparkSession)
     size = rows.count() if size is None else size
     if not size:
         raise ValueError("There are no rows to train on.")
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / _MIN_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(size / _MAX_ROWS_PER_TASK))
+    width = rows.schema[vector].metadata.get("ml_attr", {}).get("num_attrs") or 1
+    most_rows = min(_MAX_ROWS_PER_TASK, math.ceil(_MAX_CELLS_PER_TASK / width))
+    tasks = max(min(_SMALL_FIT_TASKS, math.ceil(size / _MIN_ROWS_PER_TASK)), math.ceil(size / most_rows))
     arranged = rows.select(key, label, vector).repartition(tasks, key).sortWithinPartitions(key)
     examples = arranged.select(F.col(label).alias("label", metadata=_TWO_CLASSES), F.col(vector).alias(FEATURES))
     try:

@@ -45,7 +45,7 @@ def explained_variance(train: DataFrame, encoder: FeatureEncoder, k: int) -> Dat
     """Each leading component's share of all variance, and the running total; no rows if nothing varies."""
     shares = []
     if _has_two_rows(train):
-        leading = _fit_axes(train, encoder, min(k, len(encoder.positions))).explainedVariance
+        leading = _fit_axes(train, encoder, min(k, encoder.width)).explainedVariance
         shares = [float(share) for share in leading if math.isfinite(share)]
     records = [(number, *pair) for number, pair in enumerate(zip(shares, accumulate(shares)), start=1)]
     table = small_table(train.sparkSession, records, "component int, variance_share double, cumulative_share double")

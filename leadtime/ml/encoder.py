@@ -3,85 +3,93 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.ml.categories import feature_levels
+from leadtime.ml.categories import index_categories
 from leadtime.ml.scaling import scale
 from leadtime.operators.columns import quoted
+from leadtime.operators.joins import broadcast_if_small
 from leadtime.sources.files import read_json, write_json
 
 FEATURES = "features"
 
-# The levels travel with the model to every task. More than these suggests an identifier, not a category.
-MAX_LEVELS = 50_000
-
 _ENCODER_FILE = "encoder.json"
+_LEVELS_TABLE = "levels"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class FeatureEncoder:
     """A fitted encoding: one block of indicators per categorical feature, then the scaled numbers.
 
     A block has a position for each level seen in training, the most frequent first and ties in text
     order. An unseen level leaves its block all zero, so that new airports and carriers still get a prediction.
+
+    ``levels`` is a table of ``(feature, level, level_index)``. It is joined to the rows and never collected,
+    so a feature may have any number of levels.
     """
 
-    levels: dict[str, list[str]]
+    levels: DataFrame
+    block_sizes: dict[str, int]
     deviations: dict[str, float]
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, categorical: Sequence[str], deviations: dict[str, float], max_levels: int = MAX_LEVELS
-    ) -> FeatureEncoder:
+    def fit(cls, train: DataFrame, categorical: Sequence[str], deviations: dict[str, float]) -> FeatureEncoder:
         """Learn the levels from training rows. ``deviations``, from ``fit_scaling``, names the continuous features."""
-        counts = feature_levels(train, categorical).groupBy("feature", "level").count()
-        by_frequency = counts.orderBy(F.desc("count"), "level").limit(max_levels + 1).collect()
-        if len(by_frequency) > max_levels:
-            raise ValueError(f"{', '.join(categorical)} have more than {max_levels} levels to encode.")
-        levels = {name: [row.level for row in by_frequency if row.feature == name] for name in categorical}
-        return cls(levels, deviations)
+        indexed = index_categories(train, categorical, F.lit(True))
+        levels = broadcast_if_small(indexed.select("feature", "level", "level_index"))
+        sizes = dict(levels.groupBy("feature").count().collect())
+        return cls(levels, {name: sizes.get(name, 0) for name in categorical}, deviations)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureEncoder:
         """Read an encoder that ``save`` put into a folder."""
-        return cls(**read_json(spark, f"{folder}/{_ENCODER_FILE}"))
+        levels = broadcast_if_small(spark.read.parquet(f"{folder}/{_LEVELS_TABLE}"))
+        return cls(levels, **read_json(spark, f"{folder}/{_ENCODER_FILE}"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the encoder into a folder, as JSON."""
-        write_json(spark, f"{folder}/{_ENCODER_FILE}", asdict(self))
+        """Write the encoder into a folder: its levels as Parquet, and the rest as JSON."""
+        self.levels.write.parquet(f"{folder}/{_LEVELS_TABLE}")
+        write_json(spark, f"{folder}/{_ENCODER_FILE}", {"block_sizes": self.block_sizes, "deviations": self.deviations})
 
     @property
-    def positions(self) -> list[tuple[str, str | None]]:
-        """The feature, and the level if it is categorical, at each position of the vector."""
-        indicators = [(name, level) for name, levels in self.levels.items() for level in levels]
-        return indicators + [(name, None) for name in self.deviations]
+    def widths(self) -> dict[str, int]:
+        """The number of positions that each feature takes, in the order of the vector."""
+        return self.block_sizes | dict.fromkeys(self.deviations, 1)
+
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return sum(self.block_sizes.values()) + len(self.deviations)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the vector column ``features`` to rows whose numbers have no gaps. The rows may be a stream."""
-        prepared, parts = scale(rows, self.deviations), [f"{name}_scaled" for name in self.deviations]
-        if any(self.levels.values()):
-            # Looking up "feature=level" terms in one vocabulary fills all blocks at once, and skips unseen levels.
-            terms = ", ".join(f"concat('{name}=', {quoted(name)})" for name in self.levels)
-            prepared = self._vocabulary.transform(prepared.withColumn("_terms", F.expr(f"array({terms})")))
-            parts.insert(0, "_indicators")
+        sizes = {name: size for name, size in self.block_sizes.items() if size}
+        indexes, blocks = ([f"_{name}_{part}" for name in sizes] for part in ("index", "block"))
+        # Keyed by "feature=level", every join reads the same table, which Spark then broadcasts only once.
+        terms = self.levels.select(F.concat_ws("=", "feature", "level").alias("_term"), "level_index")
+        prepared = scale(rows, self.deviations)
+        for (name, size), index in zip(sizes.items(), indexes):
+            keyed = prepared.withColumn("_term", F.concat(F.lit(f"{name}="), F.col(quoted(name)).cast("string")))
+            joined = keyed.join(terms.withColumnRenamed("level_index", "_found"), "_term", "left")
+            # An unseen level takes the last index, which the one-hot encoder drops.
+            declared = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            found = F.coalesce("_found", F.lit(size)).alias(index, metadata=declared)
+            prepared = joined.select("*", found).drop("_term", "_found")
+        if sizes:
+            prepared = OneHotEncoder(inputCols=indexes, outputCols=blocks).fit(prepared).transform(prepared)
+        parts = [*blocks, *(f"{name}_scaled" for name in self.deviations)]
         assembled = VectorAssembler(inputCols=parts, outputCol=FEATURES).transform(prepared)
-        return assembled.drop("_terms", *parts).withMetadata(FEATURES, self._attributes)
+        return assembled.drop(*indexes, *parts).withMetadata(FEATURES, self._attributes)
 
     @property
     def _attributes(self) -> dict:
         """Marks the indicators as binary. Tree learners would otherwise ignore levels too rare for their sample."""
-        binary = [{"idx": place} for place, (_, level) in enumerate(self.positions) if level is not None]
-        return {"ml_attr": {"num_attrs": len(self.positions), "attrs": {"binary": binary}}}
-
-    @cached_property
-    def _vocabulary(self) -> CountVectorizerModel:
-        terms = [f"{name}={level}" for name, level in self.positions if level is not None]
-        return CountVectorizerModel.from_vocabulary(terms, inputCol="_terms", outputCol="_indicators")
+        binary = [{"idx": place} for place in range(sum(self.block_sizes.values()))]
+        return {"ml_attr": {"num_attrs": self.width, "attrs": {"binary": binary}}}
 
 
 def vector_entries(rows: DataFrame, key: str, vector: str = FEATURES) -> DataFrame:

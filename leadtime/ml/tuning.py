@@ -1,15 +1,17 @@
-"""Grid and random search over the parameters of tree-based models."""
+"""Grid and random search over the parameters of any classifier."""
 
 from __future__ import annotations
 
 import random
 import statistics
 import time
-from collections.abc import Sequence
+from collections import namedtuple
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from leadtime.functions.draws import DEFAULT_SEED
@@ -22,10 +24,10 @@ from leadtime.sources.tables import small_table
 SEARCH_GAINS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6)
 SEARCH_DEPTHS = (0, 1, 2, 3, 4)
 
-_CANDIDATE_SCHEMA = (
-    "candidate_no int, min_info_gain double, max_depth int, blocks int, mean_score double, std_score double, "
-    "is_best boolean"
-)
+# The values to try for each parameter, by name.
+Space = Mapping[str, Sequence]
+
+_SQL_TYPES = {bool: "boolean", int: "int", float: "double", str: "string"}
 _TRIAL_SCHEMA = "split_no int, train_rows bigint, tp bigint, fp bigint, tn bigint, fn bigint, score double"
 
 
@@ -40,26 +42,39 @@ class Stopwatch:
         return int((time.perf_counter() - self._started) * 1000)
 
 
+def combinations(space: Space) -> list[tuple]:
+    """Every combination of the values in a space, as named tuples."""
+    candidate = namedtuple("Candidate", space)
+    return [candidate(*values) for values in product(*space.values())]
+
+
+def random_subspace(space: Space, seed: int = DEFAULT_SEED, per_parameter: int = 3) -> Space:
+    """A few different values of each parameter, drawn at random."""
+    draw = random.Random(seed)
+    return {name: sorted(draw.sample(values, min(per_parameter, len(values)))) for name, values in space.items()}
+
+
 def parameter_grid(gains: Sequence[float] = (0.0, 0.2), depths: Sequence[int] = (2, 4)) -> list[TreeParams]:
     """Every combination of a minimum gain and a depth."""
-    return [TreeParams(gain, depth) for gain, depth in product(gains, depths)]
+    return [TreeParams(float(gain), depth) for gain, depth in product(gains, depths)]
 
 
 def random_grid(seed: int = DEFAULT_SEED, per_parameter: int = 3) -> list[TreeParams]:
-    """The grid over a few different values per parameter, drawn at random."""
-    draw = random.Random(seed)
-    gains, depths = (sorted(draw.sample(values, per_parameter)) for values in (SEARCH_GAINS, SEARCH_DEPTHS))
-    return parameter_grid(gains, depths)
+    """The grid over a few gains and depths, drawn at random."""
+    return parameter_grid(**random_subspace({"gains": SEARCH_GAINS, "depths": SEARCH_DEPTHS}, seed, per_parameter))
 
 
 @dataclass(frozen=True)
 class Tuning:
-    """The outcome of a search. ``model`` is the best candidate refitted on all folds, unless that was declined."""
+    """The outcome of a search. ``model`` is the best candidate refitted on all folds, unless that was declined.
+
+    A candidate is a named tuple of parameters, from which ``build`` makes its estimator.
+    """
 
     model_name: str
     vector: str
-    seed: int
-    candidates: Sequence[TreeParams]
+    build: Callable[[tuple], Estimator]
+    candidates: Sequence[tuple]
     trials: Sequence[Trial]
     runtime_ms: int
     model: Model | None = None
@@ -70,7 +85,7 @@ class Tuning:
         return max(range(len(self.candidates)), key=lambda number: statistics.fmean(self.scores(number)))
 
     @property
-    def best_params(self) -> TreeParams:
+    def best_params(self) -> tuple:
         """The parameters of the best candidate."""
         return self.candidates[self.best_no]
 
@@ -105,7 +120,7 @@ class Tuning:
 
     def candidate_table(self, spark: SparkSession) -> DataFrame:
         """``candidate_records`` as a table."""
-        return small_table(spark, [tuple(record.values()) for record in self.candidate_records()], _CANDIDATE_SCHEMA)
+        return small_table(spark, [tuple(record.values()) for record in self.candidate_records()], self._schema)
 
     def trial_table(self, spark: SparkSession) -> DataFrame:
         """One row per candidate and split: the candidate's record, then the split's counts and score."""
@@ -114,7 +129,43 @@ class Tuning:
             (*records[number].values(), split_no, train_rows, tp, fp, tn, fn, score)
             for number, split_no, train_rows, tp, fp, tn, fn, score, _ in self.trials
         ]
-        return small_table(spark, rows, f"{_CANDIDATE_SCHEMA}, {_TRIAL_SCHEMA}")
+        return small_table(spark, rows, f"{self._schema}, {_TRIAL_SCHEMA}")
+
+    @property
+    def _schema(self) -> str:
+        def sql_type(values: tuple) -> str:
+            return _SQL_TYPES[float if float in map(type, values) else type(values[0])]
+
+        columns = zip(self.candidates[0]._fields, map(sql_type, zip(*self.candidates)))
+        params = ", ".join(f"{name} {kind}" for name, kind in columns)
+        return f"candidate_no int, {params}, blocks int, mean_score double, std_score double, is_best boolean"
+
+
+def tune_estimator(
+    folds: Folds,
+    model_name: str,
+    build: Callable[..., Estimator],
+    space: Space,
+    vector: str = FEATURES,
+    score: Column | None = None,
+    keep_models: bool = False,
+    parallelism: int = DEFAULT_PARALLELISM,
+) -> Tuning:
+    """Cross-validate any classifier over every combination in a space, and refit the best on all folds.
+
+    ``build`` takes the parameters by name; an MLlib estimator class will do. For a random search, pass a
+    ``random_subspace``.
+    """
+    candidates, stopwatch = combinations(space), Stopwatch()
+
+    def estimator(params: tuple) -> Estimator:
+        return build(**params._asdict())
+
+    def fit_all(examples: DataFrame) -> list[Model]:
+        return [fit_examples(estimator(params), examples) for params in candidates]
+
+    trials = folds.cross_validate(fit_all, vector, score, keep_models, parallelism)
+    return refit_best(Tuning(model_name, vector, estimator, candidates, trials, stopwatch.elapsed_ms()), folds)
 
 
 def tune(
@@ -128,32 +179,29 @@ def tune(
     keep_models: bool = False,
     parallelism: int = DEFAULT_PARALLELISM,
 ) -> Tuning:
-    """Cross-validate the candidates of one of ``TREE_MODELS``, and refit the best on all folds."""
-    stopwatch = Stopwatch()
+    """Like ``tune_estimator`` for one of ``TREE_MODELS``, sharing the fits of candidates that must come out equal."""
+    build, stopwatch = partial(TREE_MODELS[model_name], seed=seed), Stopwatch()
     trials = folds.cross_validate(
-        lambda examples: _fit_candidates(examples, model_name, candidates, seed),
-        vector,
-        score,
-        keep_models,
-        parallelism,
+        lambda examples: _fit_candidates(examples, build, candidates), vector, score, keep_models, parallelism
     )
-    tuning = Tuning(model_name, vector, seed, candidates, trials, stopwatch.elapsed_ms())
+    tuning = Tuning(model_name, vector, build, candidates, trials, stopwatch.elapsed_ms())
     return refit_best(tuning, folds) if refit else tuning
 
 
 def refit_best(tuning: Tuning, folds: Folds) -> Tuning:
     """The same outcome, with its best candidate fitted on all folds."""
-    estimator = TREE_MODELS[tuning.model_name](tuning.best_params, tuning.seed)
-    return replace(tuning, model=folds.refit(estimator, tuning.vector))
+    return replace(tuning, model=folds.refit(tuning.build(tuning.best_params), tuning.vector))
 
 
-def _fit_candidates(examples: DataFrame, model_name: str, candidates: Sequence[TreeParams], seed: int) -> list[Model]:
+def _fit_candidates(
+    examples: DataFrame, build: Callable[[TreeParams], Estimator], candidates: Sequence[TreeParams]
+) -> list[Model]:
     """Fit from the most permissive candidate down. Once one finds no split, stricter ones would give the same model."""
     models: dict[TreeParams, Model] = {}
     for params in sorted(set(candidates), key=lambda params: (params.min_info_gain, -params.max_depth)):
         if params in models:
             continue
-        model = models[params] = fit_examples(TREE_MODELS[model_name](params, seed), examples)
+        model = models[params] = fit_examples(build(params), examples)
         if _has_no_split(model):
             for other in candidates:
                 if other.min_info_gain >= params.min_info_gain and other.max_depth <= params.max_depth:

@@ -1,8 +1,9 @@
-"""Jobs that fit classifiers with fixed parameters."""
+"""Jobs that fit classifiers with fixed parameters, on the feature table stored in ``stage_dir`` if one is given."""
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
@@ -59,44 +60,62 @@ TRIAL_FEATURES = (
 )
 
 
-def logistic_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def logistic_delay_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Predict the held-out year with a logistic regression."""
-    return _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "logistic", logistic_regression())
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    return _predict_holdout(data, "logistic", logistic_regression())
 
 
-def linear_svm_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def linear_svm_delay_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Predict the held-out year with a linear support-vector classifier."""
-    return _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "linear_svm", linear_svm(), score="margin")
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    return _predict_holdout(data, "linear_svm", linear_svm(), score="margin")
 
 
-def decision_tree_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def decision_tree_delay_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Predict the held-out year with one tree of depth four."""
-    return _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "decision_tree", decision_tree(seed=seed))
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    return _predict_holdout(data, "decision_tree", decision_tree(seed=seed))
 
 
-def random_forest_delay_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def random_forest_delay_model(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Predict the held-out year with a forest of 20 trees of depth four."""
-    return _predict_holdout(TrainingData.from_raw(spark, data_dir, seed), "random_forest", random_forest(seed=seed))
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    return _predict_holdout(data, "random_forest", random_forest(seed=seed))
 
 
 def holdout_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Predict the held-out year with the production model, 20 boosted trees of depth four, and store the result."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     predictions = _predict_holdout(data, "boosted_trees", boosted_trees(seed=seed))
     stored = store(predictions, f"{output_folder(spark, output_dir)}/predictions")
     report_predictions(stored)
     return stored
 
 
-def delay_feature_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def delay_feature_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Show which features the production model leans on; a categorical feature sums over its indicators."""
-    model = TrainingData.from_raw(spark, data_dir, seed).fit("boosted_trees", boosted_trees(seed=seed))
-    importances = zip(model.encoder.positions, model.classifier.featureImportances.toArray(), strict=True)
-    shares = [(feature, share) for (feature, _), share in importances]
-    positions = small_table(spark, shares, "feature string, share double")
-    return positions.groupBy("feature").agg(F.count("*").alias("positions"), F.sum("share").alias("importance"))
+    model = TrainingData.from_raw(spark, data_dir, seed, stage_dir).fit("boosted_trees", boosted_trees(seed=seed))
+    shares, widths = model.classifier.featureImportances.toArray(), model.encoder.widths
+    blocks = zip(widths.items(), accumulate(widths.values()))
+    records = [(feature, width, shares[end - width : end].sum()) for (feature, width), end in blocks if width]
+    return small_table(spark, records, "feature string, positions bigint, importance double")
 
 
 def baseline_classifier_trial(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

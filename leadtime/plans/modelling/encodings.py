@@ -45,35 +45,45 @@ def category_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators(read_distinct_flights(spark, data_dir, SCHEDULE_CATEGORIES), KEY, SCHEDULE_CATEGORIES, positions)
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage_dir: str | None = None
+) -> DataFrame:
     """Fit and store the feature encoder, and give the non-zero entries of every flight's vector."""
-    data = TrainingData.from_raw(spark, data_dir)
+    data = TrainingData.from_raw(spark, data_dir, stage_dir=stage_dir)
     Revisions(spark, f"{output_folder(spark, output_dir)}/encoder").add(lambda folder: data.encoder.save(spark, folder))
     return vector_entries(data.encode(data.rows), KEY)
 
 
-def pca_explained_variance(spark: SparkSession, data_dir: str, components: int = 20) -> DataFrame:
+def pca_explained_variance(
+    spark: SparkSession, data_dir: str, components: int = 20, stage_dir: str | None = None
+) -> DataFrame:
     """Show how much of the training vectors' variance the leading components explain, to choose how many to keep."""
-    data = TrainingData.from_raw(spark, data_dir)
+    data = TrainingData.from_raw(spark, data_dir, stage_dir=stage_dir)
     return explained_variance(data.train, data.encoder, components)
 
 
-def pca_projection(spark: SparkSession, data_dir: str, components: int = DEFAULT_COMPONENTS) -> DataFrame:
+def pca_projection(
+    spark: SparkSession, data_dir: str, components: int = DEFAULT_COMPONENTS, stage_dir: str | None = None
+) -> DataFrame:
     """Reduce every flight to the leading principal components of the training vectors."""
-    data = TrainingData.from_raw(spark, data_dir)
+    data = TrainingData.from_raw(spark, data_dir, stage_dir=stage_dir)
     projected = project(fit_projection(data.train, data.encoder, components), data.encode(data.rows))
     coordinates = projected.select(KEY, "split", LABEL, vector_to_array(F.col(COMPONENTS)).alias("pc"))
     return coordinates.selectExpr(KEY, "split", LABEL, *(f"pc[{axis}] AS pc{axis + 1}" for axis in range(components)))
 
 
 def training_set_build(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Store the balanced training rows in 20 folds of time, and the unbalanced test rows, with vectors and components.
 
     The stored training set is returned without its two vector columns.
     """
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     folder = output_folder(spark, output_dir)
     columns = [KEY, LABEL, SCHEDULED_DEPARTURE, FEATURES, COMPONENTS]
     store(data.encode(data.test, with_components=True).select(*columns), f"{folder}/test_set")

@@ -1,6 +1,7 @@
 """Jobs that validate, tune and compare models.
 
 Each search refits its best candidate on all folds, and stores that model if it is given an ``output_dir``.
+With a ``stage_dir``, it starts from the feature table stored there and leaves the raw tables unread.
 """
 
 from __future__ import annotations
@@ -13,24 +14,30 @@ from leadtime.aviation.flights import KEY, LABEL
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.training import TrainingData
 from leadtime.functions.draws import DEFAULT_SEED
-from leadtime.ml.classifiers import TreeParams
+from leadtime.ml.classifiers import TreeParams, logistic_regression
 from leadtime.ml.components import DEFAULT_COMPONENTS
-from leadtime.ml.tuning import Tuning, parameter_grid, random_grid, refit_best, tune
+from leadtime.ml.tuning import Tuning, parameter_grid, random_grid, refit_best, tune, tune_estimator
 from leadtime.ml.validation import FOLD, Folds, Split, concurrently, k_fold_splits
 from leadtime.operators.evaluation import CONFUSION_CELLS
 from leadtime.operators.sampling import random_split
 from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import output_folder
 
+LOGISTIC_SPACE = {"iterations": (5, 15), "regularisation": (0.0, 0.1)}
+
 _PARAMS = TreeParams._fields
 _OUTCOME = (*CONFUSION_CELLS, "f_beta_score")
 
 
 def blocked_cross_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_models: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_models: bool = False,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Validate a tree without looking ahead: per block of time, train on the earlier flights and score the later."""
-    data = TrainingData.from_raw(spark, data_dir)
+    data = TrainingData.from_raw(spark, data_dir, stage_dir=stage_dir)
     tuning = _tune_tree(data, data.time_folds(data.train), [TreeParams()], output_dir, keep_models)
     return _trials(spark, tuning).selectExpr(
         "split_no AS block_no",
@@ -42,10 +49,14 @@ def blocked_cross_validation(
 
 
 def grid_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Tune a tree's minimum gain and depth over a fixed grid, on the balanced rows in blocks of time."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     tuning = _tune_tree(data, data.time_folds(data.balanced), parameter_grid(), output_dir)
     return _trials(spark, tuning).selectExpr(
         "candidate_no", "split_no AS block_no", *_PARAMS, *_OUTCOME, "mean_score", "std_score", "is_best"
@@ -53,18 +64,42 @@ def grid_search(
 
 
 def random_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Tune a tree over randomly drawn gains and depths, on the balanced rows in blocks of time."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     return _tune_tree(data, data.time_folds(data.balanced), random_grid(seed), output_dir).candidate_table(spark)
 
 
+def logistic_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """Tune the logistic model's iterations and regularisation, on the balanced rows in blocks of time."""
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    tuning = tune_estimator(data.time_folds(data.balanced), "logistic", logistic_regression, LOGISTIC_SPACE)
+    if output_dir:
+        data.tuned_model(tuning).save(spark, f"{output_dir}/model")
+    return tuning.candidate_table(spark)
+
+
 def random_kfold_validation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, k: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    k: int = 2,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Tune a tree by ordinary k-fold cross-validation, which ignores time and so tends to flatter."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     numbered = data.train.withColumn(FOLD, random_split(dict.fromkeys(range(k), 1), KEY, seed))
     folds = data.folds(numbered, k_fold_splits(k))
     tuning = _tune_tree(data, folds, parameter_grid(), output_dir)
@@ -76,10 +111,15 @@ def random_kfold_validation(
 
 
 def train_validation_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED, ratio: float = 0.75
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    ratio: float = 0.75,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Tune a tree cheaply on a single random split into fitting and validation rows."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     numbered = data.train.withColumn(FOLD, random_split({0: ratio, 1: 1 - ratio}, KEY, seed))
     folds = data.folds(numbered, [Split(train_folds=(0,), validation_fold=1)])
     tuning = _tune_tree(data, folds, parameter_grid(), output_dir)
@@ -93,9 +133,10 @@ def model_save_reload(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     keep_models: bool = False,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Tune and store a tree, load it back, and predict the held-out year with both, to prove the stored copy."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     tuning = _tune_tree(data, data.time_folds(data.balanced), parameter_grid(), keep_models=keep_models)
     model = data.tuned_model(tuning)
     path = f"{output_folder(spark, output_dir)}/model"
@@ -109,10 +150,14 @@ def model_save_reload(
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Compare the baseline, a tree, a forest and boosted trees on a sample, by score, significance and run time."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     folds, folder = sample_folds(data), output_folder(spark, output_dir)
     comparison = compare_models(folds, seed)
 
@@ -124,11 +169,13 @@ def model_comparison(
     return comparison.report()
 
 
-def feature_set_choice(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def feature_set_choice(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, stage_dir: str | None = None
+) -> DataFrame:
     """Choose five principal components over the full feature vector, unless the latter is significantly better."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     choice = choose_feature_set(sample_folds(data, with_components=True), seed)
-    widths = {"full": len(data.encoder.positions), "pca": DEFAULT_COMPONENTS}
+    widths = {"full": data.encoder.width, "pca": DEFAULT_COMPONENTS}
     return small_table(
         spark,
         [

@@ -11,6 +11,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, Row
 
+from leadtime.ml.encoder import FeatureEncoder
+
 # DuckDB's name for each Spark type that a job returns.
 SQL_TYPES = {
     "string": "VARCHAR",
@@ -70,6 +72,10 @@ def _same(found: object, wanted: object) -> bool:
     return found == wanted
 
 
+def fitted_values(encoder: FeatureEncoder) -> tuple:
+    return sorted(encoder.levels.collect()), encoder.block_sizes, encoder.deviations
+
+
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

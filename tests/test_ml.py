@@ -4,17 +4,29 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from leadtime.aviation.model import DelayModel
 from leadtime.ml import classifiers, components
 from leadtime.ml.classifiers import TREE_MODELS, TreeParams
 from leadtime.ml.encoder import FeatureEncoder, vector_entries
 from leadtime.ml.scaling import fill_missing, fit_scaling, scale
-from leadtime.ml.tuning import SEARCH_DEPTHS, SEARCH_GAINS, parameter_grid, random_grid, tune
+from leadtime.ml.tuning import (
+    SEARCH_DEPTHS,
+    SEARCH_GAINS,
+    parameter_grid,
+    random_grid,
+    random_subspace,
+    tune,
+    tune_estimator,
+)
 from leadtime.ml.validation import Folds, k_fold_splits, time_block_splits
 from leadtime.sources.tables import small_table
 from tests.builders import NAN
+from tests.comparison import fitted_values
 
 
 def test_scaling_counts_filled_gaps_and_zeroes_what_does_not_vary(spark):
@@ -37,7 +49,9 @@ class TestEncoder:
         return FeatureEncoder.fit(small_table(spark, self.TRAIN, self.SCHEMA), ["kind", "month"], {"size": 2.0})
 
     def test_levels_go_by_frequency_and_then_as_text(self, encoder):
-        assert encoder.levels == {"kind": ["b", "", "a"], "month": ["1", "10", "2"]}
+        ordered = encoder.levels.orderBy("feature", "level_index").collect()
+        assert [row.level for row in ordered] == ["b", "", "a", "1", "10", "2"]
+        assert encoder.widths == {"kind": 3, "month": 3, "size": 1}
 
     def test_unseen_levels_leave_their_block_empty(self, spark, encoder):
         rows = small_table(spark, [(1, "", 2, 0.0), (2, "new", 7, 5.0), (3, None, 1, 2.0)], self.SCHEMA)
@@ -47,16 +61,17 @@ class TestEncoder:
 
     def test_numbers_alone(self, spark):
         rows = small_table(spark, self.TRAIN[3:], self.SCHEMA)
-        encoded = FeatureEncoder({}, {"id": 1.0, "size": 2.0}).transform(rows)
+        encoded = FeatureEncoder.fit(rows, [], {"id": 1.0, "size": 2.0}).transform(rows)
         assert vector_entries(encoded, "id").collect() == [(4, 0, 4)]
 
     def test_it_can_be_stored(self, spark, encoder, tmp_path):
         encoder.save(spark, str(tmp_path))
-        assert FeatureEncoder.load(spark, str(tmp_path)) == encoder
+        assert fitted_values(FeatureEncoder.load(spark, str(tmp_path))) == fitted_values(encoder)
 
-    def test_an_identifier_is_refused(self, spark):
-        with pytest.raises(ValueError, match="more than 10 levels"):
-            FeatureEncoder.fit(spark.range(11), ["id"], {}, max_levels=10)
+    def test_very_many_levels_are_encoded(self, spark):
+        rows = spark.range(60_000).selectExpr("id", "lpad(id, 5, '0') AS code")
+        entries = vector_entries(FeatureEncoder.fit(rows, ["code"], {}).transform(rows), "id")
+        assert entries.groupBy(F.expr("position = id AND value = 1")).count().collect() == [(True, 60_000)]
 
 
 def test_components_equal_the_eigenvectors_even_beside_a_huge_mean(spark):
@@ -107,6 +122,30 @@ def test_another_score_can_choose_another_candidate(spark):
     assert tune(folds, "decision_tree", parameter_grid([0.0], [4, 0]), score=fewest_alarms, refit=False).best_no == 1
 
 
+def test_a_logistic_search_picks_one_iteration_over_none_also_after_reloading(spark, tmp_path):
+    points = [(0.0, 0.0), (0.4, 1.0), (0.5, 0.0), (0.6, 1.0), (1.0, 1.0)] * 10
+    numbered = [(number, number % 2, *point) for number, point in enumerate(points)]
+    rows = small_table(spark, numbered, "id int, fold_number int, x double, late double")
+    encoder = FeatureEncoder.fit(rows, [], {"x": 1.0})
+    folds = Folds(encoder.transform(rows), k_fold_splits(2), "late", "id")
+    tuning = tune_estimator(folds, "logistic", LogisticRegression, {"maxIter": (0, 1)})
+    assert tuning.candidate_table(spark).select("maxIter", "is_best").collect() == [(0, False), (1, True)]
+
+    model = DelayModel("logistic", {}, {}, encoder, tuning.model, tuning_metrics=tuning.candidate_records())
+    model.save(spark, str(tmp_path))
+    reloaded = DelayModel.load(spark, str(tmp_path))
+    assert (reloaded.classifier.getMaxIter(), reloaded.tuning_metrics) == (1, model.tuning_metrics)
+    assert reloaded.predict(rows).collect() == model.predict(rows).collect()
+
+
+def test_any_parameters_can_be_searched_at_random(spark):
+    space = random_subspace({"trees": range(1, 9), "seed": [5]}, seed=3, per_parameter=2)
+    folds = Folds(examples(spark, "x >= 7", "int(id div 200)"), time_block_splits(1), "late", "id")
+    tuning = tune_estimator(folds, "random_forest", classifiers.random_forest, space, keep_models=True)
+    assert [trial.model.getNumTrees for trial in tuning.trials] == space["trees"] == sorted(set(space["trees"]))
+    assert (tuning.best_score, tuning.model.getNumTrees) == (1, space["trees"][0])
+
+
 def test_a_validation_fold_is_never_trained_on(spark):
     folds = Folds(examples(spark, "fold_number = 3"), k_fold_splits(4), "late", "id")
     last = tune(folds, "decision_tree", [TreeParams()], refit=False).trials[-1]
@@ -151,6 +190,18 @@ def test_a_fit_does_not_depend_on_the_layout_of_its_rows(spark):
     assert not forests[0].hasSummary
 
 
+def test_a_fit_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    labelled = spark.range(25_000).selectExpr("id", "sin(id) AS x", "double(sin(id) + cos(id * 7) > 0) AS late")
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(labelled)
+
+    def trees(cores: int) -> list[str]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = classifiers.fit_classifier(classifiers.random_forest(trees=3), rows, "late", "id")
+        return forest.toDebugString.splitlines()[1:]
+
+    assert trees(2) == trees(64)
+
+
 @pytest.mark.parametrize("build", [classifiers.decision_tree, classifiers.logistic_regression, classifiers.linear_svm])
 def test_rows_of_a_single_class_can_be_fitted(spark, build):
     rows = examples(spark, "false")
