@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.functions.geo import haversine_km, space_cell
+from leadtime.functions.geo import EARTH_RADIUS_KM, haversine_km, space_cell
 from leadtime.operators.ordering import keep_ranked
+from leadtime.sources.workspace import checkpoint_measuring
 
 _CELL = ("_cell_x", "_cell_y", "_cell_z")
 
@@ -56,3 +58,20 @@ def nearest_join(
     distance = F.round("distance_km", _DISTANCE_DECIMALS)
     order = [distance] if keep_ties else [distance, right_key, "distance_km"]
     return keep_ranked(radius_join(left, right, max_km), [left_key], order, keep_ties)
+
+
+def nearest_distances(left: DataFrame, right: DataFrame, left_key: str, first_km: float) -> DataFrame:
+    """``(left_key, nearest_km)``: how far the nearest right row is, however far; null if there is none.
+
+    The radius starts at ``first_km`` and doubles, only for the left rows that have found nothing yet.
+    """
+    rows = left.select(left_key, "lat", "lon", F.lit(None).cast("double").alias("nearest_km"))
+    targets, radius = right.select("lat", "lon"), first_km
+    while True:
+        pairs = radius_join(rows.where("nearest_km IS NULL"), targets, radius)
+        found = pairs.groupBy(left_key).agg(F.min("distance_km").alias("_found"))
+        updated = rows.join(found, left_key, "left").withColumn("nearest_km", F.coalesce("nearest_km", "_found"))
+        rows, measured = checkpoint_measuring(updated.drop("_found"), searching=F.count_if(F.isnull("nearest_km")))
+        if not measured["searching"] or radius >= math.pi * EARTH_RADIUS_KM:
+            return rows.select(left_key, "nearest_km")
+        radius *= 2

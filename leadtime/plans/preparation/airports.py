@@ -15,8 +15,9 @@ from leadtime.aviation.airports import (
 )
 from leadtime.aviation.stages import FlightStages
 from leadtime.operators.columns import nans_to_nulls
+from leadtime.operators.spatial import nearest_distances, radius_join
 from leadtime.sources.tables import read_table
-from leadtime.sources.workspace import output_folder
+from leadtime.sources.workspace import checkpoint, output_folder
 
 NEARBY_KM = 100.0
 
@@ -35,11 +36,16 @@ def airport_stations_nearby(spark: SparkSession, data_dir: str, max_km: float =
 
 
 def airport_station_coverage(spark: SparkSession, data_dir: str, max_km: float = NEARBY_KM) -> DataFrame:
-    """Show how far each eligible airport is from a station, and so which airports the 5 km rule loses."""
+    """Show how far each eligible airport is from a station, and so which airports the 5 km rule loses.
+
+    ``stations_nearby`` counts the stations within ``max_km``. The nearest one is found at any distance.
+    """
     airports = eligible_airports(read_table(spark, data_dir, "airports", AIRPORT_COLUMNS))
-    nearby = airport_stations_nearby(spark, data_dir, max_km).groupBy("of_id")
-    reach = nearby.agg(F.count("*").alias("stations_nearby"), F.min("distance_km").alias("nearest_km"))
-    return airports.join(reach, "of_id", "left").select(
+    stations = checkpoint(station_positions(read_table(spark, data_dir, "stations", STATION_COLUMNS)))
+    nearby = radius_join(airports, stations, max_km).groupBy("of_id")
+    counts = nearby.agg(F.count_distinct("station_id").alias("stations_nearby"))
+    nearest = nearest_distances(airports, stations, "of_id", max_km)
+    return airports.join(nearest, "of_id").join(counts, "of_id", "left").select(
         "of_id",
         "iata",
         F.coalesce("stations_nearby", F.lit(0)).alias("stations_nearby"),
