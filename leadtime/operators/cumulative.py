@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadtime.operators.joins import broadcast_if_small
 from leadtime.operators.skew import ROWS_PER_SALT, HotKeys
 from leadtime.sources.workspace import checkpoint
 
@@ -30,23 +31,27 @@ def running_totals(
     pieces = sliced.withColumn("_piece", F.struct(*keys, "_slice"))
     across = Window.partitionBy(*keys).orderBy("_slice")
     whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within = Window.partitionBy("_piece").orderBy(*order)
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
 
-    per_piece, from_other_pieces, results = [], {}, {}
+    per_piece, from_other_pieces, from_own_piece, results = [], {}, {}, {}
     for amount in amounts:
         per_piece.append(F.sum(amount).alias(amount))
         from_other_pieces[f"_{amount}_before"] = F.sum(amount).over(across) - F.col(amount)
         from_other_pieces[f"{amount}_total"] = F.sum(amount).over(whole_group)
-        results[f"{amount}_running"] = F.sum(amount).over(within) + F.col(f"_{amount}_before")
+        from_own_piece[f"_{amount}_within"] = F.sum(amount).over(within)
+        results[f"{amount}_running"] = F.col(f"_{amount}_within") + F.col(f"_{amount}_before")
     if lead:
         per_piece.append(F.min_by(lead, F.struct(*order)).alias("_opening"))
         from_other_pieces["_next_opening"] = F.lead("_opening").over(across)
-        ends_piece = F.lead("_slice").over(within).isNull()
-        results[f"{lead}_next"] = F.when(ends_piece, F.col("_next_opening")).otherwise(F.lead(lead).over(within))
+        from_own_piece["_following"] = F.lead(F.struct(lead)).over(within)
+        following = F.col("_following")
+        results[f"{lead}_next"] = F.when(following.isNull(), F.col("_next_opening")).otherwise(following[lead])
 
     context = pieces.groupBy("_piece", *keys, "_slice").agg(*per_piece).withColumns(from_other_pieces)
-    joined = pieces.join(context.select("_piece", *from_other_pieces), "_piece").withColumns(results)
-    return joined.select(*rows.columns, *results, *(f"{amount}_total" for amount in amounts))
+    # Placed by its number, each slice gets a task of its own; hashing would leave a third of the tasks empty.
+    summed = pieces.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice").withColumns(from_own_piece)
+    joined = summed.join(broadcast_if_small(context.select("_piece", *from_other_pieces)), "_piece")
+    return joined.withColumns(results).select(*rows.columns, *results, *(f"{amount}_total" for amount in amounts))
 
 
 def value_positions(rows: DataFrame, column: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadtime.functions.missing import is_binary, nan_to_null
 from leadtime.functions.scores import DEFAULT_BETA, f_beta, ratio_or_zero
 from leadtime.operators.cumulative import running_totals
-from leadtime.operators.ordering import flag_best
+from leadtime.operators.joins import broadcast_if_small
 
 # The label and the prediction that make up each cell of a confusion matrix.
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -102,4 +102,6 @@ def threshold_sweep(
     )
     tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
     scored = errors.withColumns({"f_beta_score": f_beta(tp, fp, fn), "cost": fn * costs.miss + fp * costs.false_alarm})
-    return flag_best(scored, by, "threshold_no", ["cost", F.desc("threshold_no")], "is_cheapest")
+    winner = F.min_by("threshold_no", F.struct("cost", -F.col("threshold_no")))
+    cheapest = scored.groupBy(*by).agg(winner.alias("threshold_no"), F.lit(True).alias("is_cheapest"))
+    return scored.join(broadcast_if_small(cheapest), [*by, "threshold_no"], "left").fillna(False, ["is_cheapest"])

@@ -127,8 +127,14 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys held by several rows, with their ``row_count`` and the number of different ``versions`` of the row."""
-    versions = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    """The keys held by several rows, with their ``row_count`` and the number of different ``versions`` of the row.
+
+    Only the keys are shuffled, with a 64-bit hash of the other columns that is compared within a key alone.
+    """
+    others = [F.col(quoted(name)) for name in rows.drop(*keys).columns]
+    # The hash skips nulls, so it is also told where they are.
+    version = F.xxhash64(F.lit(0), *(part for column in others for part in (column.isNull(), column)))
+    versions = rows.groupBy(*keys, version).agg(F.count("*").alias("_copies"))
     counts = versions.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
     return counts.where("row_count > 1")
 
