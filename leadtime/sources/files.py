@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,14 +19,23 @@ def list_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
-    """Write a small JSON document to a new file; an existing file is an error."""
+    """Write a small JSON document to a new file, which appears whole or not at all. An existing file is an error."""
     file_system, path = _locate(spark, location)
-    stream = file_system.create(path, False)
+    _, draft = _locate(spark, f"{location.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} has already been written.")
 
 
 def read_json(spark: SparkSession, location: str) -> Any:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from leadtime.sources.files import list_matching
+from leadtime.sources.files import exists, list_matching, read_json, write_json
 from leadtime.sources.stored import REVISION_GLOB, Revisions
 from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import checkpoint_measuring
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # How many leading characters of a yyyy-MM-dd date name each kind of period.
 PERIOD_NAME_LENGTH = {"day": 10, "month": 7, "year": 4}
+DEFAULT_PERIOD = "month"
+MAX_APPENDS = 16
 
 
 class Update(NamedTuple):
@@ -29,31 +32,48 @@ class Update(NamedTuple):
     together: DataFrame
 
 
+class _Manifest(NamedTuple):
+    """The kind of period, the folder that an update ``wrote``, and each period's current folders after it."""
+
+    period: str
+    wrote: str
+    folders: dict[str, list[str]]
+
+
 class PeriodTable:
     """A Parquet table partitioned by the day, month or year of one date column.
 
-    An update writes the periods that it touches as one revision, and each period is read from the
-    newest finished revision that holds it. The cost of an update thus follows the delivery, not the
-    history, and it takes effect wholly or not at all. The revision's name records the delivery, so
-    that "stored" and "noted as stored" cannot come apart.
+    An update writes the periods that it touches into a folder named after its delivery, and then a numbered
+    manifest of all current folders. It takes effect with that manifest, wholly or not at all. No listing
+    covers earlier deliveries, so the cost of an update follows the delivery and not the history.
+
+    Without a ``period``, an existing table keeps its own and a new one gets ``DEFAULT_PERIOD``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, period: str = "day") -> None:
-        if period not in PERIOD_NAME_LENGTH:
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, period: str | None = None) -> None:
+        if period and period not in PERIOD_NAME_LENGTH:
             raise ValueError(f"period must be one of {', '.join(PERIOD_NAME_LENGTH)}, not {period!r}.")
         self.spark = spark
+        self.path = str(path).rstrip("/")
         self.schema = schema
         self.date_column = date_column
-        self.period = period
-        self._partition_column = f"period_{period}"
-        self._revisions = Revisions(spark, path)
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given periods, or of all."""
-        folders = [folder for name, folder in self._current_folders().items() if periods is None or name in periods]
-        if not folders:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self._revisions.path}/{name}" for name in folders))
+        self._updates = 0
+        first = self._manifest(1)
+        if first and period not in (None, first.period):
+            raise ValueError(f"{self.path} is partitioned by period_{first.period}, not by {period}.")
+        self.period = first.period if first else period or DEFAULT_PERIOD
+        self._partition_column = f"period_{self.period}"
+
+    def read(
+        self, periods: Collection[str] | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The current rows of the given periods, or of all. Only periods that were appended to pass through ``fold``."""
+        chosen = [parts for name, parts in self._current().items() if periods is None or name in periods]
+        settled = self._scan(parts[0] for parts in chosen if len(parts) == 1)
+        appended = [folder for parts in chosen if len(parts) > 1 for folder in parts]
+        if not appended:
+            return settled
+        return settled.unionByName(fold(self._scan(appended)) if fold else self._scan(appended))
 
     def merge(
         self,
@@ -66,56 +86,114 @@ class PeriodTable:
 
         ``also_periods`` are passed through ``combine`` as well. A delivery that was merged before is skipped.
         """
-        if self.has_delivery(delivery_id):
-            log.info("%s already holds delivery %s", self._revisions.path, delivery_id)
+        if self._skips(delivery_id):
             return
-        pinned, measured = checkpoint_measuring(incoming, periods=F.concat_ws(" ", F.collect_set(self._period_name())))
-        periods = {*measured["periods"].split(), *also_periods}
+        pinned, periods = self._pin(incoming)
+        periods.update(also_periods)
         together = self.read(periods).select(*pinned.columns).unionByName(pinned)
-        self.replace_periods(combine(Update(periods, together)), delivery_id)
+        self.write_periods(combine(Update(periods, together)), delivery_id)
 
-    def replace_periods(self, rows: DataFrame, delivery_id: str) -> None:
-        """Make ``rows`` the whole content of every period that occurs in them."""
+    def append(
+        self,
+        incoming: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
+        delivery_id: str,
+        max_appends: int = MAX_APPENDS,
+    ) -> None:
+        """Add mergeable rows beside the stored ones, which stay untouched. A known delivery is skipped.
+
+        Only a period that has been appended to ``max_appends`` times is rewritten, as ``fold`` makes it.
+        """
+        if self._skips(delivery_id):
+            return
+        current = self._current()
+        crowded = {name for name, parts in current.items() if len(parts) > max_appends}
+        if crowded:
+            pinned, periods = self._pin(incoming)
+            incoming = fold(self.read(crowded & periods).unionByName(pinned))
+        self.write_periods(incoming, delivery_id, extending=current.keys() - crowded)
+
+    def write_periods(self, rows: DataFrame, delivery_id: str, extending: Collection[str] = ()) -> None:
+        """Make ``rows`` the whole content of every period that occurs in them, but add to those in ``extending``."""
+        folders = self._current()
+        number = self._updates + 1
         declared = rows.to(StructType.fromDDL(self.schema)).withColumn(self._partition_column, self._period_name())
-        self._revisions.add_rows(declared, self._partition_column, _label(delivery_id))
+        location = self._attempts(delivery_id).add_rows(declared, self._partition_column, label=str(number))
+        wrote = location.removeprefix(f"{self.path}/")
+        for partition in list_matching(self.spark, location, f"{self._partition_column}=*"):
+            name = partition.split("=")[1]
+            folders[name] = [*(folders[name] if name in extending else ()), f"{wrote}/{partition}"]
+        write_json(self.spark, self._manifest_file(number), _Manifest(self.period, wrote, folders)._asdict())
 
     def has_delivery(self, delivery_id: str) -> bool:
         """Whether an update under this id has been completed."""
-        return any(_is_from(revision, delivery_id) for revision in self._revisions.finished())
+        return self._manifest_of(delivery_id) is not None
 
     def periods_of(self, delivery_id: str) -> set[str]:
-        """The periods that a completed delivery replaced."""
-        folders = (folder.split("/") for folder in self._finished_folders())
-        return {partition.split("=")[1] for revision, partition in folders if _is_from(revision, delivery_id)}
+        """The periods that a completed delivery changed."""
+        manifest = self._manifest_of(delivery_id)
+        if manifest is None:
+            return set()
+        return {name for name, parts in manifest.folders.items() if parts[-1].startswith(f"{manifest.wrote}/")}
 
     def superseded_folders(self) -> list[str]:
-        """The period folders that later updates have replaced, for a retention job to discard."""
-        current = set(self._current_folders().values())
-        return [f"{self._revisions.path}/{name}" for name in self._finished_folders() if name not in current]
+        """The period folders that were replaced or never took effect, for a retention job to discard."""
+        current = {folder for parts in self._current().values() for folder in parts}
+        written = list_matching(self.spark, self.path, f"deliveries/*/{REVISION_GLOB}/period_*=*")
+        settled = (folder for folder in written if _update_number(folder.split("/")[2]) <= self._updates)
+        return [f"{self.path}/{folder}" for folder in settled if folder not in current]
+
+    def _skips(self, delivery_id: str) -> bool:
+        known = self.has_delivery(delivery_id)
+        if known:
+            log.info("%s already holds delivery %s", self.path, delivery_id)
+        return known
+
+    def _pin(self, incoming: DataFrame) -> tuple[DataFrame, set[str]]:
+        pinned, measured = checkpoint_measuring(incoming, periods=F.concat_ws(" ", F.collect_set(self._period_name())))
+        return pinned, set(measured["periods"].split())
 
     def _period_name(self) -> Column:
         day = F.col(self.date_column).cast("date").cast("string")
         return F.coalesce(F.substring(day, 1, PERIOD_NAME_LENGTH[self.period]), F.lit("undated"))
 
-    def _finished_folders(self) -> list[str]:
-        finished = set(self._revisions.finished())
-        folders = list_matching(self.spark, self._revisions.path, f"{REVISION_GLOB}/period_*=*")
-        return [folder for folder in folders if folder.split("/")[0] in finished]
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _current(self) -> dict[str, list[str]]:
+        """The folders of the newest manifest, which is found by doubling and halving steps from the last one seen."""
+
+        def is_unwritten(number: int) -> bool:
+            return not exists(self.spark, self._manifest_file(number))
+
+        step = 1
+        while not is_unwritten(self._updates + step):
+            self._updates, step = self._updates + step, 2 * step
+        self._updates += bisect_left(range(self._updates + 1, self._updates + step), True, key=is_unwritten)
+        return self._manifest(self._updates).folders if self._updates else {}
+
+    def _attempts(self, delivery_id: str) -> Revisions:
+        """The writes of one delivery, each labelled with the number that its manifest was to have."""
+        return Revisions(self.spark, f"{self.path}/deliveries/id-{quote(delivery_id, safe='').replace('%', '+')}")
 
-    def _current_folders(self) -> dict[str, str]:
-        current = {}
-        for folder in self._finished_folders():
-            column, name = folder.split("/")[1].split("=")
-            if column != self._partition_column:
-                raise ValueError(f"{self._revisions.path} is partitioned by {column}, not by {self.period}.")
-            current[name] = folder
-        return current
+    def _manifest_of(self, delivery_id: str) -> _Manifest | None:
+        attempts = self._attempts(delivery_id)
+        for name in attempts.started():
+            manifest = self._manifest(_update_number(name))
+            if manifest and f"{self.path}/{manifest.wrote}" == f"{attempts.path}/{name}":
+                return manifest
+        return None
 
+    def _manifest(self, number: int) -> _Manifest | None:
+        file = self._manifest_file(number)
+        return _Manifest(**read_json(self.spark, file)) if exists(self.spark, file) else None
 
-def _label(delivery_id: str) -> str:
-    """A delivery id in characters that are safe in a folder name; different ids stay different."""
-    return quote(delivery_id, safe="").replace("%", "+")
+    def _manifest_file(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:08d}.json"
 
 
-def _is_from(revision: str, delivery_id: str) -> bool:
-    return revision.partition("-")[2] == _label(delivery_id)
+def _update_number(attempt: str) -> int:
+    return int(attempt.partition("-")[2])

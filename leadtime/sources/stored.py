@@ -7,8 +7,10 @@ revision are not disturbed, and nothing is ever deleted. One job at a time may w
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,11 @@ class Revisions:
             raise FileNotFoundError(f"Nothing complete is stored at {self.path}.")
         return f"{self.path}/{finished[-1]}"
 
+    def superseded_folders(self) -> list[str]:
+        """The folders before the newest finished revision, for a retention job to discard."""
+        newest = max(self.finished(), default="")
+        return [f"{self.path}/{name}" for name in self.started() if name < newest]
+
     def next_folder(self, label: str = "") -> str:
         """The folder for the next write; a label becomes part of its name."""
         started = self.started()
@@ -74,10 +81,11 @@ class Revisions:
 
 
 class Stage(NamedTuple):
-    """Stored rows, and whether this call ``"built"`` or ``"loaded"`` them."""
+    """Stored rows, whether this call ``"built"`` or ``"loaded"`` them, and the unique name of their revision."""
 
     rows: DataFrame
     action: str
+    revision: str
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -91,14 +99,20 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(Revisions(spark, path).latest())
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False) -> Stage:
-    """Load a stored stage, or build it if it is absent, half-written or to be refreshed.
+def materialize(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False, sources: Sequence[Stage] = ()
+) -> Stage:
+    """Load a stored stage, or build it if it is absent, half-written, out of date or to be refreshed.
 
-    ``build`` is not called when the stage is loaded, so its inputs need not even exist.
+    A revision's name ends in a digest of the ``sources`` that it was built from, and it is out of date once
+    one of those has been rebuilt. ``build`` is not called when the stage is loaded, so its inputs need not
+    even exist.
     """
-    if not refresh and Revisions(spark, path).is_current():
-        stage = Stage(load(spark, path), "loaded")
+    revisions = Revisions(spark, path)
+    lineage = hashlib.sha256(" ".join(source.revision for source in sources).encode()).hexdigest()[:12]
+    if not refresh and revisions.is_current() and (not sources or revisions.latest().endswith(lineage)):
+        action, folder = "loaded", revisions.latest()
     else:
-        stage = Stage(store(build(), path), "built")
-    log.info("Stage %s: %s", path, stage.action)
-    return stage
+        action, folder = "built", revisions.add_rows(build(), label=f"{uuid.uuid4().hex[:8]}-{lineage}")
+    log.info("Stage %s: %s", path, action)
+    return Stage(spark.read.parquet(folder), action, folder.rpartition("/")[2])

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from leadtime.functions.missing import marker_to_null
 from leadtime.operators.columns import lowercase_columns, require_columns
 from leadtime.sources.files import list_matching
+from leadtime.sources.stored import Revisions
 
 # Quoting as in RFC 4180, with outer spaces kept as part of a value.
 CSV_DIALECT = {
@@ -31,8 +32,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """Read a Parquet file, folder or glob under lower-case column names, failing early if one is missing."""
-    rows = lowercase_columns(spark.read.parquet(path))
+    """Read a Parquet file, folder or glob under lower-case column names, failing early if one is missing.
+
+    Where a job has stored its result, the current revision is read.
+    """
+    revisions = Revisions(spark, path)
+    rows = lowercase_columns(spark.read.parquet(revisions.latest() if revisions.finished() else path))
     require_columns(rows, required, source=path)
     return rows
 

@@ -2,5 +2,5 @@
 
 Reports and flights can be months late and must still count, so a watermark would either drop them or
 hold months of state in executor memory. The state lives in the stored tables instead: each delivery
-reads and rewrites only the calendar periods that it touches.
+is appended, or rewrites only the calendar periods that it touches.
 """

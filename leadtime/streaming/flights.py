@@ -49,7 +49,7 @@ class CleanFlightTable:
     a merge needs to know of the history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None) -> None:
         self.path = path
         self.flights = PeriodTable(spark, f"{path}/flights", _CLEAN_SCHEMA, "fl_date", period)
 
@@ -69,7 +69,7 @@ class PreviousLegTable:
     yet they still supersede earlier departures that arrive after them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, airports: DataFrame, period: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, airports: DataFrame, period: str | None = None) -> None:
         self.path = path
         self.airports = airports
         schema = f"{_LEG_SCHEMA}, is_matched boolean, {_PREVIOUS_SCHEMA}"
@@ -95,13 +95,13 @@ class FlightWeatherTable:
     ``airports`` is an ``airport_lookup``. Either side may arrive first, and by any margin.
     """
 
-    def __init__(self, spark: SparkSession, path: str, airports: DataFrame, period: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, airports: DataFrame, period: str | None = None) -> None:
         self.path = path
         self.airports = airports
         self.weather = WeatherSummaryTable(spark, path, period, _JOINED_MEASURES)
         means = ", ".join(f"{measure}_mean double" for measure in _JOINED_MEASURES)
         schema = f"{_DEPARTURE_SCHEMA}, readings bigint, {means}"
-        self.flights = PeriodTable(spark, f"{path}/flights", schema, "bucket_start", period)
+        self.flights = PeriodTable(spark, f"{path}/flights", schema, "bucket_start", self.weather.totals.period)
 
     def merge(self, delivered: DataFrame, reports: DataFrame, delivery_id: str) -> None:
         """Fold in raw flights and raw reports, and join anew wherever either side has changed."""

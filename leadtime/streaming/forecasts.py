@@ -28,10 +28,10 @@ class ForecastQualityTable:
     The scored forecasts are kept beside the counts, so that a copy is recognised however late it comes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day") -> None:
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None) -> None:
         self.path = path
         self.seen = PeriodTable(spark, f"{path}/seen", _SEEN_SCHEMA, "week_start", period)
-        self.weekly = PeriodTable(spark, f"{path}/weekly", _WEEKLY_SCHEMA, "week_start", period)
+        self.weekly = PeriodTable(spark, f"{path}/weekly", _WEEKLY_SCHEMA, "week_start", self.seen.period)
 
     def merge(self, forecasts: DataFrame, delivery_id: str) -> None:
         """Fold in forecasts, and count the weeks that they touch anew."""
@@ -42,7 +42,7 @@ class ForecastQualityTable:
         if not self.weekly.has_delivery(delivery_id):
             touched = self.seen.read(self.seen.periods_of(delivery_id))
             counts = confusion_counts(touched, LABEL, by=["model_name", "week_start"])
-            self.weekly.replace_periods(with_f_beta(counts), delivery_id)
+            self.weekly.write_periods(with_f_beta(counts), delivery_id)
 
     def read(self) -> DataFrame:
         """The stored weekly counts and scores."""

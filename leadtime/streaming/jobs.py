@@ -1,7 +1,7 @@
 """Structured Streaming jobs that follow folders of Parquet files.
 
 A job keeps its progress beside its output. After a stop it replays at most one batch, which the
-table recognises by its number, so no row is lost or counted twice.
+table recognises by its stream and number, so no row is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from leadtime.aviation.flights import KEY, KEY_COLUMNS, LABEL, SCHEDULED_DEPARTU
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.training import MODEL_INPUT_SCHEMA
 from leadtime.aviation.weather import REPORT_SCHEMA
+from leadtime.sources.files import exists, read_json, write_json
 from leadtime.sources.tables import use_all_cores
 from leadtime.streaming.flights import (
     DELIVERED_FLIGHT_SCHEMA,
@@ -113,4 +114,22 @@ def stored_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
 def _merge_batches(
     stream: DataFrame, merge: Callable[[DataFrame, str], None], output_dir: str, pace: Pace
 ) -> StreamingQuery:
-    return pace.writer(stream, output_dir).foreachBatch(lambda batch, number: merge(batch, f"batch-{number}")).start()
+    spark = stream.sparkSession
+
+    def merge_batch(batch: DataFrame, number: int) -> None:
+        merge(batch, f"stream-{_claim(spark, output_dir)}-{number}")
+
+    return pace.writer(stream, output_dir).foreachBatch(merge_batch).start()
+
+
+def _claim(spark: SparkSession, output_dir: str) -> str:
+    """The id that the running stream keeps across restarts, once it is known to be the table's only stream."""
+    stream_id, claim = read_json(spark, f"{output_dir}/progress/metadata")["id"], f"{output_dir}/stream.json"
+    if not exists(spark, claim):
+        write_json(spark, claim, {"id": stream_id})
+    if read_json(spark, claim)["id"] != stream_id:
+        raise RuntimeError(
+            f"{output_dir} was fed by another stream, whose files this one would count again. "
+            "Restore its progress folder, or follow into a new table."
+        )
+    return stream_id

@@ -14,9 +14,14 @@ _KEYS = ["station_id"]
 
 
 class WeatherSummaryTable:
-    """Stores sums and counts, so that a half hour fed by several deliveries averages all of its values."""
+    """Stores sums and counts, so that a half hour fed by several deliveries averages all of its values.
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "day", measures: Sequence[str] = MEASURES) -> None:
+    A delivery's totals are appended and combined on reading, so a late report does not rewrite its period.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, period: str | None = None, measures: Sequence[str] = MEASURES
+    ) -> None:
         self.path = path
         self.measures = measures
         self.totals = PeriodTable(
@@ -28,12 +33,12 @@ class WeatherSummaryTable:
 
         Equal reports count each time, so only ``delivery_id`` can tell a repeated delivery from a new one.
         """
-        self.totals.merge(
-            half_hour_totals(decode_reports(reports, stations), self.measures),
-            lambda update: combine_totals(update.together, _KEYS, self.measures),
-            delivery_id,
-        )
+        totals = half_hour_totals(decode_reports(reports, stations), self.measures)
+        self.totals.append(totals, self._combine, delivery_id)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The summary of everything merged so far."""
-        return finish_summary(self.totals.read(periods), _KEYS, self.measures)
+        return finish_summary(self.totals.read(periods, self._combine), _KEYS, self.measures)
+
+    def _combine(self, totals: DataFrame) -> DataFrame:
+        return combine_totals(totals, _KEYS, self.measures)

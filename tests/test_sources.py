@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from leadtime.aviation.airports import load_airport_list
+from leadtime.sources import periods, stored
+from leadtime.sources.files import list_matching
 from leadtime.sources.link_files import link_entries, malformed_lines
 from leadtime.sources.periods import PeriodTable
 from leadtime.sources.stored import load, materialize, store
@@ -72,6 +74,14 @@ def test_a_stage_is_built_once_and_replaced_on_refresh(spark, tmp_path):
     assert loaded.rows.count() == 3
 
 
+def test_one_jobs_output_folder_is_the_next_ones_input(spark, tmp_path):
+    for size in (5, 3):
+        store(spark.range(size), tmp_path)
+    (tmp_path / "v00000003").mkdir()
+    assert read_parquet(spark, str(tmp_path)).count() == 3
+    assert stored.Revisions(spark, tmp_path).superseded_folders() == [f"{tmp_path}/v00000001"]
+
+
 def test_a_stopped_write_is_never_loaded_and_is_made_up_for(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load(spark, tmp_path)
@@ -103,8 +113,8 @@ class TestPeriodTable:
         assert sorted(table.read().collect()) == [(self.JANUARY, 1), (self.FEBRUARY, 7)]
         assert table.read(["2020-01"]).inputFiles() == january_files
         assert table.periods_of("second") == {"2020-02"}
-        assert [Path(folder).parts[-2:] for folder in table.superseded_folders()] == [
-            ("v00000001-first", "period_month=2020-02")
+        assert [Path(folder).parts[-3:] for folder in table.superseded_folders()] == [
+            ("id-first", "v00000001-1", "period_month=2020-02")
         ]
 
     def test_each_delivery_counts_once(self, table):
@@ -115,18 +125,49 @@ class TestPeriodTable:
     def test_a_stopped_merge_changes_nothing_and_can_be_repeated(self, spark, table):
         self.add(table, "first", (self.JANUARY, 1))
         with pytest.raises((PySparkException, Py4JJavaError)):
-            table.replace_periods(failing(table.read()), "second")
+            table.write_periods(failing(table.read()), "second")
         assert table.read().collect() == [(self.JANUARY, 1)]
         self.add(table, "second", (self.JANUARY, 1))
         assert table.read().collect() == [(self.JANUARY, 2)]
 
-    def test_files_without_a_success_marker_are_ignored(self, table, tmp_path):
+    def test_files_without_a_manifest_are_ignored(self, table, tmp_path):
         self.add(table, "first", (self.JANUARY, 1))
-        table.read().withColumn("total", F.lit(99)).write.parquet(f"{tmp_path}/v00000002-second/period_month=2020-01")
-        assert not table.has_delivery("second")
+        abandoned = f"{tmp_path}/deliveries/id-second/v00000001-2/period_month=2020-01"
+        table.read().withColumn("total", F.lit(99)).write.parquet(abandoned)
+        assert (table.has_delivery("second"), table.superseded_folders()) == (False, [])
+        self.add(table, "in between")
+        assert (table.has_delivery("second"), table.superseded_folders()) == (False, [abandoned])
         self.add(table, "second", (self.JANUARY, 1))
         assert table.read().collect() == [(self.JANUARY, 2)]
 
+    def test_listings_do_not_grow_with_the_history(self, spark, table, monkeypatch):
+        listed = []
+
+        def noting(*arguments):
+            found = list_matching(*arguments)
+            listed[-1] += len(found)
+            return found
+
+        for module in (periods, stored):
+            monkeypatch.setattr(module, "list_matching", noting)
+        for number in range(7):
+            listed.append(0)
+            self.add(PeriodTable(spark, table.path, self.SCHEMA, "day"), str(number), (self.JANUARY, 1))
+        assert listed == [1] * 7
+        assert table.read().collect() == [(self.JANUARY, 7)]
+
+    def test_appended_rows_are_folded_on_reading_and_now_and_then_for_good(self, table):
+        def fold(rows):
+            return rows.groupBy("day").agg(F.sum("total").alias("total"))
+
+        self.add(table, "history", (self.JANUARY, 1), (self.FEBRUARY, 1))
+        files = []
+        for delivery_id in ("a", "b", "b", "c", "d"):
+            table.append(small_table(table.spark, [(self.JANUARY, 1)], self.SCHEMA), fold, delivery_id, max_appends=2)
+            files.append(len(table.read(["2020-01"]).inputFiles()))
+        assert files == [2, 3, 3, 1, 2]
+        assert sorted(table.read(fold=fold).collect()) == [(self.JANUARY, 5), (self.FEBRUARY, 1)]
+
     def test_rows_without_a_date_are_merged_too(self, table):
         self.add(table, "first", (None, 1))
         self.add(table, "second", (None, 2))
@@ -146,8 +187,8 @@ class TestPeriodTable:
 def test_checkpoints_measure_their_rows_even_if_there_are_none(spark):
     for size, total in ((4, 6), (0, None)):
         rows = spark.range(10).where(F.col("id") < size).distinct()
-        stored, measured = checkpoint_measuring(rows, size=F.count("*"), total=F.sum("id"))
-        assert (stored.count(), measured) == (size, {"size": size, "total": total})
+        pinned, measured = checkpoint_measuring(rows, size=F.count("*"), total=F.sum("id"))
+        assert (pinned.count(), measured) == (size, {"size": size, "total": total})
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -39,14 +40,14 @@ def deliver(root: Path, name: str, *files: list[dict]) -> str:
 
 def crash_after_first_write(start):
     """Run a stream that dies once it has stored part of its first batch, before Spark records that batch."""
-    write = PeriodTable.replace_periods
+    write = PeriodTable.write_periods
 
-    def write_and_die(*arguments):
-        write(*arguments)
+    def write_and_die(*arguments, **options):
+        write(*arguments, **options)
         raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patch.setattr(PeriodTable, "replace_periods", write_and_die)
+        patch.setattr(PeriodTable, "write_periods", write_and_die)
         start().awaitTermination()
 
 
@@ -62,6 +63,26 @@ def test_a_stopped_weather_stream_resumes_without_counting_twice(spark, awkward_
     assert_matches_sql(table.read(), statement("station_half_hours"), awkward_data)
 
 
+def test_a_stream_loses_nothing_to_a_history_named_like_a_batch(spark, tmp_path):
+    table = WeatherSummaryTable(spark, f"{tmp_path}/summary")
+    table.merge(frame(spark, "weather", [report("2018-06-04 10:00", tmp="10,1")]), "batch-0")
+    history_files = table.read().inputFiles()
+    folder = deliver(tmp_path, "weather", [report("2018-06-04 10:10", tmp="30,1")])
+    jobs.follow_weather(spark, folder, table).awaitTermination()
+    assert table.read().select("readings", "temperature_mean").collect() == [(2, 20)]
+    assert set(history_files) < set(table.read().inputFiles())
+
+
+def test_a_stream_without_its_progress_is_refused(spark, tmp_path):
+    folder = deliver(tmp_path, "weather", [report("2018-06-04 10:10")])
+    jobs.follow_weather(spark, folder, WeatherSummaryTable(spark, f"{tmp_path}/summary")).awaitTermination()
+    shutil.copytree(tmp_path / "summary", tmp_path / "restored", ignore=shutil.ignore_patterns("progress"))
+    restored = WeatherSummaryTable(spark, f"{tmp_path}/restored")
+    with pytest.raises(StreamingQueryException, match="fed by another stream"):
+        jobs.follow_weather(spark, folder, restored).awaitTermination()
+    assert restored.read().select("readings").collect() == [(1,)]
+
+
 def test_merged_flights_equal_cleaning_everything_at_once(spark, awkward_data, tmp_path):
     flights = awkward_tables()["flights"]
     mornings = [row for row in flights if row["crs_dep_time"] <= 1200]
