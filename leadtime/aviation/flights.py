@@ -137,6 +137,15 @@ def clean_flights(flights: DataFrame, columns: Iterable[str] | None = None) -> D
     return nans_to_nulls(latest).select(flight_key(), "*")
 
 
+def with_raw_columns(clean: DataFrame, flights: DataFrame) -> DataFrame:
+    """Give clean flights the columns of the raw ones that they lack, with NaN as null.
+
+    Copies collapse before the shuffle, and the join reuses that shuffle, so those columns move only once.
+    """
+    lacking = valid_flights(flights).select(flight_key(), *flights.drop(*clean.columns).columns)
+    return clean.join(nans_to_nulls(lacking.dropDuplicates([KEY])), KEY)
+
+
 def cleaning_audit(flights: DataFrame) -> DataFrame:
     """What ``clean_flights`` does with every row: ``(outcome, row_count, share)`` for all ten outcomes."""
     failures = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{name}'" for name, rule in VALIDITY_RULES.items())

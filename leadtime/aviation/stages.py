@@ -33,7 +33,8 @@ from leadtime.aviation.flights import (
 from leadtime.aviation.weather import decode_reports, half_hour_summary, read_reports, with_origin_weather
 from leadtime.ml.scaling import column_means
 from leadtime.operators.columns import require_columns
-from leadtime.sources.stored import materialize
+from leadtime.operators.joins import restrict_to_keys
+from leadtime.sources.stored import Stage, materialize
 from leadtime.sources.tables import read_parquet, small_table, table_path
 from leadtime.sources.workspace import scratch_table
 
@@ -57,7 +58,8 @@ class FlightStages:
     """Builds each table of the chain when it is first asked for, and reads no input that it does not need.
 
     With an ``output_dir``, the station match, the decoded weather and the feature table with its fill
-    values are stored there, and later runs load them unless told to ``refresh``.
+    values are stored there, and later runs load them unless told to ``refresh``. A stage is also rebuilt
+    when one that it stems from is newer, so a refresh that was stopped halfway is completed by the next run.
     """
 
     def __init__(
@@ -73,6 +75,7 @@ class FlightStages:
         self.output_dir = output_dir
         self.refresh = refresh
         self.held_out_year = held_out_year
+        self._stored: dict[str, Stage] = {}
 
     @cached_property
     def station_match(self) -> DataFrame:
@@ -96,7 +99,7 @@ class FlightStages:
         def build() -> DataFrame:
             return decode_reports(read_reports(self.spark, self.inputs.weather), self.airports)
 
-        return self._stage("weather_readings", build)
+        return self._stage("weather_readings", build, sources=["station_match"])
 
     @cached_property
     def weather_summary(self) -> DataFrame:
@@ -127,9 +130,9 @@ class FlightStages:
         schedule = scheduled_departures(self.raw_flights, self.airports)
         return with_origin_weather(flights, self.weather_summary, complete_only, schedule)
 
-    def pin_weather_summary(self) -> None:
-        """Compute the summary once, for a job that joins it several times."""
-        self.weather_summary = scratch_table(self.weather_summary, "weather-summary")
+    def use_weather_summary(self, summary: DataFrame) -> None:
+        """Take the half-hour summary from a table that is kept current, instead of decoding the raw reports."""
+        self.weather_summary = restrict_to_keys(summary, self.airports, "station_id")
 
     @cached_property
     def feature_sources(self) -> DataFrame:
@@ -144,25 +147,29 @@ class FlightStages:
             means = column_means(self.feature_sources.where(is_training_year(self.held_out_year)), WEATHER_FEATURES)
             return small_table(self.spark, means.items(), "column_name string, fill_value double")
 
-        return dict(self._stage(f"weather_fills_{self.held_out_year}", build).collect())
+        return dict(self._stage("weather_fills", build, sources=["weather_readings"], per_year=True).collect())
 
     @cached_property
     def features(self) -> DataFrame:
         """One row of features per timed flight."""
-        return self._stage(
-            f"features_{self.held_out_year}", lambda: derive_features(self.feature_sources, self.weather_fills)
-        )
 
-    def build_all(self) -> FlightStages:
-        """Build or load every stored stage, also those that a finished later stage would make unnecessary."""
-        for name in ("station_match", "weather_readings", "weather_fills", "features"):
-            getattr(self, name)
-        return self
+        def build() -> DataFrame:
+            return derive_features(self.feature_sources, self.weather_fills)
+
+        return self._stage("features", build, sources=["weather_fills"], per_year=True)
 
-    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _stage(
+        self, name: str, build: Callable[[], DataFrame], sources: Iterable[str] = (), per_year: bool = False
+    ) -> DataFrame:
+        """Build or load the stage behind a property, after the stages that it stems from."""
         if self.output_dir is None:
             return build()
-        return materialize(self.spark, f"{self.output_dir}/{name}", build, self.refresh).rows
+        for source in sources:
+            getattr(self, source)
+        path = f"{self.output_dir}/{name}" + (f"_{self.held_out_year}" if per_year else "")
+        upstream = [self._stored[source] for source in sources]
+        self._stored[name] = materialize(self.spark, path, build, self.refresh, upstream)
+        return self._stored[name].rows
 
 
 def pin_feature_sources(joined: DataFrame) -> DataFrame:

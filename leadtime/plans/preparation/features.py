@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtime.aviation.features import is_training_year
-from leadtime.aviation.flights import HINDSIGHT_COLUMNS, KEY
+from leadtime.aviation.flights import HINDSIGHT_COLUMNS, KEY, with_raw_columns
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.aviation.weather import WEATHER_STATISTICS
 from leadtime.ml.scaling import column_means, fill_missing
 from leadtime.sources.stored import store
-from leadtime.sources.workspace import output_folder
+from leadtime.sources.workspace import output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +25,10 @@ def flight_weather_join(spark: SparkSession, data_dir: str, output_dir: str | No
     The key and the weather columns are returned.
     """
     stages = FlightStages(spark, data_dir)
-    stages.pin_weather_summary()
-    # The means come from a narrow join of their own, so that the wide rows are written only once.
-    training_flights = stages.timed_flights(["year"]).where(is_training_year())
-    means = column_means(stages.with_weather(training_flights, complete_only=False), WEATHER_STATISTICS)
-    wide = stages.linked_flights(stages.raw_flights.drop(*HINDSIGHT_COLUMNS).columns)
-    joined = fill_missing(stages.with_weather(wide, complete_only=False), means)
+    # All steps run on narrow rows, and the other columns are attached last.
+    narrow = scratch_table(stages.with_weather(stages.linked_flights(["year"]), complete_only=False), "joined-flights")
+    means = column_means(narrow.where(is_training_year()), WEATHER_STATISTICS)
+    joined = with_raw_columns(fill_missing(narrow, means), stages.raw_flights.drop(*HINDSIGHT_COLUMNS))
     stored = store(joined, f"{output_folder(spark, output_dir)}/joined_flights")
     return stored.select(KEY, "origin_station_id", "bucket_start", "has_weather", *WEATHER_STATISTICS)
 
@@ -39,7 +37,7 @@ def flight_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, refresh: bool = False
 ) -> DataFrame:
     """Store one row of calendar, previous-leg and weather features per flight, and the stages on the way."""
-    features = FlightStages(spark, data_dir, output_folder(spark, output_dir), refresh).build_all().features
+    features = FlightStages(spark, data_dir, output_folder(spark, output_dir), refresh).features
     log.info("The feature table holds %d flights", features.count())
     return features
 

@@ -9,6 +9,7 @@ import pytest
 from leadtime.aviation.airports import match_stations
 from leadtime.aviation.stages import FlightStages
 from leadtime.plans.catalog import JOBS
+from leadtime.plans.preparation import features
 from leadtime.sources.tables import read_table
 from tests.comparison import physical_plan
 
@@ -38,6 +39,15 @@ def test_a_report_reads_only_its_measure_and_shuffles_the_summary_once(spark, ti
     assert plan.count("hashpartitioning(station_id") == plan.count("hashpartitioning(origin_station_id") == 1
 
 
+def test_the_wide_columns_of_the_stored_join_are_shuffled_once(spark, tiny_data, many_partitions, monkeypatch):
+    plans = []
+    monkeypatch.setattr(features, "store", lambda rows, path: plans.append(physical_plan(rows)) or rows)
+    features.flight_weather_join(spark, tiny_data)
+    (plan,) = plans
+    assert plan.count("flights.parquet") == 1
+    assert nodes(plan).count("Exchange") == plan.count("hashpartitioning(flight_key") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("flight_log_features", 0), ("approx_graph_size", 1), ("link_graph_census", 3), ("best_model_selection", 4)],

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+import shutil
 from dataclasses import replace
 from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -8,7 +9,7 @@ from zoneinfo import ZoneInfo
 import pyarrow.parquet as pq
 import pytest
 
-from leadtime.aviation.flights import HINDSIGHT_COLUMNS
+from leadtime.aviation.flights import HINDSIGHT_COLUMNS, with_raw_columns
 from leadtime.aviation.stages import FlightStages, RawInputs
 from leadtime.aviation.training import TrainingData
 from leadtime.plans.preparation.features import flight_weather_join
@@ -16,7 +17,17 @@ from leadtime.plans.preparation.flights import departure_utc_by_zone, flight_cle
 from leadtime.plans.statements import expand
 from leadtime.sources.stored import load
 from tests.builders import arrow_table, awkward_tables, flight, report, write_tables
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, fitted_values, sql_rows
+
+
+@pytest.fixture(scope="module")
+def refresh_case(spark, awkward_data, tmp_path_factory):
+    """Stages stored from old tables, tables with other weather, and the stages of an unbroken run on these."""
+    folder = tmp_path_factory.mktemp("refresh")
+    FlightStages(spark, awkward_data, f"{folder}/old").features.count()
+    tables = awkward_tables() | {"weather": [report("2018-06-04 15:30:00", tmp="+1000,1")]}
+    new_data = write_tables(folder / "data", **tables)
+    return folder / "old", new_data, FlightStages(spark, new_data, f"{folder}/new")
 
 
 def test_upper_case_deliveries_are_cleaned_and_counted(spark, tmp_path, caplog):
@@ -31,14 +42,14 @@ def test_a_missing_column_is_named(spark, awkward_data, tmp_path):
     pq.write_table(arrow_table("flights", [flight(1)]).drop_columns(["distance"]), tmp_path / "flights.parquet")
     inputs = replace(RawInputs.under(awkward_data), flights=f"{tmp_path}/flights.parquet")
     with pytest.raises(ValueError, match="flights.parquet lacks the needed columns: distance"):
-        FlightStages(spark, inputs).build_all()
+        FlightStages(spark, inputs).features.count()
 
 
 def test_finished_stages_are_reused_and_half_written_ones_rebuilt(spark, awkward_data, tmp_path, caplog):
     def run(inputs, refresh=False):
         caplog.clear()
         with caplog.at_level(logging.INFO, "leadtime"):
-            features = FlightStages(spark, inputs, str(tmp_path), refresh).build_all().features.collect()
+            features = FlightStages(spark, inputs, str(tmp_path), refresh).features.collect()
         return features, [message.split()[-1] for message in sorted(caplog.messages)]
 
     features, actions = run(awkward_data)
@@ -52,6 +63,18 @@ def test_finished_stages_are_reused_and_half_written_ones_rebuilt(spark, awkward
     assert run(awkward_data, refresh=True)[1] == ["built"] * 4
 
 
+@pytest.mark.parametrize("last_refreshed", ["station_match", "weather_readings", "weather_fills"])
+def test_a_stopped_refresh_is_completed_by_a_plain_run(spark, refresh_case, tmp_path, last_refreshed):
+    old_stages, new_data, refreshed = refresh_case
+    folder = str(shutil.copytree(old_stages, tmp_path / "stages"))
+    getattr(FlightStages(spark, new_data, folder, refresh=True), last_refreshed)
+    resumed = FlightStages(spark, new_data, folder)
+    for name in ("features", "weather_readings", "station_match"):
+        assert_same_rows(getattr(resumed, name).collect(), getattr(refreshed, name).collect())
+    assert resumed.weather_fills == refreshed.weather_fills
+    assert {row.temperature_mean_log for row in resumed.features.collect()} == {3}
+
+
 def test_the_held_out_year_changes_nothing_that_is_fitted(spark, awkward_data, tmp_path):
     tables = awkward_tables()
     tables["flights"] += [flight(100 + n, "2019-05-05", delay=90.0, origin="TWN", distance=9e3) for n in range(20)]
@@ -61,7 +84,7 @@ def test_the_held_out_year_changes_nothing_that_is_fitted(spark, awkward_data, t
 
     assert after.test.count() == before.test.count() + 20
     assert after.weather_fills == pytest.approx(before.weather_fills)
-    assert after.encoder == before.encoder
+    assert fitted_values(after.encoder) == fitted_values(before.encoder)
     assert_same_rows(after.balanced.collect(), before.balanced.collect())
 
 
@@ -74,6 +97,14 @@ def test_the_stored_join_keeps_all_but_hindsight(spark, tiny_data, tmp_path):
     assert "previous_flight_dep_delay_new" in stored
 
 
+def test_attaching_columns_last_equals_carrying_them_along(spark, awkward_data):
+    stages = FlightStages(spark, awkward_data)
+    carried = stages.linked_flights(stages.raw_flights.columns)
+    attached = with_raw_columns(stages.linked_flights(), stages.raw_flights)
+    assert sorted(attached.columns) == sorted(carried.columns)
+    assert_same_rows(attached.select(*carried.columns).collect(), carried.collect())
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_departures_by_zone_agree_with_python(spark, request, data):
     data_dir = request.getfixturevalue(data)
