@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import zstandard
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -61,22 +60,3 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Deal unsigned 64-bit hashes to buckets by their high half, so that sorted hashes give sorted buckets."""
     return (((hashes >> 32) * np.uint64(buckets)) >> 32).astype(np.int64)
-
-
-def pack(*columns: np.ndarray) -> bytes:
-    """Compress equally long integer columns into one cell, which a shuffle moves far cheaper than their rows.
-
-    Bytes of equal significance are stored together, so unused high bytes cost next to nothing.
-    """
-    table = np.stack([column.astype("<i8") for column in columns])
-    planes = table.view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
-    return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def unpack(cell: bytes) -> np.ndarray:
-    """The columns of a packed cell, as the rows of a signed 64-bit matrix."""
-    planes = np.frombuffer(zstandard.decompress(cell[1:]), np.uint8).reshape(cell[0], 8, -1)
-    table = np.empty((cell[0], planes.shape[2], 8), np.uint8)
-    for plane in range(8):
-        table[:, :, plane] = planes[:, plane]
-    return table.view("<i8")[:, :, 0]

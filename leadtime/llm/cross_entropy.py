@@ -14,16 +14,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.arrays import bounds_of, bucket_of, owners, pack, run_bounds, scramble, segment_sums, unpack
+from leadtime.llm.arrays import bounds_of, bucket_of, owners, run_bounds, scramble, segment_sums
 from leadtime.llm.batches import Batches, map_batches, map_texts, whole_groups
 from leadtime.llm.documents import staged, texts_of
+from leadtime.llm.parcels import deal, pack, unpack
 from leadtime.llm.words import Words
 
 ORDER = 2
@@ -66,9 +66,9 @@ def cross_entropy_difference(
     target_tokens, tokens = (total or 0 for total in chunks.agg(F.sum("target_tokens"), F.sum("tokens")).first())
     models = _Models(order, len(vocabulary) + 2, target_tokens, tokens, math.ceil(tokens * order / tokens_per_bucket))
 
-    asked = map_batches(chunks, models.count_grams, "bucket long, chunk long, cell binary")
+    asked = map_batches(chunks, models.count_grams, "bucket long, chunk long, parcel binary")
     by_bucket = asked.repartition("bucket").sortWithinPartitions("bucket")
-    answers = map_batches(by_bucket, _add_up_grams, "bucket long, chunk long, cell binary")
+    answers = map_batches(by_bucket, _add_up_grams, "bucket long, chunk long, parcel binary")
     reunited = chunks.unionByName(answers, allowMissingColumns=True)
     return map_batches(
         reunited.repartition("chunk").sortWithinPartitions("chunk", F.asc_nulls_first("bucket")),
@@ -95,7 +95,7 @@ def _target_vocabulary(target: DataFrame, size: int, chunk_bytes: int) -> np.nda
 
 
 def _store_chunks(texts: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) -> DataFrame:
-    """One row per chunk of documents, whose ``cell`` holds their token ids between begin and end marks."""
+    """One row per chunk of documents, whose ``parcel`` holds their token ids between begin and end marks."""
     shared = texts.sparkSession.sparkContext.broadcast(np.append(vocabulary, np.uint64(0)))
 
     def encode_chunk(batch: pa.RecordBatch) -> dict:
@@ -111,23 +111,21 @@ def _store_chunks(texts: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) ->
             "lengths": [tokens],
             "tokens": [tokens.sum()],
             "target_tokens": [tokens[in_target].sum()],
-            "cell": [pack(marked)],
+            "parcel": pack(bounds_of([len(marked)]), marked),
         }
 
     schema = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens long, target_tokens long"
-    chunks = map_texts(texts, encode_chunk, f"{schema}, cell binary", chunk_bytes)
+    chunks = map_texts(texts, encode_chunk, f"{schema}, parcel binary", chunk_bytes)
     return staged(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
 
 
 def _add_up_grams(batches: Batches) -> Batches:
     """Answer each chunk's n-grams in a bucket with their target and background totals, in the order asked."""
     for bucket in whole_groups(batches, "bucket"):
-        cells = [unpack(cell.as_py()) for cell in bucket["cell"]]
-        bounds = bounds_of([cell.shape[1] for cell in cells])
-        _, grams = np.unique(np.concatenate([np.cumsum(cell[0]) for cell in cells]), return_inverse=True)
-        totals = [np.bincount(grams, np.concatenate([cell[row] for cell in cells]))[grams] for row in (1, 2)]
-        answers = [pack(*(total[start:end] for total in totals)) for start, end in pairwise(bounds)]
-        yield pa.record_batch({"bucket": bucket["bucket"], "chunk": bucket["chunk"], "cell": answers})
+        bounds, grams, *counts = unpack(bucket["parcel"], 3, ascending=True)
+        _, places = np.unique(grams, return_inverse=True)
+        answers = pack(bounds, *(np.bincount(places, seen)[places] for seen in counts))
+        yield pa.record_batch({"bucket": bucket["bucket"], "chunk": bucket["chunk"], "parcel": answers})
 
 
 @dataclass(frozen=True)
@@ -138,7 +136,7 @@ class _Chunk:
 
     @classmethod
     def of(cls, batch: pa.RecordBatch, row: int) -> _Chunk:
-        (ids,) = unpack(batch["cell"][row].as_py())
+        _, ids = unpack(batch["parcel"][row : row + 1], 1)
         lengths, in_target = (batch[name][row].values.to_numpy(False) for name in ("lengths", "in_target"))
         return cls(ids, bounds_of(lengths + 1), in_target)
 
@@ -164,7 +162,7 @@ class _Models:
     buckets: int
 
     def count_grams(self, batches: Batches) -> Batches:
-        """One cell per chunk and bucket: the steps between ascending n-grams, and their target and total counts."""
+        """One parcel per chunk and bucket: the ascending n-grams, and their target and total counts."""
         for batch in batches:
             for row, number in enumerate(batch["chunk"]):
                 chunk = _Chunk.of(batch, row)
@@ -173,9 +171,9 @@ class _Models:
                 flagged = np.sort(np.concatenate(flagged))
                 runs = run_bounds(flagged >> 1)
                 grams, target, total = flagged[runs[:-1]] >> 1, segment_sums(flagged & 1 > 0, runs), np.diff(runs)
-                buckets, parts = self._deal(grams)
-                cells = [pack(np.diff(grams[p].view(np.int64), prepend=0), target[p], total[p]) for p in parts]
-                yield pa.record_batch({"bucket": buckets, "chunk": pa.repeat(number, len(cells)), "cell": cells})
+                buckets, order, bounds = self._deal(grams)
+                parcels = pack(bounds, grams[order], target[order], total[order], ascending=True)
+                yield pa.record_batch({"bucket": buckets, "chunk": pa.repeat(number, len(parcels)), "parcel": parcels})
 
     def score_chunks(self, batches: Batches) -> Batches:
         """Score the documents of each chunk, whose row is followed by the answers of its buckets."""
@@ -183,8 +181,7 @@ class _Models:
             chunk = _Chunk.of(rows, 0)
             grams, places, own = self._distinct_grams(chunk)
             totals = np.empty((2, len(grams)), np.int64)
-            for part, answer in zip(self._deal(grams)[1], rows["cell"][1:], strict=True):
-                totals[:, part] = unpack(answer.as_py())
+            totals[:, self._deal(grams)[1]] = unpack(rows["parcel"][1:], 2)[1:]
             everyone, scale = np.ones_like(chunk.in_target), self.target_tokens / self.tokens
             yield pa.record_batch(
                 {
@@ -196,11 +193,8 @@ class _Models:
                 }
             )
 
-    def _deal(self, grams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The buckets that get any of the n-grams, ascending, and the places of each one's n-grams."""
-        dealt = np.sort(bucket_of(scramble(grams), self.buckets) << 32 | np.arange(len(grams)))
-        starts = run_bounds(dealt >> 32)[:-1]
-        return dealt[starts] >> 32, np.split(dealt & 0xFFFFFFFF, starts[1:])
+    def _deal(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return deal(bucket_of(scramble(grams), self.buckets))
 
     def _distinct_grams(self, chunk: _Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ascending distinct n-grams; per order and token, the place among them and the count in its document."""

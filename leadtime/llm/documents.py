@@ -73,3 +73,11 @@ def beside_texts(stored: DataFrame, items: Column | None = None) -> DataFrame:
     """
     size = stored.agg(F.count("*") if items is None else F.sum(items)).first()[0] or 0
     return F.broadcast(stored) if size <= MAX_BROADCAST_ITEMS else stored
+
+
+def lookup(rows: DataFrame, label: str, items: Column | None = None) -> DataFrame:
+    """Store a table that is to be joined to many rows, and mark it for broadcast if it is small.
+
+    Spark can split a hot key's rows over tasks in a join with a stored table, but not with a running aggregate.
+    """
+    return beside_texts(staged(rows, label), items)

@@ -15,16 +15,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.arrays import bounds_of, bucket_of, owners, pack, ranges, run_bounds, scramble, segment_sums, unpack
+from leadtime.llm.arrays import bounds_of, bucket_of, owners, ranges, run_bounds, scramble, segment_sums
 from leadtime.llm.batches import Batches, binary_cells, flat_bytes, flat_lists, map_batches, map_texts, whole_groups
-from leadtime.llm.documents import beside_texts, identified_texts, later_copies, staged
+from leadtime.llm.documents import beside_texts, identified_texts, later_copies, lookup, staged
+from leadtime.llm.parcels import deal, pack, unpack
 from leadtime.llm.suffix_array import SuffixArray
 from leadtime.llm.tiles import cut_tiles
 
@@ -67,7 +67,8 @@ class RepeatIndex:
         found = staged(self.tile_groups(), "repeat-occurrences")
         leads = found.groupBy("group_id").agg(F.min(F.struct("doc_id", "start"))["start"].alias("lead"))
         layout = F.bit_xor(F.xxhash64("doc_id", F.expr("start - lead"))).alias("layout")
-        links = found.join(leads, "group_id").groupBy("group_id", "lead", F.expr("lead + length AS end")).agg(layout)
+        led = found.join(lookup(leads, "repeat-leads"), "group_id")
+        links = led.groupBy("group_id", "lead", F.expr("lead + length AS end")).agg(layout)
         # All groups of one layout lead in the same document, which bounds this window.
         along = Window.partitionBy("layout").orderBy("lead", "end")
         opens = F.col("lead") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -75,7 +76,7 @@ class RepeatIndex:
         chains = chained.groupBy("layout", "chain").agg(
             F.min_by("group_id", F.struct("lead", "end")).alias("group_id"), F.expr("max(end) - min(lead) AS length")
         )
-        return chains.join(found.drop("length"), "group_id").select(*found.columns)
+        return found.drop("length").join(lookup(chains, "repeat-chains"), "group_id").select(*found.columns)
 
     def remove(self) -> DataFrame:
         """``(doc_id, n_bytes, spans, kept)`` per document, without each repeat that a smaller ``doc_id`` also has.
@@ -117,9 +118,10 @@ def find_repeats(
     )
     tiles = staged(collapsed, "distinct-tiles")
     sizes = tiles.groupBy("anchor").count()
-    crowded = beside_texts(staged(sizes.where(F.col("count") > max_tiles_per_anchor), "crowded-anchors"))
+    crowded = lookup(sizes.where(F.col("count") > max_tiles_per_anchor), "crowded-anchors")
     members = _scan_suffix_arrays(tiles.join(crowded, "anchor", "left_anti"), min_length)
-    members = members.unionByName(_group_windows(tiles.join(crowded, "anchor", "left_semi"), min_length))
+    if not crowded.isEmpty():
+        members = members.unionByName(_group_windows(tiles.join(crowded, "anchor", "left_semi"), min_length))
     return RepeatIndex(min_length, texts, copies, places.drop("content"), staged(members, "repeat-members"))
 
 
@@ -136,25 +138,20 @@ def _shared_anchors(texts: DataFrame, window: int, bytes_per_bucket: int) -> Dat
         doc_ids = batch["doc_id"].to_numpy()[tiles.rows]
         numbers = ranges(0, np.bincount(tiles.rows))
         shared, first = _in_several(tiles.anchors, doc_ids)
-        home = bucket_of(tiles.anchors, buckets)
-        dealt = np.sort(np.where(shared & ~first, doc_ids % buckets, home) << 32 | np.arange(len(home)))
-        runs = run_bounds(dealt >> 32)
-        marks = np.where(shared & ~first, 0, tiles.anchors.astype(np.uint32))
-        parts = (dealt[start:end] & 0xFFFFFFFF for start, end in pairwise(runs))
-        cells = [pack(np.diff(doc_ids[p], prepend=0), marks[p], numbers[p] << 1 | shared[p]) for p in parts]
-        return {"bucket": dealt[runs[:-1]] >> 32, "cell": pa.array(cells, pa.binary())}
+        spare = shared & ~first
+        dealt, order, bounds = deal(bucket_of(np.where(spare, scramble(doc_ids), tiles.anchors), buckets))
+        fields = doc_ids, np.where(spare, 0, tiles.anchors.astype(np.uint32)), numbers << 1 | shared
+        return {"bucket": dealt, "parcel": pack(bounds, *(field[order] for field in fields), ascending=True)}
 
     def match_anchors(batches: Batches) -> Batches:
         for bucket in whole_groups(batches, "bucket"):
-            cells = (unpack(cell.as_py()) for cell in bucket["cell"])
-            narrowed = ((np.cumsum(steps), *rest.astype(np.uint32)) for steps, rest in ((c[0], c[1:]) for c in cells))
-            doc_ids, marks, flagged = map(np.concatenate, zip(*narrowed))
+            _, doc_ids, marks, flagged = unpack(bucket["parcel"], 3, ascending=True)
             (wanted,) = np.nonzero(_in_several(marks, doc_ids)[0] | (flagged & 1 > 0))
             runs = run_bounds(doc_ids[wanted])
             numbers = pa.ListArray.from_arrays(runs, (flagged[wanted] >> 1).astype(np.int32))
             yield pa.record_batch({"doc_id": doc_ids[wanted[runs[:-1]]], "numbers": numbers})
 
-    dealt = map_texts(texts, deal_anchors, "bucket long, cell binary", _SCAN_BYTES)
+    dealt = map_texts(texts, deal_anchors, "bucket long, parcel binary", _SCAN_BYTES)
     by_bucket = dealt.repartition("bucket").sortWithinPartitions("bucket")
     matched = map_batches(by_bucket, match_anchors, "doc_id long, numbers array<int>")
     return staged(matched.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("numbers")), "shared-anchors")
@@ -246,7 +243,8 @@ def _group_windows(tiles: DataFrame, window: int) -> DataFrame:
         F.max("last_doc").alias("last_doc"),
         F.sum("n_occurrences").alias("n_occurrences"),
     )
-    members = windows.select(*_TILE, "offset", "content").join(groups.where("first_doc < last_doc"), "content")
+    shared = lookup(groups.where("first_doc < last_doc"), "shared-windows")
+    members = windows.select(*_TILE, "offset", "content").join(shared, "content")
     named = {"length": F.lit(window), "group_id": F.xxhash64("content"), "decisive": F.lit(True)}
     return members.withColumns(named).drop("content", "last_doc")
 

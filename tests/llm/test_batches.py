@@ -11,13 +11,15 @@ from hypothesis import strategies as st
 
 from leadtime.llm import documents as inputs
 from leadtime.llm import vocabularies
-from leadtime.llm.arrays import pack, unpack
+from leadtime.llm.arrays import bounds_of
 from leadtime.llm.batches import slices, whole_groups
+from leadtime.llm.parcels import pack, unpack
 from leadtime.llm.vocabularies import load_vocabulary, vocabulary_file
 from leadtime.llm.words import Words
 from tests.comparison import physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
+LONGS = st.integers(-(2**63), 2**63 - 1)
 AWKWARD = st.text(" \n\t\r\x1c\x85\xa0 　'stlAb1.,<|>é́àΣ中\x00", max_size=30)
 
 
@@ -67,9 +69,12 @@ def test_slices_exceed_their_size_by_one_text_at_most():
     assert [len(part) for part in slices(batch, "text", 5)] == [2, 2, 1]
 
 
-def test_packed_columns_come_back():
-    columns = np.array([[0, -1, 2**63 - 1], [5, 6, -(2**63)]])
-    assert unpack(pack(*columns)).tolist() == columns.tolist()
+@settings(deadline=None)
+@given(st.lists(st.lists(st.tuples(LONGS, LONGS), min_size=1, max_size=4), max_size=4), st.booleans())
+def test_parcels_give_their_records_back(parcels, ascending):
+    bounds, fields = bounds_of(list(map(len, parcels))), np.array(sum(parcels, []), np.int64).reshape(-1, 2).T
+    opened = unpack(pack(bounds, *fields, ascending=ascending), 2, ascending)
+    assert [column.tolist() for column in opened] == [bounds.tolist(), *fields.tolist()]
 
 
 def test_one_row_stays_of_each_id(spark):
