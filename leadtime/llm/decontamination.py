@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.arrays import bounds_of, owners, ranges, run_bounds
+from leadtime.llm.arrays import bounds_of, owners, ranges
 from leadtime.llm.batches import map_texts
 from leadtime.llm.bm25 import InvertedIndex
 from leadtime.llm.documents import texts_of
@@ -73,7 +73,7 @@ def match_items(
     items = items.select(F.col("item_id").cast("long"), F.array(*fields).alias("fields")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "fields")))).first()[0] or 0
     parts = max(1, math.ceil(size / index_bytes))
-    part_of = F.pmod(F.xxhash64("item_id"), F.lit(parts))
+    part_of = F.pmod(F.xxhash64("item_id", "fields"), F.lit(parts))
     searches = (_search(texts_of(docs), items.where(part_of == part).toArrow(), min_score) for part in range(parts))
     return reduce(lambda found, more: found.unionByName(more), searches)
 
