@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.aviation.autotrain import auto_train
 from leadtime.aviation.features import SOURCE_COLUMNS, WEATHER_FEATURES, derive_features
 from leadtime.aviation.flights import KEY, LABEL, PREVIOUS_LEG_COLUMNS, SCHEDULED_DEPARTURE, with_previous_leg
 from leadtime.aviation.model import DelayModel
@@ -17,6 +18,7 @@ from leadtime.functions.clock import week_start
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.classifiers import boosted_trees
 from leadtime.ml.scaling import column_means
+from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.sources.stored import store
 from leadtime.sources.workspace import scratch_table
 
@@ -41,32 +43,43 @@ class WeeklyTrainer:
             raise ValueError("There are no flights to predict.")
         return [last - WEEK * back for back in reversed(range(count))]
 
-    def run(self, monday: date) -> DataFrame:
-        """Store the model and the predictions of one week, in place of that week's earlier ones."""
-        if monday.weekday() != 0:
-            raise ValueError(f"A week starts on a Monday, and {monday} is none.")
-        model, history_rows = self._train(monday)
-        folder = f"{self.output_dir}/weeks/{monday}"
-        model.save(self.spark, f"{folder}/model")
+    def retrain(self, monday: date) -> DataFrame:
+        """Store the production model and its predictions for one week, in place of that week's earlier ones."""
+        data = self._history(monday)
+        return self._publish(monday, data, data.fit("boosted_trees", boosted_trees(seed=self.seed)))
+
+    def reselect(self, monday: date, max_slowdown: float = MAX_SLOWDOWN) -> DataFrame:
+        """Like ``retrain``, but choose and tune the model anew, and also store the comparison that it won."""
+        data = self._history(monday)
+        trained = auto_train(data, max_slowdown=max_slowdown)
+        store(trained.comparison.report(), f"{self._folder(monday)}/comparison")
+        return self._publish(monday, data, trained.model, f"'{trained.model.name}' AS model_name")
 
+    def _folder(self, monday: date) -> str:
+        return f"{self.output_dir}/weeks/{monday}"
+
+    def _publish(self, monday: date, data: TrainingData, model: DelayModel, *extras: str) -> DataFrame:
+        model.save(self.spark, f"{self._folder(monday)}/model")
         around = self.flights.where(_scheduled_in(monday - _AIRCRAFT_DAY_SPAN, monday + WEEK + _AIRCRAFT_DAY_SPAN))
         week = with_previous_leg(around).where(_scheduled_in(monday, monday + WEEK))
         predictions = model.predict_joined(week).selectExpr(
             KEY,
             f"DATE '{monday}' AS week_start",
-            f"{history_rows}L AS history_rows",
+            f"{data.train.count()}L AS history_rows",
+            *extras,
             LABEL,
             "probability",
             "prediction",
         )
-        return store(predictions, f"{folder}/predictions")
+        return store(predictions, f"{self._folder(monday)}/predictions")
 
-    def _train(self, monday: date) -> tuple[DelayModel, int]:
+    def _history(self, monday: date) -> TrainingData:
+        if monday.weekday() != 0:
+            raise ValueError(f"A week starts on a Monday, and {monday} is none.")
         # Legs are linked after the cut, so that not even a previous leg comes from the week to be predicted.
         history = pin_feature_sources(with_previous_leg(self.flights.where(_scheduled_before(monday))))
         weather_fills = column_means(history, WEATHER_FEATURES)
-        data = TrainingData(derive_features(history, weather_fills), F.lit("train"), weather_fills, self.seed)
-        return data.fit("boosted_trees", boosted_trees(seed=self.seed)), data.train.count()
+        return TrainingData(derive_features(history, weather_fills), F.lit("train"), weather_fills, self.seed)
 
 
 def _scheduled_before(day: date) -> Column:

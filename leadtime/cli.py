@@ -18,7 +18,7 @@ from leadtime.aviation.stages import FlightStages, RawInputs
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.plans.catalog import JOBS
-from leadtime.plans.modelling.end_to_end import raw_files_to_predictions, weekly_retrain
+from leadtime.plans.modelling.end_to_end import raw_files_to_predictions, weekly_reselect, weekly_retrain
 from leadtime.session import build_session
 from leadtime.sources.periods import PERIOD_NAME_LENGTH
 from leadtime.sources.stored import Revisions, store
@@ -59,7 +59,12 @@ def _list(_: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run one ready-made job on a data folder, and show or store its result."""
     job = JOBS[options.job]
-    given = {"output_dir": options.output, "refresh": options.refresh or None, "seed": options.seed}
+    given = {
+        "output_dir": options.output,
+        "stage_dir": options.stages,
+        "refresh": options.refresh or None,
+        "seed": options.seed,
+    }
     settings = {name: value for name, value in given.items() if value is not None}
     unknown = settings.keys() - inspect.signature(job).parameters.keys()
     if unknown:
@@ -77,8 +82,8 @@ def _predict(options: Namespace) -> None:
 
 def _retrain(options: Namespace) -> None:
     """Train on all flights before a Monday, and store the predictions for the week from then."""
-    inputs = _raw_inputs(options)
-    weekly_retrain(build_session("retrain"), inputs, options.output, options.week, options.seed)
+    inputs, job = _raw_inputs(options), weekly_reselect if options.reselect else weekly_retrain
+    job(build_session("retrain"), inputs, options.output, options.week, options.seed, options.weather_summary)
 
 
 def _load_airports(options: Namespace) -> None:
@@ -145,6 +150,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list command")
     run.add_argument("--data", required=True, help="folder of <table>.parquet inputs")
     run.add_argument("--output", help="folder for what the job itself stores")
+    run.add_argument("--stages", help="folder of stored stages that a model or search starts from")
     run.add_argument("--save", help="location at which to store the result")
     run.add_argument("--rows", type=int, default=20, help="number of rows to show")
     run.add_argument("--seed", type=int)
@@ -153,6 +159,8 @@ def _parser() -> ArgumentParser:
     predict.add_argument("--held-out-year", type=int, default=HELD_OUT_YEAR)
     predict.add_argument("--max-slowdown", type=float, default=MAX_SLOWDOWN, help="run-time factor a gain may cost")
     retrain.add_argument("--week", type=date.fromisoformat, help="a Monday; by default the two latest weeks")
+    retrain.add_argument("--reselect", action="store_true", help="choose and tune the model anew, for one week")
+    retrain.add_argument("--weather-summary", help="a merged weather table to use instead of the raw weather")
     for command in (predict, retrain):
         command.add_argument("--data", help="folder of <table>.parquet inputs")
         for table in _RAW_TABLES:
@@ -181,5 +189,5 @@ def _parser() -> ArgumentParser:
     for command in (run, predict, load_airports):
         command.add_argument("--refresh", action="store_true", help="build stored stages anew")
     for command in (merge, follow):
-        command.add_argument("--period", choices=PERIOD_NAME_LENGTH, default="day", help="partitioning of the table")
+        command.add_argument("--period", choices=PERIOD_NAME_LENGTH, help="partitioning of a new table (month)")
     return parser

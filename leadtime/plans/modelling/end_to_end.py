@@ -22,6 +22,7 @@ from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.sources.stored import store
 from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import output_folder
+from leadtime.streaming.weather import WeatherSummaryTable
 
 _REPORT_SCHEMA = (
     "position int, stage string, model_name string, feature_set string, min_info_gain double, max_depth int, "
@@ -44,17 +45,21 @@ def raw_files_to_predictions(
     the job loads the stages that were finished and builds the rest; ``refresh`` builds them all anew.
     """
     folder = output_folder(spark, output_dir)
-    data = TrainingData.from_stages(FlightStages(spark, inputs, folder, refresh, held_out_year).build_all(), seed)
+    data = TrainingData.from_stages(FlightStages(spark, inputs, folder, refresh, held_out_year), seed)
     predictions = _publish(spark, auto_train(data, max_slowdown=max_slowdown).model, data.test, folder)
     report_predictions(predictions)
     return predictions.drop("probability")
 
 
 def delay_model_auto_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Choose, tune and test a model, and report each step: the compared models, the tuned winner and its test score."""
-    data = TrainingData.from_raw(spark, data_dir, seed)
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
     trained = auto_train(data)
     stopwatch = Stopwatch()
     tested = report_predictions(_publish(spark, trained.model, data.test, output_folder(spark, output_dir)))
@@ -81,15 +86,45 @@ def weekly_retrain(
     output_dir: str | None = None,
     week: date | None = None,
     seed: int = DEFAULT_SEED,
+    weather_summary: str | None = None,
 ) -> DataFrame:
     """Train on all flights before a Monday, and store that model with its predictions for the week from then.
 
     Without a ``week``, the job runs the week of the latest flight and the one before it, which is the
-    last complete one.
+    last complete one. ``weather_summary`` locates a ``WeatherSummaryTable`` to use instead of the raw weather.
     """
-    trainer = WeeklyTrainer(FlightStages(spark, inputs), output_folder(spark, output_dir), seed)
+    trainer = _weekly_trainer(spark, inputs, output_dir, seed, weather_summary)
     weeks = [week] if week else trainer.latest_weeks(2)
-    return reduce(DataFrame.unionByName, concurrently(spark, trainer.run, weeks))
+    return reduce(DataFrame.unionByName, concurrently(spark, trainer.retrain, weeks))
+
+
+def weekly_reselect(
+    spark: SparkSession,
+    inputs: RawInputs | str,
+    output_dir: str | None = None,
+    week: date | None = None,
+    seed: int = DEFAULT_SEED,
+    weather_summary: str | None = None,
+    max_slowdown: float = MAX_SLOWDOWN,
+) -> DataFrame:
+    """Choose and tune a model anew on all flights before a Monday; store the comparison, model and week's predictions.
+
+    Without a ``week``, the job runs the last complete one.
+    """
+    trainer = _weekly_trainer(spark, inputs, output_dir, seed, weather_summary)
+    return trainer.reselect(week or trainer.latest_weeks(2)[0], max_slowdown)
+
+
+def _weekly_trainer(
+    spark: SparkSession, inputs: RawInputs | str, output_dir: str | None, seed: int, weather_summary: str | None
+) -> WeeklyTrainer:
+    stages = FlightStages(spark, inputs)
+    if weather_summary:
+        summary = WeatherSummaryTable(spark, weather_summary)
+        if summary.totals.read().isEmpty():
+            raise FileNotFoundError(f"No weather summary is stored at {weather_summary}.")
+        stages.use_weather_summary(summary.read())
+    return WeeklyTrainer(stages, output_folder(spark, output_dir), seed)
 
 
 def _publish(spark: SparkSession, model: DelayModel, flights: DataFrame, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -9,11 +10,23 @@ from pyspark.sql import functions as F
 from leadtime import cli
 from leadtime.aviation import autotrain
 from leadtime.aviation.model import DelayModel
-from leadtime.ml.classifiers import TREE_MODELS
-from leadtime.plans.modelling.end_to_end import delay_model_auto_train, raw_files_to_predictions, weekly_retrain
+from leadtime.aviation.stages import FlightStages, RawInputs
+from leadtime.aviation.training import TrainingData
+from leadtime.ml import validation
+from leadtime.ml.classifiers import TREE_MODELS, training_examples
+from leadtime.ml.tuning import parameter_grid
+from leadtime.plans.modelling.classifiers import delay_feature_importance, holdout_scoring
+from leadtime.plans.modelling.end_to_end import (
+    delay_model_auto_train,
+    raw_files_to_predictions,
+    weekly_reselect,
+    weekly_retrain,
+)
+from leadtime.plans.modelling.searches import grid_search
 from leadtime.plans.statements import expand
 from leadtime.sources.stored import Revisions, load
-from tests.builders import airport, flight, report, station, write_tables
+from leadtime.streaming.weather import WeatherSummaryTable
+from tests.builders import airport, flight, frame, report, station, write_tables
 from tests.comparison import assert_same_rows, sql_rows
 
 TWO_YEARS = [date(2018, 1, 1) + timedelta(days=number) for number in range(0, 730, 5)]
@@ -61,6 +74,37 @@ def test_the_job_finishes_if_the_baseline_wins(spark, tmp_path, monkeypatch):
     assert DelayModel.load(spark, f"{tmp_path}/run/model").classifier is None
 
 
+@pytest.fixture(scope="module")
+def stage_dir(spark, tmp_path_factory):
+    """The stored stages of flights that are late in the evening, except on Wednesdays."""
+    folder = tmp_path_factory.mktemp("evenings")
+    data_dir = raw_tables(folder, daily_flights(TWO_YEARS, lambda day, hour: hour >= 16 and day.weekday() != 2))
+    FlightStages(spark, data_dir, f"{folder}/stages").features.count()
+    return f"{folder}/stages"
+
+
+class TestStoredStages:
+    def test_models_and_searches_need_no_raw_tables(self, spark, stage_dir, tmp_path):
+        predictions = holdout_scoring(spark, f"{tmp_path}/absent", stage_dir=stage_dir)
+        assert predictions.where("prediction = dep_del15").count() == 73 * 12
+        assert grid_search(spark, f"{tmp_path}/absent", stage_dir=stage_dir).where("is_best").first().mean_score > 0.7
+
+    def test_importance_goes_to_the_features_of_the_planted_rule(self, spark, stage_dir, tmp_path):
+        ranked = delay_feature_importance(spark, f"{tmp_path}/absent", stage_dir=stage_dir).orderBy(F.desc("importance"))
+        first, second = ranked.take(2)
+        assert (first[:2], second[:2]) == (("dep_minute_of_day", 1), ("day_of_week", 7))
+        assert first.importance + second.importance >= 0.95
+
+    def test_a_draw_that_learns_nothing_is_warned_of(self, spark, stage_dir, tmp_path, monkeypatch, caplog):
+        monkeypatch.setattr(autotrain, "TREE_MODELS", ["decision_tree"])
+        monkeypatch.setattr(autotrain, "random_grid", lambda seed: parameter_grid([0.6], [0]))
+        data = TrainingData.from_raw(spark, f"{tmp_path}/absent", stage_dir=stage_dir)
+        # On-time flights stay the majority, so that a tree without splits never raises an alarm.
+        data.balanced = data.train
+        assert autotrain.auto_train(data, fraction=1.0, max_slowdown=float("inf")).score == 0
+        assert "Every drawn candidate of decision_tree scores 0" in caplog.text
+
+
 def test_auto_training_reports_the_winner_that_its_comparison_implies(spark, tiny_data):
     rows = delay_model_auto_train(spark, tiny_data).orderBy("position").collect()
     compared, (tuned, tested) = rows[:4], rows[4:]
@@ -96,6 +140,28 @@ class TestWeeklyRetraining:
         assert [len(Revisions(spark, path).finished()) for path in stored] == [1, 2]
         assert_same_rows(load(spark, stored[1]).collect(), predictions.where(f"week_start = '{self.LATER}'").collect())
 
+    def test_a_model_is_chosen_anew_without_later_flights_or_raw_weather(self, spark, tmp_path, monkeypatch):
+        last_fitted = []
+
+        def noting(rows, *arguments):
+            last_fitted.append(rows.agg(F.max("flight_key")).first()[0])
+            return training_examples(rows, *arguments)
+
+        monkeypatch.setattr(validation, "training_examples", noting)
+        monkeypatch.setattr(autotrain, "TREE_MODELS", ["decision_tree"])
+        days = [day for day in TWO_YEARS if day < self.EARLIER] + ONE_WINTER[-10:]
+        inputs = RawInputs.under(raw_tables(tmp_path, daily_flights(days, lambda day, hour: hour >= 16)))
+        WeatherSummaryTable(spark, f"{tmp_path}/summary").merge(frame(spark, "weather", [report("2018-12-01")]), "all")
+        settings = {"weather_summary": f"{tmp_path}/summary", "max_slowdown": float("inf")}
+        predictions = weekly_reselect(spark, replace(inputs, weather=f"{tmp_path}/absent"), str(tmp_path), **settings)
+
+        weeks = predictions.groupBy("week_start", "model_name").count()
+        assert weeks.collect() == [(self.EARLIER, "decision_tree", 82)]
+        assert len(last_fitted) > 30 and max(last_fitted) < str(self.EARLIER)
+        folder = f"{tmp_path}/weeks/{self.EARLIER}"
+        assert {row.model_name for row in load(spark, f"{folder}/comparison").collect()} == {"never_late", "decision_tree"}
+        assert DelayModel.load(spark, f"{folder}/model").params
+
     def test_a_week_starts_on_monday(self, spark, tmp_path):
         with pytest.raises(ValueError, match="Monday"):
             weekly_retrain(spark, raw_tables(tmp_path, [flight(1)]), week=date(2018, 6, 5))
