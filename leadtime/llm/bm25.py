@@ -95,10 +95,10 @@ class InvertedIndex:
             entries = self._postings[cursors] - lists
             (alive,) = np.nonzero(entries < ends[lanes])
             alive = alive[np.argsort(lanes[alive] * self._stride + entries[alive], kind="stable")]
-            lanes, lists, entries, maxima = lanes[alive], lists[alive], entries[alive], self._posting_max[cursors[alive]]
+            lanes, lists, entries, cursors = lanes[alive], lists[alive], entries[alive], cursors[alive]
 
             # The pivot is the first entry at which the maxima so far reach the threshold; no earlier one can.
-            runs = run_bounds(lanes)
+            runs, maxima = run_bounds(lanes), self._posting_max[cursors]
             reach = np.cumsum(maxima)
             reach -= np.repeat((reach - maxima)[runs[:-1]], np.diff(runs))
             enough = reach >= threshold - _SLACK

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.documents import beside_texts, identified_texts, one_row_per_id, staged
+from leadtime.llm.documents import identified_texts, lookup, one_row_per_id, staged
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 256
@@ -81,7 +81,7 @@ def redact(docs: DataFrame, spans: DataFrame, placeholder: str = PLACEHOLDER) ->
     gaps = spans.select("doc_id", "start", "end", F.max("end").over(earlier).alias("covered"))
     gap = F.expr("CASE WHEN covered IS NULL OR start > covered THEN struct(nvl(covered, 0) AS begin, start AS end) END")
     kept = gaps.groupBy("doc_id").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
-    kept = beside_texts(staged(kept, "redactions"), F.size("gaps"))
+    kept = lookup(kept, "redactions", F.size("gaps"))
 
     docs = one_row_per_id(docs)
     text = F.make_valid_utf8(docs["text"])
@@ -94,8 +94,10 @@ def redact(docs: DataFrame, spans: DataFrame, placeholder: str = PLACEHOLDER) ->
 
 def _locate(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """Every match with its position and scope. A position is the running sum of the gaps and matches before it."""
-    searches = F.explode(F.array(*(_search(part) for part in (*parts, _SCOPE_BREAK))))
-    found = texts.select("doc_id", searches.alias("search")).select("doc_id", "search.*")
+    searched = texts.withColumn("hits", F.array_compact(F.array(*map(_search, parts))))
+    # Most texts have scopes but no parts, and send nothing on.
+    searches = F.when(F.size("hits") > 0, F.array_append("hits", _search(_SCOPE_BREAK)))
+    found = searched.select("doc_id", F.inline(searches))
     steps = F.posexplode(F.arrays_zip("gaps", "lengths", "value_lengths")).alias("number", "step")
     matches = found.select("doc_id", "kind", "role", "strong", "min_length", steps).where("step.lengths IS NOT NULL")
 

@@ -23,6 +23,8 @@ from leadtime.llm.batches import Batches, flat_bytes, map_batches, map_texts, wh
 from leadtime.llm.documents import beside_texts, staged, texts_of
 
 PASSAGES = 256
+# Up to this rank, Spark picks each partition's best rows before it gathers a language in one task.
+MAX_PASSAGES = 1000
 PASSAGE_BYTES = 512
 MAX_MODEL_BYTES = 32 << 20
 UNDETERMINED = "und"
@@ -48,6 +50,8 @@ def learn_languages(labelled: DataFrame, passages: int = PASSAGES) -> list[Refer
     by their hashes. Rows with a null ``lang``, or without a letter, teach nothing. All references together
     are broadcast, so more than ``MAX_MODEL_BYTES`` of them is an error that asks for fewer passages.
     """
+    if passages > MAX_PASSAGES:
+        raise ValueError(f"A reference takes at most {MAX_PASSAGES} passages; ask for fewer.")
     usable = labelled.where(F.isnotnull("lang")).select("lang", F.make_valid_utf8("text").alias("text"))
     drawn = usable.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadtime.llm.credentials import PARTS, STRONG_PARTS, find_secrets
 from leadtime.llm.cross_entropy import cross_entropy_difference
 from leadtime.llm.decontamination import find_leaks
-from leadtime.llm.documents import beside_texts, staged
+from leadtime.llm.documents import lookup
 from leadtime.llm.fertility import judge_quality
 from leadtime.llm.language import identify_languages, learn_languages
 from leadtime.llm.license_templates import CORE_NAMES
@@ -94,7 +94,7 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels", ["doc_id", "quality", "toxic"])
     good = labels.where("quality = 1 AND toxic = 0").select("doc_id", F.lit(True).alias("good")).distinct()
     docs = _documents(spark, data_dir).select("doc_id", "text")
-    return cross_entropy_difference(docs.join(beside_texts(staged(good, "target")), "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(docs.join(lookup(good, "target"), "doc_id", "left"), F.col("good"))
 
 
 def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -19,6 +19,8 @@ CLASHING_COLUMNS = (
     "original", "pool", "row", "score", "shard", "size", "spans", "start", "tail", "template", "words",
 )
 
+SYLLABLES = ("ta", "ne", "ri", "so", "lum", "ber", "ing", "the")
+
 ODD_TEXTS = [
     None,
     "",
@@ -33,7 +35,7 @@ ODD_TEXTS = [
 ]
 
 
-def prose(seed: int, words: int, syllables: Sequence[str] = ("ta", "ne", "ri", "so", "lum", "ber", "ing", "the")) -> str:
+def prose(seed: int, words: int, syllables: Sequence[str] = SYLLABLES) -> str:
     """Random words in lines, none of whose longer stretches recurs under another seed."""
     draw = random.Random(seed)
     spelled = ("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(words))

@@ -78,8 +78,8 @@ def test_parcels_give_their_records_back(parcels, ascending):
 
 
 def test_one_row_stays_of_each_id(spark):
-    rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "z"), (1, None, "z"), (2, None, None), (2, None, None), (None, "c", "")]
-    docs = documents(spark, [*rows, (3, "d", "x")], "lang string")
+    rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "z"), (1, None, "z"), (2, None, None), (2, None, None)]
+    docs = documents(spark, [*rows, (None, "c", ""), (3, "d", "x")], "lang string")
     chosen = inputs.one_row_per_id(docs)
     assert chosen.columns == docs.columns
     assert sorted(row[:3] for row in chosen.collect()) == [(1, "b", "z"), (2, None, None), (3, "d", "x")]

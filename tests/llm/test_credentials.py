@@ -31,7 +31,8 @@ def test_the_job_lists_the_matches_of_the_strong_patterns(spark, tiny_data, tmp_
     scraps += ["abcdef012345", "9", "x"]
     jumbles = ["".join(random.Random(seed).choices(scraps, k=400)) for seed in range(40)]
     long_text = f"{prose(1, 50_000)} é secret='{'k' * 12}' {ACCESS}"
-    texts = [*ODD_TEXTS, "token=password:abcdefghijklmnop", long_text, *jumbles, *dict(sample_texts(tiny_data)).values()]
+    texts = [*ODD_TEXTS, "token=password:abcdefghijklmnop", long_text, *jumbles]
+    texts += dict(sample_texts(tiny_data)).values()
     data_dir = write_corpus(tmp_path, [*enumerate(texts), (10, texts[10]), (11, ""), (None, ACCESS)])
 
     found = queries.secret_scan(spark, data_dir).orderBy("doc_id").collect()

@@ -23,7 +23,8 @@ def plain_scores(rows, order, vocabulary_size):
 
     def grams_of(words):
         tokens = ["<begin>"] * order + [word if seen[word] >= least else "<unknown>" for word in words] + ["<end>"]
-        return [[tuple(tokens[end - size : end]) for size in range(1, order + 1)] for end in range(order, len(tokens) + 1)]
+        ends = range(order, len(tokens) + 1)
+        return [[tuple(tokens[end - size : end]) for size in range(1, order + 1)] for end in ends]
 
     listed = [grams_of(words) for words in texts]
     own = [Counter(gram for grams in doc for gram in grams) + Counter({(): len(doc) - 1}) for doc in listed]

@@ -20,7 +20,8 @@ def words_of(text: str | None) -> list[str]:
 
 def named(text: str | None) -> tuple:
     words = words_of(text)
-    hits = [(n, NAMES[name]) for name in NAMES for n in range(len(words)) if words[n : n + len(name.split())] == name.split()]
+    phrases = ((at, " ".join(words[at : at + size])) for size in (2, 4) for at in range(len(words) - size + 1))
+    hits = [(place, NAMES[phrase]) for place, phrase in phrases if phrase in NAMES]
     places, labels = [place for place, _ in hits], sorted({label for _, label in hits})
     return len(words), len(hits), min(places, default=None), max(places, default=None), ",".join(labels)
 
@@ -48,7 +49,8 @@ def test_edited_notices_are_found_across_diagonals_and_others_are_not(spark):
         " ".join(thirds[:25]),
         " ".join(thirds[44:] + thirds[22:44] + thirds[:22]),
     ]
-    found = [row.spans for row in scan_licenses(documents(spark, enumerate(texts)), NOTICES).orderBy("doc_id").collect()]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), NOTICES)
+    found = [row.spans for row in scanned.orderBy("doc_id").collect()]
     length, isc = len(words_of(altered)), len(words_of(NOTICE["isc"]))
     assert [[(span.label, span.start, span.end) for span in spans] for spans in found] == [
         [("mit", 50, 50 + length)],
