@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.credentials import find_secrets, redact
 from leadtime.llm.decontamination import find_leaks
-from leadtime.llm.documents import beside_texts, one_row_per_id, staged
+from leadtime.llm.documents import lookup, one_row_per_id, staged
 from leadtime.llm.fertility import judge_quality
 from leadtime.llm.packing import pack_documents
 from leadtime.llm.queries import FERTILITY_VOCABULARIES, PACKING_END_ID, PACKING_VOCABULARY, benchmark_items
@@ -70,5 +70,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    ids = beside_texts(staged(rejected.select("doc_id"), "rejected"))
+    ids = lookup(rejected.select("doc_id"), "rejected")
     return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
