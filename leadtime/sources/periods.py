@@ -50,7 +50,9 @@ class PeriodTable:
     Without a ``period``, an existing table keeps its own and a new one gets ``DEFAULT_PERIOD``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, period: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, date_column: str, period: str | None = None
+    ) -> None:
         if period and period not in PERIOD_NAME_LENGTH:
             raise ValueError(f"period must be one of {', '.join(PERIOD_NAME_LENGTH)}, not {period!r}.")
         self.spark = spark
@@ -67,7 +69,7 @@ class PeriodTable:
     def read(
         self, periods: Collection[str] | None = None, fold: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
-        """The current rows of the given periods, or of all. Only periods that were appended to pass through ``fold``."""
+        """The current rows of the given periods, or of all. Periods that were appended to pass through ``fold``."""
         chosen = [parts for name, parts in self._current().items() if periods is None or name in periods]
         settled = self._scan(parts[0] for parts in chosen if len(parts) == 1)
         appended = [folder for parts in chosen if len(parts) > 1 for folder in parts]

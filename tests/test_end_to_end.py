@@ -90,8 +90,8 @@ class TestStoredStages:
         assert grid_search(spark, f"{tmp_path}/absent", stage_dir=stage_dir).where("is_best").first().mean_score > 0.7
 
     def test_importance_goes_to_the_features_of_the_planted_rule(self, spark, stage_dir, tmp_path):
-        ranked = delay_feature_importance(spark, f"{tmp_path}/absent", stage_dir=stage_dir).orderBy(F.desc("importance"))
-        first, second = ranked.take(2)
+        features = delay_feature_importance(spark, f"{tmp_path}/absent", stage_dir=stage_dir)
+        first, second = features.orderBy(F.desc("importance")).take(2)
         assert (first[:2], second[:2]) == (("dep_minute_of_day", 1), ("day_of_week", 7))
         assert first.importance + second.importance >= 0.95
 
@@ -159,7 +159,8 @@ class TestWeeklyRetraining:
         assert weeks.collect() == [(self.EARLIER, "decision_tree", 82)]
         assert len(last_fitted) > 30 and max(last_fitted) < str(self.EARLIER)
         folder = f"{tmp_path}/weeks/{self.EARLIER}"
-        assert {row.model_name for row in load(spark, f"{folder}/comparison").collect()} == {"never_late", "decision_tree"}
+        compared = load(spark, f"{folder}/comparison").collect()
+        assert {row.model_name for row in compared} == {"never_late", "decision_tree"}
         assert DelayModel.load(spark, f"{folder}/model").params
 
     def test_a_week_starts_on_monday(self, spark, tmp_path):
