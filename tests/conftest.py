@@ -49,6 +49,11 @@ def small_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
