@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from leadtime.llm.arrays import bounds_of, budget_spans, run_bounds
+from leadtime.llm.workers import expose_package, finish_task, release_free_memory
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -20,8 +20,14 @@ SLICE_BYTES = 1 << 21
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Pass the batches of each partition through a function of this package."""
-    _expose_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    @wraps(function)
+    def task(batches: Batches) -> Batches:
+        yield from function(batches)
+        finish_task()
+
+    expose_package(rows.sparkSession)
+    return rows.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -29,12 +35,13 @@ def map_texts(
 ) -> DataFrame:
     """Apply a function to slices of about ``slice_bytes`` of ``text``; it returns the schema's columns by name."""
 
+    @wraps(function)
     def apply(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch, "text", slice_bytes):
                 yield pa.record_batch(function(part))
+            release_free_memory()
 
-    apply.__name__ = function.__name__
     return map_batches(texts, apply, schema)
 
 
@@ -79,12 +86,3 @@ def binary_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell with the raw bytes of each segment of a flat array."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
-
-
-def _expose_package(spark: SparkSession) -> None:
-    """Let the workers of a local session import this package from a checkout. A cluster has it installed."""
-    context = spark.sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])

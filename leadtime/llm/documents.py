@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,12 @@ MAX_BROADCAST_ITEMS = 200_000
 # Cells can be megabytes long, and a reader holds a row group at once, so its size is checked after every row.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a step is stored: its shuffle files are released when it ends, and not at some later garbage
+# collection, and the batches that both the executor and its Python worker hold stay small.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def texts_of(docs: DataFrame, **extras: Column) -> DataFrame:
@@ -52,17 +59,14 @@ def later_copies(texts: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, into a compressed table in the shared folder, where they outlive any executor.
-
-    Spark is told to release the shuffle files behind them at once, and not at some later garbage collection.
-    """
+    """Compute rows once, into a compressed table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
-    folder, setting = new_folder(spark, label), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    folder = new_folder(spark, label)
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.options(**SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -131,7 +131,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     def measure_fertility(batch: pa.RecordBatch) -> dict:
         texts = batch["text"]
         words, (data, bounds) = Words.split(texts), flat_bytes(texts)
-        tokens, fallbacks, entropy = np.mean([_token_measures(words, path) for path in vocabularies], axis=0)
+        measures = [_token_measures(words, path, 1 / len(vocabularies)) for path in vocabularies]
+        tokens, fallbacks, entropy = np.mean(measures, axis=0)
         return {
             "doc_id": batch["doc_id"],
             "n_words": words.counts,
@@ -162,10 +163,10 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
     return counted.withColumns(derived).drop("fallbacks", "entropy")
 
 
-def _token_measures(words: Words, path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _token_measures(words: Words, path: str, memo_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text, under one vocabulary: the tokens, the fallback tokens, and the mean scaled entropy of its windows."""
     vocabulary = load_vocabulary(path)
-    ids, bounds = vocabulary.encode_words(words)
+    ids, bounds = vocabulary.encode_words(words, memo_share)
     tokens = np.diff(bounds)
     windows = -(-tokens // ENTROPY_WINDOW)
     rows = owners(bounds_of(windows))

@@ -6,7 +6,7 @@ import base64
 import os
 import string
 from abc import ABC, abstractmethod
-from functools import cache, cached_property
+from functools import cached_property
 from itertools import chain
 from operator import itemgetter
 from pathlib import Path
@@ -23,8 +23,9 @@ from leadtime.llm.arrays import bounds_of, budget_spans, ranges
 from leadtime.llm.batches import binary_cells, flat_bytes, map_texts
 from leadtime.llm.documents import texts_of
 from leadtime.llm.words import WHITESPACE, Words, is_among
+from leadtime.llm.workers import keep_while_used
 
-MEMO_BYTES = 80 << 20
+MEMO_BYTES = 56 << 20
 SLICE_BYTES = 6 << 20
 
 # How the vocabularies kept as rank files split a text before merging.
@@ -61,8 +62,13 @@ class Vocabulary(ABC):
         """For each id, whether it stands for raw bytes because the vocabulary lacks a character."""
         return np.fromiter(map(self._is_fallback, range(self.size)), bool, self.size)
 
-    def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words, each encoded on its own, and the bounds of the texts among them."""
+    def encode_words(self, words: Words, memo_share: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, each encoded on its own, and the bounds of the texts among them.
+
+        Vocabularies that are used side by side should each take a ``memo_share`` of the memory.
+        """
+        if self._known.nbytes + self._ids.nbytes + self._bounds.nbytes > MEMO_BYTES * memo_share:
+            self._forget()
         entries = self._entries(words.distinct)
         starts, lengths = self._bounds[entries], self._bounds[entries + 1] - self._bounds[entries]
         return self._ids[ranges(starts[words.codes], lengths[words.codes])], bounds_of(words.totals(lengths))
@@ -80,20 +86,20 @@ class Vocabulary(ABC):
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where the memory holds each word, after encoding the new ones."""
-        if self._known.nbytes + self._ids.nbytes + self._bounds.nbytes > MEMO_BYTES:
-            self._forget()
         asked = pc.index_in(self._known, value_set=distinct).fill_null(-1).to_numpy()
         hits = np.flatnonzero(asked >= 0)
         entries = np.full(len(distinct), -1)
         entries[asked[hits]] = hits
         missing = np.flatnonzero(entries < 0)
+        if not len(missing):
+            return entries
         plain = pc.match_substring_regex(distinct.take(missing), r"^ \pL+$").to_numpy(zero_copy_only=False)
         missing, split = np.append(missing[plain], missing[~plain]), np.count_nonzero(plain)
         entries[missing] = len(self._known) + np.arange(len(missing))
         fresh = distinct.take(missing)
         ids, lengths = zip(self._encode_plain(fresh[:split]), self._encode_flat(fresh[split:]))
-        self._known = pa.concat_arrays([self._known, fresh])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(lengths)))
+        self._known = pa.chunked_array([*self._known.chunks, fresh])
+        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(np.concatenate(lengths), dtype=np.int32))
         self._ids = np.concatenate([self._ids, *ids])
         return entries
 
@@ -110,7 +116,8 @@ class Vocabulary(ABC):
         return np.concatenate(ids), np.array(lengths, np.int64)
 
     def _forget(self) -> None:
-        self._known, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._known = pa.chunked_array([], pa.string())
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int32)
 
 
 class _JsonVocabulary(Vocabulary):
@@ -173,13 +180,12 @@ class _RankVocabulary(Vocabulary):
         return "\N{REPLACEMENT CHARACTER}" in self._encoding.decode([token])
 
 
-@cache
 def load_vocabulary(path: str) -> Vocabulary:
-    """The vocabulary in a ``tokenizers``, ``sentencepiece`` or ``tiktoken`` file, loaded once per process."""
+    """The vocabulary in a ``tokenizers``, ``sentencepiece`` or ``tiktoken`` file; a worker keeps it while in use."""
     kinds = {".json": _JsonVocabulary, ".model": _PieceVocabulary, ".tiktoken": _RankVocabulary}
     if Path(path).suffix not in kinds:
         raise ValueError(f"{path} is no vocabulary file: its name must end in one of {', '.join(kinds)}.")
-    return kinds[Path(path).suffix](path)
+    return keep_while_used(path, kinds[Path(path).suffix])
 
 
 def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> tuple[DataFrame, np.dtype]:
