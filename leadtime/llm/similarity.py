@@ -10,16 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import owners, run_bounds
 from leadtime.llm.batches import Batches, map_batches, whole_groups
 from leadtime.llm.components import smallest_connected
-from leadtime.llm.documents import beside_texts, identified_texts, later_copies, staged
+from leadtime.llm.documents import beside_texts, identified_texts, later_copies, lookup, staged
 from leadtime.llm.forest import TARGET_RECALL, TREES, candidate_nodes, shingle_hashes
 
 SHINGLE_WORDS = 5
@@ -34,22 +35,20 @@ _COLUMNS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class SimilarityJoin:
-    """The result of ``jaccard_join``. ``copies`` lists the later exact copies of a text with their ``original``."""
+    """The candidates of ``jaccard_join``. ``copies`` lists the later exact copies of a text with their ``original``."""
 
     shingle_words: int
     threshold: float
+    block_texts: int
     texts: DataFrame
     copies: DataFrame
-    visits: DataFrame
+    members: DataFrame
+    followers: DataFrame
 
     def pairs(self) -> DataFrame:
         """``(doc_id, other_id, similarity)`` for each link between originals, with the smaller id first."""
-
-        def list_pairs(cell: pa.RecordBatch, one: np.ndarray, other: np.ndarray, similarity: np.ndarray) -> dict:
-            smaller, larger = np.sort(cell["doc_id"].to_numpy()[[one, other]], axis=0)
-            return {"doc_id": smaller, "other_id": larger, "similarity": similarity}
-
-        return self._verify(list_pairs, "doc_id long, other_id long, similarity double")
+        visits = _visits(self.members, _blocks(self.followers, self.block_texts))
+        return self._verify(visits, _list_pairs, "doc_id long, other_id long, similarity double")
 
     def classes(self) -> DataFrame:
         """``(doc_id, class_id, n_links)`` per document. Cells pass on counts and spanning links, never pairs.
@@ -57,26 +56,40 @@ class SimilarityJoin:
         ``class_id`` is the smallest id that a chain of links reaches, and ``n_links`` the number of other
         documents, copies included, that reach the threshold with this one.
         """
-
-        def sum_up(cell: pa.RecordBatch, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> dict:
-            doc_ids, weights = cell["doc_id"].to_numpy(), cell["n_copies"].to_numpy() + 1
-            ends, partners = np.append(one, other), np.append(other, one)
-            links = np.bincount(ends, weights[partners], len(cell)).astype(np.int64)
-            roots = doc_ids[_first_connected(len(cell), ends, partners)]
-            return {"doc_id": doc_ids[links > 0], "smaller": roots[links > 0], "n_links": links[links > 0]}
-
-        summed = staged(self._verify(sum_up, "doc_id long, smaller long, n_links long"), "cell-links")
-        roots = smallest_connected(summed.where("smaller < doc_id").drop("n_links"))
+        summed = self._sum_up(self.members, _blocks(self.followers, self.block_texts))
         to_copies = self.copies.select(F.col("original").alias("doc_id"), F.lit(1).alias("n_links"))
-        facts = summed.drop("smaller").unionByName(to_copies).unionByName(roots, allowMissingColumns=True)
+        facts = summed.drop("smaller").unionByName(to_copies).unionByName(_roots(summed), allowMissingColumns=True)
         linked = facts.groupBy("doc_id").agg(F.min("smaller").alias("root"), F.sum("n_links").alias("n_links"))
-        linked = linked.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"), "n_links")
-        linked = staged(linked, "similarity-classes")
+        linked = staged(linked.selectExpr("doc_id", "nvl(root, doc_id) AS class_id", "n_links"), "similarity-classes")
         copied = self.copies.join(linked.withColumnRenamed("doc_id", "original"), "original").drop("original")
         everyone = self.texts.select("doc_id").join(linked.unionByName(copied), "doc_id", "left")
         return everyone.selectExpr("doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(n_links, 0) AS n_links")
 
-    def _verify(self, report: Callable[..., dict], schema: str) -> DataFrame:
+    def duplicates(self) -> DataFrame:
+        """``(doc_id, class_id)`` as in ``classes``, for every document but the smallest of its class.
+
+        Counting the links within a group of near copies takes work in the square of its size, and this does not.
+        The blocks of a large following first meet only its first block. A large class that emerges from that is
+        *settled*: it still meets all other texts of its nodes, but no longer itself.
+        """
+        followers, blocks = self.followers, _blocks(self.followers, self.block_texts)
+        crowds, known = blocks.where("parts > 2"), []
+        if not crowds.isEmpty():
+            salts = crowds.withColumn("met", F.explode(F.expr("if(salt = 0, sequence(0L, parts - 1), array(salt))")))
+            known.append(_roots(self._sum_up(salts.select("doc_id", F.xxhash64("head", "met").alias("node")), crowds)))
+            large = known[0].groupBy("smaller").count().where(F.col("count") > self.block_texts)
+            settled = known[0].join(lookup(large, "large-classes"), "smaller", "left_semi")
+            regrouped = {"head": F.coalesce("smaller", "head"), "settled": F.isnotnull("smaller")}
+            blocks = _blocks(followers.join(settled, "doc_id", "left").withColumns(regrouped), self.block_texts)
+        roots = _roots(self._sum_up(self.members, blocks), *known).toDF("doc_id", "class_id")
+        copied = self.copies.join(roots.withColumnRenamed("doc_id", "original"), "original", "left")
+        return roots.unionByName(copied.selectExpr("doc_id", "nvl(class_id, original) AS class_id"))
+
+    def _sum_up(self, members: DataFrame, blocks: DataFrame) -> DataFrame:
+        summed = self._verify(_visits(members, blocks), _sum_up_cell, "doc_id long, smaller long, n_links long")
+        return staged(summed, "cell-links")
+
+    def _verify(self, visits: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
         """Bring the texts to their cells, and let ``report`` turn each cell's links into rows."""
         shingle_words, threshold = self.shingle_words, self.threshold
 
@@ -84,8 +97,9 @@ class SimilarityJoin:
             for cell in whole_groups(batches, "cell"):
                 yield pa.record_batch(report(cell, *_links(cell, shingle_words, threshold)))
 
-        visitors = self.texts.join(beside_texts(self.visits, F.size("cells")), "doc_id")
-        arrived = visitors.select(F.inline("cells"), "doc_id", "n_copies", "text")
+        counts = self.copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+        weighted = lookup(visits.join(counts, "doc_id", "left").fillna(0, ["n_copies"]), "visits", F.size("cells"))
+        arrived = self.texts.join(weighted, "doc_id").select(F.inline("cells"), "doc_id", "n_copies", "text")
         return map_batches(arrived.repartition("cell").sortWithinPartitions("cell", "doc_id"), verify_cells, schema)
 
 
@@ -108,29 +122,35 @@ def jaccard_join(
     copies = later_copies(texts)
     originals = texts.join(beside_texts(copies), "doc_id", "left_anti")
     members = candidate_nodes(originals, shingle_words, threshold, target_recall, trees)
-    counts = copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("n_copies"))
-    visits = _cells(members, _blocks(members, block_texts)).join(counts, "doc_id", "left").fillna(0, ["n_copies"])
-    return SimilarityJoin(shingle_words, threshold, texts, copies, staged(visits, "cell-visits"))
+    led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("n_shingles"))
+    led = staged(led, "leaders")
+    # A text follows its leader's leader, its head.
+    heads = beside_texts(led.select("doc_id", "leader").toDF("leader", "head"))
+    followers = led.join(heads, "leader").select("doc_id", "n_shingles", "head", F.lit(False).alias("settled"))
+    return SimilarityJoin(shingle_words, threshold, block_texts, texts, copies, members, followers)
 
 
-def _blocks(members: DataFrame, block_texts: int) -> DataFrame:
-    """``(doc_id, block)``: texts follow their leader's leader, and a large following is salted into several blocks."""
-    led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("n_shingles"))
-    followers = led.join(led.select("doc_id", "leader").toDF("leader", "head"), "leader")
+def _blocks(followers: DataFrame, block_texts: int) -> DataFrame:
+    """Each text's ``block``: a following is salted into as many ``parts`` as its texts and shingles need."""
+    following = ["head", "settled"]
     parts = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("n_shingles") / BLOCK_SHINGLES))
-    salted = followers.join(followers.groupBy("head").agg(parts.alias("parts")), "head")
-    block = F.xxhash64("head", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return staged(salted.select("doc_id", block.alias("block")), "blocks")
+    sized = followers.join(lookup(followers.groupBy(following).agg(parts.alias("parts")), "followings"), following)
+    salted = sized.select("doc_id", *following, "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("salt"))
+    return staged(salted.withColumn("block", F.xxhash64(*following, "salt")), "blocks")
 
 
-def _cells(members: DataFrame, blocks: DataFrame) -> DataFrame:
+def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
     """``(doc_id, cells)``: the cell of a text's own block, and its cell with each block that shares a node with it.
 
-    ``side`` is 0 in the former, and -1 or 1 in the latter.
+    ``side`` is 0 in the former, and -1 or 1 in the latter. The blocks of one settled class do not meet.
     """
-    placed = members.select("doc_id", "node").join(blocks, "doc_id")
-    present = placed.groupBy("node").agg(F.collect_set("block").alias("present"))
-    met = placed.join(present, "node").groupBy("doc_id", "block").agg(F.collect_set("present").alias("met"))
+    placed = members.select("doc_id", "node").join(beside_texts(blocks), "doc_id")
+    placed = placed.withColumn("party", F.struct("settled", F.expr("if(settled, head, 0) AS head")))
+    present = staged(placed.groupBy("node", "party").agg(F.collect_set("block").alias("blocks")), "node-blocks")
+    rivals = present.drop("blocks").join(present.withColumnRenamed("party", "rival"), "node")
+    wanted = rivals.where("party != rival OR NOT party.settled").groupBy("node", "party")
+    wanted = lookup(wanted.agg(F.expr("sort_array(flatten(collect_list(blocks))) AS met")), "rivals", F.size("met"))
+    met = placed.join(wanted, ["node", "party"]).groupBy("doc_id", "block").agg(F.collect_set("met").alias("met"))
 
     def cell(other: Column) -> Column:
         own = F.col("block")
@@ -140,6 +160,25 @@ def _cells(members: DataFrame, blocks: DataFrame) -> DataFrame:
     return met.select("doc_id", F.transform(F.array_distinct(F.flatten("met")), cell).alias("cells"))
 
 
+def _roots(summed: DataFrame, *known: DataFrame) -> DataFrame:
+    spanning = summed.where("smaller < doc_id").drop("n_links")
+    return smallest_connected(reduce(lambda links, more: links.unionByName(more), known, spanning))
+
+
+def _list_pairs(cell: pa.RecordBatch, one: np.ndarray, other: np.ndarray, similarity: np.ndarray) -> dict:
+    smaller, larger = cell["doc_id"].to_numpy()[[one, other]]
+    return {"doc_id": smaller, "other_id": larger, "similarity": similarity}
+
+
+def _sum_up_cell(cell: pa.RecordBatch, one: np.ndarray, other: np.ndarray, _: np.ndarray) -> dict:
+    """For each linked text, its links counting copies, and the smallest id that it reaches within the cell."""
+    doc_ids, weights = cell["doc_id"].to_numpy(), cell["n_copies"].to_numpy() + 1
+    ends, partners = np.append(one, other), np.append(other, one)
+    links = np.bincount(ends, weights[partners], len(cell)).astype(np.int64)
+    roots = doc_ids[_first_connected(len(cell), ends, partners)]
+    return {"doc_id": doc_ids[links > 0], "smaller": roots[links > 0], "n_links": links[links > 0]}
+
+
 def _links(cell: pa.RecordBatch, shingle_words: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two rows and the exact similarity of each link within a block, or between the two sides of a cell."""
     shingles, bounds = shingle_hashes(cell["text"], shingle_words)

@@ -7,9 +7,9 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from leadtime.llm import forest, queries
+from leadtime.llm import forest, queries, similarity
 from leadtime.llm.components import smallest_connected
-from leadtime.llm.documents import texts_of
+from leadtime.llm.documents import lookup, texts_of
 from leadtime.llm.similarity import jaccard_join
 from leadtime.sources.tables import small_table
 from tests.comparison import assert_same_rows
@@ -46,13 +46,30 @@ def test_the_join_equals_comparing_all_pairs(spark, many_partitions, block_texts
     rows = list(zip(random.Random(1).sample(range(-(2**40), 2**40), len(texts)), texts))
     join = jaccard_join(documents(spark, [*rows, rows[20], (rows[21][0], ""), (None, base)]), block_texts=block_texts)
 
-    assert_same_rows(join.classes().collect(), plain_classes(rows))
+    classes = plain_classes(rows)
+    assert_same_rows(join.classes().collect(), classes)
+    assert_same_rows(join.duplicates().collect(), [row[:2] for row in classes if row[0] != row[1]])
     copies = {row.doc_id for row in join.copies.collect()}
     pairs = join.pairs().collect()
     assert_same_rows(pairs, plain_links([row for row in rows if row[0] not in copies]))
     assert min(row.similarity for row in pairs) == 0.8
 
 
+def test_a_large_group_of_near_copies_is_resolved_in_few_visits(spark, monkeypatch):
+    visits = []
+
+    def noting(rows, label, items=None):
+        if label == "visits":
+            visits.append(rows.selectExpr("sum(size(cells))").first()[0])
+        return lookup(rows, label, items)
+
+    monkeypatch.setattr(similarity, "lookup", noting)
+    docs = documents(spark, [(seed, edited(prose(1, 200), seed, 1)) for seed in range(600)])
+    found = jaccard_join(docs, block_texts=10).duplicates().collect()
+    assert sorted(found) == [(doc_id, 0) for doc_id in range(1, 600)]
+    assert sum(visits) < 6 * 600
+
+
 def test_the_prefix_is_shortened_just_until_the_target_recall():
     assert [forest.depth_for_recall(0.8, recall, 32) for recall in (0.9, 0.99, 0.9999)] == [11, 9, 6]
     with pytest.raises(ValueError, match="cannot reach"):
