@@ -30,7 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of exact and near copies. Null and empty texts form one class."""
-    return _without(one_row_per_id(docs), jaccard_join(docs).classes().where("doc_id != class_id"))
+    return _without(one_row_per_id(docs), jaccard_join(docs).duplicates())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
