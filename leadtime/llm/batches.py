@@ -8,7 +8,8 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, budget_spans, run_bounds
 from leadtime.llm.workers import expose_package, finish_task, release_free_memory
@@ -45,6 +46,15 @@ def map_texts(
     return map_batches(texts, apply, schema)
 
 
+def by_number(rows: DataFrame, number: str, count: int, *order: Column | str) -> DataFrame:
+    """Deal about ``count`` numbered groups of like size to the tasks in turn, and sort by number and ``order``.
+
+    Hashing so few keys would give some tasks several groups and others none.
+    """
+    tasks = max(1, min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    return rows.repartitionById(tasks, (F.col(number) % tasks).cast("int")).sortWithinPartitions(number, *order)
+
+
 def slices(batch: pa.RecordBatch, column: str, slice_bytes: int = SLICE_BYTES) -> Batches:
     """Cut a batch between rows, by the bytes of a text or binary column without nulls."""
     for start, end in budget_spans(pc.binary_length(batch[column]).to_numpy(), slice_bytes):
