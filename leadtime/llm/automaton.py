@@ -8,6 +8,8 @@ import numpy as np
 
 LANES = 2048
 
+_STEPS_SIDE_BY_SIDE = 64
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -62,15 +64,8 @@ class SuffixAutomaton:
             np.less(moved, 0, out=starts[step])
             np.abs(moved, out=rows)
         starts = starts.T.ravel()
-
-        places = np.arange(1, lanes + 1) * steps
-        going = places < len(data)
-        while going.any():
-            places = places[going]
-            moved = moves.take(rows[going] + stream[places])
-            going = ~((moved < 0) & starts[places]) & (places + 1 < len(data))
-            starts[places] = moved < 0
-            places, rows = places + 1, np.abs(moved)
+        places = np.arange(steps, len(data), steps)
+        _carry_parses(moves, stream[: len(data)], starts, places, rows[: len(places)])
         return starts[: len(data)]
 
     def _move_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -89,3 +84,25 @@ class SuffixAutomaton:
         moves[self.sources + 1, symbols[self.labels]] = (self.targets + 1) * width
         moves[1] = restarts
         return symbols, moves.ravel()
+
+
+def _carry_parses(
+    moves: np.ndarray, stream: np.ndarray, marks: np.ndarray, places: np.ndarray, rows: np.ndarray
+) -> None:
+    """Continue parses from their places and rows, correcting the marks, until each meets a marked phrase start."""
+    for _ in range(_STEPS_SIDE_BY_SIDE):
+        moved = moves.take(rows + stream[places])
+        going = ~((moved < 0) & marks[places]) & (places + 1 < len(stream))
+        marks[places] = moved < 0
+        places, rows = places[going] + 1, np.abs(moved[going])
+
+    # In periodic text they may never meet. One parse then runs through, and those that it overtakes are dropped.
+    moves, stream, marks = memoryview(moves), memoryview(stream), memoryview(marks)
+    reached = -1
+    for place, row in zip(places.tolist(), rows.tolist()):
+        if place > reached:
+            for reached in range(place, len(stream)):
+                move = moves[row + stream[reached]]
+                if move < 0 and marks[reached]:
+                    break
+                marks[reached], row = move < 0, abs(move)

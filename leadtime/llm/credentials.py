@@ -44,7 +44,7 @@ STRONG_PARTS = (
 )
 WEAK_PARTS = (
     Part("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_ASSIGNED}[\w.@-]+"),
-    Part("passphrase", SECRET, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?){_ASSIGNED}[^\s"',;]{{4,}}"""),
+    Part("passphrase", SECRET, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?){_ASSIGNED}[^\s"',;]{{4,}}+"""),
     Part("opaque", SECRET, r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})[A-Za-z+/]*+[0-9][A-Za-z0-9+/]*+={0,2}"),
     Part("url", ENDPOINT, r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+"""),
     Part("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}[A-Za-z0-9][\w.-]+(?::[0-9]+)?"),

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from leadtime.llm import language, queries
+from leadtime.llm import automaton, language, queries
 from leadtime.llm.automaton import SuffixAutomaton
 from leadtime.llm.language import identify_languages, learn_languages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
@@ -17,17 +17,25 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 SYLLABLES = {"ab": ("ta", "ne", "ri", "so"), "ba": ("at", "en", "ir", "os"), "el": ("κα", "λη", "μέ", "ρα")}
 
 
+@pytest.mark.parametrize("side_by_side", [0, 3, 64])
 @settings(deadline=None, max_examples=300)
 @given(st.text("abc", max_size=30), st.text("aaabbcd", min_size=1, max_size=60), st.integers(1, 12))
-def test_lanes_give_the_plain_greedy_parse(reference, text, lanes):
+def test_lanes_give_the_plain_greedy_parse(side_by_side, reference, text, lanes):
     starts, place = [], 0
     while place < len(text):
         starts.append(place)
         place += max(size for size in range(1, len(text) - place + 1) if size == 1 or text[place:][:size] in reference)
-    marks = SuffixAutomaton.build(reference.encode()).phrase_starts(np.frombuffer(text.encode(), np.uint8), lanes)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(automaton, "_STEPS_SIDE_BY_SIDE", side_by_side)
+        marks = SuffixAutomaton.build(reference.encode()).phrase_starts(np.frombuffer(text.encode(), np.uint8), lanes)
     assert np.flatnonzero(marks).tolist() == starts
 
 
+def test_a_long_periodic_text_whose_lanes_never_fall_into_step():
+    marks = SuffixAutomaton.build(b"a" * 7).phrase_starts(np.full(2_000_000, ord("a"), np.uint8))
+    assert (np.flatnonzero(marks) == np.arange(0, 2_000_000, 7)).all()
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(seed, prose(seed, 200, SYLLABLES[lang]), lang) for lang in SYLLABLES for seed in range(8)]
