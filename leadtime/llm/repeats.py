@@ -32,7 +32,7 @@ MIN_LENGTH = 50
 MAX_TILES_PER_ANCHOR = 1 << 14
 BYTES_PER_BUCKET = 1 << 24
 
-_SCAN_BYTES = 1 << 23
+_SCAN_BYTES = 6 << 20
 _TILES_AT_ONCE = 1 << 12
 _TILE = ["anchor", "tile"]
 _MEMBERS = (
@@ -146,15 +146,14 @@ def _shared_anchors(texts: DataFrame, window: int, bytes_per_bucket: int) -> Dat
     def match_anchors(batches: Batches) -> Batches:
         for bucket in whole_groups(batches, "bucket"):
             _, doc_ids, marks, flagged = unpack(bucket["parcel"], 3, ascending=True)
-            (wanted,) = np.nonzero(_in_several(marks, doc_ids)[0] | (flagged & 1 > 0))
-            runs = run_bounds(doc_ids[wanted])
-            numbers = pa.ListArray.from_arrays(runs, (flagged[wanted] >> 1).astype(np.int32))
-            yield pa.record_batch({"doc_id": doc_ids[wanted[runs[:-1]]], "numbers": numbers})
+            wanted = _in_several(marks, doc_ids)[0] | (flagged & 1 > 0)
+            yield pa.record_batch({"doc_id": doc_ids[wanted], "number": (flagged[wanted] >> 1).astype(np.int32)})
 
     dealt = map_texts(texts, deal_anchors, "bucket long, parcel binary", _SCAN_BYTES)
     by_bucket = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    matched = map_batches(by_bucket, match_anchors, "doc_id long, numbers array<int>")
-    return staged(matched.groupBy("doc_id").agg(F.flatten(F.collect_list("numbers")).alias("numbers")), "shared-anchors")
+    # A bucket holds few tiles of any one document, so there is nothing to combine before this shuffle.
+    matched = map_batches(by_bucket, match_anchors, "doc_id long, number int").repartition("doc_id")
+    return staged(matched.groupBy("doc_id").agg(F.collect_list("number").alias("numbers")), "shared-anchors")
 
 
 def _in_several(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
