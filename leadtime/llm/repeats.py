@@ -18,11 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, bucket_of, owners, ranges, run_bounds, scramble, segment_sums
-from leadtime.llm.batches import Batches, binary_cells, flat_bytes, flat_lists, map_batches, map_texts, whole_groups
+from leadtime.llm.batches import (
+    Batches,
+    binary_cells,
+    flat_bytes,
+    flat_lists,
+    map_batches,
+    map_texts,
+    slices,
+    whole_groups,
+)
 from leadtime.llm.documents import beside_texts, identified_texts, later_copies, lookup, staged
 from leadtime.llm.parcels import deal, pack, unpack
 from leadtime.llm.suffix_array import SuffixArray
@@ -59,24 +68,23 @@ class RepeatIndex:
         return found.select("group_id", "length", "n_occurrences", "doc_id", F.expr("start + offset AS start"))
 
     def groups(self) -> DataFrame:
-        """Like ``tile_groups``, with groups that continue one another in all their occurrences joined into one.
+        """Like ``tile_groups``, but for repeats that are maximal in the whole texts, however long.
 
-        A passage thus comes whole. Only where a long inner part of it has further occurrences is that
-        part a group of its own, between the passage's beginning and its end.
+        Groups that continue one another in all their occurrences are chained, and each chain is then widened
+        for as long as its occurrences agree. Every repeated window lies in a group with just its occurrences.
         """
-        found = staged(self.tile_groups(), "repeat-occurrences")
-        leads = found.groupBy("group_id").agg(F.min(F.struct("doc_id", "start"))["start"].alias("lead"))
-        layout = F.bit_xor(F.xxhash64("doc_id", F.expr("start - lead"))).alias("layout")
-        led = found.join(lookup(leads, "repeat-leads"), "group_id")
-        links = led.groupBy("group_id", "lead", F.expr("lead + length AS end")).agg(layout)
-        # All groups of one layout lead in the same document, which bounds this window.
-        along = Window.partitionBy("layout").orderBy("lead", "end")
-        opens = F.col("lead") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-        chained = links.withColumn("opens", opens).withColumn("chain", F.count_if("opens").over(along))
-        chains = chained.groupBy("layout", "chain").agg(
-            F.min_by("group_id", F.struct("lead", "end")).alias("group_id"), F.expr("max(end) - min(lead) AS length")
-        )
-        return found.drop("length").join(lookup(chains, "repeat-chains"), "group_id").select(*found.columns)
+        found, reach = self._chains().withColumn("open", F.lit(True)), self.min_length
+        while not (found := staged(found, "repeat-chains")).where("open").isEmpty():
+            before = f"reverse(hex(substring(binary(text), greatest(start - {reach}, 0) + 1, least(start, {reach}))))"
+            after = f"hex(substring(binary(text), start + length + 1, {reach}))"
+            flanked = found.where("open").join(self.texts, "doc_id").groupBy("group_id")
+            agreed = lookup(flanked.agg(_agreed(before).alias("before"), _agreed(after).alias("after")), "flanks")
+            widened = {name: F.col(name) - F.col("before") for name in ("start", "lead")}
+            widened |= {"length": F.expr("before + length + after"), "open": F.greatest("before", "after") == reach}
+            found = found.join(agreed, "group_id", "left").fillna(0).withColumns(widened).drop("before", "after")
+            reach *= 8
+        named = found.withColumn("group_id", F.xxhash64("layout", "lead"))
+        return named.select("group_id", "length", "n_occurrences", "doc_id", "start").distinct()
 
     def remove(self) -> DataFrame:
         """``(doc_id, n_bytes, spans, kept)`` per document, without each repeat that a smaller ``doc_id`` also has.
@@ -94,6 +102,24 @@ class RepeatIndex:
         schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
         return map_texts(marked.select("doc_id", "text", listed.alias("cuts")), _cut_out, schema)
 
+    def _chains(self) -> DataFrame:
+        """The occurrences of each chain, with its first occurrence's start as ``lead`` and a hash of its ``layout``."""
+        found = staged(self.tile_groups(), "repeat-occurrences")
+        leads = found.groupBy("group_id").agg(F.min(F.struct("doc_id", "start"))["start"].alias("lead"))
+        layout = F.bit_xor(F.xxhash64("doc_id", F.expr("start - lead"))).alias("layout")
+        led = found.join(lookup(leads, "repeat-leads"), "group_id")
+        links = led.groupBy("group_id", "lead", F.expr("lead + length AS end")).agg(layout)
+        # All groups of one layout lead in the same document, which bounds this window.
+        along = Window.partitionBy("layout").orderBy("lead", "end")
+        opens = F.col("lead") > F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        chained = links.withColumn("opens", opens).withColumn("chain", F.count_if("opens").over(along))
+        chains = chained.groupBy("layout", "chain").agg(
+            F.min_by("group_id", F.struct("lead", "end")).alias("group_id"),
+            F.min("lead").alias("lead"),
+            F.expr("max(end) - min(lead) AS length"),
+        )
+        return found.drop("length").join(lookup(chains.drop("chain"), "chain-extents"), "group_id")
+
 
 def find_repeats(
     docs: DataFrame,
@@ -149,7 +175,8 @@ def _shared_anchors(texts: DataFrame, window: int, bytes_per_bucket: int) -> Dat
             wanted = _in_several(marks, doc_ids)[0] | (flagged & 1 > 0)
             yield pa.record_batch({"doc_id": doc_ids[wanted], "number": (flagged[wanted] >> 1).astype(np.int32)})
 
-    dealt = map_texts(texts, deal_anchors, "bucket long, parcel binary", _SCAN_BYTES)
+    # In a fixed order, a task that is repeated after a loss deals every anchor as its first attempt did.
+    dealt = map_texts(texts.sortWithinPartitions("doc_id"), deal_anchors, "bucket long, parcel binary", _SCAN_BYTES)
     by_bucket = dealt.repartition("bucket").sortWithinPartitions("bucket")
     # A bucket holds few tiles of any one document, so there is nothing to combine before this shuffle.
     matched = map_batches(by_bucket, match_anchors, "doc_id long, number int").repartition("doc_id")
@@ -170,20 +197,25 @@ def _in_several(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
 def _tile_places(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """``(doc_id, start, anchor, content, tile)`` for each wanted tile. Anchor and tile hash make a 96-bit name."""
 
-    def cut_wanted_tiles(batch: pa.RecordBatch) -> dict:
-        tiles, (data, bounds) = cut_tiles(batch["text"], window), flat_bytes(batch["text"])
-        numbers, listed = flat_lists(batch["numbers"])
-        chosen = np.sort(np.searchsorted(tiles.rows, owners(listed)) + numbers)
-        rows, starts, lengths, anchors = (column[chosen] for column in tiles)
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": starts.astype(np.int32),
-            "anchor": anchors.astype(np.int32),
-            "content": binary_cells(data[ranges(bounds[rows] + starts, lengths)], bounds_of(lengths)),
-        }
+    def cut_wanted_tiles(batches: Batches) -> Batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
+            tiles, (data, bounds) = cut_tiles(batch["text"], window), flat_bytes(batch["text"])
+            numbers, listed = flat_lists(batch["numbers"])
+            chosen = np.sort(np.searchsorted(tiles.rows, owners(listed)) + numbers)
+            # A long run of one byte has a tile at every position, fifty times its own size.
+            for first in range(0, len(chosen), _TILES_AT_ONCE):
+                rows, starts, lengths, anchors = (column[chosen[first : first + _TILES_AT_ONCE]] for column in tiles)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(rows),
+                        "start": starts.astype(np.int32),
+                        "anchor": anchors.astype(np.int32),
+                        "content": binary_cells(data[ranges(bounds[rows] + starts, lengths)], bounds_of(lengths)),
+                    }
+                )
 
     schema = "doc_id long, start int, anchor int, content binary"
-    places = map_texts(texts.join(wanted, "doc_id"), cut_wanted_tiles, schema, 1 << 19)
+    places = map_batches(texts.join(wanted, "doc_id"), cut_wanted_tiles, schema)
     return staged(places.withColumn("tile", F.xxhash64("content")), "tile-places")
 
 
@@ -248,6 +280,12 @@ def _group_windows(tiles: DataFrame, window: int) -> DataFrame:
     return members.withColumns(named).drop("content", "last_doc")
 
 
+def _agreed(flank: str) -> Column:
+    """How many leading bytes a group's hex strings share, which is what their least and their greatest share."""
+    equal = f"zip_with(split(min({flank}), ''), split(max({flank}), ''), (one, other) -> one <=> other)"
+    return F.expr(f"int((array_position(array_append({equal}, false), false) - 1) div 2)")
+
+
 def _cut_out(batch: pa.RecordBatch) -> dict:
     """Remove each text's ``cuts``, which hold a start in their high half and a length in their low half."""
     data, bounds = flat_bytes(batch["text"])

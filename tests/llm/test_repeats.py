@@ -80,18 +80,20 @@ def test_removal_equals_remembering_every_window(spark, many_partitions, size, c
     assert found == list(plain_removal(rows, size))
 
 
-def test_a_passage_is_one_group_with_all_its_occurrences(spark):
+def test_a_passage_and_its_more_frequent_parts_are_whole_groups_with_all_occurrences(spark):
     passage, other = prose(1, 120), prose(2, 12)
     texts = {n: f"{'<[{('[n] * (n + 1)}{passage}{'>]})'[n]}{prose(10 + n, 30)}" for n in range(4)}
     texts |= {4: f"1{other}2{other}3", 5: f"4{other}5", 6: prose(3, 20) * 2}
+    inner, ending = passage[100:700], passage[-150:]
+    texts |= {8: f"é{inner}6", 9: ending}
     index = find_repeats(documents(spark, [*texts.items(), (7, texts[0])]))
     groups = defaultdict(set)
     for row in index.groups().collect():
         groups[row.group_id, row.length, row.n_occurrences].add((row.doc_id, row.start))
     data = {doc_id: text.encode() for doc_id, text in texts.items()}
     assert sorted((*key[1:], places) for key, places in groups.items()) == [
-        (len(other), 3, places_of(other.encode(), data)),
-        (len(passage), 4, places_of(passage.encode(), data)),
+        (len(repeat), count, places_of(repeat.encode(), data))
+        for repeat, count in ((other, 3), (ending, 5), (inner, 5), (passage, 4))
     ]
     assert index.copies.collect() == [(7, 0)]
 
