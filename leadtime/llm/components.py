@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.documents import staged
+from leadtime.llm.documents import lookup, staged
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     one's smallest neighbour. Paths thus halve, and each pass is stored, so a lost executor repeats only one.
     """
     while True:
-        parents = links.groupBy("doc_id").agg(F.min("smaller").alias("parent"))
+        parents = lookup(links.groupBy("doc_id").agg(F.min("smaller").alias("parent")), "parents")
         tied = links.join(parents, "doc_id").select(
             F.expr("if(smaller = parent, doc_id, smaller) AS doc_id"), "parent", F.expr("smaller != parent AS moved")
         )

@@ -54,7 +54,7 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """``(doc_id, original)`` for each document whose text also stands under a smaller id, the smallest such."""
     digests = staged(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")), "digests")
     shared = digests.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("size"))
-    copies = digests.join(shared.where("size > 1"), "digest").where("doc_id > original")
+    copies = digests.join(lookup(shared.where("size > 1"), "shared-digests"), "digest").where("doc_id > original")
     return staged(copies.select("doc_id", "original"), "copies")
 
 

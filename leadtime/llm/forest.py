@@ -57,7 +57,8 @@ def candidate_nodes(
     spare = min(SPARE_LEVELS, depth - 1)
     signed = staged(_labels(texts, shingle_words, trees, depth, spare), "forest-labels")
     entries = signed.select("doc_id", "n_shingles", F.inline(F.arrays_zip("stem", "tail")))
-    shared = entries.groupBy("stem").count().where("count > 1")
+    # Aggregates are stored before they are joined back, which lets Spark split the entries of a crowded node.
+    shared = staged(entries.groupBy("stem").count().where("count > 1"), "shared-stems")
     entries = staged(entries.join(shared, "stem", "left_semi"), "forest-entries")
 
     def ancestor(levels: int) -> Column:
@@ -73,8 +74,8 @@ def candidate_nodes(
     paths = leaves.select("stem", "tail", F.array(*map(ancestor, range(spare + 1))).alias("path"))
     reached = F.filter("path", lambda node, level: (level == 0) | (node["size"] <= SPARSE_NODE))
     nodes = paths.select("stem", "tail", F.element_at(reached, -1).alias("end")).where("end.size > 1")
-    members = entries.join(nodes, ["stem", "tail"]).select("doc_id", "n_shingles", "end.node", "end.leader")
-    return staged(members, "forest-nodes")
+    members = entries.join(staged(nodes, "forest-nodes"), ["stem", "tail"])
+    return staged(members.select("doc_id", "n_shingles", "end.node", "end.leader"), "forest-members")
 
 
 def _labels(texts: DataFrame, shingle_words: int, trees: int, depth: int, spare: int) -> DataFrame:

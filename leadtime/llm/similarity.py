@@ -149,7 +149,7 @@ def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
     present = staged(placed.groupBy("node", "party").agg(F.collect_set("block").alias("blocks")), "node-blocks")
     rivals = present.drop("blocks").join(present.withColumnRenamed("party", "rival"), "node")
     wanted = rivals.where("party != rival OR NOT party.settled").groupBy("node", "party")
-    wanted = lookup(wanted.agg(F.expr("sort_array(flatten(collect_list(blocks))) AS met")), "rivals", F.size("met"))
+    wanted = staged(wanted.agg(F.expr("sort_array(flatten(collect_list(blocks))) AS met")), "rivals")
     met = placed.join(wanted, ["node", "party"]).groupBy("doc_id", "block").agg(F.collect_set("met").alias("met"))
 
     def cell(other: Column) -> Column:
