@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, bucket_of, owners, run_bounds, scramble, segment_sums
-from leadtime.llm.batches import Batches, map_batches, map_texts, whole_groups
+from leadtime.llm.batches import Batches, by_number, map_batches, map_texts, whole_groups
 from leadtime.llm.documents import staged, texts_of
 from leadtime.llm.parcels import deal, pack, unpack
 from leadtime.llm.words import Words
@@ -63,15 +63,16 @@ def cross_entropy_difference(
     texts = texts_of(docs, in_target=F.coalesce(is_target, F.lit(False)))
     vocabulary = _target_vocabulary(texts.where("in_target"), vocabulary_size, chunk_bytes)
     chunks = _store_chunks(texts, vocabulary, chunk_bytes)
-    target_tokens, tokens = (total or 0 for total in chunks.agg(F.sum("target_tokens"), F.sum("tokens")).first())
+    totals = chunks.agg(F.count("*"), F.sum("target_tokens"), F.sum("tokens")).first()
+    count, target_tokens, tokens = (total or 0 for total in totals)
     models = _Models(order, len(vocabulary) + 2, target_tokens, tokens, math.ceil(tokens * order / tokens_per_bucket))
 
     asked = map_batches(chunks, models.count_grams, "bucket long, chunk long, parcel binary")
-    by_bucket = asked.repartition("bucket").sortWithinPartitions("bucket")
+    by_bucket = by_number(asked, "bucket", models.buckets)
     answers = map_batches(by_bucket, _add_up_grams, "bucket long, chunk long, parcel binary")
     reunited = chunks.unionByName(answers, allowMissingColumns=True)
     return map_batches(
-        reunited.repartition("chunk").sortWithinPartitions("chunk", F.asc_nulls_first("bucket")),
+        by_number(reunited, "chunk", count, F.asc_nulls_first("bucket")),
         models.score_chunks,
         "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double",
     ).withColumn("score", F.col("target_bits") - F.col("background_bits"))
@@ -116,7 +117,10 @@ def _store_chunks(texts: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) ->
 
     schema = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens long, target_tokens long"
     chunks = map_texts(texts, encode_chunk, f"{schema}, parcel binary", chunk_bytes)
-    return staged(chunks.withColumn("chunk", F.monotonically_increasing_id()), "token-chunks")
+    places = {"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % (1 << 33)}
+    stored = staged(chunks.withColumns(places), "token-chunks")
+    tasks = (stored.agg(F.max("task")).first()[0] or 0) + 1
+    return stored.withColumn("chunk", F.col("turn") * tasks + F.col("task")).drop(*places)
 
 
 def _add_up_grams(batches: Batches) -> Batches:
