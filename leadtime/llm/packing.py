@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.batches import Batches, binary_cells, flat_bytes, map_batches, slices
+from leadtime.llm.batches import Batches, binary_cells, by_number, flat_bytes, map_batches, slices
 from leadtime.llm.vocabularies import tokenize
 
 CAPACITY = 2048
@@ -112,7 +112,7 @@ def pack_documents(
                     }
                 )
 
-    ordered = pieces.repartition("pool").sortWithinPartitions("pool", F.desc("length"), "doc_id", "start", "ids")
+    ordered = by_number(pieces, "pool", pools, F.desc("length"), "doc_id", "start", "ids")
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     return map_batches(ordered, fit_pieces, schema)
 
