@@ -59,7 +59,8 @@ def candidate_nodes(
     entries = signed.select("doc_id", "n_shingles", F.inline(F.arrays_zip("stem", "tail")))
     # Aggregates are stored before they are joined back, which lets Spark split the entries of a crowded node.
     shared = staged(entries.groupBy("stem").count().where("count > 1"), "shared-stems")
-    entries = staged(entries.join(shared, "stem", "left_semi"), "forest-entries")
+    # The shared stems grow with the corpus, so they are shuffled at every size.
+    entries = staged(entries.join(shared.hint("merge"), "stem", "left_semi"), "forest-entries")
 
     def ancestor(levels: int) -> Column:
         prefix = F.shiftright("tail", levels * _DIGIT_BITS)
