@@ -15,8 +15,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A job runs hundreds of small plans. These two keep their generated code, and spare compiling it remote lookups.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job compiles hundreds of small plans, and a session of its own spares each of them remote class lookups.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -18,6 +18,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # One JVM compiles the plans of the whole suite.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
