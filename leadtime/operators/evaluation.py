@@ -86,12 +86,7 @@ def threshold_sweep(
 
     ``is_cheapest`` marks the lowest cost of each group, ties going to the highest threshold.
     """
-    per_threshold = (
-        rows.where(is_binary(label) & nan_to_null(probability).isNotNull())
-        .groupBy(*by, F.col(probability).alias("threshold"))
-        .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
-        .withColumn("thresholds", F.lit(1))
-    )
+    per_threshold = _classes_per_threshold(rows, label, probability, by).withColumn("thresholds", F.lit(1))
     errors = running_totals(per_threshold, by, ["threshold"], ["positives", "negatives", "thresholds"]).selectExpr(
         *by,
         "int(thresholds_running) AS threshold_no",
@@ -105,3 +100,25 @@ def threshold_sweep(
     winner = F.min_by("threshold_no", F.struct("cost", -F.col("threshold_no")))
     cheapest = scored.groupBy(*by).agg(winner.alias("threshold_no"), F.lit(True).alias("is_cheapest"))
     return scored.join(broadcast_if_small(cheapest), [*by, "threshold_no"], "left").fillna(False, ["is_cheapest"])
+
+
+def area_under_roc(rows: DataFrame, label: str, probability: str, by: Sequence[str]) -> DataFrame:
+    """The ``positives``, ``negatives`` and exact ``roc_auc`` of each group; the area is null if a class is absent.
+
+    The area is the share of positive-negative pairs that are ranked rightly, a tie counting half. No pair is
+    formed: the positives of each probability beat the running total of the negatives below it.
+    """
+    counted = running_totals(_classes_per_threshold(rows, label, probability, by), by, ["threshold"], ["negatives"])
+    # A few billion rows have more pairs than a bigint holds.
+    half_wins = F.expr("sum(CAST(positives AS decimal(19)) * (2 * negatives_running - negatives)) AS half_wins")
+    totals = counted.groupBy(*by).agg(*(F.sum(name).alias(name) for name in ("positives", "negatives")), half_wins)
+    area = F.expr("try_divide(double(half_wins), 2D * positives * negatives) AS roc_auc")
+    return totals.select(*by, "positives", "negatives", area)
+
+
+def _classes_per_threshold(rows: DataFrame, label: str, probability: str, by: Sequence[str]) -> DataFrame:
+    return (
+        rows.where(is_binary(label) & nan_to_null(probability).isNotNull())
+        .groupBy(*by, F.col(probability).alias("threshold"))
+        .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    )

@@ -8,6 +8,7 @@ from leadtime.aviation.flights import KEY_COLUMNS, LABEL
 from leadtime.functions.missing import is_binary
 from leadtime.operators.evaluation import (
     ErrorCosts,
+    area_under_roc,
     confusion_counts,
     threshold_sweep,
     with_error_cost,
@@ -47,6 +48,12 @@ def forecast_threshold_sweep(spark: SparkSession, data_dir: str, costs: ErrorCos
     return threshold_sweep(_forecasts(spark, data_dir, "probability"), LABEL, "probability", [MODEL], costs)
 
 
+def forecast_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how well each model ranks late above on-time flights at any threshold: the area under its ROC curve."""
+    areas = area_under_roc(_forecasts(spark, data_dir, "probability"), LABEL, "probability", [MODEL])
+    return areas.withColumnsRenamed({"positives": "late_rows", "negatives": "on_time_rows"})
+
+
 def _forecasts(spark: SparkSession, data_dir: str, verdict: str) -> DataFrame:
     columns = [MODEL, *KEY_COLUMNS, LABEL, verdict]
     return read_table(spark, data_dir, "forecasts", columns).select(*columns).distinct()

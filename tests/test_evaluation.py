@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from leadtime.operators import evaluation
 from leadtime.operators.selection import select_best, welch_ladder
 from leadtime.sources.tables import small_table
+from tests.builders import NAN
 
 
 def test_scores_equal_those_of_mllib(spark):
@@ -31,6 +32,25 @@ def test_equal_costs_go_to_the_highest_threshold(spark):
     assert found == [(1, False), (2, False), (1, True)]
 
 
+def test_the_area_under_the_curve_counts_a_tie_half(spark, many_partitions):
+    scored = {
+        "mixed": [(1, 0.9), (1, 0.5), (0, 0.5), (0, 0.7), (0, 0.1), (None, 0.3), (2, 0.3), (1, None), (0, NAN)],
+        "constant": [(1, 0.0), (0, -0.0), (0, 0.0)],
+        "barely backwards": [(1, 0.3), (0, 0.1 + 0.2)],
+        "one class": [(1, 0.2), (1, 0.4)],
+        "failed": [(1, None)],
+    }
+    rows = [(model, *pair) for model, pairs in scored.items() for pair in pairs]
+    table = small_table(spark, rows, "model string, label int, chance double")
+    assert sorted(evaluation.area_under_roc(table, "label", "chance", ["model"]).collect()) == [
+        ("barely backwards", 1, 1, 0.0),
+        ("constant", 1, 2, 0.5),
+        ("mixed", 2, 3, 4.5 / 6),
+        ("one class", 2, 0, None),
+    ]
+    assert evaluation.area_under_roc(table.limit(0), "label", "chance", ["model"]).isEmpty()
+
+
 def test_a_model_wins_if_it_is_worth_its_run_time(spark):
     experiments = {
         "significant and under twice as slow": [(0.55, 567), (0.57, 694, "wins")],
