@@ -6,6 +6,10 @@ A graph is given as *entries* ``(src, dst, weight)``. The same pair may occur ma
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,9 @@ from leadtime.sources.workspace import checkpoint, checkpoint_measuring
 # Sketches of 2^15 registers have a standard error of about 0.6%.
 _SKETCH_BITS = 15
 
+_MIN_LINKS_PER_TASK = 100_000
+_MAX_LINKS_PER_TASK = 4_000_000
+
 
 def weighted_links(entries: DataFrame) -> DataFrame:
     """One row per link, with the summed ``weight`` of its entries."""
@@ -119,3 +126,21 @@ class Graph:
         return self.hubs.join(self.links, self._sources, spread_by="dst").selectExpr(
             "src", "dst", "1 / out_degree AS plain_p", "weight / out_weight AS weighted_p"
         )
+
+    @contextmanager
+    def cached_by_source(self, links: DataFrame) -> Iterator[DataFrame]:
+        """Hold one row per link in the cache to ``follow``, partitioned by source, with the links of hubs salted."""
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, math.ceil(self.link_count / _MIN_LINKS_PER_TASK))
+        tasks = max(1, busy_cores, math.ceil(self.link_count / _MAX_LINKS_PER_TASK))
+        cached = self.hubs.scatter(links, "dst").repartition(tasks, *self.hubs.join_columns).persist()
+        try:
+            # Spark trusts the partitioning of a cached table only once the table has been filled.
+            cached.count()
+            yield cached
+        finally:
+            cached.unpersist()
+
+    def follow(self, cached_links: DataFrame, sources: DataFrame) -> DataFrame:
+        """Join one row per page ``src`` to each link that leaves the page. Only the pages are shuffled."""
+        return cached_links.join(self.hubs.replicate(sources).hint("shuffle_hash"), self.hubs.join_columns)

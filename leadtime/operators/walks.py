@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 
 TELEPORT = 0.15
 
-_MIN_LINKS_PER_TASK = 100_000
-_MAX_LINKS_PER_TASK = 4_000_000
 _TOTAL_RANK_TOLERANCE = 1e-6
 _EXTRAPOLATION_SPAN = 4
 
@@ -36,24 +34,14 @@ class _Matrix:
 
     def inflow(self, mass: DataFrame) -> DataFrame:
         """One row ``(page_id, inflow)`` per link that leaves a page of ``(src, mass)``."""
-        hubs = self.graph.hubs
-        flows = self.shares.join(hubs.replicate(mass).hint("shuffle_hash"), hubs.join_columns)
-        return flows.selectExpr("dst AS page_id", "mass * share AS inflow")
+        return self.graph.follow(self.shares, mass).selectExpr("dst AS page_id", "mass * share AS inflow")
 
 
 @contextmanager
 def _cached_matrix(graph: Graph, weighted: bool) -> Iterator[_Matrix]:
-    cores = graph.links.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(graph.link_count / _MIN_LINKS_PER_TASK))
-    tasks = max(1, busy_cores, math.ceil(graph.link_count / _MAX_LINKS_PER_TASK))
     shares = graph.transitions().select("src", "dst", F.col("weighted_p" if weighted else "plain_p").alias("share"))
-    cached = graph.hubs.scatter(shares, "dst").repartition(tasks, *graph.hubs.join_columns).persist()
-    try:
-        # Spark trusts the partitioning of a cached table only once the table has been filled.
-        cached.count()
+    with graph.cached_by_source(shares) as cached:
         yield _Matrix(graph, cached)
-    finally:
-        cached.unpersist()
 
 
 def random_walk(graph: Graph, start: DataFrame, steps: int, weighted: bool = False) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.operators.graph import Graph, adjacency_list, approximate_size, census, out_degrees
 from leadtime.operators.ordering import top_k
+from leadtime.operators.paths import shortest_paths
 from leadtime.operators.profiling import histogram
 from leadtime.operators.sampling import sample_n
 from leadtime.sources.link_files import link_entries, malformed_lines, page_titles, read_link_entries, title_entries
 from leadtime.sources.stored import store
-from leadtime.sources.tables import read_line_table
+from leadtime.sources.tables import read_line_table, small_table
 from leadtime.sources.workspace import checkpoint, output_folder
 
 
@@ -69,3 +70,13 @@ def graph_initial_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the chance of following each link, with all links of a page equal and weighted by their counts."""
     return Graph(read_link_entries(spark, data_dir)).transitions()
+
+
+def link_shortest_paths(spark: SparkSession, data_dir: str, start: int | None = None) -> DataFrame:
+    """Find the fewest clicks from one page to every other, the page before each on that route, and those out of reach.
+
+    The routes begin on the page ``start``, by default the lowest page that has a link.
+    """
+    graph = Graph(read_link_entries(spark, data_dir))
+    first_page = graph.first_linking_page if start is None else start
+    return shortest_paths(graph, small_table(spark, [(first_page,)], "page_id bigint"))
