@@ -78,11 +78,13 @@ class Tuning:
     trials: Sequence[Trial]
     runtime_ms: int
     model: Model | None = None
+    lower_is_better: bool = False
 
     @property
     def best_no(self) -> int:
-        """The candidate with the highest mean score; the first wins a tie."""
-        return max(range(len(self.candidates)), key=lambda number: statistics.fmean(self.scores(number)))
+        """The candidate with the best mean score; the first wins a tie."""
+        best = min if self.lower_is_better else max
+        return best(range(len(self.candidates)), key=lambda number: statistics.fmean(self.scores(number)))
 
     @property
     def best_params(self) -> tuple:
@@ -150,13 +152,20 @@ def tune_estimator(
     score: Column | None = None,
     keep_models: bool = False,
     parallelism: int = DEFAULT_PARALLELISM,
+    lower_is_better: bool = False,
+    draws: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> Tuning:
     """Cross-validate any classifier over every combination in a space, and refit the best on all folds.
 
-    ``build`` takes the parameters by name; an MLlib estimator class will do. For a random search, pass a
-    ``random_subspace``.
+    ``build`` takes the parameters by name; an MLlib estimator class will do. ``score`` is any expression over the
+    confusion counts, by default F0.5; for a cost or an error rate, set ``lower_is_better``. With ``draws``, only
+    so many values of each parameter are tried, drawn at random by the ``seed``.
     """
-    candidates, stopwatch = combinations(space), Stopwatch()
+    candidates = combinations(space if draws is None else random_subspace(space, seed, draws))
+    if not candidates:
+        raise ValueError("Every parameter needs at least one value to try.")
+    stopwatch = Stopwatch()
 
     def estimator(params: tuple) -> Estimator:
         return build(**params._asdict())
@@ -165,7 +174,8 @@ def tune_estimator(
         return [fit_examples(estimator(params), examples) for params in candidates]
 
     trials = folds.cross_validate(fit_all, vector, score, keep_models, parallelism)
-    return refit_best(Tuning(model_name, vector, estimator, candidates, trials, stopwatch.elapsed_ms()), folds)
+    tuning = Tuning(model_name, vector, estimator, candidates, trials, stopwatch.elapsed_ms())
+    return refit_best(replace(tuning, lower_is_better=lower_is_better), folds)
 
 
 def tune(

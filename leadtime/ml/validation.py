@@ -99,7 +99,7 @@ class Folds:
 
         ``fit_candidates`` gets the cached training examples of a split and returns one model per
         candidate. All of them are then scored in a single pass over the validation fold. ``score``
-        is an expression over ``tp``, ``fp``, ``tn`` and ``fn`` for which higher is better; by default F0.5.
+        is an expression over ``tp``, ``fp``, ``tn`` and ``fn``; by default F0.5.
         """
         score = f_beta(F.col("tp"), F.col("fp"), F.col("fn")) if score is None else score
 

@@ -6,6 +6,8 @@ With a ``stage_dir``, it starts from the feature table stored there and leaves t
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from leadtime.aviation.flights import KEY, LABEL
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.training import TrainingData
 from leadtime.functions.draws import DEFAULT_SEED
-from leadtime.ml.classifiers import TreeParams, logistic_regression
+from leadtime.ml.classifiers import TreeParams, linear_svm, logistic_regression, random_forest
 from leadtime.ml.components import DEFAULT_COMPONENTS
 from leadtime.ml.tuning import Tuning, parameter_grid, random_grid, refit_best, tune, tune_estimator
 from leadtime.ml.validation import FOLD, Folds, Split, concurrently, k_fold_splits
@@ -24,7 +26,13 @@ from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import output_folder
 
 LOGISTIC_SPACE = {"iterations": (5, 15), "regularisation": (0.0, 0.1)}
+CLASSIFIER_SPACES = {
+    "logistic": {"regularisation": (1.0, 2.0), "iterations": (1, 5)},
+    "linear_svm": {"regularisation": (0.1, 1.0), "iterations": (10,)},
+    "random_forest": {"trees": (10, 20)},
+}
 
+_PARAMETER_COLUMNS = {"regularisation": "reg_param", "iterations": "max_iter", "trees": "num_trees"}
 _PARAMS = TreeParams._fields
 _OUTCOME = (*CONFUSION_CELLS, "f_beta_score")
 
@@ -90,6 +98,36 @@ def logistic_search(
     return tuning.candidate_table(spark)
 
 
+def classifier_parameter_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
+    draws: int | None = None,
+) -> DataFrame:
+    """Tune a logistic regression, a linear support-vector classifier and a forest's size, on the same blocks of time.
+
+    With ``draws``, only so many random values of each parameter are tried. Each winner goes to ``models/<name>``.
+    """
+    data = TrainingData.from_raw(spark, data_dir, seed, stage_dir)
+    folds = data.time_folds(data.balanced)
+    forest = partial(random_forest, seed=seed)
+    builders = {"logistic": logistic_regression, "linear_svm": linear_svm, "random_forest": forest}
+
+    def search(name: str) -> DataFrame:
+        tuning = tune_estimator(folds, name, builders[name], CLASSIFIER_SPACES[name], draws=draws, seed=seed)
+        if output_dir:
+            data.tuned_model(tuning).save(spark, f"{output_dir}/models/{name}")
+        return _trials(spark, tuning).withColumn("model_name", F.lit(name))
+
+    trials = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), concurrently(spark, search, builders))
+    params = (f"{name} AS {column}" for name, column in _PARAMETER_COLUMNS.items())
+    return trials.selectExpr(
+        "model_name", "candidate_no", "split_no AS block_no", *params, *_OUTCOME, "mean_score", "std_score", "is_best"
+    )
+
+
 def random_kfold_validation(
     spark: SparkSession,
     data_dir: str,

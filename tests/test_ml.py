@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import statistics
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -146,6 +147,19 @@ def test_any_parameters_can_be_searched_at_random(spark):
     assert (tuning.best_score, tuning.model.getNumTrees) == (1, space["trees"][0])
 
 
+def test_a_cost_is_minimised_over_drawn_values(spark):
+    folds = Folds(examples(spark, "x >= 7", "int(id div 200)"), time_block_splits(1), "late", "id")
+    space, errors = {"maxDepth": (0, 1, 2, 3)}, F.expr("double(fp + fn)")
+    search = partial(tune_estimator, folds, "tree", DecisionTreeClassifier, score=errors, lower_is_better=True)
+    whole = search(space)
+    assert (whole.best_no, whole.best_score, whole.model.getMaxDepth()) == (1, 0, 1)
+    assert whole.scores(0)[0] > 0
+    drawn = search(space, draws=2, seed=3)
+    assert [params.maxDepth for params in drawn.candidates] == random_subspace(space, 3, 2)["maxDepth"]
+    with pytest.raises(ValueError, match="at least one value"):
+        search({"maxDepth": ()})
+
+
 def test_a_validation_fold_is_never_trained_on(spark):
     folds = Folds(examples(spark, "fold_number = 3"), k_fold_splits(4), "late", "id")
     last = tune(folds, "decision_tree", [TreeParams()], refit=False).trials[-1]
