@@ -6,7 +6,7 @@ one: it only separates training from test rows, and a model would never have see
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,11 +52,14 @@ def is_training_year(held_out_year: int = HELD_OUT_YEAR) -> Column:
     return F.col("year") < held_out_year
 
 
-def derive_features(joined: DataFrame, weather_fills: Mapping[str, float]) -> DataFrame:
-    """The key, label, year, scheduled departure and features of flights joined to previous leg and weather."""
+def derive_features(joined: DataFrame, weather_fills: Mapping[str, float], keep: Sequence[str] = ()) -> DataFrame:
+    """The key, label, year, scheduled departure and features of flights joined to previous leg and weather.
+
+    ``keep`` names further columns to pass through.
+    """
     calendar = calendar_features(F.col("crs_dep_datetime_local"), prefix="dep_")
     calendar["day_of_month"] = F.col("day_of_month").cast("double")
     numbers = fill_missing(joined, weather_fills).withColumns(calendar)
     return log10_features(numbers, LOGGED_VALUES).select(
-        KEY, LABEL, "year", SCHEDULED_DEPARTURE, *CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES
+        KEY, LABEL, "year", SCHEDULED_DEPARTURE, *CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES, *keep
     )

@@ -19,6 +19,7 @@ from leadtime.functions.clock import (
     zone_to_utc,
 )
 from leadtime.functions.text import composite_key
+from leadtime.operators.as_of import latest_other_values
 from leadtime.operators.columns import nans_to_nulls, unique_names
 from leadtime.operators.joins import attach_roles
 from leadtime.operators.ordering import keep_ranked, previous_values
@@ -28,6 +29,7 @@ KEY = "flight_key"
 LABEL = "dep_del15"
 SCHEDULED_DEPARTURE = "crs_dep_datetime_utc"
 ACTUAL_DEPARTURE = "dep_datetime_utc"
+FORECAST_TIME = "forecast_at"
 
 HORIZON_MINUTES = 120
 MIN_AIR_TIME = 30
@@ -52,7 +54,9 @@ PREVIOUS_LEG_FACTS = (
     SCHEDULED_DEPARTURE,
     ACTUAL_DEPARTURE,
 )
+PREVIOUS_KEY = "previous_flight_key"
 KNOWN_DELAY = "previous_flight_dep_delay_new_2"
+_PREVIOUS_LEG_COPIES = {PREVIOUS_KEY: KEY} | {f"previous_flight_{fact}": fact for fact in PREVIOUS_LEG_FACTS}
 
 # The published form of the clean flights.
 CLEAN_FLIGHT_SCHEMA = (
@@ -210,8 +214,20 @@ def with_previous_leg(timed: DataFrame, sequence: Iterable[str] = AIRCRAFT_DAY)
     Legs follow each other by actual departure. The previous leg's delay is known at the forecast
     horizon only if that leg is scheduled to take longer than the horizon; otherwise it counts as 0.
     """
-    copies = {"previous_flight_key": KEY} | {f"previous_flight_{fact}": fact for fact in PREVIOUS_LEG_FACTS}
-    linked = previous_values(timed, list(sequence), [ACTUAL_DEPARTURE, KEY], copies)
+    return _with_known_delay(previous_values(timed, list(sequence), [ACTUAL_DEPARTURE, KEY], _PREVIOUS_LEG_COPIES))
+
+
+def with_last_departed_leg(timed: DataFrame) -> DataFrame:
+    """Add ``forecast_at``, and the columns of ``with_previous_leg`` for the leg that had left last by then.
+
+    It needs no departure of the flight itself, and so also serves flights that are cancelled or yet to leave.
+    """
+    due = timed.withColumn(FORECAST_TIME, add_minutes(F.col(SCHEDULED_DEPARTURE), -HORIZON_MINUTES))
+    linked = latest_other_values(due, AIRCRAFT_DAY, KEY, ACTUAL_DEPARTURE, FORECAST_TIME, _PREVIOUS_LEG_COPIES)
+    return _with_known_delay(linked)
+
+
+def _with_known_delay(linked: DataFrame) -> DataFrame:
     duration, delay = F.col("previous_flight_crs_elapsed_time"), F.col("previous_flight_dep_delay_new")
     return linked.withColumn(KNOWN_DELAY, known_at_horizon(duration, delay, HORIZON_MINUTES))
 

@@ -69,6 +69,11 @@ class TrainingData:
         """``from_stages`` of the raw tables. With a ``stage_dir``, the stages there are loaded, or else stored."""
         return cls.from_stages(FlightStages(spark, inputs, stage_dir), seed)
 
+    @cached_property
+    def train_rows(self) -> int:
+        """The number of train rows, before they are balanced."""
+        return self.train.count()
+
     @cached_property
     def encoder(self) -> FeatureEncoder:
         """The encoder of all train rows, fitted before they are balanced."""

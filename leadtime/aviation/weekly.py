@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from leadtime.aviation.features import SOURCE_COLUMNS, WEATHER_FEATURES, derive_
 from leadtime.aviation.flights import KEY, LABEL, PREVIOUS_LEG_COLUMNS, SCHEDULED_DEPARTURE, with_previous_leg
 from leadtime.aviation.model import DelayModel
 from leadtime.aviation.stages import FlightStages, pin_feature_sources
-from leadtime.aviation.training import TrainingData
+from leadtime.aviation.training import TrainingData, report_predictions
 from leadtime.aviation.weather import WEATHER_STATISTICS
 from leadtime.functions.clock import week_start
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.ml.classifiers import boosted_trees
 from leadtime.ml.scaling import column_means
+from leadtime.ml.tuning import Stopwatch
+from leadtime.operators.evaluation import CONFUSION_CELLS
 from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.sources.stored import store
 from leadtime.sources.workspace import scratch_table
@@ -28,6 +31,13 @@ WEEK = timedelta(days=7)
 _AIRCRAFT_DAY_SPAN = timedelta(days=3)
 
 
+class Reselection(NamedTuple):
+    """A week's stored predictions, and the stored report of how its model was chosen and how it did."""
+
+    predictions: DataFrame
+    report: DataFrame
+
+
 class WeeklyTrainer:
     """Prepares the flights once, and then runs any number of weeks, each stored in a folder of its own."""
 
@@ -48,12 +58,26 @@ class WeeklyTrainer:
         data = self._history(monday)
         return self._publish(monday, data, data.fit("boosted_trees", boosted_trees(seed=self.seed)))
 
-    def reselect(self, monday: date, max_slowdown: float = MAX_SLOWDOWN) -> DataFrame:
-        """Like ``retrain``, but choose and tune the model anew, and also store the comparison that it won."""
+    def reselect(self, monday: date, max_slowdown: float = MAX_SLOWDOWN) -> Reselection:
+        """Like ``retrain``, but choose and tune the model anew, and also store the comparison and a report."""
         data = self._history(monday)
         trained = auto_train(data, max_slowdown=max_slowdown)
         store(trained.comparison.report(), f"{self._folder(monday)}/comparison")
-        return self._publish(monday, data, trained.model, f"'{trained.model.name}' AS model_name")
+        stopwatch = Stopwatch()
+        predictions = self._publish(monday, data, trained.model, f"'{trained.model.name}' AS model_name")
+        tested = report_predictions(predictions)
+        steps = trained.report(tested.f_beta_score, stopwatch.elapsed_ms())
+        report = steps.selectExpr(
+            f"DATE '{monday}' AS week_start",
+            "position",
+            "stage",
+            f"{data.train_rows}L AS history_rows",
+            f"{sum(tested[cell] for cell in CONFUSION_CELLS)}L AS week_rows",
+            f"{tested.tp + tested.fn}L AS week_late",
+            *steps.drop("position", "stage").columns,
+            *(f"if(stage = 'test', {tested[cell]}L, NULL) AS {cell}" for cell in CONFUSION_CELLS),
+        )
+        return Reselection(predictions, store(report, f"{self._folder(monday)}/report"))
 
     def _folder(self, monday: date) -> str:
         return f"{self.output_dir}/weeks/{monday}"
@@ -65,7 +89,7 @@ class WeeklyTrainer:
         predictions = model.predict_joined(week).selectExpr(
             KEY,
             f"DATE '{monday}' AS week_start",
-            f"{data.train.count()}L AS history_rows",
+            f"{data.train_rows}L AS history_rows",
             *extras,
             LABEL,
             "probability",

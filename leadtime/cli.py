@@ -18,7 +18,12 @@ from leadtime.aviation.stages import FlightStages, RawInputs
 from leadtime.functions.draws import DEFAULT_SEED
 from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.plans.catalog import JOBS
-from leadtime.plans.modelling.end_to_end import raw_files_to_predictions, weekly_reselect, weekly_retrain
+from leadtime.plans.modelling.end_to_end import (
+    raw_files_to_predictions,
+    scheduled_flight_forecast,
+    weekly_reselect,
+    weekly_retrain,
+)
 from leadtime.session import build_session
 from leadtime.sources.periods import PERIOD_NAME_LENGTH
 from leadtime.sources.stored import Revisions, store
@@ -86,6 +91,13 @@ def _retrain(options: Namespace) -> None:
     job(build_session("retrain"), inputs, options.output, options.week, options.seed, options.weather_summary)
 
 
+def _forecast(options: Namespace) -> None:
+    """Apply a stored model to every scheduled flight of a year, as of two hours before its departure."""
+    inputs = _raw_inputs(options)
+    settings = {"model_path": options.model, "year": options.year, "seed": options.seed}
+    scheduled_flight_forecast(build_session("forecast"), inputs, options.output, **settings)
+
+
 def _load_airports(options: Namespace) -> None:
     """Store the airport CSV file as Parquet, and print where it is."""
     spark = build_session("load-airports")
@@ -161,7 +173,10 @@ def _parser() -> ArgumentParser:
     retrain.add_argument("--week", type=date.fromisoformat, help="a Monday; by default the two latest weeks")
     retrain.add_argument("--reselect", action="store_true", help="choose and tune the model anew, for one week")
     retrain.add_argument("--weather-summary", help="a merged weather table to use instead of the raw weather")
-    for command in (predict, retrain):
+    forecast = add("forecast", _forecast)
+    forecast.add_argument("--model", help="location of a stored model; by default one is fitted on the earlier years")
+    forecast.add_argument("--year", type=int, default=HELD_OUT_YEAR)
+    for command in (predict, retrain, forecast):
         command.add_argument("--data", help="folder of <table>.parquet inputs")
         for table in _RAW_TABLES:
             command.add_argument(f"--{table}", help=f"location of the {table}, if not in the data folder")
@@ -184,7 +199,7 @@ def _parser() -> ArgumentParser:
     follow.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     follow.add_argument("--files-per-batch", type=int, default=streams.Pace().files_per_batch)
 
-    for command in (predict, retrain, load_airports, merge, follow):
+    for command in (predict, retrain, forecast, load_airports, merge, follow):
         command.add_argument("--output", required=True, help="folder to store into")
     for command in (run, predict, load_airports):
         command.add_argument("--refresh", action="store_true", help="build stored stages anew")

@@ -10,24 +10,23 @@ from pyspark.sql import functions as F
 
 from leadtime.aviation.autotrain import auto_train
 from leadtime.aviation.features import HELD_OUT_YEAR
-from leadtime.aviation.flights import KEY, LABEL, SCHEDULED_DEPARTURE
+from leadtime.aviation.flights import FORECAST_TIME, KEY, KNOWN_DELAY, LABEL, PREVIOUS_KEY, SCHEDULED_DEPARTURE
 from leadtime.aviation.model import DelayModel
+from leadtime.aviation.schedule import forecast_schedule
 from leadtime.aviation.stages import FlightStages, RawInputs
 from leadtime.aviation.training import TrainingData, report_predictions
 from leadtime.aviation.weekly import WeeklyTrainer
 from leadtime.functions.draws import DEFAULT_SEED
+from leadtime.ml.classifiers import boosted_trees
 from leadtime.ml.tuning import Stopwatch
 from leadtime.ml.validation import concurrently
 from leadtime.operators.selection import MAX_SLOWDOWN
 from leadtime.sources.stored import store
-from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import output_folder
 from leadtime.streaming.weather import WeatherSummaryTable
 
-_REPORT_SCHEMA = (
-    "position int, stage string, model_name string, feature_set string, min_info_gain double, max_depth int, "
-    "f_beta_score double, f_beta_std_dev double, p_value_to_prev double, runtime_ms bigint"
-)
+# The features that are stored with a forecast, to show what it rested on.
+_SHOWN_FEATURES = (f"{KNOWN_DELAY}_log", "wind_speed_mean_log", "temperature_mean_log")
 
 
 def raw_files_to_predictions(
@@ -63,21 +62,33 @@ def delay_model_auto_train(
     trained = auto_train(data)
     stopwatch = Stopwatch()
     tested = report_predictions(_publish(spark, trained.model, data.test, output_folder(spark, output_dir)))
+    return trained.report(tested.f_beta_score, stopwatch.elapsed_ms())
 
-    params = trained.model.params
-    winner = (trained.model.name, trained.feature_set, params.get("min_info_gain"), params.get("max_depth"))
-    models = len(trained.comparison.tunings) + 1
-    final_steps = small_table(
-        spark,
-        [
-            (models + 1, "tuned", *winner, trained.score, trained.deviation, None, trained.runtime_ms),
-            (models + 2, "test", *winner, tested.f_beta_score, None, None, stopwatch.elapsed_ms()),
-        ],
-        _REPORT_SCHEMA,
-    )
-    labels = {"stage": F.lit("compare"), "feature_set": F.lit(trained.feature_set)}
-    compared = trained.comparison.report().withColumns(labels)
-    return compared.select(*final_steps.columns).unionByName(final_steps)
+
+def scheduled_flight_forecast(
+    spark: SparkSession,
+    inputs: RawInputs | str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    year: int = HELD_OUT_YEAR,
+    seed: int = DEFAULT_SEED,
+    stage_dir: str | None = None,
+) -> DataFrame:
+    """Store a forecast for every scheduled flight of a year, flown or not, from what is known two hours before it.
+
+    The model is loaded from ``model_path``. Without one, the production model is first fitted on the earlier years
+    and stored beside the forecasts.
+    """
+    folder = output_folder(spark, output_dir)
+    stages = FlightStages(spark, inputs, stage_dir, held_out_year=year)
+    if model_path is None:
+        model_path = f"{folder}/model"
+        TrainingData.from_stages(stages, seed).fit("boosted_trees", boosted_trees(seed=seed)).save(spark, model_path)
+    schedule = stages.raw_flights.where(F.col("year") == year)
+    model = DelayModel.load(spark, model_path)
+    forecasts = forecast_schedule(model, schedule, stages.airports, stages.weather_readings)
+    shown = forecasts.select(KEY, FORECAST_TIME, PREVIOUS_KEY, *_SHOWN_FEATURES, LABEL, "probability", "prediction")
+    return store(shown, f"{folder}/forecasts")
 
 
 def weekly_retrain(
@@ -112,7 +123,26 @@ def weekly_reselect(
     Without a ``week``, the job runs the last complete one.
     """
     trainer = _weekly_trainer(spark, inputs, output_dir, seed, weather_summary)
-    return trainer.reselect(week or trainer.latest_weeks(2)[0], max_slowdown)
+    return trainer.reselect(week or trainer.latest_weeks(2)[0], max_slowdown).predictions
+
+
+def weekly_model_reselection(
+    spark: SparkSession,
+    inputs: RawInputs | str,
+    output_dir: str | None = None,
+    week: date | None = None,
+    seed: int = DEFAULT_SEED,
+    weather_summary: str | None = None,
+    max_slowdown: float = MAX_SLOWDOWN,
+) -> DataFrame:
+    """Choose, tune and store a model for each week, and report the comparison, the winner and how its week went.
+
+    Without a ``week``, the job runs the week of the latest flight and the one before it. They run one after the
+    other, since run times take part in the choice.
+    """
+    trainer = _weekly_trainer(spark, inputs, output_dir, seed, weather_summary)
+    weeks = [week] if week else trainer.latest_weeks(2)
+    return reduce(DataFrame.unionByName, (trainer.reselect(monday, max_slowdown).report for monday in weeks))
 
 
 def _weekly_trainer(

@@ -19,6 +19,7 @@ from leadtime.plans.modelling.classifiers import delay_feature_importance, holdo
 from leadtime.plans.modelling.end_to_end import (
     delay_model_auto_train,
     raw_files_to_predictions,
+    weekly_model_reselection,
     weekly_reselect,
     weekly_retrain,
 )
@@ -27,7 +28,7 @@ from leadtime.plans.statements import expand
 from leadtime.sources.stored import Revisions, load
 from leadtime.streaming.weather import WeatherSummaryTable
 from tests.builders import airport, flight, frame, report, station, write_tables
-from tests.comparison import assert_same_rows, sql_rows
+from tests.comparison import assert_same_rows, f_half, sql_rows
 
 TWO_YEARS = [date(2018, 1, 1) + timedelta(days=number) for number in range(0, 730, 5)]
 ONE_WINTER = [date(2018, 11, 1) + timedelta(days=number) for number in range(70)]
@@ -163,6 +164,31 @@ class TestWeeklyRetraining:
         assert {row.model_name for row in compared} == {"never_late", "decision_tree"}
         assert DelayModel.load(spark, f"{folder}/model").params
 
+    def test_each_week_reports_its_choice_and_how_its_stored_predictions_did(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(autotrain, "TREE_MODELS", ["decision_tree"])
+        days = [day for day in TWO_YEARS if day < self.EARLIER] + ONE_WINTER[-10:-4]
+        yet_to_leave = flight(1, "2019-01-08", dep_del15=None)
+        data_dir = raw_tables(tmp_path, [*daily_flights(days, lambda day, hour: hour >= 16), yet_to_leave])
+        reports = weekly_model_reselection(spark, data_dir, str(tmp_path), max_slowdown=float("inf"))
+
+        rows = sorted(reports.collect())
+        sizes = {self.EARLIER: (73 * 12, 72, 24), self.LATER: (79 * 12, 0, 0)}
+        steps = list(enumerate(["compare", "compare", "tuned", "test"], start=1))
+        assert [row[:6] for row in rows] == [(week, *step, *sizes[week]) for week in sizes for step in steps]
+        assert [row.model_name for row in rows] == ["never_late", *["decision_tree"] * 3] * 2
+        assert {row[-4:] for row in rows if row.stage != "test"} == {(None,) * 4}
+        flown, unflown = (row for row in rows if row.stage == "test")
+        stored = load(spark, f"{tmp_path}/weeks/{self.EARLIER}/predictions").select("dep_del15", "prediction").collect()
+        assert list(flown[-4:]) == [stored.count(cell) for cell in [(1, 1), (0, 1), (0, 0), (1, 0)]]
+        assert flown.f_beta_score == pytest.approx(f_half(flown)) and flown.f_beta_score > 0.9
+        assert (*unflown[-4:], unflown.f_beta_score) == (0, 0, 0, 0, 0)
+
+        monkeypatch.setattr(autotrain, "TREE_MODELS", [])
+        repeated = weekly_model_reselection(spark, data_dir, str(tmp_path), self.EARLIER)
+        assert repeated.where("stage = 'test'").select("model_name", "tp", "fn").collect() == [("never_late", 0, 24)]
+        for part in ("comparison", "model", "predictions", "report"):
+            assert [len(Revisions(spark, f"{tmp_path}/weeks/{week}/{part}").finished()) for week in sizes] == [2, 1]
+
     def test_a_week_starts_on_monday(self, spark, tmp_path):
         with pytest.raises(ValueError, match="Monday"):
             weekly_retrain(spark, raw_tables(tmp_path, [flight(1)]), week=date(2018, 6, 5))
