@@ -69,6 +69,12 @@ class InvertedIndex:
                 found += self._wand(terms, bounds, first + queries[lanes], blocks[lanes], threshold)
         return found
 
+    def scores(self, terms: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        """The score of one query for each of some entries, however low."""
+        wanted = entries[:, None] + terms * self._stride
+        cursors = np.searchsorted(self._postings, wanted)
+        return (self._impacts[cursors] * (self._postings[cursors] == wanted)).sum(axis=1).round(9)
+
     def _block_ceilings(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each query and block, the sum of its terms' maxima there. No posting is read for this."""
         queries, rows = owners(bounds), self._common_rows[terms]

@@ -1,20 +1,26 @@
-"""Benchmark items that have leaked into training documents: retrieval by BM25, then a check of the wording."""
+"""Benchmark items that have leaked into training documents: retrieval, then a check of the wording.
+
+Passages are retrieved by BM25, and by the runs of words that they share with an item. The score alone would
+not do, since a quote of common words can hold next to none of an entry's weight.
+"""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtime.llm.arrays import bounds_of, owners, ranges
+from leadtime.llm.arrays import bounds_of, owners, ranges, run_bounds, segment_sums
 from leadtime.llm.batches import map_texts
 from leadtime.llm.bm25 import InvertedIndex
 from leadtime.llm.documents import texts_of
+from leadtime.llm.runs import RunIndex
 from leadtime.llm.words import NON_ALPHANUMERIC, Words, gram_hashes
 
 MIN_SCORE = 0.5
@@ -30,6 +36,9 @@ MIN_SHARED_WORDS = 6
 QUESTION_ALONE = 0.7
 QUESTION_WITH_ANSWER = 0.5
 
+# Of the words that a leak shares, one field has at least half, so shorter fields need not be looked up.
+_SHORTEST_FIELD = math.ceil(MIN_SHARED_WORDS / 2)
+
 _MEASURES = {
     "score": "double",
     "question_overlap": "double",
@@ -45,11 +54,9 @@ def find_leaks(
     """The rows of ``match_items`` whose wording proves a leak.
 
     That takes a quote of ``TELLTALE_RUN`` words in a row, or at least ``MIN_SHARED_WORDS`` words that cover
-    most of the question, or half of both the question and the answer.
+    most of the question, or half of both the question and the answer. Such wording is found whatever it scores.
     """
-    question, answer = F.col("question_overlap"), F.col("answer_overlap")
-    overlaps = (question >= QUESTION_ALONE) | ((question >= QUESTION_WITH_ANSWER) & (answer >= QUESTION_WITH_ANSWER))
-    leaked = F.col("quoted") | (overlaps & (F.col("shared_words") >= MIN_SHARED_WORDS))
+    leaked = _proves_leak(*map(F.col, ("question_overlap", "answer_overlap", "shared_words", "quoted")))
     return match_items(docs, items, min_score, index_bytes).where(leaked)
 
 
@@ -59,7 +66,8 @@ def match_items(
     """Query the ``(item_id, question, answer)`` of a benchmark with every passage of every text.
 
     Gives a row for each document and item for which some passage reaches the relative BM25 score
-    ``min_score``: the best ``score``, and what stands around those passages. ``question_overlap`` and
+    ``min_score``, or shares a run of words with the item amid wording that proves a leak: the best ``score``,
+    and what stands around those passages, up to the item's length away. ``question_overlap`` and
     ``answer_overlap`` are the shares of words inside four-word runs found there, null for a field without
     words. Case and ASCII punctuation are ignored.
 
@@ -78,6 +86,11 @@ def match_items(
     return reduce(lambda found, more: found.unionByName(more), searches)
 
 
+def _proves_leak[T: (Column, np.ndarray, float)](question: T, answer: T, shared_words: T, quoted: T) -> T:
+    overlaps = (question >= QUESTION_ALONE) | ((question >= QUESTION_WITH_ANSWER) & (answer >= QUESTION_WITH_ANSWER))
+    return quoted | (overlaps & (shared_words >= MIN_SHARED_WORDS))
+
+
 def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(_Benchmark(items))
 
@@ -100,7 +113,7 @@ def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
 
 
 class _Benchmark:
-    """The words of some items, question before answer, and the index of their entries."""
+    """The words of some items, question before answer, and the indexes of their entries and of their runs."""
 
     def __init__(self, items: pa.Table) -> None:
         self.ids = items["item_id"].combine_chunks()
@@ -112,6 +125,15 @@ class _Benchmark:
         sizes = (lengths[self._entry_items] + ranges(0, entries)) // entries[self._entry_items]
         self._index = InvertedIndex(self._words, bounds_of(sizes)) if len(sizes) else None
 
+        # The runs that ``_overlap`` compares: short ones within a field, and telltale ones within the whole item.
+        (fields,) = np.nonzero(words.counts >= _SHORTEST_FIELD)
+        self._runs = RunIndex(
+            self._words,
+            np.append(words.bounds[fields], words.bounds[:-1:2]),
+            np.append(words.counts[fields], lengths),
+            np.append(np.minimum(words.counts[fields], OVERLAP_GRAM), np.full_like(lengths, TELLTALE_RUN)),
+        )
+
     def matches(self, texts: pa.Array, min_score: float) -> list[tuple]:
         """``(text, item, *measures)`` for each text and item that a passage retrieves."""
         if self._index is None:
@@ -122,19 +144,52 @@ class _Benchmark:
         rows = owners(bounds_of(passages))
         starts = words.bounds[rows] + ranges(0, passages) * ENTRY_WORDS
         ends = np.minimum(starts + 2 * ENTRY_WORDS, words.bounds[rows + 1])
-        queries = _distinct_terms(self._index.term_numbers(hashes)[words.codes], starts, ends)
+        terms, term_bounds = _distinct_terms(self._index.term_numbers(hashes)[words.codes], starts, ends)
+        wording = hashes[words.codes]
 
-        retrieved = defaultdict(list)
-        for passage, entry, score in self._index.search(*queries, min_score):
-            retrieved[rows[passage], self._entry_items[entry]].append((passage, score))
-        found = []
-        for (row, item), hits in retrieved.items():
+        def measure(item: int, first: int, last: int) -> tuple:
             begin, middle, end = self._field_bounds[2 * item : 2 * item + 3]
-            first = max(starts[min(hits)[0]] - (end - begin), words.bounds[row])
-            last = min(ends[max(hits)[0]] + (end - begin), words.bounds[row + 1])
-            overlap = _overlap(hashes[words.codes[first:last]], self._words[begin:middle], self._words[middle:end])
-            found.append((row, item, max(score for _, score in hits), *overlap))
-        return found
+            left = max(starts[first] - (end - begin), words.bounds[rows[first]])
+            right = min(ends[last] + (end - begin), words.bounds[rows[first] + 1])
+            return _overlap(wording[left:right], self._words[begin:middle], self._words[middle:end])
+
+        def first_proof(item: int, sharing: np.ndarray) -> int | None:
+            return next((passage for passage in sharing if _proves_leak(*measure(item, passage, passage))), None)
+
+        retrieved, best = defaultdict(list), {}
+        for passage, entry, score in self._index.search(terms, term_bounds, min_score):
+            pair = rows[passage], self._entry_items[entry]
+            retrieved[pair].append(passage)
+            best[pair] = max(score, best.get(pair, 0))
+
+        for row, item, positions in self._suspects(wording, words.bounds):
+            sharing = np.union1d(ends.searchsorted(positions, "right"), starts.searchsorted(positions, "right") - 1)
+            if (first := first_proof(item, sharing)) is None:
+                continue
+            retrieved[row, item] += [first, first_proof(item, sharing[::-1])]
+            if (row, item) not in best:
+                entries = np.arange(*self._entry_items.searchsorted([item, item + 1]))
+                queries = (terms[term_bounds[passage] : term_bounds[passage + 1]] for passage in sharing)
+                best[row, item] = max(self._index.scores(query, entries).max() for query in queries)
+        return [(*pair, best[pair], *measure(pair[1], min(hits), max(hits))) for pair, hits in retrieved.items()]
+
+    def _suspects(self, wording: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Each text and item whose shared runs would prove a leak if they stood together, and where they start."""
+        positions, numbers = self._runs.find(wording)
+        held = positions.searchsorted(bounds)
+        field_lengths = np.diff(self._field_bounds).reshape(-1, 2)
+        for rows, runs, places, sizes in self._runs.postings(owners(held), numbers):
+            items, sides = np.divmod(self._field_bounds.searchsorted(places, "right") - 1, 2)
+            pairs, short = run_bounds(rows << 32 | items), sizes < TELLTALE_RUN
+            steps = np.diff((rows << 32 | places)[short], append=np.iinfo(np.int64).max)
+            cells, lengths = (2 * owners(pairs) + sides)[short], field_lengths[items[pairs[:-1]]]
+            covered = np.bincount(cells, np.minimum(steps, sizes[short]), lengths.size).reshape(-1, 2)
+            covered = np.where(lengths < _SHORTEST_FIELD, lengths, covered)
+            shares, quoted = covered / np.maximum(lengths, 1), segment_sums(~short, pairs) > 0
+            for pair in np.flatnonzero(_proves_leak(*shares.T, covered.sum(axis=1), quoted)):
+                first, last = pairs[pair : pair + 2]
+                own = slice(*held[rows[first] : rows[first] + 2])
+                yield rows[first], items[first], positions[own][np.isin(numbers[own], runs[first:last])]
 
 
 def _distinct_terms(terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -69,6 +69,34 @@ def test_leaks_are_caught_wherever_they_stand_and_clean_texts_are_not(spark, ind
     assert [row[3:] for row in leaks if row.item_id == 3] == [(7 / 11, 1, 9, False)]
 
 
+def test_thirteen_words_are_a_leak_at_every_offset_and_twelve_are_not(spark):
+    words = [f"w{n}" for n in range(96)]
+    items = small_table(spark, [(1, " ".join(words[:60]), " ".join(words[60:]))], ITEM_SCHEMA)
+    quotes = [(size, offset) for size in (13, 12) for offset in range(len(words) - size + 1)]
+    texts = [" ".join(["pad"] * (7 * at % 97) + words[at : at + size] + ["pad"] * (at % 3 * 40)) for size, at in quotes]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items).collect()
+
+    shares = {at: max(Counter(n // 32 for n in range(at, at + 13)).values()) / 32 for size, at in quotes if size == 13}
+    assert len(leaks) == len(shares)
+    assert {row.doc_id: row.score for row in leaks if row.quoted} == pytest.approx(shares)
+
+
+def test_a_question_is_a_leak_however_little_it_weighs(spark):
+    answer = " ".join(f"a{n}" for n in range(24))
+    items = [(1, "how many legs has a made up beast", answer), (2, "it is one of the most of all r1 r2 r3", None)]
+    items += [(3, "who is it", f"it is one of {answer}"), (4, "it is one of the r4 r5 r6 r7 r8", "most")]
+    items += [(n, f"all it most is the one of who f{n}", None) for n in range(10, 40)]
+    texts = [
+        "how many legs has a made up beast",
+        "it is one of the most of all",
+        "who is it? it is one of",
+        f"how many legs has {prose(1, 500)} a made up beast",
+    ]
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), small_table(spark, items, ITEM_SCHEMA)).collect()
+    assert sorted((*row[:2], row.shared_words) for row in leaks) == [(0, 1, 8), (1, 2, 8), (1, 4, 6), (2, 3, 7)]
+    assert all(0 < row.score < 0.5 for row in leaks)
+
+
 def test_the_same_words_in_another_order_are_retrieved_but_no_leak(spark):
     question = prose(1, 30)
     docs = documents(spark, [(1, " ".join(sorted(question.split())))])
