@@ -4,16 +4,17 @@ A target and a background n-gram model are *matched*: they have one vocabulary,
 smoothing, and the background's counts are scaled to the target's size. A document that the target model
 predicts better than the background model does resembles the target.
 
-The n-gram counts grow with the corpus, so no machine holds a model. The corpus is stored in *chunks* of
-token ids. Each chunk sends its distinct n-grams, with its own counts, to buckets by hash. A bucket adds
-them up and answers every chunk with the totals, from which that chunk is scored. However frequent an
-n-gram is, it travels once per chunk.
+The vocabulary and the n-gram counts grow with the corpus, so no machine holds either. The corpus is stored
+in *chunks*. Each chunk sends its distinct words, with its own counts, to buckets by hash, which add them up
+and answer with token ids. Its n-grams then go the same way and are answered with their totals, from which
+that chunk is scored. However frequent a word or an n-gram is, it travels once per chunk.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from leadtime.llm.parcels import deal, pack, unpack
 from leadtime.llm.words import Words
 
 ORDER = 2
-VOCABULARY_SIZE = 1 << 20
+MAX_ORDER = 3
 MIN_WORD_COUNT = 2
 # How many observations of a context weigh as much as the next lower order.
 CONTEXT_PRIOR = 200.0
@@ -35,76 +36,57 @@ CHUNK_BYTES = 6 << 20
 TOKENS_PER_BUCKET = 1 << 21
 
 BEGIN, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
-_ID_BITS = 21
+
+_PARCELS = "bucket long, chunk long, parcel binary"
+_DOCUMENTS = "doc_ids array<long>, in_target array<boolean>, lengths array<long>"
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     is_target: Column,
     order: int = ORDER,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    vocabulary_size: int | None = None,
     chunk_bytes: int = CHUNK_BYTES,
     tokens_per_bucket: int = TOKENS_PER_BUCKET,
 ) -> DataFrame:
     """``(doc_id, in_target, n_tokens, target_bits, background_bits, score)`` for every row; low scores fit the target.
 
     The target model counts all rows for which ``is_target`` is true, the background model all rows. Tokens are
-    the lower-case words between ASCII white space, and an end mark. The vocabulary is the words that the target
-    has twice or more, that number being raised until ``vocabulary_size`` suffices; other words are one unknown
-    token. Each order is smoothed towards the next lower by a Dirichlet prior. A document's own counts are left
-    out when it is scored. The bits are means per token, and ``score`` is the target's minus the background's.
+    the lower-case words between ASCII white space, and an end mark. The vocabulary is all words that the target
+    has twice or more; other words are one unknown token. Only if a ``vocabulary_size`` is given is that number
+    raised until the size suffices. Each order is smoothed towards the next lower by a Dirichlet prior. A document's
+    own counts are left out when it is scored. The bits are means per token, and ``score`` is the target's minus the
+    background's.
 
     A null or empty text is the end mark alone, and long texts are scored whole. A null ``is_target`` is false;
     without any target all scores are 0. Repeated rows and null ids count and get a result each, and an empty
     table gives none.
     """
-    if not 1 <= order <= 63 // _ID_BITS or vocabulary_size + _FIRST_WORD > 1 << _ID_BITS:
-        raise ValueError(f"An n-gram must fit 63 bits at {_ID_BITS} a word; order {order} or the vocabulary does not.")
-    texts = texts_of(docs, in_target=F.coalesce(is_target, F.lit(False)))
-    vocabulary = _target_vocabulary(texts.where("in_target"), vocabulary_size, chunk_bytes)
-    chunks = _store_chunks(texts, vocabulary, chunk_bytes)
-    totals = chunks.agg(F.count("*"), F.sum("target_tokens"), F.sum("tokens")).first()
-    count, target_tokens, tokens = (total or 0 for total in totals)
-    models = _Models(order, len(vocabulary) + 2, target_tokens, tokens, math.ceil(tokens * order / tokens_per_bucket))
-
-    asked = map_batches(chunks, models.count_grams, "bucket long, chunk long, parcel binary")
-    by_bucket = by_number(asked, "bucket", models.buckets)
-    answers = map_batches(by_bucket, _add_up_grams, "bucket long, chunk long, parcel binary")
-    reunited = chunks.unionByName(answers, allowMissingColumns=True)
+    if not 1 <= order <= MAX_ORDER:
+        raise ValueError(f"Models have an order of 1 to {MAX_ORDER}, not order {order}.")
+    local = _store_chunks(texts_of(docs, in_target=F.coalesce(is_target, F.lit(False))), chunk_bytes)
+    totals = local.agg(F.count("*"), *map(F.sum, ("distinct_words", "target_tokens", "tokens"))).first()
+    count, words, target_tokens, tokens = (total or 0 for total in totals)
+    chunks = _encode_chunks(local, count, max(1, math.ceil(words / tokens_per_bucket)), vocabulary_size)
+    outcomes = (chunks.agg(F.sum("new_words")).first()[0] or 0) + 2
+    models = _Models(order, outcomes, target_tokens, tokens, math.ceil(tokens * order / tokens_per_bucket))
+
+    asked = map_batches(chunks, models.count_grams, _PARCELS)
+    answers = map_batches(by_number(asked, "bucket", models.buckets), models.add_up_grams, _PARCELS)
     return map_batches(
-        by_number(reunited, "chunk", count, F.asc_nulls_first("bucket")),
+        _with_answers(chunks, answers, count),
         models.score_chunks,
         "doc_id long, in_target boolean, n_tokens long, target_bits double, background_bits double",
     ).withColumn("score", F.col("target_bits") - F.col("background_bits"))
 
 
-def _target_vocabulary(target: DataFrame, size: int, chunk_bytes: int) -> np.ndarray:
-    """The sorted hashes of at most ``size`` words: all that the target has at least some number of times."""
+def _store_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
+    """One row per chunk of documents. Its ``parcel`` has their tokens between marks, numbered by its own ``words``."""
 
-    def count_words(batch: pa.RecordBatch) -> dict:
+    def split_chunk(batch: pa.RecordBatch) -> dict:
         words = Words.split(batch["text"], lower=True)
-        return {"word": words.distinct_hashes().view(np.int64), "seen": np.bincount(words.codes)}
-
-    partial = map_texts(target.select("text"), count_words, "word long, seen long", chunk_bytes)
-    totals = partial.groupBy("word").agg(F.sum("seen").alias("seen"))
-    counts = staged(totals.where(F.col("seen") >= MIN_WORD_COUNT), "word-counts")
-    # The distinct counts number about the square root of the tokens at most.
-    at_least = counts.groupBy("seen").count().withColumn("words", F.sum("count").over(Window.orderBy(F.desc("seen"))))
-    least = at_least.where(F.col("words") <= size).agg(F.min("seen")).first()[0]
-    chosen = counts.where(F.col("seen") >= F.lit(least)).select("word").toArrow()
-    return np.sort(chosen["word"].to_numpy().view(np.uint64))
-
-
-def _store_chunks(texts: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) -> DataFrame:
-    """One row per chunk of documents, whose ``parcel`` holds their token ids between begin and end marks."""
-    shared = texts.sparkSession.sparkContext.broadcast(np.append(vocabulary, np.uint64(0)))
-
-    def encode_chunk(batch: pa.RecordBatch) -> dict:
-        words = Words.split(batch["text"], lower=True)
-        hashes = words.distinct_hashes()
-        places = np.searchsorted(shared.value[:-1], hashes)
-        ids = np.where(shared.value[places] == hashes, places + _FIRST_WORD, UNKNOWN)[words.codes]
-        marked = np.insert(ids, np.repeat(words.bounds, 2)[1:-1], np.tile([BEGIN, END], len(batch)))
+        codes = words.codes + _FIRST_WORD
+        marked = np.insert(codes, np.repeat(words.bounds, 2)[1:-1], np.tile([BEGIN, END], len(batch)))
         in_target, tokens = batch["in_target"].to_numpy(zero_copy_only=False), words.counts + 1
         return {
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
@@ -112,24 +94,95 @@ def _store_chunks(texts: DataFrame, vocabulary: np.ndarray, chunk_bytes: int) ->
             "lengths": [tokens],
             "tokens": [tokens.sum()],
             "target_tokens": [tokens[in_target].sum()],
+            "distinct_words": [len(words.distinct)],
+            "words": [words.distinct_hashes().view(np.int64)],
+            "seen": [np.bincount(words.codes[np.repeat(in_target, words.counts)], minlength=len(words.distinct))],
             "parcel": pack(bounds_of([len(marked)]), marked),
         }
 
-    schema = "doc_ids array<long>, in_target array<boolean>, lengths array<long>, tokens long, target_tokens long"
-    chunks = map_texts(texts, encode_chunk, f"{schema}, parcel binary", chunk_bytes)
+    counts = "tokens long, target_tokens long, distinct_words long, words array<long>, seen array<long>"
+    chunks = map_texts(texts, split_chunk, f"{_DOCUMENTS}, {counts}, parcel binary", chunk_bytes)
     places = {"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id() % (1 << 33)}
-    stored = staged(chunks.withColumns(places), "token-chunks")
+    stored = staged(chunks.withColumns(places), "word-chunks")
     tasks = (stored.agg(F.max("task")).first()[0] or 0) + 1
     return stored.withColumn("chunk", F.col("turn") * tasks + F.col("task")).drop(*places)
 
 
-def _add_up_grams(batches: Batches) -> Batches:
-    """Answer each chunk's n-grams in a bucket with their target and background totals, in the order asked."""
-    for bucket in whole_groups(batches, "bucket"):
-        bounds, grams, *counts = unpack(bucket["parcel"], 3, ascending=True)
-        _, places = np.unique(grams, return_inverse=True)
-        answers = pack(bounds, *(np.bincount(places, seen)[places] for seen in counts))
-        yield pa.record_batch({"bucket": bucket["bucket"], "chunk": bucket["chunk"], "parcel": answers})
+def _encode_chunks(local: DataFrame, count: int, buckets: int, size: int | None) -> DataFrame:
+    """Store the chunks with the token ids that all share. Their ``new_words`` add up to the vocabulary's size."""
+    vocabulary = _Vocabulary(buckets)
+    asked = map_batches(local.select("chunk", "words", "seen"), vocabulary.ask, _PARCELS)
+    asked = by_number(asked, "bucket", buckets, "chunk")
+    if size is not None:
+        # The distinct counts number about the square root of the tokens at most.
+        counts = map_batches(asked, vocabulary.list_counts, "seen long").groupBy("seen").count()
+        at_least = counts.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("seen"))))
+        least = at_least.where(F.col("words") > size).agg(F.max("seen") + 1).first()[0]
+        vocabulary = _Vocabulary(buckets, least or MIN_WORD_COUNT)
+    answers = map_batches(asked, vocabulary.answer, f"{_PARCELS}, new_words long")
+    reunited = _with_answers(local.drop("words", "seen"), answers, count)
+    schema = f"chunk long, {_DOCUMENTS}, new_words long, parcel binary"
+    return staged(map_batches(reunited, vocabulary.encode, schema), "token-chunks")
+
+
+def _with_answers(chunks: DataFrame, answers: DataFrame, count: int) -> DataFrame:
+    """Each chunk's row, followed by the answers of its buckets in their order."""
+    return by_number(chunks.unionByName(answers, allowMissingColumns=True), "chunk", count, F.asc_nulls_first("bucket"))
+
+
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The words that the target has ``least`` times or more. Each bucket knows and numbers only its own."""
+
+    buckets: int
+    least: int = MIN_WORD_COUNT
+
+    def ask(self, batches: Batches) -> Batches:
+        """One parcel per chunk and bucket: the chunk's numbers for its words, their hashes and their target counts."""
+        for batch in batches:
+            for row, number in enumerate(batch["chunk"]):
+                words, seen = (batch[name][row].values.to_numpy() for name in ("words", "seen"))
+                buckets, order, bounds = deal(bucket_of(words.view(np.uint64), self.buckets))
+                parcels = pack(bounds, order, words[order], seen[order], ascending=True)
+                yield pa.record_batch({"bucket": buckets, "chunk": pa.repeat(number, len(parcels)), "parcel": parcels})
+
+    def list_counts(self, batches: Batches) -> Batches:
+        """How often the target has each word of the vocabulary."""
+        for bucket in whole_groups(batches, "bucket"):
+            *_, words, seen = unpack(bucket["parcel"], 3)
+            totals = np.bincount(np.unique(words, return_inverse=True)[1], seen).astype(np.int64)
+            yield pa.record_batch({"seen": totals[totals >= self.least]})
+
+    def answer(self, batches: Batches) -> Batches:
+        """Answer each chunk's words with their ids. A word of the vocabulary is new to the first chunk that has it."""
+        for bucket in whole_groups(batches, "bucket"):
+            bounds, codes, words, seen = unpack(bucket["parcel"], 3, ascending=True)
+            _, firsts, places = np.unique(words, return_index=True, return_inverse=True)
+            totals = np.bincount(places, seen)
+            # The buckets take ids in turn, and frequent words get the low ones, which pack into fewer bytes.
+            known = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals >= self.least)]
+            ids = np.full(len(totals), UNKNOWN)
+            ids[known] = _FIRST_WORD + bucket["bucket"][0].as_py() + np.arange(len(known)) * self.buckets
+            yield pa.record_batch(
+                {
+                    "bucket": bucket["bucket"],
+                    "chunk": bucket["chunk"],
+                    "parcel": pack(bounds, codes, ids[places], ascending=True),
+                    "new_words": np.bincount(owners(bounds)[firsts[known]], minlength=len(bucket)),
+                }
+            )
+
+    def encode(self, batches: Batches) -> Batches:
+        """Replace each chunk's own numbers for its words by the ids in the answers that follow its row."""
+        for rows in whole_groups(batches, "chunk"):
+            bounds, tokens = unpack(rows["parcel"][:1], 1)
+            ids = np.arange(tokens.max() + 1)
+            if len(rows) > 1:
+                _, codes, answered = unpack(rows["parcel"][1:], 2, ascending=True)
+                ids[codes + _FIRST_WORD] = answered
+            kept = {name: rows[name][:1] for name in ("chunk", "doc_ids", "in_target", "lengths")}
+            new_words = sum(rows["new_words"][1:].to_pylist())
+            yield pa.record_batch({**kept, "new_words": [new_words], "parcel": pack(bounds, ids[tokens])})
 
 
 @dataclass(frozen=True)
@@ -147,13 +200,6 @@ class _Chunk:
     def per_token(self, values: np.ndarray) -> np.ndarray:
         return np.repeat(values, np.diff(self.bounds))
 
-    def grams(self, order: int) -> np.ndarray:
-        """The n-gram that ends at each token, as one integer. Begin marks fill the places before a document."""
-        grams = self.ids
-        for _ in range(order - 1):
-            grams = np.where(self.ids == BEGIN, grams, np.roll(grams, 1)) << _ID_BITS | self.ids
-        return grams
-
 
 @dataclass(frozen=True)
 class _Models:
@@ -170,21 +216,28 @@ class _Models:
         for batch in batches:
             for row, number in enumerate(batch["chunk"]):
                 chunk = _Chunk.of(batch, row)
-                in_target = chunk.per_token(chunk.in_target)
-                flagged = [chunk.grams(size).view(np.uint64) << 1 | in_target for size in range(1, self.order + 1)]
-                flagged = np.sort(np.concatenate(flagged))
-                runs = run_bounds(flagged >> 1)
-                grams, target, total = flagged[runs[:-1]] >> 1, segment_sums(flagged & 1 > 0, runs), np.diff(runs)
+                grams, places, _ = self._distinct_grams(chunk)
+                in_target = places[:, chunk.per_token(chunk.in_target)]
+                target, total = (np.bincount(at.ravel(), minlength=grams.shape[1]) for at in (in_target, places))
                 buckets, order, bounds = self._deal(grams)
-                parcels = pack(bounds, grams[order], target[order], total[order], ascending=True)
+                parcels = pack(bounds, *grams[:, order], target[order], total[order], ascending=True)
                 yield pa.record_batch({"bucket": buckets, "chunk": pa.repeat(number, len(parcels)), "parcel": parcels})
 
+    def add_up_grams(self, batches: Batches) -> Batches:
+        """Answer each chunk's n-grams in a bucket with their target and background totals, in the order asked."""
+        for bucket in whole_groups(batches, "bucket"):
+            bounds, *grams, target, total = unpack(bucket["parcel"], self.order + 2, ascending=True)
+            order, places = np.lexsort(grams[::-1]), np.zeros(len(total), np.int64)
+            places[order[1:]] = np.cumsum(np.any([np.diff(ids[order]) != 0 for ids in grams], axis=0))
+            answers = pack(bounds, *(np.bincount(places, seen)[places] for seen in (target, total)))
+            yield pa.record_batch({"bucket": bucket["bucket"], "chunk": bucket["chunk"], "parcel": answers})
+
     def score_chunks(self, batches: Batches) -> Batches:
         """Score the documents of each chunk, whose row is followed by the answers of its buckets."""
         for rows in whole_groups(batches, "chunk"):
             chunk = _Chunk.of(rows, 0)
             grams, places, own = self._distinct_grams(chunk)
-            totals = np.empty((2, len(grams)), np.int64)
+            totals = np.empty((2, grams.shape[1]), np.int64)
             totals[:, self._deal(grams)[1]] = unpack(rows["parcel"][1:], 2)[1:]
             everyone, scale = np.ones_like(chunk.in_target), self.target_tokens / self.tokens
             yield pa.record_batch(
@@ -198,22 +251,31 @@ class _Models:
             )
 
     def _deal(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return deal(bucket_of(scramble(grams), self.buckets))
+        hashes = reduce(lambda mixed, ids: scramble(mixed ^ ids), grams.view(np.uint64), np.uint64(0))
+        return deal(bucket_of(hashes, self.buckets))
 
     def _distinct_grams(self, chunk: _Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ascending distinct n-grams; per order and token, the place among them and the count in its document."""
-        distinct, documents = [], owners(chunk.bounds).astype(np.int32)
+        """The ascending distinct n-grams; per order and token, the place among them and the count in its document.
+
+        An n-gram is a column of token ids, led by zeros in the lower orders. Begin marks fill the places before a
+        document.
+        """
+        distinct, documents = np.empty((self.order, 0), np.int64), owners(chunk.bounds).astype(np.int32)
         places, own = np.empty((2, self.order, len(chunk.ids)), np.int32)
+        previous = np.arange(len(chunk.ids), dtype=np.int32) - (chunk.ids != BEGIN)
         for level in range(self.order):
-            grams = chunk.grams(level + 1)
-            order = np.argsort(grams, kind="stable")
-            runs = run_bounds(grams[order])
+            keys = places[level - 1, previous].astype(np.int64) << 32 | places[0] if level else chunk.ids
+            order = np.argsort(keys, kind="stable")
+            runs = run_bounds(keys[order])
             numbers = owners(runs)
-            places[level, order] = numbers + sum(map(len, distinct))
+            places[level, order] = numbers + distinct.shape[1]
             repeats = np.diff(run_bounds(numbers << 32 | documents[order]))
             own[level, order] = np.repeat(repeats, repeats)
-            distinct.append(grams[order[runs[:-1]]])
-        return np.concatenate(distinct), places, own
+            grams, at = np.zeros((self.order, len(runs) - 1), np.int64), order[runs[:-1]]
+            for back in range(level + 1):
+                grams[-1 - back], at = chunk.ids[at], previous[at]
+            distinct = np.hstack([distinct, grams])
+        return distinct, places, own
 
     def _bits(
         self,

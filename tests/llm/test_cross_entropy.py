@@ -57,6 +57,31 @@ def test_chunks_and_buckets_give_the_scores_of_plain_models(spark, many_partitio
     assert_same_rows(found.collect(), plain_scores(rows, order, vocabulary_size))
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_vocabulary_spread_over_buckets_gives_the_scores_of_plain_models(spark, many_partitions, order):
+    texts = [" " * 3000, None, " " * 3000, *(prose(seed, 150) for seed in range(24))]
+    rows = [(n, text, n % 2 == 0) for n, text in enumerate(texts)]
+    docs = documents(spark, rows, "good boolean")
+    found = cross_entropy_difference(docs, F.col("good"), order, chunk_bytes=2000, tokens_per_bucket=100)
+    assert_same_rows(found.collect(), plain_scores(rows, order, math.inf))
+
+
+def test_rare_target_words_differ_from_junk_among_millions_of_words(spark):
+    groups, width = 2100, 1000
+    words = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.concat_ws("w", F.col("id") % groups, n))
+    target = spark.range(2 * groups).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    docs = target.unionByName(documents(spark, [(-1, "7w7"), (-2, "junk")]).select("doc_id", "text"))
+    scored = cross_entropy_difference(docs, F.col("doc_id") >= 0).where("doc_id < 0")
+
+    def bits(seen):
+        outcomes, texts = groups * width + 2, 2 * groups
+        word, end = ((count + 0.5) / (texts * (width + 1) + outcomes / 2) for count in (seen, texts))
+        return -math.log2(word * end * CONTEXT_PRIOR**2 / (texts + CONTEXT_PRIOR) / (seen + CONTEXT_PRIOR)) / 2
+
+    found = {row.doc_id: row.target_bits for row in scored.collect()}
+    assert found == pytest.approx({-1: bits(2), -2: bits(0)}, rel=1e-12)
+
+
 def test_without_a_target_or_without_rows(spark):
     scored = cross_entropy_difference(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
     assert [row.score for row in scored.collect()] == [0, 0]
