@@ -6,6 +6,8 @@ short and long entries alike, and every entry that reaches it is retrieved, not
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from leadtime.llm.arrays import owners, ranges, run_bounds, segment_sums
@@ -19,11 +21,33 @@ _BOUNDS_AT_ONCE = 1 << 19
 _SLACK = 1e-4
 
 
+@dataclass(frozen=True)
+class Collection:
+    """How many entries and words a collection has, and how many of the entries hold each of some ascending terms."""
+
+    entries: int
+    words: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, bounds: np.ndarray) -> Collection:
+        """Count the entries that ``bounds`` delimits among word hashes."""
+        terms, numbers = np.unique(words, return_inverse=True)
+        return cls(len(bounds) - 1, len(words), terms, np.bincount(np.unique(numbers << 32 | owners(bounds)) >> 32))
+
+
 class InvertedIndex:
     """Postings ordered by term and entry, with each term's highest impact in each block of consecutive entries."""
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray, block_entries: int = BLOCK_ENTRIES) -> None:
-        """Index the entries that ``bounds`` delimits among word hashes, of which there must be at least one."""
+    def __init__(
+        self, words: np.ndarray, bounds: np.ndarray, block_entries: int = BLOCK_ENTRIES, whole: Collection | None = None
+    ) -> None:
+        """Index the entries that ``bounds`` delimits among word hashes, of which there must be at least one.
+
+        If they are only part of a collection, their terms are weighted by the figures of the ``whole``.
+        """
+        whole = whole or Collection.of(words, bounds)
         self._terms, terms = np.unique(words, return_inverse=True)
         self._block_entries = block_entries
         lengths = np.diff(bounds)
@@ -32,9 +56,9 @@ class InvertedIndex:
 
         postings, frequency = np.unique(terms * self._stride + owners(bounds), return_counts=True)
         terms, entries = np.divmod(postings, self._stride)
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        weights = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entries] / lengths.mean()))
+        holders = whole.holders[np.searchsorted(whole.terms, self._terms)][terms]
+        rarity, mean_length = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5)), whole.words / whole.entries
+        weights = rarity * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * lengths[entries] / mean_length))
         impacts = weights / np.bincount(entries, weights)[entries]
         self._postings, self._impacts = np.append(postings, np.iinfo(np.int64).max), np.append(impacts, 0)
 

@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, owners, ranges, run_bounds, segment_sums
 from leadtime.llm.batches import map_texts
-from leadtime.llm.bm25 import InvertedIndex
-from leadtime.llm.documents import texts_of
+from leadtime.llm.bm25 import Collection, InvertedIndex
+from leadtime.llm.documents import staged, texts_of
+from leadtime.llm.parcels import deal
 from leadtime.llm.runs import RunIndex
 from leadtime.llm.words import NON_ALPHANUMERIC, Words, gram_hashes
 
@@ -72,7 +74,8 @@ def match_items(
     words. Case and ASCII punctuation are ignored.
 
     The texts are never shuffled. The index is broadcast in parts of about ``index_bytes`` of items, and
-    a benchmark larger than that takes one pass over the corpus per part.
+    a benchmark larger than that takes one pass over the corpus per part. Terms are weighted over the whole
+    benchmark, so no result depends on the parts.
 
     Null and empty texts or items, and empty tables, match nothing. Repeated items count once. Every document
     row is searched whole and on its own, also a repeated one or one with a null id.
@@ -81,18 +84,58 @@ def match_items(
     items = items.select(F.col("item_id").cast("long"), F.array(*fields).alias("fields")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws("", "fields")))).first()[0] or 0
     parts = max(1, math.ceil(size / index_bytes))
-    part_of = F.pmod(F.xxhash64("item_id", "fields"), F.lit(parts))
-    searches = (_search(texts_of(docs), items.where(part_of == part).toArrow(), min_score) for part in range(parts))
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "fields"), F.lit(parts)))
+    searches = (
+        _search(texts_of(docs), items.where(F.col("part") == part).toArrow(), whole, min_score)
+        for part, whole in enumerate(_count_terms(items, parts))
+    )
     return reduce(lambda found, more: found.unionByName(more), searches)
 
 
+def _count_terms(items: DataFrame, parts: int) -> Iterator[Collection]:
+    """For each part of the items, the figures of the whole benchmark for the terms of that part."""
+
+    def count_slice(batch: pa.RecordBatch) -> dict:
+        numbers, order, bounds = deal(batch["part"].to_numpy())
+        counted = []
+        for first, last in pairwise(bounds):
+            words = Words.split(batch["text"].take(order[first:last]), NON_ALPHANUMERIC, lower=True)
+            counted.append(Collection.of(words.distinct_hashes()[words.codes], _cut_entries(words.counts)[1]))
+        return {
+            "part": numbers,
+            "entries": [some.entries for some in counted],
+            "words": [some.words for some in counted],
+            "term": [some.terms.view(np.int64) for some in counted],
+            "holders": [some.holders for some in counted],
+        }
+
+    texts = items.select("part", F.concat_ws(" ", "fields").alias("text"))
+    schema = "part long, entries long, words long, term array<long>, holders array<long>"
+    partial = staged(map_texts(texts, count_slice, schema), "term-counts")
+    entries, words = (total or 0 for total in partial.agg(F.sum("entries"), F.sum("words")).first())
+    by_term = partial.select("part", F.inline(F.arrays_zip("term", "holders"))).groupBy("term")
+    totals = staged(by_term.agg(F.sum("holders").alias("holders"), F.collect_set("part").alias("parts")), "terms")
+    for part in range(parts):
+        own = totals.where(F.array_contains("parts", part)).drop("parts").toArrow()
+        terms = own["term"].to_numpy().view(np.uint64)
+        order = np.argsort(terms)
+        yield Collection(entries, words, terms[order], own["holders"].to_numpy()[order])
+
+
+def _cut_entries(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut items of so many words into entries of like size; give each entry's item, and the entries' bounds."""
+    entries = -(-lengths // ENTRY_WORDS)
+    items = owners(bounds_of(entries))
+    return items, bounds_of((lengths[items] + ranges(0, entries)) // entries[items])
+
+
 def _proves_leak[T: (Column, np.ndarray, float)](question: T, answer: T, shared_words: T, quoted: T) -> T:
     overlaps = (question >= QUESTION_ALONE) | ((question >= QUESTION_WITH_ANSWER) & (answer >= QUESTION_WITH_ANSWER))
     return quoted | (overlaps & (shared_words >= MIN_SHARED_WORDS))
 
 
-def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_Benchmark(items))
+def _search(texts: DataFrame, items: pa.Table, whole: Collection, min_score: float) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(_Benchmark(items, whole))
 
     def search_passages(batch: pa.RecordBatch) -> dict:
         benchmark = shared.value
@@ -115,15 +158,13 @@ def _search(texts: DataFrame, items: pa.Table, min_score: float) -> DataFrame:
 class _Benchmark:
     """The words of some items, question before answer, and the indexes of their entries and of their runs."""
 
-    def __init__(self, items: pa.Table) -> None:
+    def __init__(self, items: pa.Table, whole: Collection) -> None:
         self.ids = items["item_id"].combine_chunks()
         words = Words.split(items["fields"].combine_chunks().flatten(), NON_ALPHANUMERIC, lower=True)
         self._words, self._field_bounds = words.distinct_hashes()[words.codes], words.bounds
         lengths = np.diff(words.bounds[::2])
-        entries = -(-lengths // ENTRY_WORDS)
-        self._entry_items = owners(bounds_of(entries))
-        sizes = (lengths[self._entry_items] + ranges(0, entries)) // entries[self._entry_items]
-        self._index = InvertedIndex(self._words, bounds_of(sizes)) if len(sizes) else None
+        self._entry_items, entry_bounds = _cut_entries(lengths)
+        self._index = InvertedIndex(self._words, entry_bounds, whole=whole) if len(self._words) else None
 
         # The runs that ``_overlap`` compares: short ones within a field, and telltale ones within the whole item.
         (fields,) = np.nonzero(words.counts >= _SHORTEST_FIELD)

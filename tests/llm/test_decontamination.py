@@ -97,6 +97,21 @@ def test_a_question_is_a_leak_however_little_it_weighs(spark):
     assert all(0 < row.score < 0.5 for row in leaks)
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 500])
+def test_scores_are_those_of_the_whole_benchmark_however_it_is_split(spark, index_bytes):
+    draw = np.random.default_rng(3)
+    entries = [(draw.zipf(1.3, draw.integers(4, 30)) % 90).tolist() for _ in range(40)]
+    asked = [set((draw.zipf(1.3, 60) % 90).tolist()) for _ in range(20)]
+    items = [(n, " ".join(f"w{term}" for term in entry[:-1]), f"w{entry[-1]}") for n, entry in enumerate(entries)]
+    docs = documents(spark, [(n, " ".join(f"w{term}" for term in query)) for n, query in enumerate(asked)])
+    found = match_items(docs, small_table(spark, items, ITEM_SCHEMA), index_bytes=index_bytes).collect()
+
+    scored = [(n, *pair) for n, query in enumerate(asked) for pair in enumerate(relative_scores(entries, query))]
+    expected = {(doc_id, item_id): score for doc_id, item_id, score in scored if round(score, 9) >= 0.5}
+    assert expected
+    assert {row[:2]: row.score for row in found} == pytest.approx(expected)
+
+
 def test_the_same_words_in_another_order_are_retrieved_but_no_leak(spark):
     question = prose(1, 30)
     docs = documents(spark, [(1, " ".join(sorted(question.split())))])
