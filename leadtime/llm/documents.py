@@ -30,6 +30,16 @@ def texts_of(docs: DataFrame, **extras: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *named)
 
 
+def column_named(docs: DataFrame, name: str) -> str | None:
+    """How the rows spell a lower-case column name, which Spark resolves in any case; None if they lack it."""
+    return name if name in docs.columns else next((given for given in docs.columns if given.lower() == name), None)
+
+
+def optional_text(docs: DataFrame, name: str) -> Column:
+    """A column as valid text, or null if the rows lack it."""
+    return F.make_valid_utf8((F.col(name) if column_named(docs, name) else F.lit(None)).cast("string"))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without ``doc_id``, and of rows that share one keep that with the greatest text.
 

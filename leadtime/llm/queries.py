@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtime.llm.byte_pairs import encode_documents
+from leadtime.llm.collocations import best_collocations, find_collocations
 from leadtime.llm.credentials import PARTS, STRONG_PARTS, find_secrets
 from leadtime.llm.cross_entropy import cross_entropy_difference
 from leadtime.llm.decontamination import find_leaks
@@ -24,6 +26,7 @@ from leadtime.sources.workspace import output_folder
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 2
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _ANSWER_MARK = r"(?i)\s(?:answer|solution):|\nA:"
 
@@ -139,3 +142,21 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class and its number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(_documents(spark, data_dir)).classes()
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, per_language: int = 2000) -> DataFrame:
+    """Rank each language's phrases of two and three words; ``a``, ``l`` and ``r`` count a phrase and its two parts."""
+    best = best_collocations(find_collocations(_documents(spark, data_dir)), per_language)
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "total_words AS n"]
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+def byte_pair_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every text by byte-pair ranks and decode it again, and give a digest of the ids and of the bytes."""
+    ranks = vocabulary_file(BYTE_PAIR_RANKS, tokenizer_dir)
+    return encode_documents(_documents(spark, data_dir), ranks, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import string
 from abc import ABC, abstractmethod
 from functools import cached_property
 from itertools import chain
@@ -20,19 +19,14 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from leadtime.llm.arrays import bounds_of, budget_spans, ranges
-from leadtime.llm.batches import binary_cells, flat_bytes, map_texts
+from leadtime.llm.batches import binary_cells, map_texts
 from leadtime.llm.documents import texts_of
-from leadtime.llm.words import WHITESPACE, Words, is_among
+from leadtime.llm.words import RANKS_PATTERN, Words, spaced_words
 from leadtime.llm.workers import keep_while_used
 
 MEMO_BYTES = 56 << 20
 SLICE_BYTES = 6 << 20
 
-# How the vocabularies kept as rank files split a text before merging.
-RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The last byte but one of every white space character beyond ASCII, in UTF-8.
-_WIDE_SPACE_BYTES = b"\x80\x81\x9a\xa0\xc2"
-_LETTERS, _PUNCTUATION = string.ascii_letters.encode(), string.punctuation.encode()
 _WORDS_PER_CALL = 64
 _PROBE = "It's 2024,  they'll say:\n\n\tÉté ΟΔΟΣ é ́x.\r\n  中文　 a  b!\nso-and-so (x_y) end  "
 
@@ -76,13 +70,13 @@ class Vocabulary(ABC):
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids that the tokenizer gives for the whole texts, and the bounds of the texts among them."""
         if self._merges_within_words:
-            return self.encode_words(_spaced_words(texts))
+            return self.encode_words(spaced_words(texts))
         ids, lengths = self._encode_flat(texts)
         return ids, bounds_of(lengths)
 
     @cached_property
     def _merges_within_words(self) -> bool:
-        return self.encode_words(_spaced_words(pa.array([_PROBE])))[0].tolist() == self.encode_each([_PROBE])[0]
+        return self.encode_words(spaced_words(pa.array([_PROBE])))[0].tolist() == self.encode_each([_PROBE])[0]
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         """Where the memory holds each word, after encoding the new ones."""
@@ -201,13 +195,3 @@ def tokenize(docs: DataFrame, vocabulary: str, end_id: int) -> tuple[DataFrame,
         return {"doc_id": batch["doc_id"], "ids": binary_cells(closed, bounds + np.arange(len(bounds)))}
 
     return map_texts(texts_of(docs), encode_texts, "doc_id long, ids binary", SLICE_BYTES), id_type
-
-
-def _spaced_words(texts: pa.Array) -> Words:
-    """Cut texts where white space begins, and between a letter and punctuation. No byte is lost."""
-    data, bounds = flat_bytes(texts)
-    cuts = is_among(data, WHITESPACE)
-    cuts[1:] &= data[:-1] > ord(" ")
-    cuts[2:] &= ~is_among(data[:-2], _WIDE_SPACE_BYTES)
-    cuts[1:] |= is_among(data[:-1], _LETTERS) & is_among(data[1:], _PUNCTUATION)
-    return Words.cut(data, bounds, cuts)
