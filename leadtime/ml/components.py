@@ -1,39 +1,69 @@
-"""Principal components of encoded rows."""
+"""Principal components of encoded rows.
+
+Only the leading axes are computed, by passes over the sparse rows, and in the same way at every width. Neither
+the driver nor a task holds a square matrix: their memory grows with the width times the number of axes.
+"""
 
 from __future__ import annotations
 
-import math
+import uuid
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import PCA, ElementwiseProduct, PCAModel
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import PCAModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadtime.ml.covariance import Covariance
 from leadtime.ml.encoder import FEATURES, FeatureEncoder
-from leadtime.ml.scaling import column_means
+from leadtime.ml.subspace import TOLERANCE, leading_eigenpairs
 from leadtime.sources.tables import small_table
 
 COMPONENTS = "components"
 DEFAULT_COMPONENTS = 5
 
-_UNSIGNED = "_unsigned_components"
+# The error of a variance is about the square of that of its axis, so shares alone need fewer passes.
+_SHARE_TOLERANCE = 1e-7
 
 
-def fit_projection(train: DataFrame, encoder: FeatureEncoder, k: int = DEFAULT_COMPONENTS) -> PipelineModel:
-    """A model that adds ``components`` to encoded rows: their uncentred coordinates on the ``k`` leading axes.
+class PrincipalAxes(NamedTuple):
+    """The unit ``axes`` as columns, the falling ``variances`` along them, and the variance along all axes together."""
+
+    axes: np.ndarray
+    variances: np.ndarray
+    total_variance: float
+
+    @classmethod
+    def fit(cls, covariance: Covariance, k: int, tolerance: float = TOLERANCE) -> PrincipalAxes:
+        """The ``k`` leading axes, each signed so that its largest coordinate is positive.
+
+        Axes of equal variance, such as those along which nothing varies, are any orthonormal ones.
+        """
+        if covariance.count < 2:
+            raise ValueError("Principal components need at least two training rows.")
+        variances, axes, _ = leading_eigenpairs(covariance.multiply, len(covariance.means), k, tolerance)
+        return cls(axes, variances, float(covariance.variances.sum()))
+
+    @property
+    def shares(self) -> np.ndarray:
+        """Each axis's share of all variance, or 0 if there is none."""
+        return self.variances / (self.total_variance or 1)
 
-    Each axis is signed so that its largest coordinate is positive, which makes the result repeatable.
-    """
-    if not _has_two_rows(train):
-        raise ValueError("Principal components need at least two training rows.")
-    axes_model = _fit_axes(train, encoder, k)
-    axes = axes_model.pc.toArray()
-    signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(k)])
-    signed = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol=_UNSIGNED, outputCol=COMPONENTS)
-    return PipelineModel([axes_model, signed])
+    def model(self, vector: str = FEATURES, output: str = COMPONENTS) -> PCAModel:
+        """The axes as an MLlib model, which projects batches and streams inside the JVM and can be saved."""
+        width, k = self.axes.shape
+        fitted = DenseMatrix(width, k, self.axes.ravel("F")), DenseVector(self.shares)
+        # PySpark has no public way to make this model from given axes.
+        model = PCAModel._create_from_java_class("org.apache.spark.ml.feature.PCAModel", uuid.uuid4().hex, *fitted)
+        return model._set(k=k, inputCol=vector, outputCol=output)
+
+
+def fit_projection(train: DataFrame, encoder: FeatureEncoder, k: int = DEFAULT_COMPONENTS) -> PipelineModel:
+    """A model that adds ``components`` to encoded rows: their uncentred coordinates on the ``k`` leading axes."""
+    return PipelineModel([PrincipalAxes.fit(_covariance(train, encoder), k).model()])
 
 
 def project(projection: PipelineModel, encoded: DataFrame) -> DataFrame:
@@ -43,28 +73,13 @@ def project(projection: PipelineModel, encoded: DataFrame) -> DataFrame:
 
 def explained_variance(train: DataFrame, encoder: FeatureEncoder, k: int) -> DataFrame:
     """Each leading component's share of all variance, and the running total; no rows if nothing varies."""
-    shares = []
-    if _has_two_rows(train):
-        leading = _fit_axes(train, encoder, min(k, encoder.width)).explainedVariance
-        shares = [float(share) for share in leading if math.isfinite(share)]
+    covariance, shares = _covariance(train, encoder), []
+    if covariance.variances.any():
+        shares = PrincipalAxes.fit(covariance, min(k, encoder.width), _SHARE_TOLERANCE).shares.tolist()
     records = [(number, *pair) for number, pair in enumerate(zip(shares, accumulate(shares)), start=1)]
     table = small_table(train.sparkSession, records, "component int, variance_share double, cumulative_share double")
     return table.withColumn("cumulative_share", F.least("cumulative_share", F.lit(1.0)))
 
 
-def _has_two_rows(rows: DataFrame) -> bool:
-    return len(rows.select().take(2)) == 2
-
-
-def _fit_axes(train: DataFrame, encoder: FeatureEncoder, k: int) -> PCAModel:
-    # For sparse vectors MLlib subtracts the means only after multiplying, which loses most digits of a
-    # feature like air pressure. Centring the numbers first changes neither the covariance nor the sparsity.
-    means = column_means(train, list(encoder.deviations))
-    centred = train.withColumns({name: F.col(name) - mean for name, mean in means.items()})
-    vectors = encoder.transform(centred).select(FEATURES).persist()
-    try:
-        # Filling the cache first keeps MLlib's opening look at one row from computing a partition alone.
-        vectors.count()
-        return PCA(k=k, inputCol=FEATURES, outputCol=_UNSIGNED).fit(vectors)
-    finally:
-        vectors.unpersist()
+def _covariance(train: DataFrame, encoder: FeatureEncoder) -> Covariance:
+    return Covariance.of(encoder.transform(train), FEATURES, encoder.width)

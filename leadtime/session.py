@@ -1,8 +1,10 @@
-"""The Spark session that the command line runs in."""
+"""The Spark session that the command line runs in, and what the Python workers of any session need."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +25,12 @@ SETTINGS = {
 def build_session(app_name: str = "leadtime", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result of the library depends on them."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let the workers of a local session import this package from a checkout. A cluster has it installed."""
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
