@@ -18,6 +18,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (end - start).cast("interval minute").cast("bigint")
 
 
+def elapsed_minutes(start: Column, end: Column) -> Column:
+    """Minutes from ``start`` to ``end``, with their fraction."""
+    return (end - start).cast("interval second").cast("decimal(19,6)").cast("double") / 60
+
+
 def hhmm_timestamp(date: Column, hhmm: Column) -> Column:
     """Combine a date and an unpadded clock value: 5 is 00:05, and 2400 is the next midnight."""
     return add_minutes(date.cast("date").cast("timestamp_ntz"), F.floor(hhmm / 100) * 60 + hhmm % 100)

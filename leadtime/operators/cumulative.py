@@ -15,12 +15,18 @@ from leadtime.sources.workspace import checkpoint
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str], lead: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    amounts: Sequence[str],
+    lead: str | None = None,
+    peaks: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``<amount>_running`` (up to and including the row) and ``<amount>_total`` within each group.
 
     Rows must be distinct in ``keys`` and ``order``, so aggregate ties first. With ``lead``, also add
-    ``<lead>_next``: that column's value in the group's next row.
+    ``<lead>_next``: that column's value in the group's next row. For each of ``peaks``, also add ``<peak>_peak``:
+    that column's greatest value so far.
 
     The rows are cut into sorted slices of similar size, however unevenly the groups are filled. Each
     slice is summed on its own and lifted by the sums of the slices before it.
@@ -40,6 +46,11 @@ def running_totals(
         from_other_pieces[f"{amount}_total"] = F.sum(amount).over(whole_group)
         from_own_piece[f"_{amount}_within"] = F.sum(amount).over(within)
         results[f"{amount}_running"] = F.col(f"_{amount}_within") + F.col(f"_{amount}_before")
+    for peak in peaks:
+        per_piece.append(F.max(peak).alias(peak))
+        from_other_pieces[f"_{peak}_before"] = F.max(peak).over(across.rowsBetween(Window.unboundedPreceding, -1))
+        from_own_piece[f"_{peak}_within"] = F.max(peak).over(within)
+        results[f"{peak}_peak"] = F.greatest(f"_{peak}_within", f"_{peak}_before")
     if lead:
         per_piece.append(F.min_by(lead, F.struct(*order)).alias("_opening"))
         from_other_pieces["_next_opening"] = F.lead("_opening").over(across)

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtime.aviation.congestion import LOOK_BACK_HOURS, recent_origin_delays
 from leadtime.aviation.features import is_training_year
 from leadtime.aviation.flights import HINDSIGHT_COLUMNS, KEY, with_raw_columns
 from leadtime.aviation.stages import FlightStages
@@ -42,6 +43,11 @@ def flight_feature_table(
     return features
 
 
+def origin_recent_delays(spark: SparkSession, data_dir: str, look_back_hours: float = LOOK_BACK_HOURS) -> DataFrame:
+    """Tell each flight how recently, how often and by how much its origin had been late, as of two hours ahead."""
+    return recent_origin_delays(FlightStages(spark, data_dir).timed_flights(), look_back_hours)
+
+
 def model_input_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the labelled flights into training years and the held-out year, and fill gaps from the former."""
     return TrainingData.from_raw(spark, data_dir).rows
