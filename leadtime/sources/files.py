@@ -25,6 +25,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def version_of(spark: SparkSession, location: str) -> str:
+    """A text that changes when a file or folder at a location, which may be a glob, is replaced, grows or shrinks."""
+    file_system, path = _locate(spark, location)
+
+    def describe(status: Any) -> str:
+        found, content = status.getPath(), file_system.getContentSummary(status.getPath())
+        return f"{found.toString()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
+    return " ".join(sorted(map(describe, file_system.globStatus(path) or ())))
+
+
 def write_json(spark: SparkSession, location: str, document: Any) -> None:
     """Write a small JSON document to a new file, which appears whole or not at all. An existing file is an error."""
     file_system, path = _locate(spark, location)

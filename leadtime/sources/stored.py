@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +70,13 @@ class Revisions:
         write(folder)
         write_json(self.spark, f"{folder}/{FINISHED_MARKER}", {})
 
-    def add_rows(self, rows: DataFrame, partition_by: str | None = None, label: str = "") -> str:
-        """Write rows as the next revision and return its folder."""
+    def add_rows(self, rows: DataFrame, partition_by: str | None = None, label: str = "", **options: str) -> str:
+        """Write rows as the next revision, with any options of the Parquet writer, and return its folder."""
         folder = self.next_folder(label)
         # Rebalancing gives each partition few files, while a very large partition is still split over tasks.
         arranged = rows.hint("rebalance", partition_by) if partition_by else rows
         writer = arranged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=partition_by)
+        writer.options(**options).parquet(folder, partitionBy=partition_by)
         return folder
 
 
@@ -100,19 +100,27 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(
-    spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool = False, sources: Sequence[Stage] = ()
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    refresh: bool = False,
+    sources: Sequence[Stage | str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> Stage:
     """Load a stored stage, or build it if it is absent, half-written, out of date or to be refreshed.
 
     A revision's name ends in a digest of the ``sources`` that it was built from, and it is out of date once
-    one of those has been rebuilt. ``build`` is not called when the stage is loaded, so its inputs need not
-    even exist.
+    one of those has been rebuilt. A source is another stage, or a text that names the version of some other input.
+    ``build`` is not called when the stage is loaded, so its inputs need not even exist. ``options`` go to the
+    Parquet writer.
     """
     revisions = Revisions(spark, path)
-    lineage = hashlib.sha256(" ".join(source.revision for source in sources).encode()).hexdigest()[:12]
+    versions = (source if isinstance(source, str) else source.revision for source in sources)
+    lineage = hashlib.sha256(" ".join(versions).encode()).hexdigest()[:12]
     if not refresh and revisions.is_current() and (not sources or revisions.latest().endswith(lineage)):
         action, folder = "loaded", revisions.latest()
     else:
-        action, folder = "built", revisions.add_rows(build(), label=f"{uuid.uuid4().hex[:8]}-{lineage}")
+        label = f"{uuid.uuid4().hex[:8]}-{lineage}"
+        action, folder = "built", revisions.add_rows(build(), label=label, **(options or {}))
     log.info("Stage %s: %s", path, action)
     return Stage(spark.read.parquet(folder), action, folder.rpartition("/")[2])
