@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, budget_spans, run_bounds
-from leadtime.llm.workers import expose_package, finish_task, release_free_memory
+from leadtime.llm.workers import finish_task, release_free_memory
+from leadtime.session import expose_package
 
 Batches = Iterator[pa.RecordBatch]
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.operators.joins import broadcast_if_small
+from leadtime.sources.stored import Stage, materialize
 from leadtime.sources.workspace import new_folder
 
 MAX_BROADCAST_ITEMS = 200_000
 
 # Cells can be megabytes long, and a reader holds a row group at once, so its size is checked after every row.
 SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+_STEP_FORMAT = SMALL_ROW_GROUPS | {"compression": "zstd"}
 
 # In force while a step is stored: its shuffle files are released when it ends, and not at some later garbage
 # collection, and the batches that both the executor and its Python worker hold stay small.
@@ -21,6 +26,9 @@ _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
+_steps_lock = threading.Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, dict[str, str]] = {}
 
 
 def texts_of(docs: DataFrame, **extras: Column) -> DataFrame:
@@ -40,19 +48,28 @@ def optional_text(docs: DataFrame, name: str) -> Column:
     return F.make_valid_utf8((F.col(name) if column_named(docs, name) else F.lit(None)).cast("string"))
 
 
+def plainly_named(docs: DataFrame) -> DataFrame:
+    """Spell ``doc_id`` and ``text`` in lower case, and name all other columns by their place; ``toDF`` undoes it.
+
+    The others can then be passed on whatever their names hold, such as dots, or a name that an operator uses itself.
+    """
+    own = {column_named(docs, name): name for name in ("doc_id", "text")}
+    return docs.toDF(*(own.get(name, f"_{place}") for place, name in enumerate(docs.columns)))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without ``doc_id``, and of rows that share one keep that with the greatest text.
 
     Only ids are shuffled to find out whether any is repeated.
     """
-    named = docs.where(F.isnotnull("doc_id"))
+    named = plainly_named(docs).where(F.isnotnull("doc_id"))
     repeated = broadcast_if_small(named.groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    if repeated.isEmpty():
-        return named
-    row = F.struct(*(named[place] for place in range(len(named.columns))))
-    rivals = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
-    chosen = rivals.agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
-    return chosen.unionByName(named.join(repeated, "doc_id", "left_anti"))
+    if not repeated.isEmpty():
+        row = F.struct(*named.columns)
+        rivals = named.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+        chosen = rivals.agg(F.max_by(row, F.struct("text", F.to_json(row))).alias("row")).select("row.*")
+        named = chosen.unionByName(named.join(repeated, "doc_id", "left_anti"))
+    return named.toDF(*docs.columns)
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -72,14 +89,19 @@ def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once, into a compressed table in the shared folder, where they outlive any executor."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
-    with ExitStack() as restore:
-        for name, value in _STEP_SETTINGS.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
-        rows.write.options(**SMALL_ROW_GROUPS).parquet(folder, compression="zstd")
+    with _step_settings(spark):
+        rows.write.options(**_STEP_FORMAT).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def resumable(
+    spark: SparkSession, path: str, build: Callable[[], DataFrame], refresh: bool, sources: Sequence[Stage | str]
+) -> Stage:
+    """Like ``staged``, but at a given location, from which a later run loads the rows; see ``materialize``."""
+    with _step_settings(spark):
+        return materialize(spark, path, build, refresh, sources, _STEP_FORMAT)
+
+
 def beside_texts(stored: DataFrame, items: Column | None = None) -> DataFrame:
     """Mark a stored table for broadcast if it is measured to be small, which spares the texts a shuffle.
 
@@ -95,3 +117,26 @@ def lookup(rows: DataFrame, label: str, items: Column | None = None) -> DataFram
     Spark can split a hot key's rows over tasks in a join with a stored table, but not with a running aggregate.
     """
     return beside_texts(staged(rows, label), items)
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Steps may overlap on the threads of one session: the first changes its settings, and the last restores them."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+
+    with _steps_lock:
+        if not _running_steps[spark]:
+            _settings_before[spark] = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+            apply(_STEP_SETTINGS)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _steps_lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                apply(_settings_before.pop(spark))

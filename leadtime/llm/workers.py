@@ -3,28 +3,16 @@
 from __future__ import annotations
 
 import ctypes
-import os
 import platform
 from collections.abc import Callable
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 _kept: dict[str, Any] = {}
 _used_by_task: set[str] = set()
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let the workers of a local session import this package from a checkout. A cluster has it installed."""
-    context = spark.sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
-
-
 def keep_while_used(name: str, load: Callable[[str], Any]) -> Any:
     """Load something costly by its name, and keep it until a task of this process ends without having used it."""
     if name not in _kept:

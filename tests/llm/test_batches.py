@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 
 import numpy as np
@@ -89,3 +90,17 @@ def test_only_a_small_table_is_broadcast(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(inputs, "MAX_BROADCAST_ITEMS", 3)
     plans = [physical_plan(spark.range(9).join(inputs.beside_texts(spark.range(size)), "id")) for size in (3, 4)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_overlapping_steps_leave_the_session_as_it_was(spark):
+    def settings():
+        return {name: spark.conf.get(name) for name in inputs._STEP_SETTINGS}
+
+    before, first = settings(), inputs._step_settings(spark)
+    first.__enter__()
+    with inputs._step_settings(spark):
+        first.__exit__(None, None, None)
+        assert settings() == inputs._STEP_SETTINGS != before
+    with ThreadPoolExecutor(3) as threads:
+        assert list(threads.map(lambda size: inputs.staged(spark.range(size), "step").count(), range(3))) == [0, 1, 2]
+    assert settings() == before
