@@ -2,7 +2,8 @@
 
 Three measures are taken, each pooled over the vocabularies. Symbol noise and shouting lower the characters
 per token, broken encodings raise the share of raw-byte tokens, and repetition lowers the token entropy.
-What is usual differs by language, so the accepted bands are learned from the corpus itself.
+What is usual differs by language, so the accepted bands are learned from the corpus itself. One rule serves at all
+sizes: the fewer documents a language has, the wider its band is, and the more it leans on that of its script.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import bounds_of, owners, ranges, run_bounds, scramble, segment_sums
 from leadtime.llm.batches import flat_bytes, map_texts
-from leadtime.llm.documents import beside_texts, staged, texts_of
+from leadtime.llm.documents import beside_texts, lookup, optional_text, staged, texts_of
 from leadtime.llm.vocabularies import load_vocabulary
 from leadtime.llm.words import Words, gram_hashes, is_among
 
@@ -31,7 +32,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 ENTROPY_WINDOW = 128
-MIN_GROUP_DOCS = 30
+# With this many documents, a language's own figures weigh as much as those of its script.
+PRIOR_DOCS = 8
 SPREADS = 5.0
 
 # The Unicode scripts that are told apart. Text in none of them has the script "Other".
@@ -44,7 +46,7 @@ SCRIPTS = (
 class Measure(NamedTuple):
     """How a measure is judged.
 
-    ``low`` and ``high`` apply where too few documents exist to learn a band. A learned band reaches at least
+    No prose in any script lies outside ``low`` to ``high``. Within those, a learned band reaches at least
     ``min_margin`` to either side, or only downwards if ``floor_only``. Short texts are noisy, so it is
     widened for them: its variance is doubled at ``noisy_tokens``.
     """
@@ -58,35 +60,41 @@ class Measure(NamedTuple):
 
 
 MEASURES = (
-    Measure("chars_per_token", 0.25, 10.0, min_margin=0.3, noisy_tokens=800),
-    Measure("fallback_share", 0.0, 0.9, min_margin=0.05, noisy_tokens=200),
-    Measure("token_entropy", 0.5, 1.0, min_margin=0.05, noisy_tokens=100, floor_only=True),
+    Measure("chars_per_token", 0.15, 10.0, min_margin=0.3, noisy_tokens=800),
+    Measure("fallback_share", 0.0, 1.0, min_margin=0.05, noisy_tokens=200),
+    Measure("token_entropy", 0.3, 1.0, min_margin=0.05, noisy_tokens=100, floor_only=True),
 )
 
 
 def judge_quality(
-    docs: DataFrame, vocabularies: Sequence[str], spreads: float = SPREADS, min_group_docs: int = MIN_GROUP_DOCS
+    docs: DataFrame, vocabularies: Sequence[str], spreads: float = SPREADS, prior_docs: float = PRIOR_DOCS
 ) -> DataFrame:
-    """The columns of ``measure_texts`` for every row, with the ``band`` applied, the ``outliers`` and ``kept``.
+    """Measure every row, learn the bands from all of them, and apply those; see ``apply_bands`` for the columns.
 
-    A row is held against the bands of its language and script; failing those, of its script; failing those,
-    the wide ones of ``MEASURES``. It is kept if it passes the base rules and no measure leaves its band;
-    a value on the edge is inside. A null or empty text fails the base rules, a null or absent ``lang`` falls
-    to the script, and texts are measured whole. Repeated rows and null ids get a result each, and an empty
-    table none.
+    A null or empty text fails the base rules, a null or absent ``lang`` falls to the script, and texts are measured
+    whole. Repeated rows and null ids get a result each, and an empty table none.
     """
     measured = staged(measure_texts(docs, vocabularies), "fertility")
-    bands = staged(learn_bands(measured, spreads, min_group_docs), "fertility-bands")
-    by_language = bands.where("lang IS NOT NULL").withColumnRenamed("limits", "language_limits")
-    by_script = bands.where("lang IS NULL").select("script", F.col("limits").alias("script_limits"))
-    banded = measured.join(beside_texts(by_language), ["lang", "script"], "left")
-    banded = banded.join(beside_texts(by_script), "script", "left")
+    return apply_bands(measured, learn_bands(measured, spreads, prior_docs))
+
+
+def apply_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add to the rows of ``measure_texts`` the kind of ``band`` applied, the ``outliers`` and ``kept``.
+
+    A row is held against the bands of its language and script; failing those, of its script; and always against
+    the outer limits of ``MEASURES``. It is kept if it passes the base rules and no measure leaves its band;
+    a value on the edge is inside.
+    """
+    stored = lookup(bands, "fertility-bands")
+    by_language = stored.where("lang IS NOT NULL").selectExpr("lang", "script", "limits AS language_limits")
+    by_script = stored.where("lang IS NULL").selectExpr("script", "limits AS script_limits")
+    banded = measured.join(by_language, ["lang", "script"], "left").join(by_script, "script", "left")
 
     def is_outlier(measure: Measure) -> Column:
         value, band = F.col(measure.name), F.coalesce("language_limits", "script_limits")[measure.name]
         margin = band["margin"] * F.sqrt(1 + measure.noisy_tokens / F.greatest("n_tokens", F.lit(1)))
         distance = band["centre"] - value if measure.floor_only else F.abs(value - band["centre"])
-        return F.coalesce(distance > margin, ~value.between(measure.low, measure.high))
+        return (distance > margin) | ~value.between(measure.low, measure.high)
 
     outliers = F.array_compact(F.array(*(F.when(is_outlier(measure), measure.name) for measure in MEASURES)))
     band = F.when(F.isnotnull("language_limits"), "language").when(F.isnotnull("script_limits"), "script")
@@ -94,26 +102,41 @@ def judge_quality(
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(outliers) = 0"))
 
 
-def learn_bands(measured: DataFrame, spreads: float = SPREADS, min_group_docs: int = MIN_GROUP_DOCS) -> DataFrame:
-    """``(script, lang, limits)`` per language and script, and with a null ``lang`` per script.
+def learn_bands(measured: DataFrame, spreads: float = SPREADS, prior_docs: float = PRIOR_DOCS) -> DataFrame:
+    """``(script, lang, n_docs, limits)`` per language and script, and with a null ``lang`` per script.
+
+    ``limits`` holds each measure's ``centre`` and ``margin``. They start from the median of the ``n_docs`` rows that
+    pass the base rules, and from so many standard deviations, as estimated from the quartiles, which junk hardly moves.
 
-    ``limits`` holds each measure's ``centre``, the median over all rows that pass the base rules, and a
-    ``margin`` of so many standard deviations, as estimated from the quartiles, which junk hardly moves.
+    Both are then shrunk towards the script's, which weigh ``prior_docs ** 2`` against ``n_docs ** 2``; the margin,
+    being a scale, by a geometric mean. It is widened by the factor ``sqrt(1 + prior_docs / n_docs)``, and by as much
+    as the centre has moved. So a rare language keeps the texts that are usual for it, however unlike the rest of its
+    script they are.
     """
 
-    def band(measure: Measure) -> Column:
+    def observed(measure: Measure) -> Column:
         # Rounding leaves few distinct values, so the exact quartiles come from small, mergeable histograms.
         quartiles = F.percentile(F.round(measure.name, 3), [0.25, 0.5, 0.75])
         deviation = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1]) / 0.6745
         margin = F.greatest(spreads * deviation, F.lit(measure.min_margin))
         return F.struct(quartiles[1].alias("centre"), margin.alias("margin")).alias(measure.name)
 
+    def shrunk(measure: Measure) -> Column:
+        own, pooled, size = F.col("own")[measure.name], F.col("pooled")[measure.name], F.col("n_docs")
+        doubt = prior_docs**2 / (prior_docs**2 + size**2)
+        shift = doubt * (pooled["centre"] - own["centre"])
+        margin = own["margin"] * (pooled["margin"] / own["margin"]) ** doubt * F.sqrt(1 + prior_docs / size)
+        band = F.struct((own["centre"] + shift).alias("centre"), (margin + F.abs(shift)).alias("margin"))
+        return band.alias(measure.name)
+
     groups = measured.where("NOT base_failed").groupingSets([["script", "lang"], ["script"]], "script", "lang")
-    learned = groups.agg(
-        F.struct(*map(band, MEASURES)).alias("limits"), F.count("*").alias("size"), F.grouping("lang").alias("pooled")
+    figures = groups.agg(
+        F.struct(*map(observed, MEASURES)).alias("own"), F.count("*").alias("n_docs"), F.grouping("lang").alias("level")
     )
-    usable = learned.where(F.col("size") >= min_group_docs).where("lang IS NOT NULL OR pooled = 1")
-    return usable.select("script", "lang", "limits")
+    figures = staged(figures.where("lang IS NOT NULL OR level = 1"), "fertility-quartiles")
+    scripts = beside_texts(figures.where("lang IS NULL").selectExpr("script", "own AS pooled"))
+    limits = F.struct(*map(shrunk, MEASURES)).alias("limits")
+    return figures.join(scripts, "script").select("script", "lang", "n_docs", limits)
 
 
 def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
@@ -147,9 +170,8 @@ def measure_texts(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
             "entropy": entropy,
         }
 
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     counted = map_texts(
-        texts_of(docs, lang=lang.cast("string")),
+        texts_of(docs, lang=optional_text(docs, "lang")),
         measure_fertility,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
         " lang string, script string, n_tokens double, fallbacks double, entropy double",

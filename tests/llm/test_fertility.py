@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from leadtime.llm import queries
-from leadtime.llm.fertility import judge_quality, measure_texts
-from leadtime.llm.vocabularies import vocabulary_file
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, sample_texts
+from leadtime.llm.fertility import MEASURES, apply_bands, judge_quality, learn_bands, measure_texts
+from leadtime.llm.vocabularies import load_vocabulary, vocabulary_file
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, sample_rows, sample_texts
 
 RUSSIAN = ("но", "ка", "ви", "про", "ст", "ле", "да", "ми")
 TERSE = ("xq", "zk", "vj", "qw", "kx", "jz", "wq", "zv")
@@ -32,12 +35,72 @@ def base_counts(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_measures(text: str, paths: list[str]) -> list[float]:
+    """The tokens and the three measures, with each word sent to the tokenizers on its own."""
+    words, figures = text.split(), []
+    for vocabulary in map(load_vocabulary, paths):
+        ids = [token for encoded in vocabulary.encode_each(words) for token in encoded]
+        windows = [ids[: start + 128][-128:] for start in range(0, len(ids), 128)]
+        bits = [-sum(n / len(part) * math.log2(n / len(part)) for n in Counter(part).values()) for part in windows]
+        figures.append((len(ids), vocabulary.fallbacks[ids].sum(), np.mean(bits) / math.log2(len(windows[0]))))
+    tokens, fallbacks, entropy = np.mean(figures, axis=0)
+    return [tokens, sum(map(len, words)) / tokens, fallbacks / tokens, entropy]
+
+
+def plain_outliers(row, judged: list) -> list[str]:
+    def band(peers: list, measure) -> np.ndarray:
+        low, median, high = np.quantile([round(peer[measure.name] + 1e-12, 3) for peer in peers], [0.25, 0.5, 0.75])
+        return np.array([median, max(5 * min(median - low, high - median) / 0.6745, measure.min_margin)])
+
+    script = [peer for peer in judged if peer.script == row.script and not peer.base_failed]
+    group = [peer for peer in script if row.lang is not None and peer.lang == row.lang] or script
+    trust, outliers = len(group) ** 2 / (len(group) ** 2 + 64), []
+    for measure in MEASURES:
+        own, pooled, value = band(group, measure), band(script, measure), row[measure.name]
+        centre = trust * own[0] + (1 - trust) * pooled[0]
+        margin = own[1] ** trust * pooled[1] ** (1 - trust) * math.sqrt(1 + 8 / len(group)) + abs(centre - own[0])
+        margin *= math.sqrt(1 + measure.noisy_tokens / row.n_tokens)
+        ceiling = measure.high if measure.floor_only else min(centre + margin, measure.high)
+        if not max(centre - margin, measure.low) <= value <= ceiling:
+            outliers.append(measure.name)
+    return outliers
+
+
+def test_measures_and_verdicts_equal_a_plain_version(spark, many_partitions, vocabularies):
+    draw = random.Random(1)
+    languages = [("soft", SYLLABLES)] * 12 + [("terse", TERSE), ("ru", RUSSIAN), (None, RUSSIAN), (None, TERSE)]
+    # Corrupted on purpose, in part.
+    damages = [("", "")] * 8 + [(" ", " | "), ("a", "\U0001f9a9"), ("e", "E"), ("t", "Ã©"), ("s", "$")]
+    rows = [
+        (seed, prose(seed, draw.choice([8, 30, 100, 400]), syllables).replace(*draw.choice(damages)), lang)
+        for seed, (lang, syllables) in enumerate(draw.choices(languages, k=150))
+    ]
+    judged = judge_quality(documents(spark, rows, "Lang string"), vocabularies).orderBy("doc_id").collect()
+    found = [[row.n_tokens, *(row[measure.name] for measure in MEASURES)] for row in judged]
+    np.testing.assert_allclose(found, [plain_measures(text, vocabularies) for _, text, _ in rows])
+    assert [row.outliers for row in judged] == [plain_outliers(row, judged) for row in judged]
+    assert [row.kept for row in judged] == [not row.base_failed and not row.outliers for row in judged]
+    assert 10 < sum(bool(row.outliers) for row in judged) < 60
+
+
+def test_no_verdict_flips_as_a_rare_language_grows_from_one_document_to_sixty(spark, vocabularies):
+    rows = [(-seed, prose(seed, 120), "soft") for seed in range(1, 501)]
+    rows += [(seed, prose(seed, (40, 120, 900)[seed % 3], TERSE), "terse") for seed in range(1, 61)]
+    # Corrupted on purpose.
+    rows.append((0, prose(1, 300).replace("lum", "\U0001f9a9"), "soft"))
+    measured = measure_texts(documents(spark, rows, "lang string"), vocabularies)
+    # Scripts share nothing, so sixty made-up scripts stand for sixty corpora.
+    corpora = measured.withColumn("script", F.explode(F.expr("sequence(greatest(doc_id, 1), 60L)")))
+    rejected = apply_bands(corpora, learn_bands(corpora)).where("NOT kept").select("script", "doc_id").collect()
+    assert sorted(rejected) == [(size, 0) for size in range(1, 61)]
+
+
 def test_odd_rows_are_counted_like_by_hand(spark, vocabularies):
     texts = [*ODD_TEXTS, "a\n \n \na\na\r\n\na <b> #", "x x x x x x", "x x x x x", prose(1, 40_000)]
     rows = [(None, "no id"), (-5, "twice"), (-5, "twice"), *enumerate(texts)]
     judged = judge_quality(documents(spark, rows), vocabularies).collect()
     assert Counter(row[:6] for row in judged) == Counter((doc_id, *base_counts(text)) for doc_id, text in rows)
-    assert [(row.n_words, row.band) for row in judged if row.kept] == [(40_000, "default")]
+    assert [(row.n_words, row.band) for row in judged if row.kept] == [(40_000, "script")]
     assert {(row.chars_per_token, row.token_entropy, row.kept) for row in judged if not row.n_words} == {
         (None, None, False)
     }
