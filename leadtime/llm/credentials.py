@@ -2,7 +2,7 @@
 
 A credential has up to three *roles*: who signs in, the secret, and where. A *strong* pattern is
 reported wherever it matches. A *weak* one matches far too much, such as any URL or short password, and
-is reported only when a complementary part stands close by in the same scope.
+is reported only when a complementary part stands close by in the same scope, or within it.
 """
 
 from __future__ import annotations
@@ -13,18 +13,22 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.documents import identified_texts, lookup, one_row_per_id, staged
+from leadtime.llm.documents import identified_texts, lookup, one_row_per_id, plainly_named, staged
+from leadtime.llm.expressions import computed_once, elements
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 REACH = 256
 PLACEHOLDER = "[REDACTED]"
 
+_CHUNK_CHARS = 256
+
 
 class Part(NamedTuple):
     """A kind of credential part.
 
     The pattern, in Java's dialect, is matched leftmost and without overlaps and must not match empty text.
-    A match is dropped if its group ``value_group`` has fewer than ``min_length`` characters.
+    A match is dropped if its group ``value_group`` has fewer than ``min_length`` characters. If it opens with
+    the group ``lead_group``, the part begins after that. A ``bare`` secret is known by its shape alone, not by a name.
     """
 
     kind: str
@@ -33,84 +37,123 @@ class Part(NamedTuple):
     strong: bool = False
     value_group: int = 0
     min_length: int = 0
+    lead_group: int = 0
+    bare: bool = False
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+_PAST_AUTHORITY = r"""\s/?#"'<>"""
 
 STRONG_PARTS = (
     Part("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", True, 2, 12),
     Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", True),
-    Part("hex", SECRET, r"[0-9a-f]{16,}", True),
+    Part("hex", SECRET, r"[0-9a-f]{16,}", True, bare=True),
 )
 WEAK_PARTS = (
     Part("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_ASSIGNED}[\w.@-]+"),
     Part("passphrase", SECRET, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?){_ASSIGNED}[^\s"',;]{{4,}}+"""),
-    Part("opaque", SECRET, r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})[A-Za-z+/]*+[0-9][A-Za-z0-9+/]*+={0,2}"),
+    Part("opaque", SECRET, r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})[A-Za-z+/]*+[0-9][A-Za-z0-9+/]*+={0,2}", bare=True),
     Part("url", ENDPOINT, r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+"""),
     Part("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}[A-Za-z0-9][\w.-]+(?::[0-9]+)?"),
+    Part("url_user", IDENTIFIER, rf"(://)[^:{_PAST_AUTHORITY}]+(?=(?::[^{_PAST_AUTHORITY}]*)?@)", lead_group=1),
+    Part("url_password", SECRET, rf"(://[^:{_PAST_AUTHORITY}]*+:)[^{_PAST_AUTHORITY}]+(?=@)", lead_group=1),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
 # A scope ends at a blank line, a "[section]" header or a "---" separator.
 _SCOPE_BREAK = Part("scope", "break", r"\n[\x20\t\r]*+(?:\[[^\]\n]{1,80}\]|---)?[\x20\t\r]*+(?=\n)")
 
+# What has the shape of a bare secret, but is a long number or a digest that is called one.
+_LOOKALIKE = "lookalike"
+_DIGEST_NAMES = r"commits?|revision|checksum|digest|md5(?:sum)?|sha-?[0-9]{0,3}(?:sum)?"
+LOOKALIKES = (
+    Part("decimal", _LOOKALIKE, r"[0-9]{16,}+(?:e[+-]?[0-9]{1,3})?"),
+    Part("digest", _LOOKALIKE, rf"(?i)(?<![a-z])(?:{_DIGEST_NAMES})\W{{1,4}}[0-9a-f]{{16,}}"),
+)
+
 
 def find_secrets(docs: DataFrame, parts: Sequence[Part] = PARTS, reach: int = REACH) -> DataFrame:
-    """``(doc_id, kind, role, start, end, strong, partners)`` for each strong part and each linked weak one.
+    """``(doc_id, kind, role, start, end, strong, harmless, partners)`` for each strong part and each linked weak one.
 
-    Positions count code points from 0, and ``end`` is exclusive. Two parts are linked if exactly one of
-    them is a secret, they share a scope, do not overlap, and have at most ``reach`` characters between
-    them. ``partners`` lists the kinds that a part is linked to.
+    Positions count code points from 0, and ``end`` is exclusive. Two parts of one scope are linked if exactly one of
+    them is a secret, and they have at most ``reach`` characters between them. Parts that overlap are linked only if
+    the secret begins inside an endpoint and is not bare, like the password in ``scheme://user:password@host``.
+    ``partners`` lists the kinds that a part is linked to. A bare secret is ``harmless``, and links to nothing, if it
+    lies within one of the ``LOOKALIKES``, or if it is weak and merely a piece of an endpoint's path.
 
     Null and empty texts, and an empty table, give no rows. Texts are searched whole. Rows without
     an id are left out, and of rows that share an id the greatest text counts.
     """
     located = staged(_locate(identified_texts(docs), parts), "credential-parts")
-    linked = located.join(_links(located, reach), ["doc_id", "kind", "start"], "left")
+    linked = located.join(_links(located.where("NOT harmless"), reach), ["doc_id", "kind", "start"], "left")
     partners = F.coalesce("partners", F.array().cast("array<string>")).alias("partners")
     reported = linked.where("strong OR partners IS NOT NULL")
-    return reported.select("doc_id", "kind", "role", "start", "end", "strong", partners)
+    return reported.select("doc_id", "kind", "role", "start", "end", "strong", "harmless", partners)
+
+
+def worth_redacting(spans: DataFrame, parts: Sequence[Part] = PARTS) -> DataFrame:
+    """The rows of ``find_secrets`` but the harmless ones, and the endpoints that only a bare secret stands beside."""
+    bare = [part.kind for part in parts if part.bare]
+    has_named_secret = F.exists("partners", lambda kind: ~kind.isin(bare))
+    return spans.where(~F.col("harmless") & ((F.col("role") != ENDPOINT) | has_named_secret))
 
 
 def redact(docs: DataFrame, spans: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame:
     """The documents, one row per id, with each run of overlapping or touching spans replaced in ``text``.
 
-    Texts without spans, null ones included, and all other columns stay as they are.
+    Texts without spans, null ones included, and all other columns stay as they are, whatever their names. A text
+    may be of any length and have any number of spans; the time is linear in both. An empty table stays empty.
     """
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     gaps = spans.select("doc_id", "start", "end", F.max("end").over(earlier).alias("covered"))
     gap = F.expr("CASE WHEN covered IS NULL OR start > covered THEN struct(nvl(covered, 0) AS begin, start AS end) END")
     kept = gaps.groupBy("doc_id").agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("tail"))
-    kept = lookup(kept, "redactions", F.size("gaps"))
 
-    docs = one_row_per_id(docs)
-    text = F.make_valid_utf8(docs["text"])
-    between = F.transform(kept["gaps"], lambda gap: F.substr(text, gap["begin"] + 1, gap["end"] - gap["begin"]))
-    redacted = F.array_join(F.array_append(between, F.substr(text, kept["tail"] + 1)), placeholder)
-    new_text = F.coalesce(redacted, docs["text"]).alias("text")
-    columns = [new_text if name == "text" else docs[place] for place, name in enumerate(docs.columns)]
-    return docs.join(kept, docs["doc_id"] == kept["doc_id"], "left").select(*columns)
+    def splice(chunks: Column) -> Column:
+        def cut(begin: Column, end: Column) -> Column:
+            around = F.array_join(elements(chunks, F.floor(begin / _CHUNK_CHARS), F.floor(end / _CHUNK_CHARS)), "")
+            return F.substr(around, begin % _CHUNK_CHARS + 1, end - begin)
+
+        between = F.transform("gaps", lambda gap: cut(gap["begin"], gap["end"]))
+        return F.array_join(F.array_append(between, cut(F.col("tail"), F.size(chunks) * _CHUNK_CHARS)), placeholder)
+
+    # A code point is found by walking from the start of its string, so the gaps are cut from short chunks of the text.
+    chunks = F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    text = F.when(F.isnull("gaps") | F.isnull("text"), F.col("text")).otherwise(computed_once(chunks, splice))
+    plain = one_row_per_id(plainly_named(docs))
+    marked = plain.join(lookup(kept, "redactions", F.size("gaps")), "doc_id", "left")
+    return marked.withColumn("text", text).select(*plain.columns).toDF(*docs.columns)
 
 
 def _locate(texts: DataFrame, parts: Sequence[Part]) -> DataFrame:
     """Every match with its position and scope. A position is the running sum of the gaps and matches before it."""
-    searched = texts.withColumn("hits", F.array_compact(F.array(*map(_search, parts))))
-    # Most texts have scopes but no parts, and send nothing on.
-    searches = F.when(F.size("hits") > 0, F.array_append("hits", _search(_SCOPE_BREAK)))
-    found = searched.select("doc_id", F.inline(searches))
-    steps = F.posexplode(F.arrays_zip("gaps", "lengths", "value_lengths")).alias("number", "step")
-    matches = found.select("doc_id", "kind", "role", "strong", "min_length", steps).where("step.lengths IS NOT NULL")
+
+    def searches(wanted: Sequence[Part]) -> Column:
+        return F.array_compact(F.array(*map(_search, wanted)))
+
+    # Most texts have no parts. They are not searched for what surrounds one, and send nothing on.
+    surrounded = F.when(F.size("hits") > 0, F.concat("hits", searches([_SCOPE_BREAK, *LOOKALIKES])))
+    found = texts.withColumn("hits", searches(parts)).select("doc_id", F.inline(surrounded))
+    traits = ["doc_id", "kind", "role", "strong", "bare"]
+    steps = F.posexplode(F.arrays_zip("gaps", "lengths", "value_lengths", "leads")).alias("number", "step")
+    matches = found.select(*traits, "min_length", steps).where("step.lengths IS NOT NULL")
 
     in_order = Window.partitionBy("doc_id", "kind").orderBy("number")
     placed = (
         matches.repartition("doc_id")
         .withColumn("end", F.sum(F.expr("step.gaps + step.lengths")).over(in_order))
-        .withColumn("start", F.expr("end - step.lengths"))
+        .withColumn("start", F.expr("end - step.lengths + nvl(step.leads, 0)"))
         .where("nvl(step.value_lengths, step.lengths) >= min_length")
     )
-    breaks = F.col("role") == _SCOPE_BREAK.role
-    scoped = placed.withColumn("scope", F.count_if(breaks).over(Window.partitionBy("doc_id").orderBy("start")))
-    return scoped.where(~breaks).select("doc_id", "scope", "kind", "role", "strong", "start", "end")
+    role, so_far = F.col("role"), Window.partitionBy("doc_id").orderBy("start")
+
+    def lies_within(outer: str) -> Column:
+        return F.max(F.when(role == outer, F.col("end")).otherwise(0)).over(so_far) >= F.col("end")
+
+    scope = F.count_if(role == _SCOPE_BREAK.role).over(so_far)
+    harmless = F.col("bare") & (lies_within(_LOOKALIKE) | (~F.col("strong") & lies_within(ENDPOINT)))
+    scoped = placed.select(*traits, "start", "end", scope.alias("scope"), harmless.alias("harmless"))
+    return scoped.where(~role.isin(_SCOPE_BREAK.role, _LOOKALIKE))
 
 
 def _search(part: Part) -> Column:
@@ -122,14 +165,19 @@ def _search(part: Part) -> Column:
     def matched(group: int) -> Column:
         return lengths(F.regexp_extract_all("text", F.lit(part.pattern), group))
 
+    def optional(group: int) -> Column:
+        return matched(group) if group else F.array().cast("array<int>")
+
     fields = {
         "kind": F.lit(part.kind),
         "role": F.lit(part.role),
         "strong": F.lit(part.strong),
+        "bare": F.lit(part.bare),
         "min_length": F.lit(part.min_length),
         "gaps": lengths(F.split("text", part.pattern)),
         "lengths": matched(0),
-        "value_lengths": matched(part.value_group) if part.value_group else F.array().cast("array<int>"),
+        "value_lengths": optional(part.value_group),
+        "leads": optional(part.lead_group),
     }
     return F.when(F.col("text").rlike(part.pattern), F.struct(*(value.alias(name) for name, value in fields.items())))
 
@@ -144,11 +192,16 @@ def _links(located: DataFrame, reach: int) -> DataFrame:
         size = reach + 1
         return F.expr(f"explode(sequence(greatest(start - {margin}, 0) div {size}, (end + {margin}) div {size}))")
 
+    def nested(inner: str, outer: str) -> Column:
+        begins_inside = f"{inner}.start BETWEEN {outer}.start AND {outer}.end"
+        return F.expr(f"{outer}.role = '{ENDPOINT}' AND NOT {inner}.bare AND {begins_inside}")
+
     own = located.withColumn("stretch", stretches(reach)).alias("own")
     other = located.withColumn("stretch", stretches(0)).alias("other")
+    near = F.expr("greatest(own.start - other.end, other.start - own.end)").between(0, reach)
     pairs = own.join(other, ["doc_id", "scope", "stretch"]).where(
         ((F.col("own.role") == SECRET) != (F.col("other.role") == SECRET))
-        & F.expr("greatest(own.start - other.end, other.start - own.end)").between(0, reach)
+        & (near | nested("own", "other") | nested("other", "own"))
     )
     partners = F.sort_array(F.collect_set("other.kind")).alias("partners")
     return pairs.groupBy("doc_id", "own.kind", "own.start").agg(partners)

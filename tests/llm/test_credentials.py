@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
+from itertools import groupby
 
 from leadtime.llm import queries
-from leadtime.llm.credentials import REACH, find_secrets, redact
+from leadtime.llm.credentials import LOOKALIKES, PARTS, REACH, find_secrets, redact, worth_redacting
+from leadtime.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, write_corpus
 
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -26,6 +29,38 @@ def strong_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda span: span[1])
 
 
+def plain_findings(text: str, reach: int) -> list[tuple]:
+    """``(kind, start, end, harmless, partners)``, by holding every match against every other."""
+
+    def matches(parts):
+        for part in parts:
+            for match in re.finditer(part.pattern, text, re.ASCII):
+                if len(match[part.value_group]) >= part.min_length:
+                    yield part, match.end(part.lead_group) if part.lead_group else match.start(), match.end()
+
+    def scope(place: int) -> int:
+        lines = text[:place].split("\n")[1:-1]
+        return sum(bool(re.fullmatch(r"(\[[^\]]{1,80}\]|---)?", line.strip(" \t\r"))) for line in lines)
+
+    def is_harmless(part, start, end) -> bool:
+        covers = [*matches(LOOKALIKES), *(hit for hit in found if hit[0].role == "endpoint" and not part.strong)]
+        return part.bare and any(first <= start and end <= last for _, first, last in covers)
+
+    def are_linked(one, other) -> bool:
+        (plain, first, last), (secret, start, end) = sorted((one, other), key=lambda hit: hit[0].role == "secret")
+        near = 0 <= start - last <= reach or 0 <= first - end <= reach
+        nested = plain.role == "endpoint" and not secret.bare and first <= start < last
+        return plain.role != "secret" == secret.role and scope(first) == scope(start) and (near or nested)
+
+    found, findings = list(matches(PARTS)), []
+    live = [hit for hit in found if not is_harmless(*hit)]
+    for hit in found:
+        partners = sorted({other[0].kind for other in live if hit in live and are_linked(hit, other)})
+        if hit[0].strong or partners:
+            findings.append((hit[0].kind, *hit[1:], hit not in live, partners))
+    return findings
+
+
 def test_the_job_lists_the_matches_of_the_strong_patterns(spark, tiny_data, tmp_path):
     scraps = ["token", "PassWord", "api_key", "ſecret", "=", ": ", '"', " ", "\n\n", "\U0001f600", "AKIA", "0123ABC"]
     scraps += ["abcdef012345", "9", "x"]
@@ -64,6 +99,58 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
     assert [row.partners for row in spans if row.doc_id == 4] == [["passphrase"], ["account", "host"], ["passphrase"]]
 
 
+def test_links_equal_holding_every_match_against_every_other(spark, many_partitions):
+    scraps = ["user=ann", "pwd=hunter", "host: db.invalid", "x", "é\U0001f600", "@", ":", "/", ACCESS, OPAQUE]
+    scraps += ["db://", "db://ann:", "ftp://ann:hunter@", "commit ", "0123abcd" * 2, "12345678" * 2, "?token="]
+    scraps += [*[" "] * 8, "\n", "\n", "\n---\n", "\n [db]\r\n"]
+    texts = ["".join(random.Random(seed).choices(scraps, k=80)) for seed in range(60)]
+    found = find_secrets(documents(spark, enumerate(texts)), reach=20).drop("role", "strong").collect()
+    assert sorted(found) == sorted((n, *row) for n, text in enumerate(texts) for row in plain_findings(text, 20))
+    assert min(Counter(row.kind for row in found if row.partners)[part.kind] for part in PARTS) > 3
+
+
+def test_passwords_in_links_are_redacted_and_lookalikes_are_not(spark):
+    digest = "0123abcd" * 5
+    cases = {
+        "use postgres://admin:hunter2pass@db.invalid:5432/app now": "use # now",
+        "redis://:hunter@cache.invalid": "#",
+        "S3://ann@mail.invalid:p@ss@bucket/key": "S3://#:#@bucket/key",
+        "https://api.invalid/?token=abcdefghijklm": "#",
+        f"user=ann {digest} at https://docs.invalid": "# # at https://docs.invalid",
+        "token=1234567890123456": "#",
+    }
+    clean = [
+        f"Fixed in commit {digest}, see https://docs.invalid/fix for more. pi is 3.14159265358979323846264338327950288",
+        "ssh://git@code.invalid:22/repo and http://docs.invalid:8080?mail=ann@mail.invalid",
+        f"https://a.invalid https://b.invalid/news/2019/some/very/long/path/to/it https://c.invalid/commit/{digest}",
+    ]
+    texts = [*cases, *clean]
+    docs = documents(spark, enumerate(texts))
+    spans = find_secrets(docs)
+    redacted = redact(docs, worth_redacting(spans), "#").orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == [*cases.values(), *clean]
+    (password,) = spans.where("doc_id = 0 AND role = 'secret'").collect()
+    assert (texts[0][password.start : password.end], password.partners) == ("hunter2pass", ["url", "url_user"])
+
+
+def test_redaction_equals_masking_each_code_point(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("a\né中\U0001f600", k=size)) for size in (1, 255, 256, 257, 512, 3000)]
+    starts = ((n, draw.randrange(len(text))) for n, text in enumerate(texts) for _ in range(12))
+    spans = [(n, start, min(start + draw.choice([1, 2, 40, 300]), len(texts[n]))) for n, start in starts]
+    listed = small_table(spark, spans, "doc_id int, start int, end int")
+    for doc_id, text, *_ in redact(documents(spark, enumerate(texts)), listed, "#").collect():
+        masked = {place for n, start, end in spans if n == doc_id for place in range(start, end)}
+        runs = groupby(enumerate(texts[doc_id]), lambda placed: placed[0] in masked)
+        assert text == "".join("#" if gone else "".join(dict(run).values()) for gone, run in runs)
+
+
+def test_a_hundred_thousand_spans_in_one_text(spark):
+    docs = documents(spark, [(1, "".join(f"{number:031x}a é{number}\n" for number in range(100_000)))])
+    (row,) = redact(docs, find_secrets(docs), "#").collect()
+    assert row.text.splitlines() == [f"# é{number}" for number in range(100_000)]
+
+
 def test_a_dense_list_of_credentials_is_found_whole(spark):
     text = "".join(f"user=u{number} pwd=p{number:04}\n" for number in range(1500))
     assert find_secrets(documents(spark, [(1, text)])).count() == 3000
