@@ -6,6 +6,7 @@ the *diagonal*, is constant. An inserted or dropped word moves the rest of the q
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -13,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.documents import MAX_BROADCAST_ITEMS, beside_texts, identified_texts, staged
+from leadtime.llm.documents import MAX_BROADCAST_ITEMS, identified_texts, lookup, staged
+from leadtime.llm.expressions import computed_once, elements
 from leadtime.llm.license_templates import TEMPLATES, Template
 from leadtime.sources.tables import small_table
 
@@ -43,39 +45,36 @@ def scan_licenses(
     whole template, over the longer one's length. Exact templates are reported at every place, overlapping
     or not. Of notices that overlap, the most similar ones are reported, all of them if they tie.
 
-    A null or empty text has no words and no spans, texts are searched whole, and an empty table gives no
-    rows. Rows without an id are left out, and of rows that share an id the greatest text counts.
+    A null or empty text has no words and no spans, and an empty table gives no rows. Texts are searched whole, in
+    time that is linear in their words and their notices. Rows without an id are left out, and of rows that share
+    an id the greatest text counts.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"The least similarity must be above 0 and at most 1, not {min_similarity}.")
     texts = identified_texts(docs)
     wordings, grams = _template_tables(docs.sparkSession, templates, max_drift)
-    candidates = _merge_diagonals(_vote(texts, grams)).join(wordings, "template")
-    plausible = candidates.where(F.col("votes") >= F.col("grams") * F.when(F.col("exact"), 1).otherwise(MIN_VOTE_SHARE))
-    candidate = F.struct("start", "end", "template", "label", "exact", "letters", "spelling")
-    listed = plausible.groupBy("doc_id").agg(
-        F.collect_list(candidate).alias("candidates"), F.sum(F.size("letters")).alias("size")
-    )
-
-    joined = texts.join(beside_texts(staged(listed, "license-candidates"), F.col("size")), "doc_id", "left")
-    measured = joined.withColumn("words", _words("text")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.transform("candidates", _measure).alias("found")
-    )
-
-    def holds(span: Column) -> Column:
-        def beats(rival: Column) -> Column:
-            overlaps = (rival["start"] < span["end"]) & (span["start"] < rival["end"])
-            return ~rival["exact"] & overlaps & (rival["similarity"] > span["similarity"])
+    bands = staged(_merge_diagonals(_vote(texts, grams)), "license-bands")
+    voted = F.col("votes") >= F.col("grams") * F.when(F.col("exact"), 1).otherwise(MIN_VOTE_SHARE)
+    # Each word that a span has beyond its template's is an edit, which bounds the length of a similar one.
+    short_enough = F.floor(F.expr("end - start") * min_similarity) <= F.length("spelling")
+    measured = _measure(texts, bands.join(wordings, "template").where(voted & short_enough), wordings)
+    similar = measured.where(F.col("similarity") >= F.when(F.col("exact"), 1).otherwise(min_similarity))
+    most_words = max((len(_template_words(template.text)) for template in templates), default=0)
 
-        notice_holds = (span["similarity"] >= min_similarity) & ~F.exists("found", beats)
-        return F.when(span["exact"], span["similarity"] == 1).otherwise(notice_holds)
-
-    spans = F.sort_array(F.transform(F.filter("found", holds), lambda span: span.dropFields("exact")))
-    return measured.select("doc_id", "n_words", F.coalesce(spans, F.array()).alias("spans"))
+    span = F.struct("start", "end", "template", "label", "similarity").alias("span")
+    spans = _unbeaten(similar, math.ceil(most_words / min_similarity)).select("doc_id", span)
+    facts = spans.unionByName(bands.select("doc_id", "n_words"), allowMissingColumns=True).groupBy("doc_id")
+    return facts.agg(F.max("n_words").alias("n_words"), F.sort_array(F.collect_list("span")).alias("spans"))
 
 
 def _words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
 
 
+def _template_words(text: str) -> list[str]:
+    return re.findall(WORD, text.translate(_ASCII_LOWER))
+
+
 def _gram_hash(place: str, size: int) -> Column:
     return F.xxhash64(*(F.get("words", F.col(place) + step) for step in range(size)), F.lit(size))
 
@@ -84,7 +83,7 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template], max_dri
     """One row per template, and one per k-gram of a template; marked for broadcast if they are small."""
     records = []
     for number, (label, text, exact) in enumerate(templates):
-        words = re.findall(WORD, text.translate(_ASCII_LOWER))
+        words = _template_words(text)
         size = NAME_GRAM if exact else NOTICE_GRAM
         if len(words) < size:
             raise ValueError(f"The template {text!r} must have at least {size} words.")
@@ -108,13 +107,17 @@ def _template_tables(spark: SparkSession, templates: Sequence[Template], max_dri
 
 
 def _vote(texts: DataFrame, grams: DataFrame) -> DataFrame:
-    """Join every k-gram of every text to the templates, and count the matches on each diagonal."""
+    """Join every k-gram of every text to the templates, and count the matches on each diagonal.
+
+    A text's first place is kept even without a match, so that this one pass also gives everyone's ``n_words``.
+    """
     places = texts.select("doc_id", _words("text").alias("words")).withColumn(
         "place", F.explode(F.expr("sequence(0, greatest(size(words) - 1, 0))"))
     )
-    hashes = F.explode(F.array(_gram_hash("place", NAME_GRAM), _gram_hash("place", NOTICE_GRAM)))
-    hits = places.select("doc_id", "place", hashes.alias("gram")).join(grams, "gram")
-    return hits.groupBy("doc_id", "template", "drift", F.expr("place - offset AS diagonal")).agg(
+    hashes = F.explode(F.array(_gram_hash("place", NAME_GRAM), _gram_hash("place", NOTICE_GRAM))).alias("gram")
+    hashed = places.select("doc_id", F.size("words").cast("long").alias("n_words"), "place", hashes)
+    hits = hashed.join(grams, "gram", "left").where("template IS NOT NULL OR place = 0")
+    return hits.groupBy("doc_id", "n_words", "template", "drift", F.expr("place - offset AS diagonal")).agg(
         F.count("*").alias("votes"), F.min("place").alias("start"), F.max(F.expr("place + size")).alias("end")
     )
 
@@ -124,21 +127,34 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     across = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(across) > F.col("drift")
     bands = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(across))
-    return bands.groupBy("doc_id", "template", "band").agg(
-        F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("end").alias("end")
+    return bands.groupBy("doc_id", "n_words", "template", "band").agg(
+        F.sum("votes").alias("votes"), F.expr("bigint(min(start)) AS start"), F.expr("bigint(max(end)) AS end")
     )
 
 
-def _measure(candidate: Column) -> Column:
-    """Compare a candidate's words with its template. With a letter per word, Levenshtein counts word edits."""
-    quoted = F.slice("words", candidate["start"] + 1, candidate["end"] - candidate["start"])
-    spelled = F.array_join(F.transform(quoted, lambda word: F.try_element_at(candidate["letters"], word)), "", " ")
-    longer = F.greatest(candidate["end"] - candidate["start"], F.length(candidate["spelling"]))
-    return F.struct(
-        candidate["start"].cast("long").alias("start"),
-        candidate["end"].cast("long").alias("end"),
-        candidate["template"].alias("template"),
-        candidate["label"].alias("label"),
-        (1 - F.levenshtein(spelled, candidate["spelling"]) / longer).alias("similarity"),
-        candidate["exact"].alias("exact"),
-    )
+def _measure(texts: DataFrame, candidates: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Compare each candidate's words with its template. With a letter per word, Levenshtein counts word edits."""
+
+    def quote(words: Column) -> Column:
+        return F.transform("spans", lambda at: at.withField("quoted", elements(words, at["start"], at["end"] - 1)))
+
+    listed = candidates.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "template")).alias("spans"))
+    suspects = texts.join(lookup(listed, "license-candidates", F.size("spans")), "doc_id")
+    quoted = suspects.select("doc_id", F.inline(computed_once(_words("text"), quote))).join(wordings, "template")
+    spelled = F.array_join(F.transform("quoted", lambda word: F.try_element_at("letters", word)), "", " ")
+    longer = F.greatest(F.expr("end - start"), F.length("spelling"))
+    similarity = (1 - F.levenshtein(spelled, "spelling") / longer).alias("similarity")
+    return quoted.select("doc_id", "start", "end", "template", "label", "exact", similarity)
+
+
+def _unbeaten(spans: DataFrame, longest: int) -> DataFrame:
+    """Drop each notice that a more similar one overlaps, in a sweep that sees only those within ``longest`` words."""
+
+    def beats(rival: Column) -> Column:
+        overlaps = (rival["start"] < F.col("end")) & (F.col("start") < rival["end"])
+        return overlaps & (rival["similarity"] > F.col("similarity"))
+
+    # Exact spans have no rivals, so each is swept on its own.
+    sweep = Window.partitionBy("doc_id", F.when(F.col("exact"), F.col("start"))).orderBy("start")
+    rivals = F.collect_list(F.struct("start", "end", "similarity")).over(sweep.rangeBetween(-longest, longest))
+    return spans.withColumn("rivals", rivals).where(~F.exists("rivals", beats))

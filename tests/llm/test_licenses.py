@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from leadtime.llm import queries
-from leadtime.llm.license_templates import NOTICES, Template
+from leadtime.llm.license_templates import NOTICES, TEMPLATES, Template
 from leadtime.llm.licenses import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, write_corpus
 
@@ -26,6 +27,65 @@ def named(text: str | None) -> tuple:
     return len(words), len(hits), min(places, default=None), max(places, default=None), ",".join(labels)
 
 
+def word_edits(one: list[str], other: list[str]) -> int:
+    costs = list(range(len(other) + 1))
+    for row, word in enumerate(one, 1):
+        above, costs = costs, [row]
+        for column, rival in enumerate(other):
+            costs.append(min(above[column] + (word != rival), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def plain_spans(text: str) -> list[tuple]:
+    """Vote with every place and offset, merge near diagonals, measure, and hold all notices against one another."""
+    words, names, notices = words_of(text), [], []
+    for number, (label, wording, exact) in enumerate(TEMPLATES):
+        template, size, votes, bands = words_of(wording), 2 if exact else 4, defaultdict(list), []
+        grams = len(template) - size + 1
+        for place in range(len(words)):
+            for offset in range(grams):
+                if words[place : place + size] == template[offset : offset + size]:
+                    votes[place - offset].append(place)
+        for diagonal in sorted(votes):
+            if exact or not votes.keys() & range(diagonal - min(8, len(template) // 4), diagonal):
+                bands.append([])
+            bands[-1] += votes[diagonal]
+        for band in (band for band in bands if len(band) >= grams * (1 if exact else 0.2)):
+            start, end = min(band), max(band) + size
+            similarity = 1 - word_edits(words[start:end], template) / max(end - start, len(template))
+            if similarity >= (1 if exact else 0.7):
+                (names if exact else notices).append((start, end, number, label, similarity))
+    beaten = {a for a in notices for b in notices if a[0] < b[1] and b[0] < a[1] and b[4] > a[4]}
+    return sorted(span for span in names + notices if span not in beaten)
+
+
+def test_spans_equal_plain_voting_on_mangled_notices(spark, many_partitions):
+    draw = random.Random(1)
+
+    def mangled(template: Template) -> str:
+        words, rate = template.text.split(), draw.choice([0, 0.03, 0.1, 0.25])
+        return " ".join(draw.choice(["", "x", f"{word} y z"]) if draw.random() < rate else word for word in words)
+
+    texts = [" ".join(map(mangled, draw.choices(TEMPLATES + NOTICES, k=6))) for _ in range(40)]
+    found = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.spans for row in found] == list(map(plain_spans, texts))
+    assert sum(span.similarity < 1 for row in found for span in row.spans) > 30
+
+
+def test_overlapping_notices_that_tie_are_all_reported(spark):
+    # The license name is made up: it is one word away from each of three real ones.
+    text = NOTICE["lgpl"].replace("Lesser", "Greater")
+    (row,) = scan_licenses(documents(spark, [(1, text)]), NOTICES).collect()
+    assert [span.label for span in row.spans] == ["gpl", "lgpl", "agpl"]
+    assert len({span.similarity for span in row.spans}) == 1
+
+
+def test_five_thousand_notices_in_one_text(spark):
+    labels = ["mit", "lgpl"] * 2500
+    (row,) = scan_licenses(documents(spark, [(1, " é ".join(map(NOTICE.get, labels)))]), NOTICES).collect()
+    assert [(span.label, span.similarity) for span in row.spans] == [(label, 1) for label in labels]
+
+
 def test_the_job_finds_every_place_of_the_core_names(spark, tiny_data, tmp_path):
     scraps = ["GNU general ", "public_", "License ", "apache-", "CC ", "by\n", "MIT ", "MİT ", "é", "x "]
     jumbles = ["".join(random.Random(seed).choices(scraps, k=300)) for seed in range(30)]
