@@ -46,12 +46,12 @@ def depth_for_recall(threshold: float, target_recall: float, trees: int) -> int:
 def candidate_nodes(
     texts: DataFrame, shingle_words: int, threshold: float, target_recall: float = TARGET_RECALL, trees: int = TREES
 ) -> DataFrame:
-    """``(doc_id, n_shingles, node, leader)`` for each tree in which a text's ascent ends in a node with others.
+    """``(doc_id, n_shingles, node, leader, crowded)`` for each tree in which a text's ascent ends beside others.
 
     Every text ascends to the depth that the target recall needs. It then goes on shortening its prefix, for up
     to ``SPARE_LEVELS`` more, as long as the node above holds at most ``SPARSE_NODE`` texts. So recall is far above
     the target where that is cheap, while shared boilerplate does not flood a node. ``leader`` is a node's
-    smallest id.
+    smallest id, and a node is ``crowded`` if it holds more than ``SPARSE_NODE`` texts all the same.
     """
     depth = depth_for_recall(threshold, target_recall, trees)
     spare = min(SPARE_LEVELS, depth - 1)
@@ -76,7 +76,8 @@ def candidate_nodes(
     reached = F.filter("path", lambda node, level: (level == 0) | (node["size"] <= SPARSE_NODE))
     nodes = paths.select("stem", "tail", F.element_at(reached, -1).alias("end")).where("end.size > 1")
     members = entries.join(staged(nodes, "forest-nodes"), ["stem", "tail"])
-    return staged(members.select("doc_id", "n_shingles", "end.node", "end.leader"), "forest-members")
+    crowded = (F.col("end.size") > SPARSE_NODE).alias("crowded")
+    return staged(members.select("doc_id", "n_shingles", "end.node", "end.leader", crowded), "forest-members")
 
 
 def _labels(texts: DataFrame, shingle_words: int, trees: int, depth: int, spare: int) -> DataFrame:

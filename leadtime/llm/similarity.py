@@ -1,7 +1,10 @@
 """The self-join of a corpus on the Jaccard similarity of word shingles.
 
 Exact copies are collapsed first. The forest of ``leadtime.llm.forest`` then proposes nodes of possibly similar
-texts. A node is never expanded into pairs. Instead each text belongs to one *block* of bounded size, with
+texts, whose shingles are hashed once and stored. Texts that merely share a template crowd some nodes, so those
+are narrowed by the exact filter of ``leadtime.llm.prefixes``, which loses no link.
+
+A node is never expanded into pairs. Instead each text belongs to one *block* of bounded size, with
 the texts that follow the same leader, and two blocks that share a node meet in a *cell*. One task
 compares the texts of a cell exactly. Any pair of texts has one cell, so no link is counted twice.
 """
@@ -14,14 +17,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.arrays import owners, run_bounds
-from leadtime.llm.batches import Batches, map_batches, whole_groups
+from leadtime.llm.batches import Batches, flat_lists, map_batches, whole_groups
 from leadtime.llm.components import smallest_connected
 from leadtime.llm.documents import beside_texts, identified_texts, later_copies, lookup, staged
-from leadtime.llm.forest import TARGET_RECALL, TREES, candidate_nodes, shingle_hashes
+from leadtime.llm.forest import TARGET_RECALL, TREES, candidate_nodes
+from leadtime.llm.prefixes import rare_shingle_nodes, shingle_sets
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -35,19 +39,23 @@ _COLUMNS_AT_ONCE = 2048
 
 @dataclass(frozen=True)
 class SimilarityJoin:
-    """The candidates of ``jaccard_join``. ``copies`` lists the later exact copies of a text with their ``original``."""
+    """The candidates of ``jaccard_join``. ``copies`` lists the later exact copies of a text with their ``original``.
+
+    ``proposed`` holds the nodes of the forest, and ``members`` the nodes that are left once those are narrowed.
+    """
 
-    shingle_words: int
     threshold: float
     block_texts: int
     texts: DataFrame
     copies: DataFrame
+    sets: DataFrame
+    proposed: DataFrame
     members: DataFrame
     followers: DataFrame
 
     def pairs(self) -> DataFrame:
         """``(doc_id, other_id, similarity)`` for each link between originals, with the smaller id first."""
-        visits = _visits(self.members, _blocks(self.followers, self.block_texts))
+        visits = self._candidate_visits(_blocks(self.followers, self.block_texts))
         return self._verify(visits, _list_pairs, "doc_id long, other_id long, similarity double")
 
     def classes(self) -> DataFrame:
@@ -56,7 +64,7 @@ class SimilarityJoin:
         ``class_id`` is the smallest id that a chain of links reaches, and ``n_links`` the number of other
         documents, copies included, that reach the threshold with this one.
         """
-        summed = self._sum_up(self.members, _blocks(self.followers, self.block_texts))
+        summed = self._sum_up(self._candidate_visits(_blocks(self.followers, self.block_texts)))
         to_copies = self.copies.select(F.col("original").alias("doc_id"), F.lit(1).alias("n_links"))
         facts = summed.drop("smaller").unionByName(to_copies).unionByName(_roots(summed), allowMissingColumns=True)
         linked = facts.groupBy("doc_id").agg(F.min("smaller").alias("root"), F.sum("n_links").alias("n_links"))
@@ -76,30 +84,45 @@ class SimilarityJoin:
         crowds, known = blocks.where("parts > 2"), []
         if not crowds.isEmpty():
             salts = crowds.withColumn("met", F.explode(F.expr("if(salt = 0, sequence(0L, parts - 1), array(salt))")))
-            known.append(_roots(self._sum_up(salts.select("doc_id", F.xxhash64("head", "met").alias("node")), crowds)))
+            star = salts.selectExpr("doc_id", "xxhash64(head, met) AS node", "true AS hosts")
+            known.append(_roots(self._sum_up(_visits(star, crowds))))
             large = known[0].groupBy("smaller").count().where(F.col("count") > self.block_texts)
             settled = known[0].join(lookup(large, "large-classes"), "smaller", "left_semi")
             regrouped = {"head": F.coalesce("smaller", "head"), "settled": F.isnotnull("smaller")}
             blocks = _blocks(followers.join(settled, "doc_id", "left").withColumns(regrouped), self.block_texts)
-        roots = _roots(self._sum_up(self.members, blocks), *known).toDF("doc_id", "class_id")
+        roots = _roots(self._sum_up(self._candidate_visits(blocks)), *known).toDF("doc_id", "class_id")
         copied = self.copies.join(roots.withColumnRenamed("doc_id", "original"), "original", "left")
         return roots.unionByName(copied.selectExpr("doc_id", "nvl(class_id, original) AS class_id"))
 
-    def _sum_up(self, members: DataFrame, blocks: DataFrame) -> DataFrame:
-        summed = self._verify(_visits(members, blocks), _sum_up_cell, "doc_id long, smaller long, n_links long")
-        return staged(summed, "cell-links")
+    def _candidate_visits(self, blocks: DataFrame) -> DataFrame:
+        """The visits of the narrowed nodes that the forest asks for too, so that narrowing never adds any."""
+        proposed = self.proposed.select("doc_id", "node")
+        present = proposed.join(beside_texts(blocks), "doc_id").selectExpr("node", "block AS other").distinct()
+        asked = _visits(self.members, blocks).join(proposed, "doc_id").join(present, ["node", "other"])
+        return asked.select("doc_id", "block", "other").distinct()
+
+    def _sum_up(self, visits: DataFrame) -> DataFrame:
+        return staged(self._verify(visits, _sum_up_cell, "doc_id long, smaller long, n_links long"), "cell-links")
 
     def _verify(self, visits: DataFrame, report: Callable[..., dict], schema: str) -> DataFrame:
-        """Bring the texts to their cells, and let ``report`` turn each cell's links into rows."""
-        shingle_words, threshold = self.shingle_words, self.threshold
+        """Bring the shingles to their cells, and let ``report`` turn each cell's links into rows.
+
+        ``side`` is 0 in the cell of a text's own block, and -1 or 1 in a cell of two blocks.
+        """
+        threshold = self.threshold
 
         def verify_cells(batches: Batches) -> Batches:
             for cell in whole_groups(batches, "cell"):
-                yield pa.record_batch(report(cell, *_links(cell, shingle_words, threshold)))
-
-        counts = self.copies.groupBy(F.col("original").alias("doc_id")).agg(F.count("*").alias("n_copies"))
-        weighted = lookup(visits.join(counts, "doc_id", "left").fillna(0, ["n_copies"]), "visits", F.size("cells"))
-        arrived = self.texts.join(weighted, "doc_id").select(F.inline("cells"), "doc_id", "n_copies", "text")
+                yield pa.record_batch(report(cell, *_links(cell, threshold)))
+
+        counts = self.copies.groupBy(F.col("original").alias("doc_id")).count()
+        weighted = visits.join(counts, "doc_id", "left").selectExpr(
+            "doc_id",
+            "xxhash64(least(block, other), greatest(block, other)) AS cell",
+            "int(block > other) - int(block < other) AS side",
+            "nvl(count, 0) AS n_copies",
+        )
+        arrived = self.sets.join(lookup(weighted, "visits"), "doc_id")
         return map_batches(arrived.repartition("cell").sortWithinPartitions("cell", "doc_id"), verify_cells, schema)
 
 
@@ -121,13 +144,18 @@ def jaccard_join(
     texts = identified_texts(docs)
     copies = later_copies(texts)
     originals = texts.join(beside_texts(copies), "doc_id", "left_anti")
-    members = candidate_nodes(originals, shingle_words, threshold, target_recall, trees)
+    proposed = candidate_nodes(originals, shingle_words, threshold, target_recall, trees)
+    candidates = lookup(proposed.groupBy("doc_id").agg(F.bool_or("crowded").alias("crowded")), "candidates")
+    sets = staged(shingle_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words), "shingle-sets")
+    members = proposed.where("NOT crowded").drop("crowded").withColumn("hosts", F.lit(True))
+    if not (crowds := candidates.where("crowded")).isEmpty():
+        members = members.unionByName(rare_shingle_nodes(sets.join(crowds, "doc_id", "left_semi"), threshold))
     led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("n_shingles"))
     led = staged(led, "leaders")
     # A text follows its leader's leader, its head.
     heads = beside_texts(led.select("doc_id", "leader").toDF("leader", "head"))
     followers = led.join(heads, "leader").select("doc_id", "n_shingles", "head", F.lit(False).alias("settled"))
-    return SimilarityJoin(shingle_words, threshold, block_texts, texts, copies, members, followers)
+    return SimilarityJoin(threshold, block_texts, texts, copies, sets, proposed, members, followers)
 
 
 def _blocks(followers: DataFrame, block_texts: int) -> DataFrame:
@@ -140,24 +168,19 @@ def _blocks(followers: DataFrame, block_texts: int) -> DataFrame:
 
 
 def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """``(doc_id, cells)``: the cell of a text's own block, and its cell with each block that shares a node with it.
+    """``(doc_id, block, other)`` for each block, a text's own included, that shares a node with it.
 
-    ``side`` is 0 in the former, and -1 or 1 in the latter. The blocks of one settled class do not meet.
+    A text that does not host the node meets only the blocks in which one does, and the blocks of one settled class
+    do not meet. Whom to meet is worked out for each such *party* of a node, then for its blocks, and only then for
+    its texts, so that no step lists a meeting that is not wanted.
     """
-    placed = members.select("doc_id", "node").join(beside_texts(blocks), "doc_id")
-    placed = placed.withColumn("party", F.struct("settled", F.expr("if(settled, head, 0) AS head")))
-    present = staged(placed.groupBy("node", "party").agg(F.collect_set("block").alias("blocks")), "node-blocks")
-    rivals = present.drop("blocks").join(present.withColumnRenamed("party", "rival"), "node")
-    wanted = rivals.where("party != rival OR NOT party.settled").groupBy("node", "party")
-    wanted = staged(wanted.agg(F.expr("sort_array(flatten(collect_list(blocks))) AS met")), "rivals")
-    met = placed.join(wanted, ["node", "party"]).groupBy("doc_id", "block").agg(F.collect_set("met").alias("met"))
-
-    def cell(other: Column) -> Column:
-        own = F.col("block")
-        side = F.when(own < other, -1).when(own > other, 1).otherwise(0)
-        return F.struct(F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("cell"), side.alias("side"))
-
-    return met.select("doc_id", F.transform(F.array_distinct(F.flatten("met")), cell).alias("cells"))
+    party = F.struct("hosts", F.expr("if(settled, head, NULL) AS class_id")).alias("party")
+    placed = members.join(beside_texts(blocks), "doc_id").select("doc_id", "node", party, "block")
+    present = staged(placed.drop("doc_id").distinct(), "node-blocks")
+    rivals = present.drop("block").distinct().join(present.toDF("node", "rival", "other"), "node")
+    wanted = rivals.where("(party.hosts OR rival.hosts) AND (party.class_id = rival.class_id) IS NOT TRUE")
+    meetings = present.join(wanted.drop("rival").distinct(), ["node", "party"])
+    return placed.join(meetings, ["node", "party", "block"]).select("doc_id", "block", "other").distinct()
 
 
 def _roots(summed: DataFrame, *known: DataFrame) -> DataFrame:
@@ -179,15 +202,11 @@ def _sum_up_cell(cell: pa.RecordBatch, one: np.ndarray, other: np.ndarray, _: np
     return {"doc_id": doc_ids[links > 0], "smaller": roots[links > 0], "n_links": links[links > 0]}
 
 
-def _links(cell: pa.RecordBatch, shingle_words: int, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _links(cell: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The two rows and the exact similarity of each link within a block, or between the two sides of a cell."""
-    shingles, bounds = shingle_hashes(cell["text"], shingle_words)
-    order = np.argsort(shingles, kind="stable")
-    columns, rows = owners(run_bounds(shingles[order])), owners(bounds)[order]
-    distinct = run_bounds(columns * len(cell) + rows)[:-1]
-    columns, rows = columns[distinct], rows[distinct]
-    sizes = np.bincount(rows)
-    shared = _shared_counts(len(cell), rows, columns)
+    shingles, bounds = flat_lists(cell["shingles"])
+    order, sizes = np.argsort(shingles, kind="stable"), np.diff(bounds)
+    shared = _shared_counts(len(cell), owners(bounds)[order], owners(run_bounds(shingles[order])))
 
     similarity = shared / (sizes[:, None] + sizes - shared)
     sides = cell["side"].to_numpy()

@@ -10,6 +10,7 @@ import pytest
 from leadtime.llm import forest, queries, similarity
 from leadtime.llm.components import smallest_connected
 from leadtime.llm.documents import lookup, texts_of
+from leadtime.llm.prefixes import rare_shingle_nodes
 from leadtime.llm.similarity import jaccard_join
 from leadtime.sources.tables import small_table
 from tests.comparison import assert_same_rows
@@ -55,21 +56,55 @@ def test_the_join_equals_comparing_all_pairs(spark, many_partitions, block_texts
     assert min(row.similarity for row in pairs) == 0.8
 
 
-def test_a_large_group_of_near_copies_is_resolved_in_few_visits(spark, monkeypatch):
-    visits = []
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many times a set of shingles is sent to a cell, for each verification."""
+    counts = []
 
-    def noting(rows, label, items=None):
+    def noting(rows, label):
+        stored = lookup(rows, label)
         if label == "visits":
-            visits.append(rows.selectExpr("sum(size(cells))").first()[0])
-        return lookup(rows, label, items)
+            counts.append(stored.count())
+        return stored
 
     monkeypatch.setattr(similarity, "lookup", noting)
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_resolved_in_few_visits(spark, visits):
     docs = documents(spark, [(seed, edited(prose(1, 200), seed, 1)) for seed in range(600)])
     found = jaccard_join(docs, block_texts=10).duplicates().collect()
     assert sorted(found) == [(doc_id, 0) for doc_id in range(1, 600)]
     assert sum(visits) < 6 * 600
 
 
+def test_visits_grow_in_line_with_the_pages_that_share_a_template(spark, visits):
+    """No two pages are similar, but every tenth has a near copy, and the bare template is similar to them all."""
+    template = prose(1, 150)
+    for size in (3000, 6000):
+        pages = {n: " ".join([template, *(f"p{n}w{place}" for place in range(35))]) for n in range(1, size + 1)}
+        rows = [(0, template), *pages.items(), *((-n, f"{page} again") for n, page in pages.items() if n % 10 == 0)]
+        found = jaccard_join(documents(spark, rows)).classes().collect()
+        links = {row.doc_id: row.n_links for row in found}
+        assert links.pop(0) >= 0.98 * len(links)
+        assert all(count in ((1, 2) if doc_id % 10 == 0 else (0, 1)) for doc_id, count in links.items())
+    assert visits[1] < 2.2 * visits[0] < 2.2 * 2 * 3000
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_similar_sets_share_a_rare_shingle_that_one_of_them_hosts(spark, threshold):
+    draw = random.Random(1)
+    sets = [{int(draw.paretovariate(0.8)) for _ in range(draw.randint(1, 30))} for _ in range(300)]
+    listed = small_table(spark, enumerate(map(list, sets)), "doc_id long, shingles array<long>")
+    members = rare_shingle_nodes(listed, threshold).collect()
+    meeting = {frozenset((a.doc_id, b.doc_id)) for a in members if a.hosts for b in members if a.node == b.node}
+    pairs = list(combinations(range(len(sets)), 2))
+    similar = {frozenset((a, b)) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold}
+    assert similar
+    assert similar <= meeting
+    assert len(meeting) < len(pairs) / 3
+
+
 def test_the_prefix_is_shortened_just_until_the_target_recall():
     assert [forest.depth_for_recall(0.8, recall, 32) for recall in (0.9, 0.99, 0.9999)] == [11, 9, 6]
     with pytest.raises(ValueError, match="cannot reach"):
