@@ -7,7 +7,7 @@ So the array is built in parts, and only where a repeat is possible:
    those that stand in more than one document.
 2. Their tiles are cut out, and equal tiles are collapsed into one.
 3. The distinct tiles are grouped by anchor. Each task builds the suffix array of its tiles, and scans it
-   for maximal repeats (``leadtime.llm.suffix_array``).
+   for maximal repeats (``leadtime.llm.suffix_array``). The array of a crowded anchor is split into subtrees.
 4. A join with the places of the tiles gives every occurrence of every repeat.
 """
 
@@ -34,11 +34,11 @@ from leadtime.llm.batches import (
 )
 from leadtime.llm.documents import beside_texts, identified_texts, later_copies, lookup, staged
 from leadtime.llm.parcels import deal, pack, unpack
-from leadtime.llm.suffix_array import SuffixArray
+from leadtime.llm.suffix_array import EVERY, SuffixArray
 from leadtime.llm.tiles import cut_tiles
 
 MIN_LENGTH = 50
-MAX_TILES_PER_ANCHOR = 1 << 14
+MAX_TILES_PER_ANCHOR = 1 << 12
 BYTES_PER_BUCKET = 1 << 24
 
 _SCAN_BYTES = 6 << 20
@@ -131,10 +131,12 @@ def find_repeats(
 
     A null text is empty, texts are searched whole, and an empty table gives empty results. Rows without
     an id are left out, and of rows that share an id the greatest text counts. An anchor with more than
-    ``max_tiles_per_anchor`` distinct tiles is spread over all tasks, window by window, and nothing is lost by it.
+    ``max_tiles_per_anchor`` distinct tiles is scanned in parts of at most so many suffixes, with the same result.
     """
     if min_length < 8:
         raise ValueError(f"A repeat must have at least 8 bytes, not {min_length}.")
+    if max_tiles_per_anchor < 1:
+        raise ValueError(f"An anchor must have room for a tile, not for {max_tiles_per_anchor}.")
     texts = identified_texts(docs)
     copies = later_copies(texts)
     originals = texts.join(beside_texts(copies), "doc_id", "left_anti")
@@ -145,9 +147,13 @@ def find_repeats(
     tiles = staged(collapsed, "distinct-tiles")
     sizes = tiles.groupBy("anchor").count()
     crowded = lookup(sizes.where(F.col("count") > max_tiles_per_anchor), "crowded-anchors")
-    members = _scan_suffix_arrays(tiles.join(crowded, "anchor", "left_anti"), min_length)
-    if not crowded.isEmpty():
-        members = members.unionByName(_group_windows(tiles.join(crowded, "anchor", "left_semi"), min_length))
+    whole = {"offset": F.lit(EVERY), "length": F.lit(min_length), "part": F.col("anchor").cast("long")}
+    parts = tiles.join(crowded, "anchor", "left_anti").withColumns(whole)
+    if crowded.isEmpty():
+        members = _scan_suffix_arrays(parts, min_length)
+    else:
+        subtrees, trunk = _split_anchors(tiles.join(crowded, "anchor", "left_semi"), min_length, max_tiles_per_anchor)
+        members = _scan_suffix_arrays(parts.unionByName(subtrees), min_length).unionByName(trunk)
     return RepeatIndex(min_length, texts, copies, places.drop("content"), staged(members, "repeat-members"))
 
 
@@ -219,26 +225,28 @@ def _tile_places(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     return staged(places.withColumn("tile", F.xxhash64("content")), "tile-places")
 
 
-def _scan_suffix_arrays(tiles: DataFrame, min_length: int) -> DataFrame:
+def _scan_suffix_arrays(parts: DataFrame, min_length: int) -> DataFrame:
     """A row for each place of each repeat among the distinct tiles.
 
+    A tile gives its ``part`` the suffix at ``offset``, or every one. A part reports repeats of its ``length`` or more.
     A place is ``decisive`` unless the tile itself already stands in the repeat's first document, in which
     case the group of the whole tile removes the same bytes.
     """
 
     def scan_suffix_arrays(batches: Batches) -> Batches:
-        for batch in whole_groups(batches, "anchor", _TILES_AT_ONCE):
-            first_docs, last_docs, counts, names = (
-                batch[name].to_numpy() for name in ("first_doc", "last_doc", "n_occurrences", "tile")
+        for batch in whole_groups(batches, "part", _TILES_AT_ONCE):
+            first_docs, last_docs, counts, names, only, least = (
+                batch[key].to_numpy() for key in ("first_doc", "last_doc", "n_occurrences", "tile", "offset", "length")
             )
             sizes = np.diff(flat_bytes(batch["content"])[1])
-            rivals = np.diff(run_bounds(batch["anchor"].to_numpy()))
+            rivals = np.diff(run_bounds(batch["part"].to_numpy()))
             (compared,) = np.nonzero(np.repeat(rivals > 1, rivals))
-            found = SuffixArray.build(*flat_bytes(batch["content"].take(compared)), min_length).maximal_repeats()
+            contents = flat_bytes(batch["content"].take(compared))
+            found = SuffixArray.build(*contents, min_length, only[compared]).maximal_repeats()
             members, lengths = compared[found.strings], np.repeat(found.lengths, np.diff(found.bounds))
 
             # A tile that is no repeat among the distinct tiles is a leaf of the tree, and a group of its own places.
-            leaves = np.setdiff1d(np.arange(len(batch)), members[lengths == sizes[members]], assume_unique=True)
+            leaves = np.setdiff1d(np.flatnonzero(only <= 0), members[lengths == sizes[members]], assume_unique=True)
             members, lengths = np.append(members, leaves), np.append(lengths, sizes[leaves])
             offsets = np.pad(found.offsets, (0, len(leaves)))
             bounds = np.append(found.bounds, found.bounds[-1] + 1 + np.arange(len(leaves)))
@@ -258,26 +266,53 @@ def _scan_suffix_arrays(tiles: DataFrame, min_length: int) -> DataFrame:
                     "decisive": (lengths == sizes[members]) | (first_doc < first_docs[members]),
                 }
             )
-            yield places.filter(first_doc < per_group(np.maximum, last_docs[members]))
+            yield places.filter((first_doc < per_group(np.maximum, last_docs[members])) & (lengths >= least[members]))
 
-    by_anchor = tiles.repartition("anchor").sortWithinPartitions("anchor")
-    return map_batches(by_anchor.withColumn("tile", F.xxhash64("content")), scan_suffix_arrays, _MEMBERS)
+    by_part = parts.repartition("part").sortWithinPartitions("part")
+    return map_batches(by_part.withColumn("tile", F.xxhash64("content")), scan_suffix_arrays, _MEMBERS)
 
 
-def _group_windows(tiles: DataFrame, window: int) -> DataFrame:
-    """The same rows for crowded anchors. With each suffix cut to one window, an interval is a group of equal ones."""
-    windows = tiles.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("content") - window))).withColumns(
-        {"tile": F.xxhash64("content"), "content": F.expr(f"substring(content, offset + 1, {window})")}
+def _split_anchors(tiles: DataFrame, window: int, max_suffixes: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the interval trees of crowded anchors into subtrees to scan, and give the repeats of the trunk above them.
+
+    A suffix goes by the hash of its shortest prefix, of a window or more, that at most ``max_suffixes`` share.
+    Mostly that is the window itself, and there is no trunk. The intervals of more common prefixes fit no task,
+    so an aggregate tests them for the diversity of the bytes to their left and right.
+    """
+    offset, length, size = F.col("offset"), F.col("length"), F.length("content")
+    prefix = F.substring("content", offset + 1, length)
+
+    def is_diverse(place: Column) -> Column:
+        byte = F.xxhash64(F.substring("content", place, 1))
+        return (F.min(byte) != F.max(byte)) | F.bool_or(~place.between(1, size))
+
+    suffixes = tiles.withColumn("offset", F.explode(F.sequence(F.lit(0), size - window)))
+    windows = suffixes.withColumn("length", F.lit(window)).withColumn("prefix", prefix)
+    common = lookup(windows.groupBy("prefix").count().where(F.col("count") > max_suffixes), "common-windows")
+    paths = windows.join(common, "prefix", "left_semi")
+    paths = paths.withColumn("length", F.explode(F.sequence(length, size - offset))).withColumn("prefix", prefix)
+    is_repeat = is_diverse(offset) & is_diverse(offset + length + 1) & (F.min("first_doc") < F.max("last_doc"))
+    intervals = paths.groupBy("prefix").agg(
+        F.count("*").alias("suffixes"),
+        is_repeat.alias("is_repeat"),
+        F.min("first_doc").alias("earliest"),
+        F.sum("n_occurrences").alias("total"),
     )
-    groups = windows.groupBy("content").agg(
-        F.min("first_doc").alias("first_doc"),
-        F.max("last_doc").alias("last_doc"),
-        F.sum("n_occurrences").alias("n_occurrences"),
+    paths = paths.join(lookup(intervals.where(F.col("suffixes") > max_suffixes), "trunk"), "prefix", "left")
+
+    branches = paths.where("suffixes IS NULL").groupBy(suffixes.columns).agg(F.min("length").alias("length"))
+    subtrees = windows.join(common, "prefix", "left_anti").drop("prefix").unionByName(branches)
+    trunk = paths.where("is_repeat").select(
+        "anchor",
+        F.xxhash64("content").alias("tile"),
+        "offset",
+        "length",
+        F.xxhash64("prefix").alias("group_id"),
+        F.col("earliest").alias("first_doc"),
+        F.col("total").alias("n_occurrences"),
+        ((length == size) | (F.col("earliest") < F.col("first_doc"))).alias("decisive"),
     )
-    shared = lookup(groups.where("first_doc < last_doc"), "shared-windows")
-    members = windows.select(*_TILE, "offset", "content").join(shared, "content")
-    named = {"length": F.lit(window), "group_id": F.xxhash64("content"), "decisive": F.lit(True)}
-    return members.withColumns(named).drop("content", "last_doc")
+    return subtrees.withColumn("part", F.xxhash64(prefix)), trunk
 
 
 def _agreed(flank: str) -> Column:

@@ -12,6 +12,7 @@ from leadtime.llm.arrays import bounds_of, owners, ranges, segment_sums
 
 # What stands to the left of a suffix that begins its string, or of suffixes with different bytes there.
 DIVERSE = -1
+EVERY = -1
 
 
 class Repeats(NamedTuple):
@@ -34,11 +35,14 @@ class SuffixArray:
     left: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, bounds: np.ndarray, min_length: int) -> SuffixArray:
-        """Sort the suffixes of strings that are short enough to be compared as fixed-width keys."""
+    def build(cls, data: np.ndarray, bounds: np.ndarray, min_length: int, only: np.ndarray | int = EVERY) -> SuffixArray:
+        """Sort the suffixes of strings that are short enough to be compared as fixed-width keys.
+
+        ``only`` gives for each string the offset of the one suffix that is wanted, or ``EVERY``.
+        """
         sizes = np.diff(bounds)
-        counts = np.maximum(sizes - min_length + 1, 0)
-        strings, offsets = owners(bounds_of(counts)), ranges(0, counts)
+        counts = np.where(only == EVERY, np.maximum(sizes - min_length + 1, 0), 1)
+        strings, offsets = owners(bounds_of(counts)), ranges(np.maximum(only, 0), counts)
         starts, lengths = bounds[strings] + offsets, sizes[strings] - offsets
 
         width = sizes.max(initial=0) + 1

@@ -80,13 +80,26 @@ def test_removal_equals_remembering_every_window(spark, many_partitions, size, c
     assert found == list(plain_removal(rows, size))
 
 
-def test_a_passage_and_its_more_frequent_parts_are_whole_groups_with_all_occurrences(spark):
+def test_split_anchors_give_the_groups_of_whole_ones(spark):
+    texts = ["".join(random.Random(seed).choices(["abab", "abba" * 2, "c"], k=25)) for seed in range(25)]
+
+    def groups(crowd: int) -> list:
+        places = defaultdict(list)
+        for row in find_repeats(documents(spark, enumerate(texts)), 16, crowd).tile_groups().collect():
+            places[row.group_id].append(row[1:])
+        return sorted(map(sorted, places.values()))
+
+    assert groups(3) == groups(10_000) != []
+
+
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_a_passage_and_its_more_frequent_parts_are_whole_groups_with_all_occurrences(spark, crowd):
     passage, other = prose(1, 120), prose(2, 12)
     texts = {n: f"{'<[{('[n] * (n + 1)}{passage}{'>]})'[n]}{prose(10 + n, 30)}" for n in range(4)}
     texts |= {4: f"1{other}2{other}3", 5: f"4{other}5", 6: prose(3, 20) * 2}
     inner, ending = passage[100:700], passage[-150:]
     texts |= {8: f"é{inner}6", 9: ending}
-    index = find_repeats(documents(spark, [*texts.items(), (7, texts[0])]))
+    index = find_repeats(documents(spark, [*texts.items(), (7, texts[0])]), max_tiles_per_anchor=crowd)
     groups = defaultdict(set)
     for row in index.groups().collect():
         groups[row.group_id, row.length, row.n_occurrences].add((row.doc_id, row.start))
