@@ -7,18 +7,22 @@ the greatest text of rows that share one, reads texts whole, and turns an empty
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtime.llm.credentials import find_secrets, redact
+from leadtime.llm.credentials import find_secrets, redact, worth_redacting
 from leadtime.llm.decontamination import find_leaks
-from leadtime.llm.documents import lookup, one_row_per_id, staged
+from leadtime.llm.documents import column_named, lookup, one_row_per_id, resumable
 from leadtime.llm.fertility import judge_quality
 from leadtime.llm.packing import pack_documents
 from leadtime.llm.queries import FERTILITY_VOCABULARIES, PACKING_END_ID, PACKING_VOCABULARY, benchmark_items
 from leadtime.llm.similarity import jaccard_join
 from leadtime.llm.vocabularies import vocabulary_file
-from leadtime.sources.tables import read_table
+from leadtime.sources.files import version_of
+from leadtime.sources.tables import read_table, table_path
+from leadtime.sources.workspace import output_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,11 +44,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder and count ``n_chars`` anew. Every document stays, and a null text stays null."""
-    redacted = redact(docs, find_secrets(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace secrets by a placeholder and count ``n_chars`` anew. Every document stays, and a null text stays null.
+
+    Long numbers, digests that are called such, and links that merely stand near a hash are left alone.
+    """
+    redacted = redact(docs, worth_redacting(find_secrets(docs)))
+    if n_chars := column_named(docs, "n_chars"):
+        return redacted.withColumn(n_chars, F.length("text").cast(docs.schema[n_chars].dataType))
+    return redacted
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +67,24 @@ STAGES = [
     ("packing", pack_sequences),
 ]
 
+# The table of the data folder that a stage reads, and whose change therefore makes it stale.
+_INPUT_TABLES = {"quality_rules": "documents", "decontamination": "benchmark"}
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, refresh: bool = False) -> DataFrame:
+    """Apply the stages to the folder's documents, each to the stored result of the one before.
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each to the stored result of the one before."""
-    docs = read_table(spark, sf_dir, "documents", ["doc_id", "text"])
+    Each stage is stored under its name in ``output_dir``, by default a new scratch folder. A second run with the same
+    folder loads the finished stages and goes on from there. It builds a stage anew if that was left half-written,
+    if the stage before it or a table that it reads has changed since, or if it is told to ``refresh``.
+    """
+    folder = output_folder(spark, output_dir)
+    docs, sources = read_table(spark, sf_dir, "documents", ["doc_id", "text"]), []
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        if name in _INPUT_TABLES:
+            sources.append(version_of(spark, table_path(sf_dir, _INPUT_TABLES[name])))
+        stored = resumable(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir), refresh, sources)
+        docs, sources = stored.rows, [stored]
     return docs
 
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leadtime.llm import credentials, licenses, queries
@@ -35,6 +36,89 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert b"".join(row.ids for row in pieces) == np.array([n for ids in encoded for n in (*ids, 1)], "<u4").tobytes()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_rules", [3, 4, 5, 6]),
+        ("near_duplicates", [1, 3, 5, 6]),
+        ("decontamination", [1, 2, 3, 4, 6]),
+        ("secret_redaction", [1, 2, 3, 4, 5, 6]),
+        ("packing", [1, 2, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows_and_odd_column_names(spark, tmp_path, name, kept):
+    item, clean = prose(1, 30), prose(6, 99)
+    # The password is made up for the test.
+    texts = [None, "", prose(3, 99), prose(3, 99), f"{prose(5, 99)} {item}", f"{clean} db://ann:not-real@db.invalid"]
+    rows = [*enumerate(texts, 1)] * 2 + [(3, None), (None, clean), (None, None)]
+    extras = {"meta.url": F.lit("x"), "two words": F.lit(None).cast("int"), "back`tick": F.expr("map(1, 2)")}
+    docs = documents(spark, rows).withColumns(extras | {"_1": F.lit(1), "N_Chars": F.length("text")})
+    docs = docs.select(F.lit(0).alias("first"), "*").withColumnsRenamed({"doc_id": "DOC_ID", "text": "Text"})
+
+    result = staged(dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, [], [item])), name)
+    assert sorted(doc_id for (doc_id,) in result.select("doc_id").collect()) == kept
+    if name != "packing":
+        texts[5] = f"{clean} [REDACTED]" if name == "secret_redaction" else texts[5]
+        assert result.dtypes == docs.dtypes
+        for row in result.collect():
+            text = texts[row.DOC_ID - 1]
+            assert (row.Text, *row[-5:]) == (text, "x", None, {1: 2}, 1, None if text is None else len(text))
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_a_run_that_is_stopped_after_each_stage_goes_on_without_repeating_any(spark, tmp_path, monkeypatch):
+    rows = [*((seed, prose(seed, 900)) for seed in range(6)), (7, prose(1, 900)), (8, "short")]
+    data_dir, stages, begun = write_corpus(tmp_path, rows, [prose(2, 30)]), corpus_pipeline.STAGES, []
+
+    def one_per_run(name, stage):
+        def guarded(*arguments):
+            if begun[-1]:
+                raise Stopped
+            begun[-1].append(name)
+            return stage(*arguments)
+
+        return name, guarded
+
+    def run():
+        begun.append([])
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [one_per_run(*stage) for stage in stages])
+    for _ in stages[1:]:
+        with pytest.raises(Stopped):
+            run()
+    survivors = documents(spark, [rows[place] for place in (0, 1, 3, 4, 5)])
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, survivors, data_dir).collect())
+    assert sorted(run().collect()) == sorted(run().collect()) == pieces
+    assert begun == [*([name] for name, _ in stages), []]
+
+
+def test_stale_and_half_written_stages_are_built_anew_with_all_after_them(spark, tmp_path, monkeypatch):
+    names, built = [name for name, _ in corpus_pipeline.STAGES], []
+
+    def noting(name):
+        return name, lambda spark, docs, sf_dir: built.append(name) or docs
+
+    def run(**options):
+        built.clear()
+        corpus_pipeline.run(spark, data_dir, str(tmp_path / "stages"), **options)
+        return built
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(noting, names)))
+    data_dir = write_corpus(tmp_path, [(1, "text")])
+    assert run() == names
+    (tmp_path / "stages" / "secret_redaction" / "v00000002").mkdir()
+    assert run() == names[3:]
+    (tmp_path / "benchmark.parquet").touch()
+    assert run() == names[2:]
+    write_corpus(tmp_path, [(1, "another text")])
+    assert run() == names
+    assert run(refresh=True) == names
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
@@ -48,5 +132,6 @@ def test_the_scans_never_leave_the_jvm_nor_pair_all_rows(spark, tiny_data, monke
         return staged(rows, label)
 
     monkeypatch.setattr(module, "staged", note_and_stage)
+    monkeypatch.setattr("leadtime.llm.documents.staged", note_and_stage)
     plans.append(physical_plan(job(spark, tiny_data)))
     assert not [word for word in ("Python", "Pandas", "Arrow", "RDD", "Cartesian", "NestedLoop") if word in str(plans)]
