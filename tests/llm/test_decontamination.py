@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -69,6 +70,40 @@ def test_leaks_are_caught_wherever_they_stand_and_clean_texts_are_not(spark, ind
     assert [row[3:] for row in leaks if row.item_id == 3] == [(7 / 11, 1, 9, False)]
 
 
+def plain_leak(text: list[str], question: list[str], answer: list[str]) -> tuple | None:
+    """The overlaps, shared words and whether it quotes, if a text that is short enough to be one context leaks."""
+
+    def covered(field: list[str], size: int) -> int:
+        runs = [text[at : at + size] for at in range(len(text) - size + 1)]
+        return len({at + step for at in range(len(field)) if field[at : at + size] in runs for step in range(size)})
+
+    found = [covered(field, min(4, len(field))) for field in (question, answer)]
+    asked, answered = (count / len(field) if field else None for count, field in zip(found, (question, answer)))
+    quoted = covered(question + answer, 13) > 0
+    if quoted or (sum(found) >= 6 and (asked >= 0.7 or min(asked, answered or 0) >= 0.5)):
+        return asked, answered, sum(found), quoted
+    return None
+
+
+def test_leaks_equal_holding_every_text_against_every_item(spark):
+    draw = random.Random(1)
+
+    def words(count: int) -> list[str]:
+        return [f"w{int(draw.paretovariate(0.6)) % 60}" for _ in range(count)]
+
+    def partly_quoted(item: list[str]) -> list[str]:
+        rate, skipped = draw.choice([0, 0.05, 0.2]), draw.choice([0, 0, 3, 8])
+        return ["changed" if draw.random() < rate else word for word in item[skipped:][: draw.choice([10, 14, 40])]]
+
+    items = [(words(draw.randint(3, 25)), words(draw.choice([0, 1, 2, 5, 12]))) for _ in range(40)]
+    texts = [words(draw.randint(0, 12)) + partly_quoted(sum(draw.choice(items), [])) + words(12) for _ in range(300)]
+    listed = small_table(spark, [(n, *map(" ".join, item)) for n, item in enumerate(items)], ITEM_SCHEMA)
+    found = find_leaks(documents(spark, enumerate(map(" ".join, texts))), listed).drop("score").collect()
+    judged = ((n, m, plain_leak(text, *item)) for n, text in enumerate(texts) for m, item in enumerate(items))
+    assert sorted(found) == [(doc_id, item_id, *leak) for doc_id, item_id, leak in judged if leak]
+    assert 50 < len(found) < 250
+
+
 def test_thirteen_words_are_a_leak_at_every_offset_and_twelve_are_not(spark):
     words = [f"w{n}" for n in range(96)]
     items = small_table(spark, [(1, " ".join(words[:60]), " ".join(words[60:]))], ITEM_SCHEMA)

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
+import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
@@ -57,6 +58,28 @@ def test_odd_rows_are_packed_whole_and_alike_in_any_layout(spark, many_partition
     assert Counter(again.collect()) == Counter(pieces)
 
 
+def best_fit_decreasing(pieces: list[tuple], capacity: int) -> list[list[tuple]]:
+    """Search all windows for each ``(doc_id, start, length)``; of equally tight ones, that filled last is taken."""
+    windows = []
+    for piece in sorted(pieces, key=lambda piece: (-piece[2], *piece)):
+        fills = [sum(length for *_, length in window) for window in windows]
+        fitting = [(fill, place) for place, fill in enumerate(fills) if fill + piece[2] <= capacity]
+        windows.append([*(windows.pop(max(fitting)[1]) if fitting else []), piece])
+    return sorted(windows)
+
+
+def test_each_pool_has_the_layout_of_plain_best_fit_decreasing(spark, many_partitions):
+    draw = random.Random(1)
+    rows = [(doc_id, "a " * int(draw.expovariate(1 / 20))) for doc_id in range(400)]
+    packed = pack_documents(documents(spark, rows), vocabulary_file("word_bpe_49k.json"), 1, 50, docs_per_pool=150)
+    pools = defaultdict(lambda: defaultdict(list))
+    for row in packed.orderBy("offset").collect():
+        pools[row.sequence_id >> 32][row.sequence_id].append(row[:3])
+    assert len(pools) == 3
+    for windows in pools.values():
+        assert sorted(windows.values()) == best_fit_decreasing(sum(windows.values(), []), 50)
+
+
 def test_long_pieces_go_first_and_sequences_are_padded(spark):
     rows = [(doc_id, "a " * (length - 1)) for doc_id, length in enumerate([2, 7, 4, 4, 6])]
     pieces = pack_documents(documents(spark, rows), vocabulary_file("word_bpe_49k.json"), 1, capacity=10)
