@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -47,13 +48,27 @@ class SuffixAutomaton:
         listed = [(source, *move) for source, moves in enumerate(edges) for move in moves.items()]
         return cls(*np.array(listed, np.int32).reshape(-1, 3).T)
 
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> SuffixAutomaton:
+        """Read what ``to_bytes`` wrote."""
+        return cls(*np.frombuffer(stored, "<i4").reshape(3, -1))
+
+    def to_bytes(self) -> bytes:
+        """The sources, labels and targets of the edges, as little-endian 32-bit integers."""
+        return np.array([self.sources, self.labels, self.targets], "<i4").tobytes()
+
+    @property
+    def table_bytes(self) -> int:
+        """The memory of the table of moves, which the first parse builds and all later ones share."""
+        return 4 * (int(self.targets.max(initial=0)) + 2) * (len(np.unique(self.labels)) + 1)
+
     def phrase_starts(self, data: np.ndarray, lanes: int = LANES) -> np.ndarray:
         """Mark where a phrase begins, if each is the longest match in the reference, or else a byte that it lacks.
 
         The bytes are cut into lanes that are parsed side by side, each as if a phrase began with it. Then
         the true parse is carried into each lane, until it starts a phrase where the lane's own parse did.
         """
-        symbols, moves = self._move_table()
+        symbols, moves = self._move_table
         steps = len(data) // lanes + 1
         stream = np.zeros(lanes * steps, symbols.dtype)
         stream[: len(data)] = symbols[data]
@@ -68,6 +83,7 @@ class SuffixAutomaton:
         _carry_parses(moves, stream[: len(data)], starts, places, rows[: len(places)])
         return starts[: len(data)]
 
+    @cached_property
     def _move_table(self) -> tuple[np.ndarray, np.ndarray]:
         """A symbol for each byte, and for each row and symbol the offset of the next row, negated at a new phrase.
 

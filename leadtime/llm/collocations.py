@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.llm.count_streams import join_prefixes
-from leadtime.llm.documents import staged
 from leadtime.llm.phrase_counts import SLICE_BYTES, count_phrases
 from leadtime.llm.ranking import first_per_group
 
@@ -59,5 +58,4 @@ def score_phrases(counts: DataFrame, max_words: int, absorbed_percent: int = ABS
 
 def best_collocations(scored: DataFrame, per_language: int) -> DataFrame:
     """Each language's best phrases with their ``rank``: by falling score, then falling count, then by their bytes."""
-    order = [F.desc("score"), F.desc("count"), "phrase"]
-    return first_per_group(staged(scored, "collocations"), "lang", order, per_language, spread_by="phrase")
+    return first_per_group(scored, "lang", [-F.col("score"), -F.col("count"), F.col("phrase")], per_language)

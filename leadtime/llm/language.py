@@ -3,13 +3,16 @@
 A text is cut greedily into the longest strings that occur in a language's reference text. Naming one such
 phrase takes about log2 of the reference's length in bits, so the phrases times that cost, per byte,
 estimate the cross-entropy. The language with the lowest estimate wins.
+
+The references are a table with a row per language. They are applied in groups of bounded size, so there may be
+any number of languages.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,99 +20,139 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadtime.llm.arrays import bounds_of, segment_sums
+from leadtime.llm.arrays import bounds_of, budget_spans, segment_sums
 from leadtime.llm.automaton import SuffixAutomaton
 from leadtime.llm.batches import Batches, flat_bytes, map_batches, map_texts, whole_groups
-from leadtime.llm.documents import beside_texts, staged, texts_of
+from leadtime.llm.documents import lookup, optional_text, staged, texts_of
+from leadtime.llm.ranking import first_per_group
 
-PASSAGES = 256
-# Up to this rank, Spark picks each partition's best rows before it gathers a language in one task.
-MAX_PASSAGES = 1000
-PASSAGE_BYTES = 512
-MAX_MODEL_BYTES = 32 << 20
+REFERENCE_BYTES = 128 << 10
+# A reference draws on one labelled text for each so many bytes of its budget.
+BYTES_PER_TEXT = 512
+GROUP_BYTES = 160 << 20
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 # Every ASCII character but a letter reads as a space. No UTF-8 text holds the byte that separates texts.
 _FOLDED = bytes(code if code > 127 or chr(code).isalpha() else ord(" ") for code in range(256))
 _BETWEEN_TEXTS = 0xFF
+_SLICE_BYTES = 4 << 20
 
 
-class Reference(NamedTuple):
-    """What is learned of one language."""
-
-    lang: str
-    bits_per_phrase: float
-    automaton: SuffixAutomaton
-
-
-def learn_languages(labelled: DataFrame, passages: int = PASSAGES) -> list[Reference]:
-    """Build each language's automaton, in a task of its own, from the columns ``text`` and ``lang`` alone.
+def learn_languages(labelled: DataFrame, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
+    """The stored references ``(lang, size, table_bytes, automaton)``, from the columns ``text`` and ``lang`` alone.
 
-    A reference is bounded: it takes ``PASSAGE_BYTES`` from each of at most ``passages`` distinct texts, chosen
-    by their hashes. Rows with a null ``lang``, or without a letter, teach nothing. All references together
-    are broadcast, so more than ``MAX_MODEL_BYTES`` of them is an error that asks for fewer passages.
+    ``reference_bytes`` is each language's budget of labelled text, and the only bound. It is shared by one distinct
+    text per ``BYTES_PER_TEXT``, chosen by hash. Texts that are shorter than their share are taken whole, and leave
+    the rest to the others. Rows with a null ``lang``, or without a letter, teach nothing.
     """
-    if passages > MAX_PASSAGES:
-        raise ValueError(f"A reference takes at most {MAX_PASSAGES} passages; ask for fewer.")
-    usable = labelled.where(F.isnotnull("lang")).select("lang", F.make_valid_utf8("text").alias("text"))
-    drawn = usable.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
-    chosen = staged(ranked.where(F.col("rank") <= passages), "language-sample")
-    if chosen.count() * PASSAGE_BYTES > MAX_MODEL_BYTES:
-        raise ValueError(f"{passages} passages for each language exceed {MAX_MODEL_BYTES} bytes; ask for fewer.")
-
-    start = F.pmod("draw", F.greatest(F.length("text") - PASSAGE_BYTES + 1, F.lit(1))) + 1
-    sample = drawn.join(beside_texts(chosen), ["lang", "draw"], "left_semi").select(
-        F.xxhash64("lang").alias("key"), "lang", "draw", F.substr("text", start, F.lit(PASSAGE_BYTES)).alias("text")
-    )
+    if reference_bytes < 1:
+        raise ValueError(f"A reference needs a budget of at least one byte, not {reference_bytes}.")
 
     def build_automata(batches: Batches) -> Batches:
         for group in whole_groups(batches, "key"):
-            data, bounds = _letters(group["text"])
-            reference = b"".join(part[:PASSAGE_BYTES].tobytes()[1:] for part in np.split(data, bounds[1:-1]))
-            edges = {name: [values] for name, values in vars(SuffixAutomaton.build(reference)).items()}
-            yield pa.record_batch({"lang": group["lang"][:1], "size": [len(reference)], **edges})
+            data, _ = _letters(group["text"])
+            reference = data[data != _BETWEEN_TEXTS][:reference_bytes].tobytes()
+            automaton = SuffixAutomaton.build(reference)
+            sizes = {"size": [len(reference)], "table_bytes": [automaton.table_bytes]}
+            yield pa.record_batch({"lang": group["lang"][:1], **sizes, "automaton": [automaton.to_bytes()]})
+
+    keyed = _passages(labelled, reference_bytes).withColumn("key", F.xxhash64("lang"))
+    grouped = keyed.repartition("key").sortWithinPartitions("key", "draw")
+    schema = "lang string, size long, table_bytes long, automaton binary"
+    return staged(map_batches(grouped, build_automata, schema), "language-references")
 
-    grouped = sample.distinct().repartition("key").sortWithinPartitions("key", "draw")
-    schema = "lang string, size long, sources array<int>, labels array<int>, targets array<int>"
-    built = map_batches(grouped, build_automata, schema).toArrow().sort_by("lang")
-    # A phrase is a place in the reference or one of 256 bytes, which keeps a tiny reference from looking cheap.
-    return [
-        Reference(lang.as_py(), math.log2(size.as_py() + 256), SuffixAutomaton(*(e.values.to_numpy() for e in edges)))
-        for lang, size, *edges in zip(*built.columns)
-    ]
 
+def identify_languages(docs: DataFrame, references: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """``(doc_id, lang_pred, score, bits_per_byte)`` for every row, from its whole text alone. No text is shuffled.
 
-def identify_languages(docs: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    """``(doc_id, lang_pred, score, bits_per_byte)`` for every row, from its whole text alone and without a shuffle.
+    The stored ``references`` are broadcast in turn, in groups that take about ``group_bytes`` of a worker's memory.
+    Each group costs a pass over the texts, and no prediction depends on the grouping.
 
     ``score`` is the winner's share when each language weighs 2 to the power of minus its normalised phrases.
-    A tie goes to the reference listed first. A null text, one without a letter, and any text when nothing was
+    A tie goes to the language that sorts first. A null text, one without a letter, and any text when nothing was
     learned, is ``und`` with score 0. Repeated rows and null ids get a result each, and an empty table none.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(references))
+    listed = references.select("lang", "size", "table_bytes").toArrow().sort_by("lang")
+    unit = _bits_per_phrase(listed["size"].to_numpy().max(initial=0))
+    spans = list(budget_spans(listed["table_bytes"].to_numpy(), group_bytes)) or [(0, 0)]
+    row = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("row")
+    texts = texts_of(docs).select(row, "text", F.col("text").rlike(_LETTER).alias("has_letter"))
+    groups = (references.where(F.col("lang").isin(listed["lang"][start:end].to_pylist())) for start, end in spans)
+    winners = _overall([_cross_parse(texts, group, unit) for group in groups], unit)
+
+    decided = F.isnotnull("lang")
+    return winners.select(
+        "row.doc_id",
+        F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.when(decided, 1 / F.col("weight")).otherwise(0.0).alias("score"),
+        F.when(decided, F.try_divide("bits", "n_bytes")).alias("bits_per_byte"),
+    )
+
+
+def _passages(labelled: DataFrame, budget: int) -> DataFrame:
+    """``(lang, draw, text)``: the share of each chosen text, from a place that its hash draws."""
+    usable = labelled.select(*(optional_text(labelled, name).alias(name) for name in ("lang", "text")))
+    drawn = usable.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
+    sizes = drawn.groupBy("lang", "draw").agg(F.max(F.octet_length("text")).alias("size"))
+    chosen = first_per_group(sizes, "lang", [F.col("draw")], math.ceil(budget / BYTES_PER_TEXT))
+
+    # Suppose that the texts before one are taken whole, and the others share the rest. The best such offer holds.
+    by_size = Window.partitionBy("lang").orderBy("size", "draw")
+    sharing = F.count("*").over(Window.partitionBy("lang")) - F.row_number().over(by_size) + 1
+    offers = chosen.withColumn("offer", F.floor((budget - F.sum("size").over(by_size) + F.col("size")) / sharing))
+    shares = offers.select("lang", "draw", F.max("offer").over(Window.partitionBy("lang")).alias("share"))
+
+    length = F.length("text")
+    taken = F.least(F.ceil(F.col("share") * length / F.octet_length("text")), length)
+    passage = F.substr("text", F.pmod("draw", length - taken + 1) + 1, taken).alias("text")
+    return drawn.join(lookup(shares, "language-sample"), ["lang", "draw"]).select("lang", "draw", passage).distinct()
+
+
+def _bits_per_phrase(size: int) -> float:
+    """A phrase is a place in the reference or one of 256 bytes, which keeps a tiny reference from looking cheap."""
+    return math.log2(size + 256)
+
+
+def _cross_parse(texts: DataFrame, group: DataFrame, unit: float) -> DataFrame:
+    """Per row, the best ``lang`` of a group if any, its ``bits``, and the ``weight`` of the group relative to it."""
+    listed = sorted(group.select("lang", "size", "automaton").collect())
+    shared = texts.sparkSession.sparkContext.broadcast(
+        [(lang, _bits_per_phrase(size), SuffixAutomaton.from_bytes(automaton)) for lang, size, automaton in listed]
+    )
 
     def cross_parse(batch: pa.RecordBatch) -> dict:
         known = shared.value
-        decided = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(known)
         data, bounds = _letters(batch["text"])
         bits = np.zeros((max(len(known), 1), len(batch)))
-        for row, reference in zip(bits, known):
-            phrases = segment_sums(reference.automaton.phrase_starts(data), bounds) - 1
-            row[:] = phrases * reference.bits_per_phrase
-        unit = max((reference.bits_per_phrase for reference in known), default=1)
-        names = pa.array([*(reference.lang for reference in known), UNDETERMINED])
+        for row, (_, bits_per_phrase, automaton) in zip(bits, known):
+            row[:] = (segment_sums(automaton.phrase_starts(data), bounds) - 1) * bits_per_phrase
+        best = np.where(batch["has_letter"].to_numpy(zero_copy_only=False), bits.argmin(axis=0), len(known))
         return {
-            "doc_id": batch["doc_id"],
-            "lang_pred": names.take(np.where(decided, bits.argmin(axis=0), len(known))),
-            "score": decided / np.exp2((bits.min(axis=0) - bits) / unit).sum(axis=0),
-            "bits_per_byte": pa.array(bits.min(axis=0) / (np.diff(bounds) - 1), mask=~decided),
+            "row": batch["row"],
+            "lang": pa.array([*(lang for lang, _, _ in known), None], pa.string()).take(best),
+            "bits": bits.min(axis=0),
+            "weight": np.exp2((bits.min(axis=0) - bits) / unit).sum(axis=0),
+            "n_bytes": np.diff(bounds) - 1,
         }
 
-    texts = texts_of(docs).withColumn("has_letter", F.col("text").rlike(_LETTER))
-    return map_texts(texts, cross_parse, "doc_id long, lang_pred string, score double, bits_per_byte double", 1 << 22)
+    schema = "row struct<doc_id: long, digest: long>, lang string, bits double, weight double, n_bytes long"
+    try:
+        return staged(map_texts(texts, cross_parse, schema, _SLICE_BYTES), "cross-parses")
+    finally:
+        shared.destroy()
+
+
+def _overall(parses: Sequence[DataFrame], unit: float) -> DataFrame:
+    """Merge the winners of the groups into what a single group of all languages would have given."""
+    if len(parses) == 1:
+        return parses[0]
+    rivals = reduce(lambda some, more: some.unionByName(more), parses).dropDuplicates(["row", "lang"]).groupBy("row")
+    ranked = rivals.agg(F.sort_array(F.collect_list(F.struct("bits", "lang", "weight"))).alias("rivals"))
+    relative = f"rival.weight * pow(2, (rivals[0].bits - rival.bits) / {unit!r}D)"
+    weight = f"aggregate(rivals, 0D, (total, rival) -> total + {relative}) AS weight"
+    merged = ranked.selectExpr("row", "rivals[0].lang AS lang", "rivals[0].bits AS bits", weight)
+    return parses[0].select("row", "n_bytes").join(lookup(merged, "language-winners"), "row")
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

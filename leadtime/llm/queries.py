@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from leadtime.llm.cross_entropy import cross_entropy_difference
 from leadtime.llm.decontamination import find_leaks
 from leadtime.llm.documents import lookup
 from leadtime.llm.fertility import judge_quality
-from leadtime.llm.language import identify_languages, learn_languages
+from leadtime.llm.language import REFERENCE_BYTES, identify_languages, learn_languages
 from leadtime.llm.license_templates import CORE_NAMES
 from leadtime.llm.licenses import scan_licenses
 from leadtime.llm.packing import pack_documents
@@ -28,6 +30,9 @@ PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 BYTE_PAIR_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# What ``phrase_collocations`` returns, in DuckDB's dialect.
+PHRASE_COLLOCATIONS_SQL = Path(__file__).with_name("phrase_collocations.sql").read_text(encoding="utf-8")
+
 _ANSWER_MARK = r"(?i)\s(?:answer|solution):|\nA:"
 
 
@@ -79,11 +84,11 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the languages from three quarters of the documents, and predict them for all."""
+def language_id(spark: SparkSession, data_dir: str, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
+    """Learn each language from up to ``reference_bytes`` of three quarters of the documents, and predict for all."""
     docs = _documents(spark, data_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    predicted = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    predicted = identify_languages(docs, learn_languages(docs.where(~held_out), reference_bytes))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
@@ -148,7 +153,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str, per_language: int =
     """Rank each language's phrases of two and three words; ``a``, ``l`` and ``r`` count a phrase and its two parts."""
     best = best_collocations(find_collocations(_documents(spark, data_dir)), per_language)
     counts = ["count AS a", "left_count AS l", "right_count AS r", "total_words AS n"]
-    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+    return best.selectExpr("lang", "rank", "phrase", *counts, "score")
 
 
 def byte_pair_encoding(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

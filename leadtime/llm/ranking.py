@@ -7,20 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FAN_IN = 16
+from leadtime.operators.cumulative import running_totals
 
 
-def first_per_group(stored: DataFrame, key: str, order: Sequence[Column | str], k: int, spread_by: str) -> DataFrame:
-    """The first ``k`` rows for each ``key`` of a stored table, with their ``rank`` from 1.
+def first_per_group(rows: DataFrame, key: str, order: Sequence[Column], k: int) -> DataFrame:
+    """The first ``k`` rows for each ``key``, with their ``rank`` from 1. No two of a group may tie in ``order``.
 
-    A group plays a tournament: it is salted by ``spread_by``, which tells its rows apart, each salt keeps its
-    first ``k``, and ``FAN_IN`` salts are then pooled, until one is left. No window is much larger than that pool.
+    A group is salted into as many heats as there are tasks, and each heat keeps its first ``k``. Those finalists
+    are ranked in sorted slices of even size, so at neither level is a group gathered in one task.
     """
-    salts, size, rows = 1, stored.count(), stored
-    while salts * FAN_IN * max(k, 1) < size:
-        salts *= FAN_IN
-    while salts:
-        heat = Window.partitionBy(key, F.pmod(F.xxhash64(spread_by), F.lit(salts))).orderBy(*order)
-        rows = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= k)
-        salts //= FAN_IN
-    return rows
+    places = {f"_order{place}": value for place, value in enumerate(order)}
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumns(places).withColumn("_heat", F.pmod(F.xxhash64(*places), F.lit(salts)))
+    heats = salted.withColumn("_place", F.row_number().over(Window.partitionBy(key, "_heat").orderBy(*places)))
+    finalists = heats.where(F.col("_place") <= k).select(*rows.columns, *places, F.lit(1).alias("_rows"))
+    ranked = running_totals(finalists, [key], list(places), ["_rows"])
+    return ranked.select(*rows.columns, F.col("_rows_running").alias("rank")).where(F.col("rank") <= k)

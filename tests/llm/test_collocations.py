@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadtime.llm import queries, ranking
 from leadtime.llm.collocations import best_collocations, find_collocations, score_phrases
 from leadtime.sources.tables import small_table
-from tests.comparison import physical_plan
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 
 
@@ -77,10 +77,9 @@ def test_scores_are_exact_beyond_64_bits_and_need_no_hash_join(spark):
     assert "Hash" not in physical_plan(scored)
 
 
-def test_a_tournament_finds_the_first_rows_of_each_group(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "FAN_IN", 3)
+def test_salted_heats_find_the_first_rows_of_each_group(spark, many_partitions):
     rows = spark.range(400).selectExpr("id", "if(id < 2, NULL, id % 7 = 0) AS kind")
-    found = ranking.first_per_group(rows, "kind", [F.desc("id")], 3, spread_by="id")
+    found = ranking.first_per_group(rows, "kind", [-F.col("id")], 3)
     expected = [(None, 1, 0), (False, 398, 397, 396), (True, 399, 392, 385)]
     assert set(found.collect()) == {(n, kind, rank) for kind, *ids in expected for rank, n in enumerate(ids, 1)}
 
@@ -99,3 +98,7 @@ def test_the_job_ranks_each_language(spark, small_data):
         for language in plain_collocations(rows)
         for rank, (lang, phrase, a, total, score, _, left, right) in enumerate(language[:2000], 1)
     ]
+
+
+def test_the_job_matches_its_statement(spark, small_data):
+    assert_matches_sql(queries.phrase_collocations(spark, small_data), queries.PHRASE_COLLOCATIONS_SQL, small_data)

@@ -1,34 +1,43 @@
 from __future__ import annotations
 
+import math
+import random
 from collections import Counter
+from itertools import islice, permutations
 from zlib import crc32
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from leadtime.llm import automaton, language, queries
+from leadtime.llm import automaton, queries
 from leadtime.llm.automaton import SuffixAutomaton
 from leadtime.llm.language import identify_languages, learn_languages
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows
 
 # Invented languages. The first two use the same letters.
 SYLLABLES = {"ab": ("ta", "ne", "ri", "so"), "ba": ("at", "en", "ir", "os"), "el": ("κα", "λη", "μέ", "ρα")}
 
 
-@pytest.mark.parametrize("side_by_side", [0, 3, 64])
-@settings(deadline=None, max_examples=300)
-@given(st.text("abc", max_size=30), st.text("aaabbcd", min_size=1, max_size=60), st.integers(1, 12))
-def test_lanes_give_the_plain_greedy_parse(side_by_side, reference, text, lanes):
+def greedy_starts(text: str | bytes, reference: str | bytes) -> list[int]:
     starts, place = [], 0
     while place < len(text):
         starts.append(place)
         place += max(size for size in range(1, len(text) - place + 1) if size == 1 or text[place:][:size] in reference)
+    return starts
+
+
+@pytest.mark.parametrize("side_by_side", [0, 3, 64])
+@settings(deadline=None, max_examples=300)
+@given(st.text("abc", max_size=30), st.text("aaabbcd", min_size=1, max_size=60), st.integers(1, 12))
+def test_lanes_give_the_plain_greedy_parse(side_by_side, reference, text, lanes):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(automaton, "_STEPS_SIDE_BY_SIDE", side_by_side)
         marks = SuffixAutomaton.build(reference.encode()).phrase_starts(np.frombuffer(text.encode(), np.uint8), lanes)
-    assert np.flatnonzero(marks).tolist() == starts
+    assert np.flatnonzero(marks).tolist() == greedy_starts(text, reference)
 
 
 def test_a_long_periodic_text_whose_lanes_never_fall_into_step():
@@ -43,8 +52,8 @@ def labelled(spark):
 
 
 def test_unseen_and_odd_texts_get_a_language(spark, labelled):
-    references = learn_languages(labelled, passages=5)
-    assert [reference.lang for reference in references] == ["ab", "ba", "el", "tiny"]
+    references = learn_languages(labelled, reference_bytes=2560)
+    assert sorted(reference.lang for reference in references.collect()) == ["ab", "ba", "el", "tiny"]
     rows = [(None, prose(20, 30, SYLLABLES["ba"])), *[(-1, prose(21, 30, SYLLABLES["el"]).upper())] * 2]
     rows += [(-2, f"{prose(22, 3000, SYLLABLES['ba'])} {prose(23, 60_000, SYLLABLES['ab'])}"), *enumerate(ODD_TEXTS)]
     found = identify_languages(documents(spark, rows), references).collect()
@@ -55,21 +64,67 @@ def test_unseen_and_odd_texts_get_a_language(spark, labelled):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+@pytest.mark.parametrize("group_bytes", [1 << 20, 1])
+def test_predictions_equal_plain_parsing_however_the_languages_are_grouped(spark, group_bytes):
+    def babble(seed: int, words: int) -> str:
+        draw = random.Random(seed)
+        return " ".join("".join(draw.choices("abcé", k=3)) for _ in range(words))
+
+    taught = {"p": babble(1, 30), "q": babble(2, 40), "r": babble(3, 50), "twin of q": babble(2, 40)}
+    rows = [*((seed, babble(seed, 1 + seed % 9)) for seed in range(10, 50)), *[(None, taught["q"])] * 2]
+    expected = [(7, "und", 0.0, None)]
+    for doc_id, text in rows:
+        data, references = f" {text}".encode(), {lang: f" {sample}".encode() for lang, sample in taught.items()}
+        costs = {lang: math.log2(len(reference) + 256) for lang, reference in references.items()}
+        bits = {lang: len(greedy_starts(data, references[lang])) * costs[lang] for lang in taught}
+        best = min(bits, key=bits.get)
+        weight = sum(2 ** ((bits[best] - other) / max(costs.values())) for other in bits.values())
+        expected.append((doc_id, best, 1 / weight, bits[best] / len(data)))
+
+    references = learn_languages(documents(spark, [(1, text, lang) for lang, text in taught.items()], "lang string"))
+    found = identify_languages(documents(spark, [*rows, (7, "123")]), references, group_bytes).collect()
+    assert_same_rows(found, expected)
+    assert {row.lang_pred for row in found} == {"p", "q", "r", "und"}
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")], "lang string")
     assert {row[1:3] for row in identify_languages(docs, learn_languages(docs)).collect()} == {("a", 0.5)}
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):
-    assert learn_languages(documents(spark, [], "lang string")) == []
-    assert identify_languages(documents(spark, []), []).collect() == []
-    assert identify_languages(documents(spark, [(1, "words")]), []).collect() == [(1, "und", 0, None)]
-
-
-def test_a_model_too_large_to_broadcast_is_refused(labelled, monkeypatch):
-    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 1000)
-    with pytest.raises(ValueError, match="ask for fewer"):
-        learn_languages(labelled)
+    nothing = learn_languages(documents(spark, [], "lang string"))
+    assert nothing.collect() == []
+    assert identify_languages(documents(spark, []), nothing).collect() == []
+    assert identify_languages(documents(spark, [(1, "words")]), nothing).collect() == [(1, "und", 0, None)]
+
+
+def test_the_budget_is_the_only_bound_and_long_texts_take_what_short_ones_leave(spark):
+    texts = [("short", "ab" * 400), ("mixed", "cd" * 50), ("mixed", "ef" * 9000), ("mixed", "é" * 9000)]
+    labelled = documents(spark, [(1, text, lang) for lang, text in texts], "lang string")
+    learned = {row.lang: row for row in learn_languages(labelled, reference_bytes=4100).collect()}
+    assert {lang: row.size for lang, row in learned.items()} == {"short": 801, "mixed": 4100}
+    parse = SuffixAutomaton.from_bytes(learned["mixed"].automaton).phrase_starts
+    samples = "cd" * 48, "ef" * 990, "é" * 990, "ef" * 1010
+    assert [parse(np.frombuffer(sample.encode(), np.uint8)).sum() for sample in samples] == [1, 1, 1, 2]
+
+
+def test_three_hundred_languages_are_learned_and_told_apart(spark):
+    names = map("".join, islice(permutations("abcdefghij", 4), 0, 4800, 16))
+    rows = [(seed, prose(seed, 150, (name, name[:3])), name) for name in names for seed in range(3)]
+    docs = documents(spark, rows, "lang string")
+    references = learn_languages(docs.where("doc_id > 0"))
+    unseen = docs.where("doc_id = 0").withColumn("doc_id", F.xxhash64("lang"))
+    third = references.agg(F.sum("table_bytes")).first()[0] // 3
+    found = identify_languages(unseen, references, group_bytes=third)
+    assert found.where("doc_id = xxhash64(lang_pred)").count() == 300
+
+
+def test_held_out_labels_never_reach_the_model(spark, tmp_path):
+    labels = ["el" if crc32(str(number).encode()) % 4 == 2 else "ab" for number in range(20)]
+    rows = [(number, prose(number, 50, SYLLABLES[lang]), lang) for number, lang in enumerate(labels)]
+    documents(spark, rows, "lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {row[1:3] for row in queries.language_id(spark, str(tmp_path)).collect()} == {(False, "ab"), (True, "ab")}
 
 
 def test_the_job_is_right_on_held_out_documents(spark, small_data):
