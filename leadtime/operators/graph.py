@@ -7,8 +7,8 @@ A graph is given as *entries* ``(src, dst, weight)``. The same pair may occur ma
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,20 +127,25 @@ class Graph:
             "src", "dst", "1 / out_degree AS plain_p", "weight / out_weight AS weighted_p"
         )
 
-    @contextmanager
-    def cached_by_source(self, links: DataFrame) -> Iterator[DataFrame]:
+    def cached_by_source(self, links: DataFrame) -> AbstractContextManager[DataFrame]:
         """Hold one row per link in the cache to ``follow``, partitioned by source, with the links of hubs salted."""
-        cores = links.sparkSession.sparkContext.defaultParallelism
-        busy_cores = min(cores, math.ceil(self.link_count / _MIN_LINKS_PER_TASK))
-        tasks = max(1, busy_cores, math.ceil(self.link_count / _MAX_LINKS_PER_TASK))
-        cached = self.hubs.scatter(links, "dst").repartition(tasks, *self.hubs.join_columns).persist()
-        try:
-            # Spark trusts the partitioning of a cached table only once the table has been filled.
-            cached.count()
-            yield cached
-        finally:
-            cached.unpersist()
-
-    def follow(self, cached_links: DataFrame, sources: DataFrame) -> DataFrame:
+        return cached_links(self.hubs.scatter(links, "dst"), self.hubs.join_columns, self.link_count)
+
+    def follow(self, cached: DataFrame, sources: DataFrame) -> DataFrame:
         """Join one row per page ``src`` to each link that leaves the page. Only the pages are shuffled."""
-        return cached_links.join(self.hubs.replicate(sources).hint("shuffle_hash"), self.hubs.join_columns)
+        return cached.join(self.hubs.replicate(sources).hint("shuffle_hash"), self.hubs.join_columns)
+
+
+@contextmanager
+def cached_links(links: DataFrame, join_columns: Sequence[str], size: int) -> Iterator[DataFrame]:
+    """Hold about ``size`` links in the cache, partitioned for repeated joins on the given columns."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    busy_cores = min(cores, math.ceil(size / _MIN_LINKS_PER_TASK))
+    tasks = max(1, busy_cores, math.ceil(size / _MAX_LINKS_PER_TASK))
+    cached = links.repartition(tasks, *join_columns).persist()
+    try:
+        # Spark trusts the partitioning of a cached table only once the table has been filled.
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()

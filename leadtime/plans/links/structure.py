@@ -10,6 +10,7 @@ from leadtime.operators.graph import Graph, adjacency_list, approximate_size, ce
 from leadtime.operators.ordering import top_k
 from leadtime.operators.paths import shortest_paths
 from leadtime.operators.profiling import histogram
+from leadtime.operators.reachability import strong_components
 from leadtime.operators.sampling import sample_n
 from leadtime.sources.link_files import link_entries, malformed_lines, page_titles, read_link_entries, title_entries
 from leadtime.sources.stored import store
@@ -80,3 +81,8 @@ def link_shortest_paths(spark: SparkSession, data_dir: str, start: int | None =
     graph = Graph(read_link_entries(spark, data_dir))
     first_page = graph.first_linking_page if start is None else start
     return shortest_paths(graph, small_table(spark, [(first_page,)], "page_id bigint"))
+
+
+def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the pages that can all reach one another, and mark the groups that trap a surfer who never teleports."""
+    return strong_components(Graph(read_link_entries(spark, data_dir)))
