@@ -8,6 +8,8 @@ is reported only when a complementary part stands close by in the same scope, or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +31,7 @@ class Part(NamedTuple):
     The pattern, in Java's dialect, is matched leftmost and without overlaps and must not match empty text.
     A match is dropped if its group ``value_group`` has fewer than ``min_length`` characters. If it opens with
     the group ``lead_group``, the part begins after that. A ``bare`` secret is known by its shape alone, not by a name.
+    If every match must hold one of some ``cues``, naming them spares the pattern the texts that have none.
     """
 
     kind: str
@@ -39,24 +42,33 @@ class Part(NamedTuple):
     min_length: int = 0
     lead_group: int = 0
     bare: bool = False
+    cues: tuple[str, ...] = ()
 
 
-_ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
-_PAST_AUTHORITY = r"""\s/?#"'<>"""
+def _assignment(kind: str, role: str, name: str, value: str, **traits: int) -> Part:
+    """A part that is written as a name in either case, a colon or an equals sign, and a value, perhaps in quotes."""
+    return Part(kind, role, rf"""(?i)(?:{name})["']?\x20*[:=]\x20*["']?({value})""", cues=(":", "="), **traits)
+
+
+_STRONG_NAMES = "password|passwd|secret|token|api_?key"
+_BASE64 = "[A-Za-z0-9+/]"
+_URL = ("://",)
+# The characters that end the part of a URL before its path.
+_HOST_END = r"""\s/?#"'<>"""
 
 STRONG_PARTS = (
-    Part("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", True, 2, 12),
-    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", True),
-    Part("hex", SECRET, r"[0-9a-f]{16,}", True, bare=True),
+    _assignment("assign", SECRET, _STRONG_NAMES, "[A-Za-z0-9+/_.=-]+", strong=True, value_group=1, min_length=12),
+    Part("access", IDENTIFIER, r"AKIA[A-Z0-9]{14,}", strong=True, cues=("AKIA",)),
+    Part("hex", SECRET, r"[0-9a-f]{16,}", strong=True, bare=True),
 )
 WEAK_PARTS = (
-    Part("account", IDENTIFIER, rf"(?i)(?:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_ASSIGNED}[\w.@-]+"),
-    Part("passphrase", SECRET, rf"""(?i)(?:pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?){_ASSIGNED}[^\s"',;]{{4,}}+"""),
-    Part("opaque", SECRET, r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})[A-Za-z+/]*+[0-9][A-Za-z0-9+/]*+={0,2}", bare=True),
-    Part("url", ENDPOINT, r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+"""),
-    Part("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}[A-Za-z0-9][\w.-]+(?::[0-9]+)?"),
-    Part("url_user", IDENTIFIER, rf"(://)[^:{_PAST_AUTHORITY}]+(?=(?::[^{_PAST_AUTHORITY}]*)?@)", lead_group=1),
-    Part("url_password", SECRET, rf"(://[^:{_PAST_AUTHORITY}]*+:)[^{_PAST_AUTHORITY}]+(?=@)", lead_group=1),
+    _assignment("account", IDENTIFIER, "user(?:_?name)?|login|(?:client|account|app|key)_?s?id", r"[\w.@-]+"),
+    _assignment("passphrase", SECRET, "pass(?:word|wd|phrase)?|pwd|secret(?:_?key)?", r"""[^\s"',;]{4,}+"""),
+    Part("opaque", SECRET, rf"(?<!{_BASE64})(?={_BASE64}{{32}})[A-Za-z+/]*+[0-9]{_BASE64}*+={{0,2}}", bare=True),
+    Part("url", ENDPOINT, r"""(?<![a-z])[a-z]{2,12}+://[^\s"'<>]+""", cues=_URL),
+    _assignment("host", ENDPOINT, "host(?:name)?|server|endpoint", r"[A-Za-z0-9][\w.-]+(?::[0-9]+)?"),
+    Part("url_user", IDENTIFIER, rf"(://)[^:{_HOST_END}]+(?=(?::[^{_HOST_END}]*)?@)", lead_group=1, cues=_URL),
+    Part("url_password", SECRET, rf"(://[^:{_HOST_END}]*+:)[^{_HOST_END}]+(?=@)", lead_group=1, cues=_URL),
 )
 PARTS = STRONG_PARTS + WEAK_PARTS
 
@@ -179,7 +191,9 @@ def _search(part: Part) -> Column:
         "value_lengths": optional(part.value_group),
         "leads": optional(part.lead_group),
     }
-    return F.when(F.col("text").rlike(part.pattern), F.struct(*(value.alias(name) for name, value in fields.items())))
+    text = F.col("text")
+    cued = reduce(or_, map(text.contains, part.cues), F.lit(not part.cues))
+    return F.when(cued & text.rlike(part.pattern), F.struct(*(value.alias(name) for name, value in fields.items())))
 
 
 def _links(located: DataFrame, reach: int) -> DataFrame:
