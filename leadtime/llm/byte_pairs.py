@@ -16,6 +16,7 @@ from leadtime.llm.arrays import bounds_of, budget_spans, ranges
 from leadtime.llm.batches import Batches, binary_cells, flat_bytes, flat_lists, map_batches, map_texts
 from leadtime.llm.documents import texts_of
 from leadtime.llm.merge_trees import NO_TOKEN, PairRanks, merge_pieces
+from leadtime.llm.splitting import find_matches
 from leadtime.llm.words import RANKS_PATTERN, Words, spaced_words
 from leadtime.llm.workers import keep_while_used
 
@@ -46,8 +47,7 @@ class BytePairCodec:
         # No match of the usual pattern crosses the edge of a word, so each distinct word is encoded only once.
         whole = Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
         words = spaced_words(texts) if pattern == RANKS_PATTERN else whole
-        split = regex.compile(pattern).findall
-        ids, bounds = self._encode_matches(list(map(split, words.distinct.to_numpy(zero_copy_only=False))))
+        ids, bounds = self._encode_matches(find_matches(pattern, words.distinct.to_numpy(zero_copy_only=False)))
         lengths = np.diff(bounds)
         return ids[ranges(bounds[words.codes], lengths[words.codes])], bounds_of(words.totals(lengths))
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import sys
 from collections import Counter
 from functools import cache
 from itertools import pairwise
@@ -17,6 +18,7 @@ from hypothesis import strategies as st
 
 from leadtime.llm import merge_trees, queries
 from leadtime.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents, load_codec
+from leadtime.llm.splitting import find_matches
 from leadtime.llm.vocabularies import vocabulary_file
 from leadtime.llm.words import RANKS_PATTERN
 from leadtime.sources.tables import small_table
@@ -63,11 +65,24 @@ def test_the_trees_merge_the_leftmost_lowest_pair_under_any_ranks(side_by_side,
 
 @pytest.mark.parametrize("pattern", [RANKS_PATTERN, r"\p{L}+ ?|\p{N}{1,3}"])
 @settings(deadline=None, max_examples=200)
-@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=20), max_size=5))
+@given(st.lists(AWKWARD | st.text(st.characters(exclude_categories=["Cs"]), max_size=20), max_size=5))
 def test_any_text_gets_the_ids_of_the_library(ranks, pattern, texts):
     assert encoded(load_codec(ranks), texts, pattern) == library(ranks, pattern).encode_ordinary_batch(texts)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_code_point_is_classed_as_by_the_library(pattern):
+    everything = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    unmerged = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=BYTES, special_tokens={})
+    (matches,) = find_matches(pattern, [everything])
+    assert not set("".join(matches)) ^ set(unmerged.decode(unmerged.encode_ordinary(everything)))
+
+
+def test_letters_of_recent_unicode_versions_get_the_ids_of_the_library(ranks):
+    texts = [f"{letter}'s {letter}, a{letter}b 1{letter}2" for letter in "\u088f\U00011de0\U000323b0"]
+    assert encoded(load_codec(ranks), texts) == library(ranks).encode_ordinary_batch(texts)
+
+
 def test_one_very_long_match_is_merged_whole(ranks):
     texts = ["a" * 150_001, " " * 40_000, "".join(random.Random(1).choices("etaoin中", k=100_000))]
     assert encoded(load_codec(ranks), texts) == library(ranks).encode_ordinary_batch(texts)
