@@ -147,7 +147,9 @@ def jaccard_join(
     proposed = candidate_nodes(originals, shingle_words, threshold, target_recall, trees)
     candidates = lookup(proposed.groupBy("doc_id").agg(F.bool_or("crowded").alias("crowded")), "candidates")
     sets = staged(shingle_sets(texts.join(candidates, "doc_id", "left_semi"), shingle_words), "shingle-sets")
-    members = proposed.where("NOT crowded").drop("crowded").withColumn("hosts", F.lit(True))
+    # The filter decides between any two texts of crowded nodes, so in sparse nodes those meet only the others.
+    roles = candidates.selectExpr("doc_id", "NOT crowded AS hosts")
+    members = proposed.where("NOT crowded").drop("crowded").join(roles, "doc_id")
     if not (crowds := candidates.where("crowded")).isEmpty():
         members = members.unionByName(rare_shingle_nodes(sets.join(crowds, "doc_id", "left_semi"), threshold))
     led = members.groupBy("doc_id").agg(F.min("leader").alias("leader"), F.max("n_shingles").alias("n_shingles"))

@@ -78,6 +78,13 @@ def test_a_large_group_of_near_copies_is_resolved_in_few_visits(spark, visits):
     assert sum(visits) < 6 * 600
 
 
+def test_pages_that_share_only_a_template_hardly_ever_meet(spark, visits):
+    template = prose(1, 150)
+    pages = [(n, " ".join([template, *(f"p{n}w{place}" for place in range(35))])) for n in range(3000)]
+    assert jaccard_join(documents(spark, pages)).duplicates().collect() == []
+    assert sum(visits) < 20
+
+
 def test_visits_grow_in_line_with_the_pages_that_share_a_template(spark, visits):
     """No two pages are similar, but every tenth has a near copy, and the bare template is similar to them all."""
     template = prose(1, 150)
