@@ -35,7 +35,9 @@ class SuffixArray:
     left: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, bounds: np.ndarray, min_length: int, only: np.ndarray | int = EVERY) -> SuffixArray:
+    def build(
+        cls, data: np.ndarray, bounds: np.ndarray, min_length: int, only: np.ndarray | int = EVERY
+    ) -> SuffixArray:
         """Sort the suffixes of strings that are short enough to be compared as fixed-width keys.
 
         ``only`` gives for each string the offset of the one suffix that is wanted, or ``EVERY``.

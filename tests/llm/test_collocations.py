@@ -86,7 +86,8 @@ def test_salted_heats_find_the_first_rows_of_each_group(spark, many_partitions):
 
 def test_an_empty_table_and_a_missing_language_column(spark):
     assert best_collocations(find_collocations(documents(spark, [])), 5).collect() == []
-    assert [row[:3] for row in find_collocations(documents(spark, [(1, "a b.")] * 10)).collect()] == [("und", "a b", 10)]
+    (found,) = find_collocations(documents(spark, [(1, "a b.")] * 10)).collect()
+    assert found[:3] == ("und", "a b", 10)
     with pytest.raises(ValueError, match="two words"):
         find_collocations(documents(spark, []), max_words=1)
 
