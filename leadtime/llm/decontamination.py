@@ -73,8 +73,8 @@ def match_items(
     ``answer_overlap`` are the shares of words inside four-word runs found there, null for a field without
     words. Case and ASCII punctuation are ignored.
 
-    The texts are never shuffled. The index is broadcast in parts of about ``index_bytes`` of items, and
-    a benchmark larger than that takes one pass over the corpus per part. Terms are weighted over the whole
+    The texts are never shuffled. The index is broadcast in parts of about ``index_bytes`` of items, one at a time,
+    and a benchmark larger than that takes one pass over the corpus per part. Terms are weighted over the whole
     benchmark, so no result depends on the parts.
 
     Null and empty texts or items, and empty tables, match nothing. Repeated items count once. Every document
@@ -135,6 +135,7 @@ def _proves_leak[T: (Column, np.ndarray, float)](question: T, answer: T, shared_
 
 
 def _search(texts: DataFrame, items: pa.Table, whole: Collection, min_score: float) -> DataFrame:
+    """Store what some items find in the texts, and release their index before that of the next ones is built."""
     shared = texts.sparkSession.sparkContext.broadcast(_Benchmark(items, whole))
 
     def search_passages(batch: pa.RecordBatch) -> dict:
@@ -152,7 +153,10 @@ def _search(texts: DataFrame, items: pa.Table, whole: Collection, min_score: flo
         }
 
     measures = ", ".join(f"{name} {kind}" for name, kind in _MEASURES.items())
-    return map_texts(texts, search_passages, f"doc_id long, item_id long, {measures}")
+    try:
+        return staged(map_texts(texts, search_passages, f"doc_id long, item_id long, {measures}"), "matches")
+    finally:
+        shared.destroy()
 
 
 class _Benchmark:

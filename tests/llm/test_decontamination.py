@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast, SparkContext
 
 from leadtime.llm import queries
 from leadtime.llm.arrays import bounds_of
@@ -175,3 +176,16 @@ def test_the_job_finds_the_quoted_items(spark, small_data):
     assert quoted
     assert quoted <= found
     assert len(found) <= 1.1 * len(quoted)
+
+
+def test_only_one_part_of_the_index_is_held_at_a_time(spark, monkeypatch):
+    events, send, release = [], SparkContext.broadcast, Broadcast.destroy
+    monkeypatch.setattr(SparkContext, "broadcast", lambda *given: events.append("sent") or send(*given))
+    monkeypatch.setattr(Broadcast, "destroy", lambda *given: events.append("released") or release(*given))
+    questions = {number: " ".join(f"w{number}x{place}" for place in range(20)) for number in range(8)}
+    items = small_table(spark, [(*item, None) for item in questions.items()], ITEM_SCHEMA)
+    docs = small_table(spark, list(questions.items()), "doc_id long, text string")
+
+    leaks = find_leaks(docs, items, index_bytes=400)
+    assert events == ["sent", "released"] * 3
+    assert sorted(leaks.select("doc_id", "item_id").collect()) == [(number, number) for number in questions]
