@@ -1,6 +1,9 @@
 """Strongly connected components: the groups of pages that can all be reached from one another.
 
-The work is done on *nodes*, which are the pages under scrambled ids. Every node learns the lowest node that reaches
+Most links of a web graph start in one giant component. So a search both ways from the best connected page, which
+follows each link at most once in each direction, first finds a *core* of its component. That is shrunk to one page.
+
+The rest is done on *nodes*, which are the pages under scrambled ids. Every node learns the lowest node that reaches
 it and the lowest that it reaches. If the two are the same, it lies in that node's component. Otherwise it can share a
 component only with nodes that have learned the same two, so all its other links are dropped, and what is left is
 split again. Scrambling makes that take a logarithmic number of rounds, also on a long chain of components.
@@ -14,6 +17,8 @@ with every join of a step to itself, until planning takes longer than the work.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +26,17 @@ from pyspark.sql import functions as F
 
 from leadtime.operators.graph import Graph, cached_links
 from leadtime.operators.skew import ROWS_PER_SALT, HotKeys
-from leadtime.sources.workspace import checkpoint, scratch_table
+from leadtime.sources.workspace import checkpoint, checkpoint_measuring, scratch_table
 
 log = logging.getLogger(__name__)
 
 _LOWEST_NODE = -(1 << 63)
 # Trimming goes on while it leaves less than this share of the links. A long chain is quicker to split than to trim.
 _WORTH_TRIMMING = 0.5
+# The search for the core goes on while its frontier doubles or holds this share of the pages, for so many hops at
+# most. Pages that it does not get to are joined to the core by their labels, in fewer steps.
+_WORTH_SEARCHING = 0.01
+_MOST_HOPS = 16
 
 
 def strong_components(graph: Graph, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
@@ -37,19 +46,22 @@ def strong_components(graph: Graph, rows_per_salt: int = ROWS_PER_SALT) -> DataF
     who never teleports stays there. A page on no cycle is a component of its own, and an empty graph gives no rows.
     """
     between = graph.links.where("src != dst")
-    ends = between.selectExpr("stack(2, src, 1L, 0L, dst, 0L, 1L) AS (page_id, leaving, entering)").groupBy("page_id")
-    degrees = checkpoint(ends.agg(F.count("*").alias("links"), F.expr("least(sum(leaving), sum(entering)) AS through")))
-    # The best connected page becomes the lowest node, so the largest component is as a rule found in the first round.
-    pivot = degrees.agg(F.xxhash64(F.max(F.struct("through", "page_id"))["page_id"])).first()[0]
+    degrees = checkpoint(_degrees(between))
+    best_connected = F.max(F.struct("through", "page_id"))["page_id"]
+    pivot, pivot_hash = degrees.agg(best_connected, F.xxhash64(best_connected)).first()
+    hubs = HotKeys.from_sizes(degrees, ["page_id"], "links", rows_per_salt)
+    core, remaining = _shrink_core(graph, between, F.lit(pivot).cast(between.schema["src"].dataType), hubs)
 
     def node(page: str) -> Column:
-        """The 64-bit hash of a 64-bit number is one to one."""
-        return F.xxhash64(page).bitwiseXOR(F.lit(pivot ^ _LOWEST_NODE).cast("long"))
+        """The 64-bit hash of a 64-bit number is one to one. The pivot becomes the lowest node, and so is a label."""
+        return F.xxhash64(page).bitwiseXOR(F.lit(pivot_hash ^ _LOWEST_NODE).cast("long"))
 
-    sizes = degrees.select(node("page_id").alias("node"), "links")
+    sizes = _degrees(remaining).select(node("page_id").alias("node"), "links")
     search = _Search(HotKeys.from_sizes(sizes, ["node"], "links", rows_per_salt), rows_per_salt)
-    links = between.select(node("src").alias("src"), node("dst").alias("dst"))
-    pages = graph.pages.select("page_id", node("page_id").alias("node")).join(search.cycles(links), "node", "left")
+    links = remaining.select(node("src").alias("src"), node("dst").alias("dst"))
+    absorbed = core.select(node("page_id").alias("node"), node("pivot").alias("label")).where("node != label")
+    labels = search.cycles(links).unionByName(absorbed)
+    pages = graph.pages.select("page_id", node("page_id").alias("node")).join(labels, "node", "left")
     pages = checkpoint(pages.withColumn("label", F.coalesce("label", "node")))
 
     crossing = search.with_end_labels(links, pages.select("node", "label")).where("src_label != dst_label")
@@ -64,6 +76,56 @@ def strong_components(graph: Graph, rows_per_salt: int = ROWS_PER_SALT) -> DataF
     return giants.join(pages, components, spread_by="page_id").drop("label", "node")
 
 
+def _degrees(links: DataFrame) -> DataFrame:
+    """Each page's number of ``links`` at either end, and the lesser of its incoming and outgoing ones, ``through``."""
+    ends = links.selectExpr("stack(2, src, 1L, 0L, dst, 0L, 1L) AS (page_id, leaving, entering)").groupBy("page_id")
+    return ends.agg(F.count("*").alias("links"), F.expr("least(sum(leaving), sum(entering)) AS through"))
+
+
+@dataclass(frozen=True)
+class _Arcs:
+    """Cached ``rows`` that lead from the key of the ``hubs`` to ``next``: along a link if ``onwards``, else back."""
+
+    rows: DataFrame
+    hubs: HotKeys
+
+    def follow(self, starts: DataFrame, how: str = "inner") -> DataFrame:
+        """Join one row per key and direction to its arcs. Only those rows are shuffled."""
+        lookup = self.hubs.replicate(starts).hint("shuffle_hash")
+        return self.rows.join(lookup, [*self.hubs.join_columns, "onwards"], how)
+
+
+@contextmanager
+def _cached_arcs(links: DataFrame, size: int, hubs: HotKeys) -> Iterator[_Arcs]:
+    (key,) = hubs.keys
+    both_ways = links.selectExpr(f"stack(2, src, true, dst, dst, false, src) AS ({key}, onwards, next)")
+    # Spark shuffles a table anew for each join unless it is partitioned by all the keys, the direction included.
+    with cached_links(hubs.scatter(both_ways, "next"), [*hubs.join_columns, "onwards"], 2 * size) as cached:
+        yield _Arcs(cached, hubs)
+
+
+def _shrink_core(graph: Graph, links: DataFrame, pivot: Column, hubs: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """``(page_id, pivot)`` for pages of the pivot's component, and the links left once the pivot takes their place."""
+    with _cached_arcs(links, graph.link_count, hubs) as arcs:
+        start = graph.pages.where(F.col("page_id") == pivot)
+        seen = frontier = start.selectExpr("page_id", "explode(array(true, false)) AS onwards")
+        size = 2
+        for _ in range(_MOST_HOPS):
+            along = arcs.follow(frontier).selectExpr("next AS page_id", "onwards", "true AS new")
+            visits = along.unionByName(seen.withColumn("new", F.lit(False))).groupBy("page_id", "onwards")
+            unseen = visits.agg(F.every("new").alias("new")).where("new").drop("new")
+            frontier, measured = checkpoint_measuring(unseen, size=F.count("*"))
+            seen, before, size = seen.unionByName(frontier), size, measured["size"]
+            if size < min(2 * before, _WORTH_SEARCHING * graph.page_count):
+                break
+        core = checkpoint(seen.groupBy("page_id").count().where("count = 2").select("page_id", pivot.alias("pivot")))
+        forwards = arcs.follow(core.selectExpr("*", "explode(array(true, false)) AS onwards"), "left").where("onwards")
+        leaving = forwards.selectExpr("nvl(pivot, page_id) AS src", "next AS page_id")
+        moved = hubs.join(leaving.distinct(), core, spread_by="src", how="left")
+        remaining = moved.selectExpr("src", "nvl(pivot, page_id) AS dst").where("src != dst").distinct()
+        return core, scratch_table(remaining, "links")
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps over links between nodes. Every join of links to nodes salts the ``hubs``, at either end."""
@@ -110,13 +172,11 @@ class _Search:
         A step passes the labels that have just changed along the links, and offers each node the label of its
         label. By that shortcut, a label crosses a long chain or cycle in a logarithmic number of steps.
         """
-        both_ways = links.selectExpr("stack(2, src, true, dst, dst, false, src) AS (node, way, next)")
-        with cached_links(self.hubs.scatter(both_ways, "next"), self.hubs.join_columns, 2 * size) as arcs:
-            nodes = arcs.select("node").distinct().selectExpr("node", "explode(array(true, false)) AS onwards")
+        with _cached_arcs(links, size, self.hubs) as arcs:
+            nodes = arcs.rows.select("node").distinct().selectExpr("node", "explode(array(true, false)) AS onwards")
             labels = scratch_table(nodes.selectExpr("*", "node AS label", "true AS changed"), "labels")
             while not (news := labels.where("changed").drop("changed")).isEmpty():
-                followed = arcs.join(self.hubs.replicate(news).hint("shuffle_hash"), self.hubs.join_columns)
-                along = followed.where("way = onwards").selectExpr("next AS node", "onwards", "label")
+                along = arcs.follow(news).selectExpr("next AS node", "onwards", "label")
                 shortcuts = labels.where("label < node").selectExpr("node AS label", "onwards", "label AS further")
                 common = HotKeys.estimate(labels, ["label", "onwards"], "node", self.rows_per_salt)
                 jumped = common.join(labels, shortcuts, spread_by="node", how="left")

@@ -9,10 +9,12 @@ import pytest
 from leadtime.operators import reachability
 from leadtime.operators.graph import Graph
 from leadtime.operators.reachability import strong_components
+from leadtime.operators.skew import HotKeys
 from leadtime.plans.links.structure import link_strong_components
 from leadtime.sources.tables import small_table
 from leadtime.sources.workspace import scratch_table
 from tests.builders import lines, write_tables
+from tests.comparison import physical_plan
 
 
 def grouped_by_hand(links: list[tuple[int, int]]) -> list[tuple]:
@@ -55,6 +57,29 @@ def test_a_long_cycle_takes_few_steps(spark, monkeypatch):
     assert len(steps) < 50
 
 
+def test_labels_are_not_passed_along_the_links_of_a_giant_component(spark, monkeypatch):
+    stored = []
+
+    def noting(rows, label):
+        stored.append(scratch_table(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(reachability, "scratch_table", noting)
+    draw = random.Random(7)
+    links = [(draw.randrange(100), draw.randrange(100)) for _ in range(1500)] + [(200, 0), (1, 201), (2, 201)]
+    assert sorted(strong_components(graph_of(spark, links)).collect()) == grouped_by_hand(links)
+    assert sum(table.count() for table in stored) < 10
+
+
+def test_following_links_does_not_shuffle_them_again(spark, many_partitions):
+    links = spark.range(100).selectExpr("id AS src", "id + 1 AS dst")
+    starts = spark.range(1, 3).selectExpr("id AS node", "id = 1 AS onwards")
+    with reachability._cached_arcs(links, 20_000_000, HotKeys(["node"], {})) as arcs:
+        followed = arcs.follow(starts)
+        assert physical_plan(followed).count("ENSURE_REQUIREMENTS") == 1
+        assert sorted(followed.collect()) == [(1, True, 2), (2, False, 1)]
+
+
 @pytest.mark.parametrize(
     ("texts", "expected"),
     [([], []), (["1\t{}", "2\t{'2': 1}", "3\t{'2': 1}"], [(1, 1, 1, True), (2, 2, 1, True), (3, 3, 1, False)])],
