@@ -82,3 +82,14 @@ def test_a_pass_reads_a_few_bytes_per_row_and_adds_up_over_many_tasks(encoded, m
         assert len(pickle.dumps(examples.blocks.collect())) < 20 * ROWS
     assert set(counts.reshape(305, 2).sum(axis=1)) == {ROWS}
     assert set(late.reshape(305, 2).sum(axis=1)) == {encoded.agg(F.sum("late")).first()[0]}
+
+
+def test_histories_are_boosted_side_by_side_and_leave_nothing_cached(spark, encoded, monkeypatch):
+    def fit(end: int):
+        return classifiers.fit_classifier(boosted_trees(trees=2), encoded.where(f"id < {end}"), "late", "id")
+
+    forbid_dense_fits(monkeypatch)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    shorter, longer = validation.concurrently(spark, fit, [ROWS // 2, ROWS])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert probabilities(shorter, encoded) == probabilities(fit(ROWS // 2), encoded) != probabilities(longer, encoded)
