@@ -84,6 +84,24 @@ def test_a_pass_reads_a_few_bytes_per_row_and_adds_up_over_many_tasks(encoded, m
     assert set(late.reshape(305, 2).sum(axis=1)) == {encoded.agg(F.sum("late")).first()[0]}
 
 
+def two_folds(rows) -> validation.Folds:
+    numbered = rows.withColumn(validation.FOLD, F.expr("int(id % 2)"))
+    return validation.Folds(numbered, validation.k_fold_splits(2), "late", "id")
+
+
+def test_the_candidates_of_a_search_share_their_passes(encoded, monkeypatch):
+    folds = two_folds(encoded)
+    with monkeypatch.context() as dense:
+        dense.setattr(classifiers, "_MOST_DENSE_CELLS", float("inf"))
+        expected = tuning.tune(folds, "decision_tree", tuning.parameter_grid(), refit=False).trials
+
+    passes, sums = [], binned.BinnedExamples.sums
+    monkeypatch.setattr(binned.BinnedExamples, "sums", lambda *given: passes.append(given) or sums(*given))
+    forbid_dense_fits(monkeypatch)
+    assert tuning.tune(folds, "decision_tree", tuning.parameter_grid(), refit=False).trials == expected
+    assert len(passes) == 2 * 4
+
+
 def test_histories_are_boosted_side_by_side_and_leave_nothing_cached(spark, encoded, monkeypatch):
     def fit(end: int):
         return classifiers.fit_classifier(boosted_trees(trees=2), encoded.where(f"id < {end}"), "late", "id")
