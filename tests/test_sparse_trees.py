@@ -111,3 +111,10 @@ def test_histories_are_boosted_side_by_side_and_leave_nothing_cached(spark, enco
     shorter, longer = validation.concurrently(spark, fit, [ROWS // 2, ROWS])
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert probabilities(shorter, encoded) == probabilities(fit(ROWS // 2), encoded) != probabilities(longer, encoded)
+
+
+def test_the_refit_on_all_folds_stays_sparse(encoded, monkeypatch):
+    with training_examples(encoded, "late", "id") as examples:
+        expected = decision_tree().fit(examples)
+    forbid_dense_fits(monkeypatch)
+    assert probabilities(two_folds(encoded).refit(decision_tree()), encoded) == probabilities(expected, encoded)
