@@ -118,3 +118,10 @@ def test_the_refit_on_all_folds_stays_sparse(encoded, monkeypatch):
         expected = decision_tree().fit(examples)
     forbid_dense_fits(monkeypatch)
     assert probabilities(two_folds(encoded).refit(decision_tree()), encoded) == probabilities(expected, encoded)
+
+
+def test_the_production_model_keeps_all_its_trees_and_positions(encoded, monkeypatch):
+    forbid_dense_fits(monkeypatch)
+    model = classifiers.fit_classifier(boosted_trees(), encoded, "late", "id")
+    assert (model.numFeatures, model.treeWeights) == (305, [1.0] + [0.1] * 19)
+    assert {tree.depth for tree in model.trees} == {4}
