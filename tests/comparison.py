@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -82,6 +83,11 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffle_widths(rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by key that the plan asks for explicitly."""
+    return list(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", physical_plan(rows))))
+
+
 def within_five_deviations(count: int, trials: int, probability: float) -> bool:
     """Whether a count is plausible for so many independent draws."""
     return abs(count - trials * probability) <= 5 * math.sqrt(trials * probability * (1 - probability))
