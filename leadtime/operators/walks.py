@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtime.operators.graph import Graph
+from leadtime.operators.skew import HotKeys
 from leadtime.sources.workspace import checkpoint, checkpoint_measuring
 
 log = logging.getLogger(__name__)
@@ -29,8 +30,24 @@ _EXTRAPOLATION_SPAN = 4
 
 @dataclass(frozen=True)
 class _Matrix:
+    """The cached ``shares`` of a graph's links. Each of its dangling pages stands for ``lumped`` pages."""
+
     graph: Graph
     shares: DataFrame
+    lumped: int = 1
+
+    @property
+    def page_count(self) -> int:
+        return self.graph.page_count + (self.lumped - 1) * self.graph.dangling_count
+
+    @property
+    def pages_of_row(self) -> str:
+        """SQL for the number of pages that a row of ranks stands for."""
+        return f"if(is_linking, 1L, {self.lumped}L)"
+
+    def floor(self, dangling: float, teleport: float) -> float:
+        """The rank that a step gives a page without inflow."""
+        return (teleport + (1 - teleport) * dangling) / self.page_count
 
     def inflow(self, mass: DataFrame) -> DataFrame:
         """One row ``(page_id, inflow)`` per link that leaves a page of ``(src, mass)``."""
@@ -38,10 +55,13 @@ class _Matrix:
 
 
 @contextmanager
-def _cached_matrix(graph: Graph, weighted: bool) -> Iterator[_Matrix]:
-    shares = graph.transitions().select("src", "dst", F.col("weighted_p" if weighted else "plain_p").alias("share"))
-    with graph.cached_by_source(shares) as cached:
-        yield _Matrix(graph, cached)
+def _cached_matrix(graph: Graph, weighted: bool, lumped: int = 1) -> Iterator[_Matrix]:
+    with graph.cached_by_source(_shares(graph, weighted)) as cached:
+        yield _Matrix(graph, cached, lumped)
+
+
+def _shares(graph: Graph, weighted: bool) -> DataFrame:
+    return graph.transitions().select("src", "dst", F.col("weighted_p" if weighted else "plain_p").alias("share"))
 
 
 def random_walk(graph: Graph, start: DataFrame, steps: int, weighted: bool = False) -> DataFrame:
@@ -88,20 +108,52 @@ def converged_pagerank(
     The steady state is a non-negative linear map of the teleport share ``teleport / N``, and the
     remaining error is the same map of a step's change. So once no page changes by more than
     ``tolerance`` times that share, no page is further than ``tolerance`` from its limit.
+
+    Dangling pages all pass on their rank alike, so the iterations treat them as one page (lumping, Ipsen and
+    Selee, 2007). Nothing is shuffled for each of them until the last step is repeated on the whole graph.
     """
-    ranks = anchor = _equal_ranks(graph)
     if not graph.link_count:
-        return ranks.rows.select("page_id", "page_rank")
-    with _cached_matrix(graph, weighted) as matrix:
-        for iteration in range(1, max_iterations + 1):
-            if iteration % (_EXTRAPOLATION_SPAN + 1):
-                ranks = _step(matrix, ranks, teleport, iteration)
-            else:
-                leap = _step(matrix, _extrapolate(anchor, ranks, teleport), teleport, iteration)
-                # On longer closed cycles a leap can do harm, so it is kept only if it calms the ranks.
-                ranks = anchor = leap if leap.change < ranks.change else ranks
-            if ranks.change <= tolerance * teleport / graph.page_count:
-                return ranks.rows.select("page_id", "page_rank")
+        return _equal_ranks(graph).rows.select("page_id", "page_rank")
+    if graph.dangling_count <= 1:
+        with _cached_matrix(graph, weighted) as matrix:
+            _, settled = _settle(matrix, tolerance, teleport, max_iterations)
+        return settled.rows.select("page_id", "page_rank")
+    with _cached_matrix(_lump_dangling(graph, weighted), weighted=True, lumped=graph.dangling_count) as matrix:
+        start, _ = _settle(matrix, tolerance, teleport, max_iterations)
+    mass = start.rows.where("is_linking").selectExpr("page_id AS src", "page_rank AS mass")
+    inflow = graph.hubs.join(_shares(graph, weighted), mass, spread_by="dst")
+    terms = inflow.selectExpr("dst AS page_id", f"{1 - teleport!r}D * mass * share AS term").unionByName(
+        graph.pages.select("page_id", F.lit(matrix.floor(start.dangling, teleport)).alias("term"))
+    )
+    return checkpoint(terms.groupBy("page_id").agg(F.sum("term").alias("page_rank")))
+
+
+def _lump_dangling(graph: Graph, weighted: bool) -> Graph:
+    """The weighted graph in which the lowest dangling page takes the place of all of them."""
+    dangling = graph.pages.where("out_degree = 0")
+    sink = dangling.agg(F.min("page_id")).first()[0]
+    linking = graph.pages.where("out_degree > 0").selectExpr("page_id AS dst", "page_id AS kept")
+    popular = HotKeys.estimate(graph.links.withColumn("link", F.xxhash64("src", "dst")), ["dst"], "link")
+    entries = popular.join(graph.links, linking, spread_by="src", how="left").select(
+        "src", F.coalesce("kept", F.lit(sink)).alias("dst"), F.expr("weight" if weighted else "1L").alias("weight")
+    )
+    return Graph(entries.unionByName(dangling.where(F.col("page_id") == sink).selectExpr("page_id AS src"), True))
+
+
+def _settle(matrix: _Matrix, tolerance: float, teleport: float, max_iterations: int) -> tuple[_Ranks, _Ranks]:
+    """Iterate from equal ranks until they have settled, and return them before and after the last step."""
+    equal = _equal_ranks(matrix.graph).rows.withColumn("page_rank", F.expr(matrix.pages_of_row) / matrix.page_count)
+    ranks = anchor = _Ranks(equal, matrix.graph.dangling_count * matrix.lumped / matrix.page_count)
+    for iteration in range(1, max_iterations + 1):
+        if iteration % (_EXTRAPOLATION_SPAN + 1):
+            start, ranks = ranks, _step(matrix, ranks, teleport, iteration)
+        else:
+            start = _extrapolate(anchor, ranks, teleport)
+            leap = _step(matrix, start, teleport, iteration)
+            # On longer closed cycles a leap can do harm, so it is kept only if it calms the ranks.
+            ranks = anchor = leap if leap.change < ranks.change else ranks
+        if ranks.change <= tolerance * teleport / matrix.page_count:
+            return start, ranks
     raise RuntimeError(f"PageRank has not settled after {max_iterations} iterations.")
 
 
@@ -112,7 +164,7 @@ def _equal_ranks(graph: Graph) -> _Ranks:
 
 
 def _step(matrix: _Matrix, ranks: _Ranks, teleport: float, iteration: int) -> _Ranks:
-    floor = (teleport + (1 - teleport) * ranks.dangling) / matrix.graph.page_count
+    floor, pages = matrix.floor(ranks.dangling, teleport), matrix.pages_of_row
     inflow = matrix.inflow(ranks.rows.where("is_linking").selectExpr("page_id AS src", "page_rank AS mass"))
     # The old ranks ride along in the same aggregation, which keeps pages without inflow and spares a join.
     updated = (
@@ -121,15 +173,17 @@ def _step(matrix: _Matrix, ranks: _Ranks, teleport: float, iteration: int) -> _R
         .agg(
             F.expr("max(is_linking) AS is_linking"),
             F.expr("max(page_rank) AS old_rank"),
-            F.expr(f"{floor!r}D + {1 - teleport!r}D * coalesce(sum(inflow), 0D) AS page_rank"),
+            F.expr("coalesce(sum(inflow), 0D) AS inflow"),
         )
+        .withColumn("page_rank", F.expr(f"{floor!r}D * {pages} + {1 - teleport!r}D * inflow"))
+        .drop("inflow")
     )
     stored, measured = checkpoint_measuring(
         updated,
         total=F.expr("sum(page_rank)"),
         dangling=F.expr("sum(if(is_linking, 0D, page_rank))"),
         # Summation noise in the rank of a very popular page is no movement.
-        change=F.expr("max(greatest(abs(page_rank - old_rank) - 1e-13 * page_rank, 0D))"),
+        change=F.expr(f"max(greatest(abs(page_rank - old_rank) - 1e-13 * page_rank, 0D) / {pages})"),
     )
     total, change = measured["total"], measured["change"]
     log.info("PageRank iteration %d: total rank %.12f, largest change %.3g", iteration, total, change)
