@@ -13,6 +13,7 @@ from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.aviation.weather import WEATHER_STATISTICS
 from leadtime.ml.scaling import column_means, fill_missing
+from leadtime.operators.columns import unique_names
 from leadtime.sources.stored import store
 from leadtime.sources.workspace import output_folder, scratch_table
 
@@ -26,10 +27,14 @@ def flight_weather_join(spark: SparkSession, data_dir: str, output_dir: str | No
     The key and the weather columns are returned.
     """
     stages = FlightStages(spark, data_dir)
-    # All steps run on narrow rows, and the other columns are attached last.
-    narrow = scratch_table(stages.with_weather(stages.linked_flights(["year"]), complete_only=False), "joined-flights")
+    raw = stages.raw_flights.drop(*HINDSIGHT_COLUMNS)
+    linked = stages.with_weather(stages.linked_flights(["year"]), complete_only=False)
+    # All steps run on narrow rows. What follows from a flight's own row, its times included, is attached last.
+    own_columns = {*raw.columns, *stages.timed_flights().columns} - {KEY, "year"}
+    narrow = scratch_table(linked.drop(*own_columns), "joined-flights")
     means = column_means(narrow.where(is_training_year()), WEATHER_STATISTICS)
-    joined = with_raw_columns(fill_missing(narrow, means), stages.raw_flights.drop(*HINDSIGHT_COLUMNS))
+    wide = with_raw_columns(narrow, raw, stages.airports)
+    joined = fill_missing(wide, means).select(*unique_names(linked.columns, raw.columns))
     stored = store(joined, f"{output_folder(spark, output_dir)}/joined_flights")
     return stored.select(KEY, "origin_station_id", "bucket_start", "has_weather", *WEATHER_STATISTICS)
 

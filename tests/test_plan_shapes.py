@@ -7,11 +7,13 @@ import re
 import pytest
 
 from leadtime.aviation.airports import match_stations
+from leadtime.aviation.flights import HINDSIGHT_COLUMNS
 from leadtime.aviation.stages import FlightStages
 from leadtime.plans.catalog import JOBS
 from leadtime.plans.preparation import features
+from leadtime.sources.stored import load
 from leadtime.sources.tables import read_table
-from tests.comparison import physical_plan
+from tests.comparison import assert_same_rows, physical_plan
 
 
 def nodes(plan: str) -> list[str]:
@@ -48,6 +50,22 @@ def test_the_wide_columns_of_the_stored_join_are_shuffled_once(spark, tiny_data,
     assert nodes(plan).count("Exchange") == plan.count("hashpartitioning(flight_key") == 2
 
 
+def test_the_stored_join_attaches_a_flights_own_columns_last(spark, awkward_data, tmp_path, monkeypatch):
+    carried, scratch_table = set(), features.scratch_table
+
+    def noting(rows, label):
+        carried.update(rows.columns)
+        return scratch_table(rows, label)
+
+    monkeypatch.setattr(features, "scratch_table", noting)
+    features.flight_weather_join(spark, awkward_data, str(tmp_path))
+    assert not carried & {"tail_num", "dest", "destination_station_id", "arr_datetime_local"}
+
+    stages = FlightStages(spark, awkward_data)
+    linked = stages.linked_flights(stages.raw_flights.drop(*HINDSIGHT_COLUMNS).columns)
+    assert_same_rows(load(spark, f"{tmp_path}/joined_flights").select(*linked.columns).collect(), linked.collect())
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("flight_log_features", 0), ("approx_graph_size", 1), ("link_graph_census", 3), ("best_model_selection", 4)],
