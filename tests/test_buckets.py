@@ -31,3 +31,12 @@ def test_a_crowded_bucket_is_totalled_where_it_is_read(spark):
     totals = totals_of(spark, 100_000, "if(id < 100, id, NULL)")
     assert "Union" in physical_plan(totals)
     assert {row.station: row.readings for row in totals.collect()} == {None: 99_900} | dict.fromkeys(range(100), 1)
+
+
+def test_more_deliveries_are_combined_by_more_tasks(spark):
+    wind = (f"double(id) AS wind_{total}" for total in ("sum", "min", "max"))
+    columns = "id div 2 AS station", f"TIMESTAMP_NTZ '{NOON}' AS bucket_start", "1L AS readings", "1L AS wind_count"
+    totals = buckets.combine_totals(spark.range(0, 40_000, 1, 2).selectExpr(*columns, *wind), ["station"], ["wind"])
+    (tasks,) = shuffle_widths(totals)
+    assert 12 < tasks < 30
+    assert sorted(totals.collect()) == [(n, NOON, 2, 4 * n + 1, 2, 2 * n, 2 * n + 1) for n in range(20_000)]
