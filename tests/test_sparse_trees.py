@@ -125,3 +125,11 @@ def test_the_production_model_keeps_all_its_trees_and_positions(encoded, monkeyp
     model = classifiers.fit_classifier(boosted_trees(), encoded, "late", "id")
     assert (model.numFeatures, model.treeWeights) == (305, [1.0] + [0.1] * 19)
     assert {tree.depth for tree in model.trees} == {4}
+
+
+def test_a_random_search_takes_only_the_passes_of_its_deepest_tree(encoded, monkeypatch):
+    passes, sums = [], binned.BinnedExamples.sums
+    monkeypatch.setattr(binned.BinnedExamples, "sums", lambda *given: passes.append(given) or sums(*given))
+    grid = tuning.random_grid()
+    assert len(tuning.tune(two_folds(encoded), "decision_tree", grid, refit=False).trials) == 2 * 9
+    assert 2 <= len(passes) <= 2 * max(params.max_depth for params in grid)
