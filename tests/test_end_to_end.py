@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtime import cli
-from leadtime.aviation import autotrain
+from leadtime.aviation import autotrain, weekly
 from leadtime.aviation.model import DelayModel
-from leadtime.aviation.stages import FlightStages, RawInputs
+from leadtime.aviation.stages import FlightStages, RawInputs, pin_feature_sources
 from leadtime.aviation.training import TrainingData
 from leadtime.ml import validation
 from leadtime.ml.classifiers import TREE_MODELS, training_examples
@@ -141,6 +141,29 @@ class TestWeeklyRetraining:
         assert [len(Revisions(spark, path).finished()) for path in stored] == [1, 2]
         assert_same_rows(load(spark, stored[1]).collect(), predictions.where(f"week_start = '{self.LATER}'").collect())
 
+    def test_a_week_links_again_only_the_aircraft_days_that_it_cuts(self, spark, tmp_path, monkeypatch):
+        back = {"origin": "BBB", "dest": "AAA"}
+        # Sunday's second leg is scheduled for Monday in UTC, and yet leaves before the delayed first one.
+        legs = [
+            flight(1, "2018-12-29", 900, tail_num="T"),
+            flight(2, "2018-12-29", 1300, tail_num="T", **back),
+            flight(3, "2018-12-30", 1700, 180.0, tail_num="T"),
+            flight(4, "2018-12-30", 1900, tail_num="T", **back),
+        ]
+        trainer = weekly.WeeklyTrainer(FlightStages(spark, raw_tables(tmp_path, legs)), f"{tmp_path}/run")
+        stored = []
+
+        def noting(rows):
+            stored.append(rows.count())
+            return pin_feature_sources(rows)
+
+        monkeypatch.setattr(weekly, "pin_feature_sources", noting)
+        histories = [trainer._history(week).train.orderBy("flight_key") for week in (self.EARLIER, self.LATER)]
+        previous = [[row.previous_flight_origin_airport_id for row in history.collect()] for history in histories]
+        aaa, bbb = (leg["origin_airport_id"] for leg in legs[:2])
+        assert previous == [[-1, aaa, -1], [-1, aaa, bbb, -1]]
+        assert stored == [1, 0]
+
     def test_a_model_is_chosen_anew_without_later_flights_or_raw_weather(self, spark, tmp_path, monkeypatch):
         last_fitted = []
 

@@ -84,6 +84,42 @@ def test_a_pass_reads_a_few_bytes_per_row_and_adds_up_over_many_tasks(encoded, m
     assert set(late.reshape(305, 2).sum(axis=1)) == {encoded.agg(F.sum("late")).first()[0]}
 
 
+def test_passes_below_the_root_sum_at_most_half_of_the_rows(encoded, monkeypatch):
+    summed, sums = [], binned.BinnedExamples.sums
+
+    def noting(examples, levels):
+        (found,) = sums(examples, levels)
+        summed.append(found[0].sum() / 305)
+        return [found]
+
+    monkeypatch.setattr(binned.BinnedExamples, "sums", noting)
+    assert classifiers.fit_classifier(decision_tree(), encoded, "late", "id").depth == 4
+    assert summed[0] == ROWS and max(summed[1:]) <= ROWS / 2
+
+
+def test_cached_margins_spare_passes_the_earlier_trees_and_change_no_model(spark, encoded, monkeypatch):
+    applied, sums = [], binned.BinnedExamples.sums
+
+    def noting(examples, levels):
+        found = sums(examples, levels)
+        applied.extend(len(level.earlier) - len(examples.absorbed) for level in levels)
+        return found
+
+    # The two ensembles have only their first tree in common.
+    estimators = [boosted_trees(TreeParams(0.0, 2), trees=trees) for trees in (9, 3)]
+    estimators[1].setStepSize(0.5)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with training_examples(encoded, "late", "id") as examples:
+        with monkeypatch.context() as uncached:
+            uncached.setattr(binned, "_TREES_PER_CACHING", float("inf"))
+            expected = sparse_trees.fit_trees(estimators, examples, ROWS)
+        monkeypatch.setattr(binned.BinnedExamples, "sums", noting)
+        models = sparse_trees.fit_trees(estimators, examples, ROWS)
+    assert [model.toDebugString for model in models] == [model.toDebugString for model in expected]
+    assert max(applied) == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def two_folds(rows) -> validation.Folds:
     numbered = rows.withColumn(validation.FOLD, F.expr("int(id % 2)"))
     return validation.Folds(numbered, validation.k_fold_splits(2), "late", "id")
