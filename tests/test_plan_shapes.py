@@ -9,6 +9,7 @@ import pytest
 from leadtime.aviation.airports import match_stations
 from leadtime.aviation.flights import HINDSIGHT_COLUMNS
 from leadtime.aviation.stages import FlightStages
+from leadtime.aviation.training import TrainingData
 from leadtime.plans.catalog import JOBS
 from leadtime.plans.preparation import features
 from leadtime.sources.stored import load
@@ -66,6 +67,18 @@ def test_the_stored_join_attaches_a_flights_own_columns_last(spark, awkward_data
     assert_same_rows(load(spark, f"{tmp_path}/joined_flights").select(*linked.columns).collect(), linked.collect())
 
 
+def test_no_method_that_encodes_training_rows_is_too_long_for_the_jvm_to_compile(spark, small_data, capsys):
+    data = TrainingData.from_raw(spark, small_data)
+    encoded = data.encode(data.balanced)
+    # An adaptive plan generates its code only when it runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        encoded.select("flight_key", "dep_del15", "features").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [("flight_log_features", 0), ("approx_graph_size", 1), ("link_graph_census", 3), ("best_model_selection", 4)],
