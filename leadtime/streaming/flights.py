@@ -117,7 +117,8 @@ class FlightWeatherTable:
 
     def _rejoin(self, update: Update) -> DataFrame:
         departures = update.together.drop("bucket_start").distinct()
-        joined = with_origin_weather(departures, self.weather.read(update.periods), complete_only=True)
+        summary = self.weather.read(update.periods)
+        joined = with_origin_weather(departures, summary, complete_only=True, schedule=update.together)
         return joined.fillna({"readings": 0})
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -12,14 +13,16 @@ from pyspark.errors import StreamingQueryException
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.ml.classifiers import decision_tree
+from leadtime.operators import skew
 from leadtime.plans.statements import expand, statement
 from leadtime.sources.periods import PeriodTable
+from leadtime.sources.tables import estimated_rows
 from leadtime.streaming import jobs
 from leadtime.streaming.flights import CleanFlightTable, FlightWeatherTable, PreviousLegTable
 from leadtime.streaming.forecasts import ForecastQualityTable
 from leadtime.streaming.weather import WeatherSummaryTable
 from tests.builders import arrow_table, awkward_tables, flight, forecast, frame, report
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 
 ONE_BY_ONE = jobs.Pace(files_per_batch=1)
 
@@ -83,6 +86,27 @@ def test_a_stream_without_its_progress_is_refused(spark, tmp_path):
     assert restored.read().select("readings").collect() == [(1,)]
 
 
+def test_appended_totals_are_dealt_out_without_a_pass_to_size_them(spark, tmp_path, monkeypatch):
+    table = WeatherSummaryTable(spark, f"{tmp_path}/two words")
+    reports = [report(f"2018-06-04 {hour:02}:10", name, tmp="10,1") for hour in range(10) for name in ("A1", None)]
+    for number, delivery in enumerate([reports, [], [row | {"tmp": None} for row in reports]]):
+        table.merge(frame(spark, "weather", delivery), str(number))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    jobs_so_far = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    before = jobs_so_far()
+    summary = table.read()
+    assert jobs_so_far() == before
+    assert re.search(r"hashpartitioning\(station_id#\d+, bucket_start#\d+, 10\)", physical_plan(summary))
+    assert summary.select("readings", "temperature_mean").collect() == [(2, 10)] * 20
+
+
+def test_stored_rows_are_estimated_from_some_of_the_footers(spark, tmp_path):
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/rows")
+    scanned = spark.read.parquet(f"{tmp_path}/rows")
+    assert estimated_rows(scanned) == estimated_rows(scanned, max_footers=4) == 60
+    assert estimated_rows(spark.range(0)) == 0
+
+
 def test_merged_flights_equal_cleaning_everything_at_once(spark, awkward_data, tmp_path):
     flights = awkward_tables()["flights"]
     mornings = [row for row in flights if row["crs_dep_time"] <= 1200]
