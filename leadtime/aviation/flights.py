stream_previous_leg: clean and link legs behind one shuffle

Symptom: Every batch shuffled all legs of the periods it touched four times: to drop copies, keep the latest departures, find previous legs, and write.
Evidence: On 1.17 million flights, 432 MB of shuffle were written and read; the first three shuffles made 302 MB of that, though each compares only legs of one aircraft and day.
Fix: Merges of over 250,000 legs are dealt out once by aircraft and day, about 50,000 to a task, with airports looked up first; crowded days keep the separate shuffles that thin them out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 811 -> 698 s, shuffle 6.07 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.77 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB; at 6 GB of input CPU 2982 -> 3071 s, shuffle 36.32 -> 17.42 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 4.57 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 882 -> 660 s, shuffle 5.97 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.77 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -35,6 +35,9 @@ FORECAST_TIME = "forecast_at"
 HORIZON_MINUTES = 120
 MIN_AIR_TIME = 30
 
+# A task that cleans and links legs holds them in an aggregation and two sorts, so it gets fewer rows than usual.
+LEGS_PER_TASK = 50_000
+
 # Rows that agree in these columns are copies of one leg.
 KEY_COLUMNS = ("fl_date", "op_unique_carrier", "op_carrier_fl_num", "origin", "crs_dep_time")
 AIRCRAFT_DAY = ("tail_num", "fl_date")
@@ -221,6 +224,15 @@ def with_previous_leg(timed: DataFrame, sequence: Iterable[str] = AIRCRAFT_DAY)
     return _with_known_delay(previous_values(timed, list(sequence), [ACTUAL_DEPARTURE, KEY], _PREVIOUS_LEG_COPIES))
 
 
+def per_aircraft_day(flights: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``link(flights)`` behind one shuffle, for steps that compare only legs of the same aircraft and day.
+
+    Removing copies, keeping the latest departures and finding previous legs would otherwise each shuffle all legs.
+    A crowded day still takes those separate shuffles, which thin it out before it meets in one task.
+    """
+    return reduce_small_groups(flights, AIRCRAFT_DAY, link, rows_per_task=LEGS_PER_TASK)
+
+
 def with_last_departed_leg(timed: DataFrame) -> DataFrame:
     """Add ``forecast_at``, and the columns of ``with_previous_leg`` for the leg that had left last by then.
 

@@ -84,7 +84,11 @@ class HotKeys:
 
 
 def reduce_small_groups(
-    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], even_rows: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    even_rows: int | None = None,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """``reduce(rows)``, for an aggregation by ``keys`` most of whose groups have only a row or two.
 
@@ -92,6 +96,9 @@ def reduce_small_groups(
     split. So they are first dealt out by key, about ``ROWS_PER_TASK`` to a task. Only the rows of very frequent keys
     are reduced where they are read. Probing the keys takes one more pass, and only decides which task sees a row.
     A caller who knows that no key is frequent spares that pass by giving the rough number of rows as ``even_rows``.
+
+    ``reduce`` may also be several steps that each stay within a key. They then share that one shuffle, and a lower
+    ``rows_per_task`` leaves room for them all in one task.
     """
     if rows.isStreaming:
         return reduce(rows)
@@ -100,7 +107,8 @@ def reduce_small_groups(
     total, largest = sizes.agg(F.sum("_size"), F.max("_size")).first() if even_rows is None else (even_rows, 0)
     if (total or 0) <= ROWS_PER_TASK:
         return reduce(rows)
-    tasks = max(math.ceil(total / ROWS_PER_TASK), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    needed = math.ceil(total / (rows_per_task or ROWS_PER_TASK))
+    tasks = max(needed, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     if largest <= ROWS_PER_SALT:
         return reduce(rows.repartition(tasks, *keys))
     frequent = HotKeys.from_sizes(sizes, keys, "_size").is_listed

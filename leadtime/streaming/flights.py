@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtime.aviation.flights import (
+    ACTUAL_DEPARTURE,
     AIRCRAFT_DAY,
     CLEAN_FLIGHT_SCHEMA,
     KEY,
     SCHEDULED_DEPARTURE,
     distinct_flights,
     latest_departures,
+    per_aircraft_day,
     scheduled_departures,
     valid_flights,
     with_previous_leg,
     with_stations_and_times,
 )
 from leadtime.aviation.weather import horizon_bucket, with_origin_weather
+from leadtime.functions.clock import add_minutes
 from leadtime.operators.columns import nans_to_nulls, schema_names
 from leadtime.sources.periods import PeriodTable, Update
 from leadtime.streaming.weather import WeatherSummaryTable
@@ -84,9 +87,16 @@ class PreviousLegTable:
         return self.legs.read().where("is_matched").select(KEY, *schema_names(_PREVIOUS_SCHEMA))
 
     def _relink(self, update: Update) -> DataFrame:
-        timed = with_stations_and_times(_clean_together(update), self.airports, how="left")
+        def link(legs: DataFrame) -> DataFrame:
+            clean = _clean_together(Update(update.periods, legs))
+            departed = clean.withColumn(ACTUAL_DEPARTURE, add_minutes(F.col(SCHEDULED_DEPARTURE), F.col("dep_delay")))
+            return with_previous_leg(departed, [*AIRCRAFT_DAY, "is_matched"])
+
+        # Airports are looked up before the shuffle, so that the tasks which sort the legs need not hold them too.
+        timed = with_stations_and_times(update.together, self.airports, how="left")
         is_matched = F.isnotnull("origin_station_id") & F.isnotnull("destination_station_id")
-        return with_previous_leg(timed.withColumn("is_matched", is_matched), [*AIRCRAFT_DAY, "is_matched"])
+        placed = timed.select(*update.together.columns, SCHEDULED_DEPARTURE, is_matched.alias("is_matched"))
+        return per_aircraft_day(placed, link)
 
 
 class FlightWeatherTable:

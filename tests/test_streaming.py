@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from leadtime.aviation import flights as flight_steps
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
 from leadtime.ml.classifiers import decision_tree
@@ -141,6 +142,39 @@ def test_late_legs_are_slotted_in_and_superseded_legs_removed(spark, airports, t
     assert predecessors_after("d", second) == {"1": None, "3": "1"}
 
 
+def test_a_merge_cleans_and_links_its_legs_behind_one_shuffle(spark, airports, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(PeriodTable, "write_periods", lambda table, rows, _: plans.append(physical_plan(rows)))
+    monkeypatch.setattr(skew, "_PROBES_PER_SALT", skew.ROWS_PER_SALT)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(flight_steps, "LEGS_PER_TASK", 2, raising=False)
+    legs = frame(spark, "flights", [flight(number) for number in range(40)])
+    PreviousLegTable(spark, str(tmp_path), airports).merge(legs, "first")
+    (shuffle,) = re.findall(r"hashpartitioning\(.*?\)", plans[0])
+    assert re.fullmatch(r"hashpartitioning\(tail_num#\d+, fl_date#\d+, 20\)", shuffle)
+
+
+def test_odd_and_crowded_days_are_linked_alike_behind_one_shuffle(spark, airports, tmp_path, monkeypatch):
+    crowded = [flight(900 + number % 30, time=600 + number % 15, tail_num="BUSY") for number in range(60)]
+    gaps = ("fl_date", "crs_dep_time", "origin", "origin_airport_id", "dest", "op_carrier_fl_num", "dep_delay_new")
+    odd = [flight(950 + number, tail_num="ODD") | {name: None} for number, name in enumerate(gaps)]
+    superseded = [flight(970, time=600, delay=float("inf"), tail_num="LATE"), flight(971, tail_num="LATE")]
+    flights = [*awkward_tables()["flights"], *crowded, *odd, *odd, *superseded]
+
+    def linked(name, *deliveries):
+        table = PreviousLegTable(spark, f"{tmp_path}/{name}", airports)
+        for number, delivery in enumerate(deliveries):
+            table.merge(frame(spark, "flights", delivery), str(number))
+        return table.legs.read().collect()
+
+    expected = linked("separate", flights)
+    monkeypatch.setattr(skew, "_PROBES_PER_SALT", 20)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(skew.HotKeys.from_sizes.__func__, "__defaults__", (20,))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    assert_same_rows(linked("shared", [], flights[::2] + superseded, flights), expected)
+
+
 def test_flights_meet_their_weather_whichever_comes_first(spark, airports, tmp_path):
     table = FlightWeatherTable(spark, f"{tmp_path}/joined", airports)
 
