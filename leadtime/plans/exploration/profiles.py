@@ -90,7 +90,8 @@ def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 15) -> Da
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Pearson correlation of every two among the label and the continuous features."""
-    return correlation_matrix(FlightStages(spark, data_dir).features, [LABEL, *CONTINUOUS_FEATURES])
+    features = FlightStages(spark, data_dir, clean_by_stop=True).features
+    return correlation_matrix(features, [LABEL, *CONTINUOUS_FEATURES])
 
 
 def flight_sample(

@@ -6,15 +6,19 @@ import re
 
 import pytest
 
+from leadtime.aviation import stages as chain
 from leadtime.aviation.airports import match_stations
 from leadtime.aviation.flights import HINDSIGHT_COLUMNS
 from leadtime.aviation.stages import FlightStages
 from leadtime.aviation.training import TrainingData
+from leadtime.operators import skew
 from leadtime.plans.catalog import JOBS
 from leadtime.plans.preparation import features
 from leadtime.sources.stored import load
 from leadtime.sources.tables import read_table
-from tests.comparison import assert_same_rows, physical_plan
+from leadtime.plans.statements import statement
+from tests.builders import awkward_tables, flight, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows, physical_plan
 
 
 def nodes(plan: str) -> list[str]:
@@ -30,6 +34,35 @@ def test_cleaning_filters_and_narrows_at_the_scan_and_reduces_before_each_shuffl
     assert before_shuffles == ["HashAggregate", "WindowGroupLimit"]
 
 
+def test_correlations_clean_the_flights_behind_one_shuffle(spark, awkward_data, monkeypatch):
+    plans, pin = [], chain.pin_feature_sources
+    monkeypatch.setattr(chain, "pin_feature_sources", lambda rows: plans.append(physical_plan(rows)) or pin(rows))
+    monkeypatch.setattr(skew, "_PROBES_PER_SALT", skew.ROWS_PER_SALT)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    correlations = JOBS["feature_correlations"](spark, awkward_data)
+    assert_matches_sql(correlations, statement("feature_correlations"), awkward_data)
+    shuffled_by = [re.sub(r"#\d+L?|, \d+$", "", keys) for keys in re.findall(r"hashpartitioning\((.*?)\)", plans[0])]
+    assert [keys for keys in shuffled_by if "fl_date" in keys] == [
+        "tail_num, fl_date, origin_airport_id",
+        "tail_num, fl_date",
+    ]
+
+
+def test_cleaning_by_stop_keeps_odd_and_crowded_stops_as_they_were(spark, tmp_path, monkeypatch):
+    crowded = [flight(900 + number % 30, time=600 + number % 15, tail_num="BUSY") for number in range(60)]
+    gaps = ("tail_num", "fl_date", "crs_dep_time", "origin", "origin_airport_id", "op_carrier_fl_num", "dep_del15")
+    odd = [flight(950 + number, tail_num="ODD") | {name: None} for number, name in enumerate(gaps)]
+    tables = awkward_tables()
+    data = write_tables(tmp_path, **tables | {"flights": [*tables["flights"], *crowded, *odd, *odd]})
+    expected = FlightStages(spark, data).linked_flights().collect()
+    for name, value in (("_PROBES_PER_SALT", 20), ("ROWS_PER_SALT", 20), ("ROWS_PER_TASK", 10)):
+        monkeypatch.setattr(skew, name, value)
+    monkeypatch.setattr(skew.HotKeys.from_sizes.__func__, "__defaults__", (20,))
+    linked = FlightStages(spark, data, clean_by_stop=True).linked_flights()
+    assert "Union" in nodes(physical_plan(linked))
+    assert_same_rows(linked.collect(), expected)
+
+
 def test_stations_are_matched_by_an_equality_join(spark, tiny_data):
     matches = match_stations(read_table(spark, tiny_data, "airports"), read_table(spark, tiny_data, "stations"))
     joins = [node for node in nodes(physical_plan(matches)) if "Join" in node or "Product" in node]
